@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltworks.functions.columns import quoted, quoted_all
 from siltworks.runtime import tuning
@@ -72,14 +73,16 @@ class Slices:
             .withColumn("_cuts", F.expr(f"transform(sequence({stride}, size(_cuts) - 1, {stride}), i -> _cuts[i])"))
             .withColumn("_crowded", F.expr("size(array_distinct(_cuts)) < size(_cuts)"))
             .withColumn("_cuts", F.array_distinct("_cuts"))
-            .toArrow()
         )
-        if not hot_keys.num_rows:
+        # Fetching the cuts pins them down: every use must see the same ones, even if a sampling task is retried.
+        found = hot_keys.toArrow()
+        if not found.num_rows:
             return cls(keys)
-        cut_counts = pc.list_value_length(hot_keys["_cuts"]).to_pylist()
-        first_slices = accumulate((count + 1 for count in cut_counts[:-1]), initial=1)
-        cuts = hot_keys.drop_columns("_crowded").append_column("_first_slice", pa.array(first_slices, pa.int32()))
-        return cls(keys, spark.createDataFrame(cuts), max(cut_counts), pc.any(hot_keys["_crowded"]).as_py())
+        cut_counts = pc.list_value_length(found["_cuts"]).to_pylist()
+        first_slices = pa.array(accumulate((count + 1 for count in cut_counts[:-1]), initial=1), pa.int32())
+        schema = StructType([*hot_keys.schema]).add("_first_slice", "integer")
+        cuts = spark.createDataFrame(found.append_column("_first_slice", first_slices), schema)
+        return cls(keys, cuts, max(cut_counts), pc.any(found["_crowded"]).as_py())
 
     @property
     def has_hot_keys(self) -> bool:

@@ -23,6 +23,6 @@ def refresh_silver(
         if after_batch:
             after_batch(batch)
 
-    silver.create_if_absent(stream)
+    silver.prepare_for(stream)
     run_available(stream, silver.progress_folder(), handle_batch)
     return sum(rows_read)

@@ -45,7 +45,7 @@ class MaintainedView(ABC):
         """Stream all inputs into silver side by side, refreshing the view after each batch of any of them."""
         bronzes = {destination: self._lake.bronze(destination) for destination in self.inputs}
         for destination, silver in self._silvers.items():
-            silver.create_if_absent(bronzes[destination].stream())
+            silver.prepare_for(bronzes[destination].stream())
         flows = (
             partial(refresh_silver, bronzes[destination], silver, after_batch=lambda _: self.refresh())
             for destination, silver in self._silvers.items()

@@ -90,7 +90,7 @@ class KeyedTable(StoredTable):
         return self._commit(rows.schema, [base | {"buckets": buckets}], properties)
 
     def patch(self, changes: DataFrame, **properties: Any) -> Self:
-        """Apply signed rows. They may have added columns, which earlier rows then read as null."""
+        """Apply signed rows."""
         if not self.parts:
             return self.replace(self.read()).patch(changes, **properties)
         patch = self._write(
@@ -98,7 +98,7 @@ class KeyedTable(StoredTable):
             null_identities=_count_nulls(quoted_all(self.identity)),
             growth=F.coalesce(F.sum(SIGN), F.lit(0)),
         )
-        return self._commit(changes.drop(SIGN).schema, self.parts + ([patch] if patch["rows"] else []), properties)
+        return self._commit(self.schema, self.parts + ([patch] if patch["rows"] else []), properties)
 
     def _parts_since(self, version: int) -> list[Part]:
         return [part for part in self.parts if part["version"] > version]

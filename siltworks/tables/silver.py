@@ -12,7 +12,7 @@ from siltworks.functions.columns import column, quoted, quoted_all
 from siltworks.functions.cursors import CursorValue, cursor_literal
 from siltworks.operators import merge, scd
 from siltworks.operators.scd import END_AT, START_AT, Versioning
-from siltworks.runtime import materialize, run_together, union_all
+from siltworks.runtime import materialize, run_together
 from siltworks.tables.bronze import added_columns
 from siltworks.tables.keyed import KeyedTable
 from siltworks.tables.stored import StoredTable
@@ -80,11 +80,12 @@ class SilverTable:
     def progress_folder(self) -> str:
         return f"{self.folder}/progress/{self._generation(self.stored())}"
 
-    def create_if_absent(self, changes: DataFrame) -> None:
-        """Store an empty table with the columns that `changes`, a batch or a stream, will give it."""
-        stored = self.stored()
-        if not stored.row_count and not self._follows_spec(stored):
-            stored.reset(self._schema_for(changes), **self._fresh_properties(stored))
+    def prepare_for(self, changes: DataFrame) -> KeyedTable:
+        """Create the table, or add the columns that `changes`, a batch or a stream, has gained. No row is rewritten."""
+        stored, schema = self.stored(), self._schema_for(changes)
+        if not self._follows_spec(stored):
+            return stored if stored.row_count else stored.reset(schema, **self._fresh_properties(stored))
+        return stored.widen(schema) if added_columns(stored.schema, schema) else stored
 
     def rebuild(self, changes: DataFrame) -> None:
         """Replace the table and its quarantine with what all of `changes` gives."""
@@ -109,7 +110,7 @@ class SilverTable:
 
         A batch that is small next to the table becomes a patch; a large one is folded into a new base.
         """
-        stored, profile = self.stored(), self._profile(batch)
+        stored, profile = self.prepare_for(batch), self._profile(batch)
         if profile.rows:
             run_together(
                 self.spark,
@@ -122,7 +123,7 @@ class SilverTable:
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Fold a batch of any size in as a patch, and return the signed rows that it changed."""
-        stored = self.stored()
+        stored = self.prepare_for(batch)
         return self._apply(stored, self._changes_from(stored, batch, self._profile(batch)))
 
     def resync(self, snapshot: DataFrame) -> DataFrame:
@@ -151,7 +152,7 @@ class SilverTable:
         """Rebuild only the stored rows that the batch can reach, and compare."""
         before, figures = materialize(self._reachable(stored, scd.sequenced(batch, self._versioning), profile))
         after = self._merged(stored, before, batch, figures["rows"] + profile.rows)
-        return merge.row_changes(before.to(after.schema.toNullable()), after, self.spec.identity)
+        return merge.row_changes(before, after, self.spec.identity)
 
     def _reachable(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
         """The rows that the batch may change. The batch's extremes are added as constants to prune the scan."""
@@ -167,9 +168,8 @@ class SilverTable:
         return rows
 
     def _merged(self, stored: KeyedTable, rows: DataFrame, batch: DataFrame, row_count: int) -> DataFrame:
-        added_columns(stored.schema, self._schema_for(batch))
-        sides = (side.select(*quoted_all(self._versioning.source_columns(side))) for side in (batch, rows))
-        merged = self._build(union_all(sides), row_count)
+        names = quoted_all(self._versioning.source_columns(rows))
+        merged = self._build(rows.selectExpr(*names).union(batch.selectExpr(*names)), row_count)
         return merge.keep_deletions(merged, rows, self._versioning) if stored.properties["has_deletions"] else merged
 
     def _build(self, changes: DataFrame, row_count: int) -> DataFrame:

@@ -100,6 +100,10 @@ class StoredTable:
         ]
         return self._commit(rows.schema, kept + added, properties)
 
+    def widen(self, schema: StructType) -> Self:
+        """Take a schema with added columns, which the rows stored so far read as null."""
+        return self._commit(schema, self.parts, {})
+
     def set_properties(self, **properties: Any) -> Self:
         return self._commit(self.schema, self.parts, properties)
 
