@@ -10,6 +10,8 @@ from siltworks.errors import ConfigurationError
 from siltworks.runtime import small_table
 from siltworks.tables.stored import StoredTable
 
+LIVE_SPEC = "ingest-prod"
+
 # The layout of a deployed spec. Keys and SCD type are absent: they concern silver, not ingestion.
 SPEC_SCHEMA = """
     spec_id STRING, spec_name STRING, target_catalog STRING, target_schema STRING,
@@ -149,4 +151,5 @@ def _with_list(specs: DataFrame, spec_id: str, wanted: DataFrame) -> DataFrame:
     new_list = wanted.agg(F.lit(spec_id).alias("spec_id"), in_order.alias("objects"))
     definition = F.when(F.isnotnull("objects"), F.struct("ingestion_definition.connection_name", "objects"))
     joined = specs.join(new_list, "spec_id", "left")
-    return joined.withColumn("ingestion_definition", F.coalesce(definition, "ingestion_definition")).select(specs.columns)
+    updated = joined.withColumn("ingestion_definition", F.coalesce(definition, "ingestion_definition"))
+    return updated.select(specs.columns)

@@ -17,7 +17,7 @@ def quoted_all(names: Iterable[str]) -> list[str]:
 
 
 def column(name: str) -> Column:
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def differs(left: Column, right: Column) -> Column:
@@ -43,10 +43,7 @@ def row_order(rows: DataFrame, names: Sequence[str]) -> Column:
 
 
 def greatest_row(rows: DataFrame, names: Sequence[str], where: Column | None = None) -> Column:
-    """Aggregate: the group's greatest row by `row_order`, whole, among the rows that satisfy `where`.
-
-    Unlike a ranking window it combines before the shuffle, so the size of a group does not matter.
-    """
+    """Aggregate: the group's greatest row by `row_order`, whole, among the rows that satisfy `where`."""
     order = row_order(rows, names)
     if where is not None:
         order = F.when(where, order)

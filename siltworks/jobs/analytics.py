@@ -8,7 +8,19 @@ from pyspark.sql import functions as F
 from siltworks.jobs.data import FIRST_DAY, LAST_DAY, DataFolder
 from siltworks.operators.hierarchy import find_roots
 from siltworks.operators.joins import lookup
-from siltworks.sales import models, reports
+from siltworks.sales import gold, models, reports
+
+
+def trailing_days_filter(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_DAY, days: int = gold.TRAILING_DAYS
+) -> DataFrame:
+    """The current orders behind the daily volume: those dated at most `days` before `as_of`, or later."""
+    return DataFolder(spark, data_dir).current("orders").where(gold.in_trailing_days("OrderDate", as_of, days))
+
+
+def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and lifetime value per customer id. Unlike the gold summary, it needs no customer table."""
+    return gold.customer_order_totals(_orders(DataFolder(spark, data_dir)))
 
 
 def orders_with_current_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,13 @@
 
 from siltworks.jobs.data_sql import current
 
+TRAILING_DAYS_FILTER = f"SELECT * FROM {current('orders')} WHERE OrderDate >= DATE '2024-10-02'"
+
+CUSTOMER_ORDER_TOTALS = f"""
+    SELECT CustomerId, count(*) AS order_count, sum(TotalAmount) AS lifetime_value
+    FROM {current("orders")} GROUP BY CustomerId
+"""
+
 ORDERS_WITH_CURRENT_CUSTOMER = f"""
     SELECT OrderId, o.CustomerId, OrderDate, TotalAmount, c.CustomerId IS NOT NULL AS customer_found,
            CustomerName, Segment, Territory

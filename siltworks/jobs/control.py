@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.control import manifest
+from siltworks.control.manifest import LIVE_SPEC
 from siltworks.control.table import find_problems, import_control, insert_rows, update_rows
 from siltworks.jobs.data import EXPORTED_AT, DataFolder
-from siltworks.jobs.runs import LIVE_SPEC
 from siltworks.runtime import scratch_folder
 from siltworks.tables.lake import Lake
 

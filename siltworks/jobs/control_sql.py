@@ -14,7 +14,8 @@ _EDITED_AT = "TIMESTAMP '2025-01-06 06:00:00'"
 DEPLOYED_ENTRIES = f"""(
     SELECT * EXCLUDE (table_configuration), table_configuration.driving_column FROM (
         SELECT unnest(entry."table") FROM (
-            SELECT unnest(ingestion_definition.objects) AS entry FROM deployed_specs WHERE spec_id = {_LIVE_SPEC_ID})))"""
+            SELECT unnest(ingestion_definition.objects) AS entry
+            FROM deployed_specs WHERE spec_id = {_LIVE_SPEC_ID})))"""
 
 CONTROL_VALIDATION = f"""
     WITH settings AS (SELECT DISTINCT * EXCLUDE (updated_by, updated_at) FROM ingestion_control WHERE enabled)

@@ -32,7 +32,7 @@ def incremental_extract_rowversion(spark: SparkSession, data_dir: str, lake: Lak
     earlier_keys = bronze.read().select(keys)
     source = ExportedTable(data.source("order_lines"))
     landed = poll(source, bronze, ORDER_LINES.sequence, PollSettings(polled_at=EXPORTED_AT)).rows.drop(POLLED_AT)
-    known = earlier_keys.join(landed, keys, "semi").distinct().withColumn("is_new_key", F.lit(False))
+    known = earlier_keys.distinct().join(landed, keys, "semi").withColumn("is_new_key", F.lit(False))
     return as_hex(landed.join(known, keys, "left").fillna({"is_new_key": True}), ORDER_LINES.sequence)
 
 

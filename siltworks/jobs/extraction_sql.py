@@ -8,7 +8,8 @@ INCREMENTAL_EXTRACT = f"""
 
 INCREMENTAL_EXTRACT_ROWVERSION = f"""
     SELECT * REPLACE (hex(RowVersion) AS RowVersion),
-           NOT EXISTS (FROM bronze_order_lines b WHERE b.OrderId = p.OrderId AND b.LineNumber = p.LineNumber) AS is_new_key
+           NOT EXISTS (FROM bronze_order_lines b
+                       WHERE b.OrderId = p.OrderId AND b.LineNumber = p.LineNumber) AS is_new_key
     FROM {polled("order_lines")} p
 """
 

@@ -29,7 +29,9 @@ def gold_daily_order_volume(
     return _published(gold.DAILY_ORDER_VOLUME, DataFolder(spark, data_dir), lake, as_of)
 
 
-def gold_product_sales(spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = LAST_DAY) -> DataFrame:
+def gold_product_sales(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = LAST_DAY
+) -> DataFrame:
     """Publish and return orders, units and revenue per product in the trailing window."""
     data = DataFolder(spark, data_dir)
     sales = gold.product_sales(

@@ -74,7 +74,10 @@ def order_status_daily_stock(
 
 
 def customer_segment_migration(
-    spark: SparkSession, data_dir: str, earlier: datetime = datetime(2024, 4, 1), later: datetime = datetime(2024, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    earlier: datetime = datetime(2024, 4, 1),
+    later: datetime = datetime(2024, 10, 1),
 ) -> DataFrame:
     """How customers moved between segments from one instant to another, and how their credit changed."""
     return reports.segment_migration(DataFolder(spark, data_dir).bronze("customers"), earlier, later)

@@ -53,7 +53,8 @@ CUSTOMER_BITEMPORAL_HISTORY = f"""
     changed AS (
         SELECT * FROM histories
         QUALIFY (CustomerName, CreditLimit, __END_AT) IS DISTINCT FROM
-                lag((CustomerName, CreditLimit, __END_AT)) OVER (PARTITION BY CustomerId, __START_AT ORDER BY known_from))
+                lag((CustomerName, CreditLimit, __END_AT))
+                OVER (PARTITION BY CustomerId, __START_AT ORDER BY known_from))
     SELECT CustomerId, __START_AT, known_from,
            lead(known_from) OVER (PARTITION BY CustomerId, __START_AT ORDER BY known_from) AS known_to,
            __END_AT, CustomerName, CreditLimit

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.control.manifest import LIVE_SPEC
 from siltworks.control.table import import_control
 from siltworks.jobs.data import EXPORTED_AT, LAST_DAY, DataFolder
 from siltworks.operators.scd import END_AT
@@ -17,8 +18,6 @@ from siltworks.sales.gold import CUSTOMER_ORDER_SUMMARY, DAILY_ORDER_VOLUME, GOL
 from siltworks.sales.tables import control_requests
 from siltworks.tables.lake import Lake
 
-LIVE_SPEC = "ingest-prod"
-
 _POLLING = PollSettings(polled_at=EXPORTED_AT)
 _SUMMARY_SCHEMA = "CustomerId bigint, CustomerName string, order_count bigint, lifetime_value decimal(28,2)"
 

@@ -1,7 +1,15 @@
 """Expected results of the whole runs, for a control table that gives each table its usual key and driving column."""
 
 from siltworks.jobs.control_sql import DEPLOYED_ENTRIES
-from siltworks.jobs.data_sql import LAYOUTS, bronze_after_poll, current, customer_summary, daily_volume, polled, versions
+from siltworks.jobs.data_sql import (
+    LAYOUTS,
+    bronze_after_poll,
+    current,
+    customer_summary,
+    daily_volume,
+    polled,
+    versions,
+)
 
 _RUNNABLE = """(
     SELECT destination_table, min(scd_type) AS scd_type FROM ingestion_control WHERE enabled GROUP BY ALL

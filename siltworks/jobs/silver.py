@@ -26,6 +26,16 @@ def scd1_current_state(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return _rebuilt(lake, "customers", changes, SilverSpec(CUSTOMERS, scd_type=1)).read()
 
 
+def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer with its validity interval, straight from the archive."""
+    return scd.history(DataFolder(spark, data_dir).bronze("customers"), CUSTOMERS)
+
+
+def scd2_current_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Rebuild the stored history of account balances, and read each account's present balance from it."""
+    return _rebuilt(lake, "balances", DataFolder(spark, data_dir).bronze("balances")).current()
+
+
 def scd2_rowversion_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild and return the stored history of order lines, whose intervals are made of row versions."""
     changes = DataFolder(spark, data_dir).bronze("order_lines")

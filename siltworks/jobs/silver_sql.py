@@ -10,6 +10,10 @@ CHANGE_DEDUP = f"""
 
 SCD1_CURRENT_STATE = f"SELECT * FROM {current('customers')}"
 
+SCD2_HISTORY = f"SELECT * FROM {history('customers')}"
+
+SCD2_CURRENT_ROWS = f"SELECT * FROM {current('balances')}"
+
 SCD2_ROWVERSION_HISTORY = f"""
     SELECT * EXCLUDE (RowVersion) REPLACE (hex(__START_AT) AS __START_AT, hex(__END_AT) AS __END_AT)
     FROM {history("order_lines")}

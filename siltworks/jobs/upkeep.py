@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.dates import clock_time, start_of_month
 from siltworks.jobs.data import LAST_DAY, DataFolder
 from siltworks.operators import scd
-from siltworks.operators.joins import lookup
+from siltworks.operators.joins import lookup, matching
 from siltworks.operators.scd import POLLED_AT
 from siltworks.operators.upkeep import fold_repeats, retained_rows
 from siltworks.sales.tables import ORDERS
@@ -32,8 +32,9 @@ def bronze_retention(
     def per_month(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(start_of_month(F.col(POLLED_AT)).alias("poll_month")).agg(F.count("*").alias(name))
 
-    months = per_month(bronze, "rows_before").join(per_month(stored.read(), "rows_kept"), "poll_month", "left").fillna(0)
-    return months.selectExpr("poll_month", "rows_before", "rows_before - rows_kept AS rows_expired", "rows_kept")
+    months = per_month(bronze, "rows_before").join(per_month(stored.read(), "rows_kept"), "poll_month", "left")
+    expired = "rows_before - rows_kept AS rows_expired"
+    return months.fillna(0).selectExpr("poll_month", "rows_before", expired, "rows_kept")
 
 
 def unsequenced_rows_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -41,6 +42,7 @@ def unsequenced_rows_quarantine(spark: SparkSession, data_dir: str, lake: Lake |
     bronze = DataFolder(spark, data_dir).bronze("orders")
     stored = (lake or Lake.scratch(spark)).derived("quarantined_orders").replace(scd.unsequenced(bronze, ORDERS))
     quarantined = stored.read().select("OrderId", "CustomerId", "OrderDate", "TotalAmount", "Status", POLLED_AT)
-    in_silver = scd.sequenced(bronze, ORDERS).join(quarantined, "OrderId", "semi").select("OrderId").distinct()
-    in_silver = in_silver.withColumn("order_in_silver", F.lit(True))
-    return lookup(quarantined, in_silver, ["OrderId"], row_count=stored.row_count).fillna({"order_in_silver": False})
+    passing_orders = scd.sequenced(bronze, ORDERS).select("OrderId").distinct()
+    in_silver = matching(passing_orders, quarantined.select("OrderId"), nulls_match=False)
+    flags = in_silver.withColumn("order_in_silver", F.lit(True))
+    return lookup(quarantined, flags, ["OrderId"], row_count=stored.row_count).fillna({"order_in_silver": False})

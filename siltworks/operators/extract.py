@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, quoted_all
+from siltworks.functions.columns import column
 from siltworks.functions.cursors import CursorValue, cursor_literal
-from siltworks.operators.joins import join_on
+from siltworks.operators.joins import unseen
 
 
 def greatest_value(rows: DataFrame, driving_column: str) -> CursorValue | None:
@@ -19,11 +19,6 @@ def at_or_above(rows: DataFrame, driving_column: str, bound: CursorValue | None)
     return rows.where(value.isNotNull() if bound is None else value >= cursor_literal(bound))
 
 
-def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that have no equal among the `known` ones, which may have further columns."""
-    return join_on(rows, known.select(*quoted_all(rows.columns)), rows.columns, "left_anti")
-
-
 def new_rows(source: DataFrame, landed: DataFrame, driving_column: str, bound: CursorValue | None) -> DataFrame:
     """The source rows from `bound` on that have not landed yet.
 

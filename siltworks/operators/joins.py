@@ -7,20 +7,37 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import all_sortable, comparable, quoted_all
-from siltworks.operators.slices import SLICE, Slices, without_slices
+from siltworks.functions.columns import all_sortable, column, comparable, quoted_all
+from siltworks.operators.slices import SLICE, Slices
 
 
-def join_on(left: DataFrame, right: DataFrame, names: Sequence[str], how: str, nulls_match: bool = True) -> DataFrame:
-    """Join on equal values in the named columns, keeping the left side's copy of them.
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    names: Sequence[str],
+    how: str,
+    nulls_match: bool = True,
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join on equal values in the named columns and any further `condition`, keeping the left copy of those columns.
 
     Turn `nulls_match` off where a side is known to have no nulls: only plain equality can use bucketing.
     """
-    matches = [comparable(right, name).alias(f"_match{i}") for i, name in enumerate(names)]
     others = quoted_all(name for name in right.columns if name not in names)
-    pairs = [(comparable(left, name), F.col(f"_match{i}")) for i, name in enumerate(names)]
-    condition = reduce(and_, (own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs))
-    return left.join(right.select(*matches, *others), condition, how).drop(*(f"_match{i}" for i in range(len(names))))
+    equal = _equals_match_columns(left, names, nulls_match)
+    on = equal if condition is None else equal & condition
+    joined = left.join(right.select(*_match_columns(right, names), *others), on, how)
+    return joined.drop(*(f"_match{i}" for i in range(len(names))))
+
+
+def matching(rows: DataFrame, wanted: DataFrame, nulls_match: bool = True) -> DataFrame:
+    """The rows that agree with some row of `wanted` in all of its columns. Repeats there are not shuffled."""
+    return _filter_by(rows, wanted, wanted.columns, "semi", nulls_match)
+
+
+def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that have no equal among the `known` ones, which may have further columns and any number of repeats."""
+    return _filter_by(rows, known, rows.columns, "anti", nulls_match=True)
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -49,4 +66,18 @@ def lookup(
     else:
         joined = slices.label(facts, row_hash(facts)).join(slices.replicate(dimension), [*keys, SLICE], how)
     added = [name for name in dimension.columns if name not in keys]
-    return without_slices(joined).select(*quoted_all([*facts.columns, *added]))
+    return joined.selectExpr(*quoted_all([*facts.columns, *added]))
+
+
+def _filter_by(rows: DataFrame, others: DataFrame, names: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    distinct = others.select(*_match_columns(others, names)).distinct()
+    return rows.join(distinct, _equals_match_columns(rows, names, nulls_match), how)
+
+
+def _match_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    return [comparable(rows, name).alias(f"_match{i}") for i, name in enumerate(names)]
+
+
+def _equals_match_columns(rows: DataFrame, names: Sequence[str], nulls_match: bool) -> Column:
+    pairs = ((comparable(rows, name), column(f"_match{i}")) for i, name in enumerate(names))
+    return reduce(and_, (own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs))

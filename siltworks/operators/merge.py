@@ -1,7 +1,8 @@
-"""Differences between two states of a keyed table, expressed as signed rows.
+"""Merging a batch of changes into a stored current state or history.
 
-A signed row has `SIGN` -1 if it leaves the table and +1 if it enters, so an update is one of each. Silver tables
-store these rows instead of rewriting themselves, and aggregates downstream add them up.
+The outcome of a merge is a set of signed rows. `SIGN` is -1 on a row that leaves the table and +1 on one that
+enters, so an update is one of each. Silver tables store these rows instead of rewriting themselves, and aggregates
+downstream add them up.
 """
 
 from collections.abc import Sequence
@@ -9,48 +10,94 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, differs, quoted_all, row_order
+from siltworks.functions.columns import column, comparable, differs, quoted, quoted_all, row_order
+from siltworks.operators import scd
 from siltworks.operators.joins import join_on
-from siltworks.operators.scd import END_AT, START_AT, Versioning, sequenced
+from siltworks.operators.scd import END_AT, START_AT, Versioning
 from siltworks.runtime import union_all
 
 SIGN = "_sign"
 
 
-def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
-    return added.withColumn(SIGN, F.lit(1)).unionByName(removed.withColumn(SIGN, F.lit(-1)))
-
-
 def row_changes(before: DataFrame, after: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The signed rows that turn `before` into `after`. Each side has at most one row per `identity`."""
     pair = Window.partitionBy(*quoted_all(identity)).orderBy(SIGN)
-    rows = signed(before, after).withColumn("_row", row_order(after, after.columns))
-    other_side = F.coalesce(F.lag("_row").over(pair), F.lead("_row").over(pair))
-    return rows.withColumn("_changed", differs(F.col("_row"), other_side)).where("_changed").drop("_row", "_changed")
+    rows = after.withColumn(SIGN, F.lit(1)).unionByName(before.withColumn(SIGN, F.lit(-1)))
+    row = row_order(after, after.columns)
+    other_side = F.coalesce(F.lag(row).over(pair), F.lead(row).over(pair))
+    return rows.withColumn("_changed", differs(row, other_side)).where("_changed").drop("_changed")
+
+
+def merged_state(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
+    """A current state after a batch."""
+    return scd.current_state(_contenders(stored, batch, versioning).drop("_is_stored"), versioning)
+
+
+def state_changes(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
+    """The signed rows by which a batch changes a current state. `stored` need only hold the batch's keys."""
+    keys = quoted_all(versioning.keys)
+    contests = _contenders(stored, batch, versioning).groupBy(*keys).agg(
+        versioning.newest_row(stored, where=F.expr("_is_stored")).alias("_old"),
+        versioning.newest_row(stored, where=F.expr("NOT _is_stored")).alias("_new"),
+    )
+    won = contests.where(F.isnull("_old") | (comparable(contests, "_new") > comparable(contests, "_old")))
+    both = won.selectExpr(*keys, f"stack(2, _old, -1, _new, 1) AS (_row, {SIGN})").where("_row IS NOT NULL")
+    return both.selectExpr(*keys, "_row.*", SIGN).selectExpr(*quoted_all(stored.columns), SIGN)
 
 
 def reachable_versions(versions: DataFrame, batch: DataFrame, versioning: Versioning, nulls_match: bool) -> DataFrame:
     """The stored versions that a batch can replace or shorten: those that last until its first change of the key."""
     first_changes = batch.groupBy(*quoted_all(versioning.keys)).agg(F.min(column(versioning.sequence)).alias("_from"))
-    of_changed_keys = join_on(versions, first_changes, versioning.keys, "inner", nulls_match)
-    return of_changed_keys.where(f"{END_AT} IS NULL OR {END_AT} >= _from").drop("_from")
+    lasts = F.expr(f"{END_AT} IS NULL OR {END_AT} >= _from")
+    return join_on(versions, first_changes, versioning.keys, "semi", nulls_match, condition=lasts)
+
+
+class HistoryMerge:
+    """Stored versions and a batch, sorted into one timeline per key.
+
+    `row_count` is the rough size of both together. Set `has_deletions` if `deletions` may have closed a stored
+    version, so that a late row cannot reopen its key.
+    """
+
+    def __init__(
+        self, stored: DataFrame, batch: DataFrame, versioning: Versioning, row_count: int, has_deletions: bool = False
+    ):
+        self._columns = quoted_all(stored.columns)
+        slices = scd.version_slices(_contenders(stored, batch, versioning), versioning, row_count)
+        offered = scd.deduplicate(batch, versioning) if slices.crowded else batch
+        rows = _contenders(stored, offered, versioning).withColumnRenamed(END_AT, "_stored_end")
+        # A stored row sorts after its own repeats, so that they lose and change nothing.
+        order = [*versioning.oldest_first(stored), F.col("_is_stored")]
+        rows = scd.with_intervals(rows, versioning, slices, order)
+        rows = rows.withColumn("_wins", F.expr(f"{START_AT} IS DISTINCT FROM {END_AT}"))
+
+        if has_deletions:
+            interval = F.expr(f"IF(_is_stored, struct({START_AT} AS since, _stored_end AS until), NULL)")
+            inherited = f"IF(_around.since = {START_AT} OR _around.until > {START_AT}, _around.until, NULL)"
+            rows = slices.last_before(rows, "_around", interval, order)
+            rows = rows.withColumn(END_AT, F.expr(f"least({END_AT}, IF(_is_stored, _stored_end, {inherited}))"))
+        self._timeline = rows
+
+    def history(self) -> DataFrame:
+        """The versions after the merge."""
+        return self._timeline.where("_wins").selectExpr(*self._columns)
+
+    def changes(self) -> DataFrame:
+        """The signed rows that turn the stored versions into `history`."""
+        changed = self._timeline.where(f"NOT (_is_stored AND _wins AND {END_AT} <=> _stored_end)")
+        signs = F.expr("explode(array_compact(array(IF(_is_stored, -1, NULL), IF(_wins, 1, NULL))))")
+        rows = changed.withColumn(SIGN, signs).withColumn(END_AT, F.expr(f"IF({SIGN} > 0, {END_AT}, _stored_end)"))
+        return rows.selectExpr(*self._columns, SIGN)
 
 
 def deletions(versions: DataFrame, snapshot: DataFrame, versioning: Versioning, taken_at: Column) -> DataFrame:
     """Signed rows that close the open version of every key missing from a full snapshot of the source."""
-    present = snapshot.select(*quoted_all(versioning.keys))
-    gone = join_on(versions.where(f"{END_AT} IS NULL"), present, versioning.keys, "left_anti")
-    both_signs = gone.withColumn(SIGN, F.explode(F.array(F.lit(-1), F.lit(1))))
+    present = snapshot.selectExpr(*quoted_all(versioning.keys))
+    gone = join_on(versions.where(f"{END_AT} IS NULL"), present, versioning.keys, "anti")
+    both_signs = gone.withColumn(SIGN, F.expr("explode(array(-1, 1))"))
     return both_signs.withColumn(END_AT, F.when(F.col(SIGN) > 0, F.greatest(START_AT, taken_at)))
 
 
-def keep_deletions(rebuilt: DataFrame, stored: DataFrame, versioning: Versioning) -> DataFrame:
-    """Let no rebuilt version end later than it did before, so that a merge does not reopen a deleted key."""
-    identity = versioning.version_columns
-    ends = stored.where(f"{END_AT} IS NOT NULL").select(*quoted_all(identity), F.col(END_AT).alias("_stored_end"))
-    return join_on(rebuilt, ends, identity, "left").withColumn(END_AT, F.least(END_AT, "_stored_end")).drop("_stored_end")
-
-
 def change_actions(changes: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per changed identity, with `action` insert, update or delete. A delete shows the removed row."""
     pair = Window.partitionBy(*quoted_all(identity))
@@ -63,7 +110,7 @@ def upsert_actions(merged: DataFrame, changes: DataFrame, batch: DataFrame, vers
     """A merged current state with what the batch did to each row: inserted, updated, ignored or untouched."""
     keys = quoted_all(versioning.keys)
     action = F.expr(f"CASE min({SIGN}) WHEN 1 THEN 'inserted' WHEN -1 THEN 'updated' ELSE 'ignored' END")
-    offered = union_all([changes.select(*keys, SIGN), sequenced(batch, versioning).select(*keys)])
+    offered = union_all([changes.select(*keys, SIGN), scd.sequenced(batch, versioning).select(*keys)])
     actions = offered.groupBy(*keys).agg(action.alias("action"))
     return join_on(merged, actions, versioning.keys, "left").fillna({"action": "untouched"})
 
@@ -74,3 +121,10 @@ def history_actions(merged: DataFrame, changes: DataFrame, versioning: Versionin
     action = F.when(F.min(SIGN) > 0, "inserted").when(F.min(row) < F.max(row), "replaced").otherwise("shortened")
     actions = changes.groupBy(*quoted_all(versioning.version_columns)).agg(action.alias("action"))
     return join_on(merged, actions, versioning.version_columns, "left").fillna({"action": "unchanged"})
+
+
+def _contenders(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
+    """The stored rows and the batch's sequenced rows, told apart by `_is_stored`."""
+    names = map(quoted, versioning.source_columns(stored))
+    offered = scd.sequenced(batch, versioning).selectExpr(*names, "false AS _is_stored")
+    return union_all([stored.selectExpr("*", "true AS _is_stored"), offered])

@@ -10,10 +10,10 @@ The rules make every result independent of arrival order, batch borders and repe
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, comparable, differs, greatest_row, quoted, quoted_all
+from siltworks.functions.columns import column, comparable, greatest_row, quoted, quoted_all
 from siltworks.operators.slices import SLICE_END, Slices, without_slices
 
 POLLED_AT = "polled_at"
@@ -40,6 +40,10 @@ class Versioning:
     def payload(self, changes: DataFrame) -> list[str]:
         return [name for name in self.source_columns(changes) if name not in self.version_columns]
 
+    def oldest_first(self, changes: DataFrame) -> list[Column]:
+        """The sort order that puts one key's versions in sequence, and each version's winner last among its rows."""
+        return [comparable(changes, name) for name in [self.sequence, *self.payload(changes)]]
+
     def newest_row(self, changes: DataFrame, where: Column | None = None) -> Column:
         """Aggregate: the sequence and payload of the row that wins among one key's rows."""
         return greatest_row(changes, [self.sequence, *self.payload(changes)], where)
@@ -66,26 +70,33 @@ def narrow(changes: DataFrame, versioning: Versioning, wanted: Sequence[str] | N
     return changes.drop(*payload[needed:])
 
 
-def newest_per(changes: DataFrame, versioning: Versioning, groups: Sequence[str], **figures: Column) -> DataFrame:
-    """The winning row of each key and combination of `groups`, with `figures` aggregated over all their rows."""
-    grouping = list(dict.fromkeys([*versioning.keys, *groups]))
-    winners = sequenced(changes, versioning).groupBy(*quoted_all(grouping))
-    winners = winners.agg(
-        versioning.newest_row(changes).alias("_winner"), *(figure.alias(name) for name, figure in figures.items())
-    )
-    names = dict.fromkeys([*versioning.source_columns(changes), *groups])
-    return winners.select(*(quoted(n) if n in grouping else f"_winner.{quoted(n)}" for n in names), *figures)
+def newest_per(changes: DataFrame, versioning: Versioning, groups: Sequence[str]) -> DataFrame:
+    """The winning row of each key and combination of `groups`.
+
+    Spark keeps only each task's own winners before it shuffles for such a rank, so the size of a key does not matter.
+    """
+    group = Window.partitionBy(*quoted_all(dict.fromkeys([*versioning.keys, *groups])))
+    rank = F.row_number().over(group.orderBy(*map(F.desc, versioning.oldest_first(changes))))
+    winners = sequenced(changes, versioning).withColumn("_rank", rank).where("_rank = 1")
+    return winners.selectExpr(*quoted_all(dict.fromkeys([*versioning.source_columns(changes), *groups])))
 
 
 def deduplicate(changes: DataFrame, versioning: Versioning, **figures: Column) -> DataFrame:
     """One row per version, with `figures` aggregated over all of the version's rows."""
-    return newest_per(changes, versioning, [versioning.sequence], **figures)
+    versions = sequenced(changes, versioning).groupBy(*quoted_all(versioning.version_columns))
+    named_figures = (figure.alias(name) for name, figure in figures.items())
+    winners = versions.agg(versioning.newest_row(changes).alias("_winner"), *named_figures)
+    source_columns = (
+        quoted(name) if name in versioning.version_columns else f"_winner.{quoted(name)}"
+        for name in versioning.source_columns(changes)
+    )
+    return winners.selectExpr(*source_columns, *figures)
 
 
 def current_state(changes: DataFrame, versioning: Versioning, columns: Sequence[str] | None = None) -> DataFrame:
     """Type 1: the newest version of each key, whole or reduced to the keys and `columns`."""
     state = newest_per(narrow(changes, versioning, columns), versioning, [])
-    return state if columns is None else state.select(*quoted_all([*versioning.keys, *columns]))
+    return state if columns is None else state.selectExpr(*quoted_all([*versioning.keys, *columns]))
 
 
 def version_slices(changes: DataFrame, versioning: Versioning, row_count: int | None = None) -> Slices:
@@ -93,17 +104,23 @@ def version_slices(changes: DataFrame, versioning: Versioning, row_count: int |
     return Slices.sample(sequenced(changes, versioning), versioning.keys, column(versioning.sequence), row_count)
 
 
+def with_intervals(rows: DataFrame, versioning: Versioning, slices: Slices, order: Sequence[Column]) -> DataFrame:
+    """Let each row last from its sequence value to that of the key's next row in `order`.
+
+    All rows of a version but the last get an empty interval, so one sort finds both the winners and their ends.
+    """
+    sequence = column(versioning.sequence)
+    end = F.coalesce(F.lead(sequence).over(slices.window().orderBy(*order)), SLICE_END)
+    return slices.label(rows, sequence).withColumns({START_AT: sequence, END_AT: end})
+
+
 def sliced_history(changes: DataFrame, versioning: Versioning, slices: Slices) -> DataFrame:
     """The history, still labelled and partitioned by slice, so that further windows need no shuffle."""
-    sequence = column(versioning.sequence)
     if slices.crowded:
         changes = deduplicate(changes, versioning)
-    rows = sequenced(changes, versioning).select(*quoted_all(versioning.source_columns(changes)))
-    # A version's winner sorts last among its rows, so one sort both drops the losers and finds the end.
-    in_order = slices.window().orderBy(sequence, *(comparable(rows, name) for name in versioning.payload(rows)))
-    end = F.coalesce(F.lead(sequence).over(in_order), SLICE_END)
-    intervals = slices.label(rows, sequence).withColumns({START_AT: sequence, END_AT: end})
-    return intervals.where(differs(F.col(START_AT), F.col(END_AT)))
+    rows = sequenced(changes, versioning).selectExpr(*quoted_all(versioning.source_columns(changes)))
+    intervals = with_intervals(rows, versioning, slices, versioning.oldest_first(rows))
+    return intervals.where(f"{START_AT} IS DISTINCT FROM {END_AT}")
 
 
 def history(
@@ -112,7 +129,9 @@ def history(
     """Type 2: every version with `__START_AT` and `__END_AT`, whole or reduced to the keys and `columns`."""
     slices = slices or version_slices(changes, versioning)
     versions = without_slices(sliced_history(narrow(changes, versioning, columns), versioning, slices))
-    return versions if columns is None else versions.select(*quoted_all([*versioning.keys, *columns]), START_AT, END_AT)
+    if columns is None:
+        return versions
+    return versions.selectExpr(*quoted_all([*versioning.keys, *columns]), START_AT, END_AT)
 
 
 def open_versions(versions: DataFrame) -> DataFrame:

@@ -1,22 +1,26 @@
 """Transform: one silver table per enabled control row, then the gold tables, with no code per table."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
+from siltworks.errors import ConfigurationError
 from siltworks.operators.scd import Versioning
 from siltworks.runtime import run_together
 from siltworks.sales.gold import GOLD_TABLES, GoldTable
-from siltworks.streaming.raw import raw_view
 from siltworks.streaming.silver import refresh_silver
+from siltworks.tables.bronze import BronzeTable
 from siltworks.tables.lake import Lake
 from siltworks.tables.silver import SilverSpec, SilverTable
 from siltworks.tables.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 REFRESHED = "refreshed"
 SKIPPED = "skipped"
 
@@ -41,35 +45,48 @@ class TransformResult:
         return [report.table_name for report in self.reports if report.status == REFRESHED]
 
 
-def silver_specs(control: DataFrame) -> dict[str, SilverSpec | str]:
-    """For each destination, how to build its silver table, or the reason why it cannot be built."""
-    rows = defaultdict(list)
+def runnable_specs(lake: Lake, control: DataFrame) -> tuple[dict[str, SilverSpec], dict[str, str]]:
+    """How to build the silver table of each destination that can run, and the reason for each that cannot."""
+    asked_for: dict[str, set[SilverSpec]] = defaultdict(set)
     for row in control.select("destination_table", "enabled", "primary_keys", "driving_column", "scd_type").collect():
-        rows[row.destination_table].append(row)
-    return {name: _agreed_spec([row for row in rows[name] if row.enabled]) for name in sorted(rows)}
+        spec = SilverSpec(Versioning(tuple(row.primary_keys), row.driving_column), row.scd_type)
+        asked_for[row.destination_table] |= {spec} if row.enabled else set()
+
+    specs, obstacles = {}, {}
+    for name, candidates in sorted(asked_for.items()):
+        if obstacle := _obstacle(candidates, lake.bronze(name)):
+            obstacles[name] = obstacle
+        else:
+            specs[name] = candidates.pop().without_repeated_keys()
+    return specs, obstacles
 
 
 def run_transform(
-    lake: Lake, as_of: date | None = None, control: DataFrame | None = None, only: Collection[str] | None = None
+    lake: Lake,
+    as_of: date | None = None,
+    control: DataFrame | None = None,
+    only: Collection[str] | None = None,
+    rebuild: Collection[str] = (),
+    gold_tables: Sequence[GoldTable] = GOLD_TABLES,
 ) -> TransformResult:
     """Stream what is new in bronze into silver, all tables side by side, and refresh gold once all have succeeded.
 
-    The control table is read anew unless `control` is given. `only` limits the run to some destinations.
+    The control table is read anew unless `control` is given. `only` limits the run to some destinations, and those
+    in `rebuild` start again from all of bronze.
     """
-    specs = silver_specs(lake.control().read() if control is None else control)
-    silvers, skipped = {}, []
-    for name, spec in specs.items():
-        reason = spec if isinstance(spec, str) else _obstacle(lake, name, spec, only)
-        if reason:
-            skipped.append(TableReport(f"silver_{name}", SKIPPED, reason=reason))
-        else:
-            silvers[name] = lake.silver(name, spec)
+    specs, obstacles = runnable_specs(lake, lake.control().read() if control is None else control)
+    silvers = {name: lake.silver(name, spec) for name, spec in specs.items() if only is None or name in only}
+    obstacles |= {name: "it is not part of this run" for name in specs if name not in silvers}
+    skipped = [_skip(f"silver_{name}", reason) for name, reason in obstacles.items()]
+
+    if unknown := sorted(set(rebuild).difference(silvers)):
+        raise ConfigurationError(f"Only tables that run can be rebuilt, and {', '.join(unknown)} would not.")
+    for name in rebuild:
+        silvers[name].request_rebuild()
 
-    flows = (partial(refresh_silver, lake.bronze(name), silver) for name, silver in silvers.items())
-    rows_read = run_together(lake.spark, flows)
-    refreshed = [TableReport(f"silver_{name}", REFRESHED, rows) for name, rows in zip(silvers, rows_read)]
-    gold = run_together(lake.spark, (partial(_refresh_or_skip, lake, table, silvers, as_of) for table in GOLD_TABLES))
-    return TransformResult(refreshed + gold + skipped, silvers)
+    silver = run_together(lake.spark, (partial(_run_flow, lake, name, table) for name, table in silvers.items()))
+    gold = run_together(lake.spark, (partial(_run_gold, lake, table, silvers, as_of) for table in gold_tables))
+    return TransformResult(silver + gold + skipped, silvers)
 
 
 def refresh_gold(
@@ -82,32 +99,35 @@ def refresh_gold(
     return stored
 
 
-def _agreed_spec(enabled_rows: Sequence[Row]) -> SilverSpec | str:
-    settings = {(tuple(row.primary_keys), row.driving_column, row.scd_type) for row in enabled_rows}
-    if len(settings) != 1:
-        return "its enabled control rows disagree" if settings else "it is disabled"
-    [(keys, driving_column, scd_type)] = settings
-    if not keys:
+def _obstacle(candidates: Collection[SilverSpec], bronze: BronzeTable) -> str | None:
+    if len(candidates) != 1:
+        return "its enabled control rows disagree" if candidates else "it is disabled"
+    [spec] = candidates
+    if not spec.versioning.keys:
         return "it has no primary keys"
-    if scd_type not in (1, 2):
-        return f"scd_type {scd_type} is neither 1 nor 2"
-    return SilverSpec(Versioning(tuple(dict.fromkeys(keys)), driving_column), scd_type)
-
-
-def _obstacle(lake: Lake, name: str, spec: SilverSpec, only: Collection[str] | None) -> str | None:
-    if only is not None and name not in only:
-        return "it is not part of this run"
-    bronze = lake.bronze(name)
+    if spec.scd_type not in (1, 2):
+        return f"scd_type {spec.scd_type} is neither 1 nor 2"
     if not bronze.exists:
         return "it has no bronze table"
-    columns = raw_view(bronze).columns
-    missing = [repr(column) for column in spec.versioning.version_columns if column not in columns]
+    columns = bronze.schema.names
+    missing = [repr(name) for name in spec.versioning.version_columns if name not in columns]
     return f"bronze lacks the columns {', '.join(missing)}" if missing else None
 
 
-def _refresh_or_skip(lake: Lake, table: GoldTable, silvers: Mapping[str, SilverTable], as_of: date | None) -> TableReport:
-    missing = [f"silver_{name}" for name in table.inputs if name not in silvers]
-    if missing:
-        return TableReport(table.name, SKIPPED, reason=f"{' and '.join(missing)} did not run")
-    refresh_gold(lake, table, silvers, as_of)
+def _run_flow(lake: Lake, name: str, silver: SilverTable) -> TableReport:
+    rows_read = refresh_silver(lake.bronze(name), silver)
+    logger.info("silver_%s took in %d rows.", name, rows_read)
+    return TableReport(f"silver_{name}", REFRESHED, rows_read)
+
+
+def _run_gold(lake: Lake, table: GoldTable, silvers: Mapping[str, SilverTable], as_of: date | None) -> TableReport:
+    if missing := [f"silver_{name}" for name in table.inputs if name not in silvers]:
+        return _skip(table.name, f"{' and '.join(missing)} did not run")
+    stored = refresh_gold(lake, table, silvers, as_of)
+    logger.info("%s now has %d rows.", table.name, stored.row_count)
     return TableReport(table.name, REFRESHED)
+
+
+def _skip(table_name: str, reason: str) -> TableReport:
+    logger.info("%s is skipped: %s.", table_name, reason)
+    return TableReport(table_name, SKIPPED, reason=reason)

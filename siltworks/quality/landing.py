@@ -46,9 +46,10 @@ def volume_anomalies(bronze: DataFrame) -> DataFrame:
              WHEN landed_rows < usual_rows / {ANOMALY_FACTOR} THEN 'low'
              ELSE 'normal' END
     """
+    median = "IF(weeks[0] IS NULL, NULL, (weeks[1] + weeks[2]) / 2)"
     return (
         every_day.withColumn("weeks", earlier_weeks)
-        .selectExpr("landing_date", "landed_rows", "IF(weeks[0] IS NULL, NULL, (weeks[1] + weeks[2]) / 2) AS usual_rows")
+        .selectExpr("landing_date", "landed_rows", f"{median} AS usual_rows")
         .withColumn("verdict", F.expr(verdict))
     )
 

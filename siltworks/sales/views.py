@@ -1,6 +1,5 @@
 """Sales tables that follow the bronze streams batch by batch."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,9 @@ from siltworks.operators.scd import END_AT, open_versions
 from siltworks.runtime import materialize, union_all
 from siltworks.sales.gold import in_trailing_days
 from siltworks.sales.tables import SPECS
-from siltworks.streaming.views import MaintainedView
+from siltworks.streaming.views import Changes, MaintainedView, Tables
 from siltworks.tables.keyed import KeyedTable
 
-Tables = Mapping[str, KeyedTable]
-Changes = Mapping[str, DataFrame]
-
 
 class LiveDailyVolume(MaintainedView):
     """Orders and revenue per order date. All dates are kept, so moving the trailing window costs no refresh."""
@@ -49,7 +45,7 @@ class LiveCustomerSummary(MaintainedView):
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
         renamed = changes["customers"].where(F.isnull(END_AT))
-        touched = union_all(rows.select("CustomerId") for rows in (changes["orders"], renamed)).distinct()
+        touched = union_all(rows.select("CustomerId") for rows in (changes["orders"], renamed))
         before, _ = materialize(view.rows_matching(touched))
         totals = _totals("CustomerId", "lifetime_value", changes["orders"], before)
         return row_changes(before, self._named(totals, tables["customers"].rows_matching(touched)), self.identity)
@@ -74,7 +70,7 @@ class LiveOrderLines(MaintainedView):
         return self._with_headers(lines.read(), tables["orders"].read(), lines.row_count)
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
-        touched = union_all(rows.select("OrderId") for rows in changes.values()).distinct()
+        touched = union_all(rows.select("OrderId") for rows in changes.values())
         lines, figures = materialize(tables["order_lines"].rows_matching(touched))
         after = self._with_headers(lines, tables["orders"].rows_matching(touched), figures["rows"])
         return row_changes(view.rows_matching(touched), after, self.identity)

@@ -16,6 +16,9 @@ class ExportedTable:
         self._rows = rows
         self.columns = rows.columns
 
+    def scan(self) -> DataFrame:
+        return self._rows
+
     def rows_since(self, driving_column: str, bound: CursorValue | None) -> DataFrame:
         return at_or_above(self._rows, driving_column, bound)
 

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from siltworks.functions.columns import column, quoted_all
 from siltworks.functions.dates import start_of_hour
-from siltworks.operators.extract import unseen
 from siltworks.operators.joins import join_on
 from siltworks.operators.scd import POLLED_AT, Versioning, sequenced
 from siltworks.operators.temporal_joins import join_as_of
@@ -105,7 +104,7 @@ def _append_unseen(table: StoredTable, batch: DataFrame, batch_id: int) -> Store
     offered = batch.distinct()
     # Filtering the table by the batch first means that a small batch does not make Spark shuffle the table.
     known = join_on(table.read(), offered, offered.columns, "semi")
-    return table.append(unseen(offered, known), batch_id=batch_id)
+    return table.append(join_on(offered, known, offered.columns, "anti"), batch_id=batch_id)
 
 
 def _progress(table: StoredTable) -> str:

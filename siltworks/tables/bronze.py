@@ -34,10 +34,11 @@ class Load:
 def added_columns(landed: StructType, incoming: StructType) -> tuple[str, ...]:
     """The columns that `incoming` adds. Dropping or retyping a column is refused, as it would corrupt silver."""
     old, new = ({field.name: field.dataType for field in schema.toNullable()} for schema in (landed, incoming))
-    faults = [
-        f"{name} was dropped" if name not in new else f"{name} was {kind.simpleString()}, now {new[name].simpleString()}"
+    faults = [f"{name} was dropped" for name in old if name not in new]
+    faults += [
+        f"{name} was {kind.simpleString()}, now {new[name].simpleString()}"
         for name, kind in old.items()
-        if new.get(name) != kind
+        if new.get(name, kind) != kind
     ]
     if faults:
         raise SchemaChangeError(f"The source's columns changed: {'; '.join(faults)}.")
@@ -60,6 +61,10 @@ class BronzeTable:
     def exists(self) -> bool:
         return "schema" in self._state()
 
+    @property
+    def schema(self) -> StructType:
+        return self._schema(self._state())
+
     def adopt(self, path: str) -> None:
         """Start the table with an existing Parquet table, which is read in place and never written."""
         if self.exists:

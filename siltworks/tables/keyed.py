@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.columns import quoted_all, row_of
-from siltworks.operators.joins import join_on
+from siltworks.operators.joins import join_on, matching
 from siltworks.operators.merge import SIGN
 from siltworks.runtime import tuning
 from siltworks.tables.stored import Part, StoredTable
@@ -62,16 +62,13 @@ class KeyedTable(StoredTable):
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal a row of `wanted`, whose columns are some or all of the identity."""
-        return join_on(self.read(), wanted, wanted.columns, "semi", self.has_null_identity)
+        return matching(self.read(), wanted, self.has_null_identity)
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The signed rows that lead from an earlier version to this one; None if the table was replaced since."""
         if self.parts and self.parts[0]["version"] > version:
             return None
-        return self._read_patches(self._parts_since(version)).drop("_version")
-
-    def rows_written_since(self, version: int) -> int:
-        return sum(part["rows"] for part in self._parts_since(version))
+        return self._read_patches([part for part in self.parts if part["version"] > version]).drop("_version")
 
     def replace(self, rows: DataFrame, expected_rows: int = 0, **properties: Any) -> Self:
         """Store a new base. `expected_rows` is a rough size, which decides the number of buckets."""
@@ -100,9 +97,6 @@ class KeyedTable(StoredTable):
         )
         return self._commit(self.schema, self.parts + ([patch] if patch["rows"] else []), properties)
 
-    def _parts_since(self, version: int) -> list[Part]:
-        return [part for part in self.parts if part["version"] > version]
-
     def _read_patches(self, patches: Sequence[Part]) -> DataFrame:
         return self._read(patches, self.schema.add(SIGN, "integer").add("_version", "integer"))
 
@@ -128,5 +122,11 @@ class KeyedTable(StoredTable):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def open_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Open a table without knowing whether it is keyed."""
+    table = StoredTable.open(spark, folder)
+    return KeyedTable(spark, folder, table.version, table.state) if "identity" in table.properties else table
+
+
 def _count_nulls(quoted_names: Sequence[str]) -> Column:
     return F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in quoted_names)))

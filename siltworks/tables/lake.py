@@ -7,12 +7,15 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from siltworks.files import Folder
+from siltworks.functions.columns import quoted
 from siltworks.runtime import scratch_folder
 from siltworks.tables.bronze import BronzeTable
-from siltworks.tables.keyed import KeyedTable
+from siltworks.tables.keyed import KeyedTable, open_table
 from siltworks.tables.silver import SilverSpec, SilverTable
 from siltworks.tables.stored import StoredTable
 
+LOCATIONS = ("control", "specs", "bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -32,7 +35,7 @@ class Lake:
     @classmethod
     def under(cls, spark: SparkSession, root: str, **overrides: str | None) -> Self:
         """The usual layout below one folder, with any field overridden by name."""
-        folders = {f"{name}_folder": f"{root}/{name}" for name in ("control", "specs", "bronze", "silver", "gold")}
+        folders = {f"{name}_folder": f"{root}/{name}" for name in LOCATIONS}
         return cls(spark, **(folders | overrides))
 
     @classmethod
@@ -67,12 +70,23 @@ class Lake:
         """A gold table that streams keep up to date row by row."""
         return KeyedTable.open(self.spark, _table_folder(self.gold_folder, name))
 
+    def register_views(self) -> None:
+        """Make every table, as it stands now, a temporary view under its own name, such as `silver_orders`."""
+        for name in Folder(self.spark, self.bronze_folder).names():
+            BronzeTable(self.spark, name, f"{self.bronze_folder}/{name}").read().createOrReplaceTempView(quoted(name))
+        for name, table in self._stored_tables().items():
+            if table.exists:
+                table.read().createOrReplaceTempView(quoted(name))
+
     def unused_folders(self) -> list[str]:
         """The data folders that no table needs any more. The library itself never removes them."""
-        layers = (Folder(self.spark, path) for path in (self.silver_folder, self.gold_folder))
-        tables = [self.control_folder, self.specs_folder]
-        tables += [f"{layer.path}/{name}" for layer in layers for name in layer.names()]
-        return [folder for table in tables for folder in StoredTable.open(self.spark, table).unused_folders()]
+        return [folder for table in self._stored_tables().values() for folder in table.unused_folders()]
+
+    def _stored_tables(self) -> dict[str, StoredTable]:
+        folders = {"control": self.control_folder, "specs": self.specs_folder}
+        for layer in (self.silver_folder, self.gold_folder):
+            folders |= {name: f"{layer}/{name}" for name in Folder(self.spark, layer).names()}
+        return {name: open_table(self.spark, folder) for name, folder in folders.items()}
 
 
 def _table_folder(layer: str, name: str) -> str:

@@ -1,7 +1,7 @@
 """Silver: the current state (type 1) or full history (type 2) of one source table."""
 
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ class SilverSpec:
     def identity(self) -> list[str]:
         return self.versioning.version_columns if self.keeps_history else list(self.versioning.keys)
 
+    def without_repeated_keys(self) -> Self:
+        return replace(self, versioning=replace(self.versioning, keys=tuple(dict.fromkeys(self.versioning.keys))))
+
     def as_json(self) -> dict[str, Any]:
         return {"keys": list(self.versioning.keys), "sequence": self.versioning.sequence, "scd_type": self.scd_type}
 
@@ -41,7 +44,6 @@ class SilverSpec:
 class _BatchProfile:
     rows: int
     sequenced_rows: int
-    identities: int
     first_sequence: Any
     least_key: Any
     greatest_key: Any
@@ -95,7 +97,7 @@ class SilverTable:
             self.spark,
             [
                 lambda: self._set_aside(changes, profile, properties["generation"], batch_id=0),
-                lambda: stored.replace(self._build(changes, profile.rows), profile.identities, **properties),
+                lambda: stored.replace(self._build(changes, profile.rows), profile.rows, **properties),
             ],
         )
 
@@ -141,36 +143,39 @@ class SilverTable:
 
     def _fold(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> None:
         if not self._follows_spec(stored):
-            stored.replace(self._build(batch, profile.rows), profile.identities, **self._fresh_properties(stored))
+            stored.replace(self._build(batch, profile.rows), profile.rows, **self._fresh_properties(stored))
+        elif not stored.row_count:
+            stored.replace(self._build(batch, profile.rows), profile.rows)
         elif stored.is_due_for_rewrite(profile.sequenced_rows):
-            rows = self._merged(stored, stored.read(), batch, stored.row_count + profile.rows)
-            stored.replace(rows, stored.row_count + profile.identities)
+            stored.replace(self._merged(stored, batch, profile), stored.row_count + profile.rows)
         else:
             stored.patch(self._changes_from(stored, batch, profile))
 
-    def _changes_from(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
-        """Rebuild only the stored rows that the batch can reach, and compare."""
-        before, figures = materialize(self._reachable(stored, scd.sequenced(batch, self._versioning), profile))
-        after = self._merged(stored, before, batch, figures["rows"] + profile.rows)
-        return merge.row_changes(before, after, self.spec.identity)
+    def _merged(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
+        if not self.spec.keeps_history:
+            return merge.merged_state(stored.read(), batch, self._versioning)
+        row_count, has_deletions = stored.row_count + profile.rows, stored.properties["has_deletions"]
+        return merge.HistoryMerge(stored.read(), batch, self._versioning, row_count, has_deletions).history()
 
-    def _reachable(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
-        """The rows that the batch may change. The batch's extremes are added as constants to prune the scan."""
+    def _changes_from(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
+        """Merge only the stored rows that the batch can reach. Its extremes, as constants, prune the scan."""
+        batch = scd.sequenced(batch, self._versioning)
         if self.spec.keeps_history:
-            versions = stored.read()
-            if isinstance(profile.first_sequence, CursorValue):
-                versions = versions.where(F.isnull(END_AT) | (F.col(END_AT) >= cursor_literal(profile.first_sequence)))
-            return merge.reachable_versions(versions, batch, self._versioning, stored.has_null_identity)
+            return self._history_changes(stored, batch, profile)
         rows, key = stored.rows_matching(batch.select(*quoted_all(self.spec.identity))), column(self.spec.identity[0])
         if isinstance(profile.least_key, CursorValue):
             in_range = key.between(cursor_literal(profile.least_key), cursor_literal(profile.greatest_key))
             rows = rows.where(key.isNull() | in_range)
-        return rows
+        return merge.state_changes(rows, batch, self._versioning)
 
-    def _merged(self, stored: KeyedTable, rows: DataFrame, batch: DataFrame, row_count: int) -> DataFrame:
-        names = quoted_all(self._versioning.source_columns(rows))
-        merged = self._build(rows.selectExpr(*names).union(batch.selectExpr(*names)), row_count)
-        return merge.keep_deletions(merged, rows, self._versioning) if stored.properties["has_deletions"] else merged
+    def _history_changes(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
+        versions = stored.read()
+        if isinstance(profile.first_sequence, CursorValue):
+            versions = versions.where(F.isnull(END_AT) | (F.col(END_AT) >= cursor_literal(profile.first_sequence)))
+        versions = merge.reachable_versions(versions, batch, self._versioning, stored.has_null_identity)
+        reachable, figures = materialize(versions)
+        row_count, has_deletions = figures["rows"] + profile.rows, stored.properties["has_deletions"]
+        return merge.HistoryMerge(reachable, batch, self._versioning, row_count, has_deletions).changes()
 
     def _build(self, changes: DataFrame, row_count: int) -> DataFrame:
         if not self.spec.keeps_history:
@@ -182,7 +187,6 @@ class SilverTable:
         figures = batch.selectExpr(
             "count(*) AS rows",
             f"count({sequence}) AS sequenced_rows",
-            f"approx_count_distinct(xxhash64({', '.join(quoted_all(self.spec.identity))}), 0.2) AS identities",
             f"min({sequence}) AS first_sequence",
             f"min({key}) AS least_key",
             f"max({key}) AS greatest_key",

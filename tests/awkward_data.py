@@ -110,7 +110,8 @@ def _row_makers(chance: random.Random) -> dict:
     def customer() -> tuple:
         own_id = skewed_id(CUSTOMER_COUNT)
         parent = FIRST_ID + PARENTS[own_id - FIRST_ID] if own_id - FIRST_ID in PARENTS else None
-        return own_id, pick(TEXTS), pick(TEXTS), pick(TEXTS[:3]), pick(TEXTS[:2]), pick(AMOUNTS), parent, pick(TEXTS), time()
+        segment, territory = pick(TEXTS[:3]), pick(TEXTS[:2])
+        return own_id, pick(TEXTS), pick(TEXTS), segment, territory, pick(AMOUNTS), parent, pick(TEXTS), time()
 
     def order() -> tuple:
         customer_id = pick([None, *[skewed_id(CUSTOMER_COUNT + 5)] * 9])
@@ -134,11 +135,12 @@ def _row_makers(chance: random.Random) -> dict:
 
 
 def _write_settings(folder: Path) -> None:
-    def control(source: str, destination: str | None, driving: str, keys: list | None, scd_type=1, enabled=True) -> tuple:
+    def control(source: str, destination: str | None, driving: str, keys: list, scd_type=1, enabled=True) -> tuple:
         return "Shop", "dbo", source, "spark_catalog", "landing", destination, driving, keys, scd_type, enabled
 
     def entry(source: str, destination: str | None, driving: str | None) -> dict:
-        values = ["Shop", "dbo", source, "spark_catalog", "landing", destination, driving and {"driving_column": driving}]
+        settings = driving and {"driving_column": driving}
+        values = ["Shop", "dbo", source, "spark_catalog", "landing", destination, settings]
         return {"table": dict(zip(table_type.names, values))}
 
     places = ["source_schema", "source_table", "destination_catalog", "destination_schema", "destination_table"]
@@ -157,7 +159,7 @@ def _write_settings(folder: Path) -> None:
         control("Products", "PRODUCTS", "ModifiedDate", ["ProductId"]),
     ]
     stamps = {"updated_by": TEXT, "updated_at": pa.timestamp("us", "UTC")}
-    stamped = [(*row, None, datetime(2024, 1, 1 + index, tzinfo=UTC) if index else None) for index, row in enumerate(rows)]
+    stamped = [(*row, None, datetime(2024, 1, day, tzinfo=UTC) if day else None) for day, row in enumerate(rows)]
     _write(folder / "ingestion_control.parquet", request_columns | stamps, stamped)
     requests = [
         *[control("New", "new", "At", ["Id"])] * 2,
@@ -197,4 +199,5 @@ def _write_settings(folder: Path) -> None:
 
 
 def _write(path: Path, columns: dict[str, pa.DataType], rows: list[tuple]) -> None:
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], pa.schema(columns)), path)
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), path)
