@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.control import manifest
-from siltworks.control.table import INSERTED, REQUEST_SCHEMA, find_problems, insert_rows, update_rows
+from siltworks.control.table import (
+    INSERTED,
+    LIST_ORDER,
+    REQUEST_SCHEMA,
+    enabled_tables,
+    find_problems,
+    insert_rows,
+    update_rows,
+)
 from siltworks.errors import ConfigurationError, SiltworksError
 from siltworks.plans.audit import CHECKS, run_audit
 from siltworks.plans.daily import deploy, run_daily
@@ -20,6 +28,8 @@ from siltworks.plans.ingestion import PollSettings, run_ingestion
 from siltworks.plans.repair import repair_from_source
 from siltworks.plans.transform import run_transform
 from siltworks.runtime import small_table
+from siltworks.sales.gold import GOLD_CHOICES, GOLD_TABLES, GoldTable
+from siltworks.sales.views import LIVE_VIEWS
 from siltworks.session import build_session
 from siltworks.tables.lake import LOCATIONS, Lake
 
@@ -68,6 +78,11 @@ def _edit_table(spark: SparkSession, arguments: Arguments) -> None:
     update_rows(control, condition, {name: value for name, value in given.items() if value is not None})
 
 
+def _tables(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the enabled control rows."""
+    return enabled_tables(_lake(spark, arguments).control().read()).orderBy(*LIST_ORDER)
+
+
 def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List the enabled control rows that would break or confuse a run."""
     return find_problems(_lake(spark, arguments).control().read())
@@ -91,15 +106,22 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
 
 def _transform(spark: SparkSession, arguments: Arguments) -> None:
     """Fold what is new in bronze into silver, then refresh gold."""
-    _print_reports(run_transform(_lake(spark, arguments), arguments.as_of, rebuild=arguments.rebuild).reports)
+    lake, gold_tables = _lake(spark, arguments), _gold_tables(arguments)
+    _print_reports(run_transform(lake, arguments.as_of, rebuild=arguments.rebuild, gold_tables=gold_tables).reports)
 
 
 def _daily(spark: SparkSession, arguments: Arguments) -> None:
     """Reconcile, ingest and transform. A stage that fails stops the later ones."""
-    result = run_daily(_lake(spark, arguments), arguments.spec, arguments.as_of, settings=_poll_settings(arguments))
+    lake, settings, gold_tables = _lake(spark, arguments), _poll_settings(arguments), _gold_tables(arguments)
+    result = run_daily(lake, arguments.spec, arguments.as_of, settings=settings, gold_tables=gold_tables)
     _print_reports([*result.polls, *result.transform.reports])
 
 
+def _follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Stream what is new in bronze into a live view, batch by batch."""
+    LIVE_VIEWS[arguments.view](_lake(spark, arguments)).run()
+
+
 def _repair(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Read a source table whole, and apply to silver the deletes and edits that polls cannot see."""
     return repair_from_source(_lake(spark, arguments), arguments.spec, arguments.destination)
@@ -123,12 +145,12 @@ def _unused_folders(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _job(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Run a ready-made job, such as quality.bronze_freshness, over a data folder."""
+    """Run a ready-made job, such as quality.bronze_freshness, over a data folder or a lake."""
     return arguments.job(spark, arguments.data_dir)
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, lake, spec, polling, dating, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    session, lake, spec, polling, gold, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     session.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     lake.add_argument("--lake", required=True, help="the folder that holds the lake")
     for location in LOCATIONS:
@@ -137,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     spec.add_argument("--spec", default=manifest.LIVE_SPEC, help="the ingestion spec (default: %(default)s)")
     polling.add_argument("--lookback-minutes", type=int, default=0, help="overlap below a date or time cursor")
     polling.add_argument("--lookback-steps", type=int, default=0, help="overlap below a counter or row version")
-    dating.add_argument("--as-of", type=date.fromisoformat, help="where the trailing window counts back from")
+    gold.add_argument("--as-of", type=date.fromisoformat, help="where the trailing window counts back from")
+    gold.add_argument("--gold-tables", nargs="*", choices=GOLD_CHOICES, default=[table.name for table in GOLD_TABLES])
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=100, help="without --output, how many rows to print")
 
@@ -167,14 +190,16 @@ def _parser() -> argparse.ArgumentParser:
     editing.add_argument("--keys", nargs="+", dest="primary_keys")
     editing.add_argument("--scd-type", type=int, choices=(1, 2))
 
+    add("tables", _tables, lake, result)
     add("validate", _validate, lake, result)
     add("export-list", _export_list, lake).add_argument("folder")
     add("reconcile", _reconcile, lake, spec, result).add_argument("--apply", action="store_true")
     add("ingest", _ingest, lake, spec, polling)
-    add("transform", _transform, lake, dating).add_argument(
+    add("transform", _transform, lake, gold).add_argument(
         "--rebuild", nargs="+", default=(), metavar="DESTINATION", help="rebuild these from all of bronze"
     )
-    add("daily", _daily, lake, spec, polling, dating)
+    add("daily", _daily, lake, spec, polling, gold)
+    add("follow", _follow, lake).add_argument("view", choices=LIVE_VIEWS)
     add("repair", _repair, lake, spec, result).add_argument("destination")
     add("audit", _audit, lake, result).add_argument("check", choices=CHECKS)
     add("sql", _sql, lake, result).add_argument("query")
@@ -211,6 +236,10 @@ def _poll_settings(arguments: Arguments) -> PollSettings:
     return PollSettings(timedelta(minutes=arguments.lookback_minutes), arguments.lookback_steps)
 
 
+def _gold_tables(arguments: Arguments) -> list[GoldTable]:
+    return [GOLD_CHOICES[name] for name in dict.fromkeys(arguments.gold_tables)]
+
+
 def _print_reports(reports: Iterable[object]) -> None:
     for report in reports:
         print(", ".join(f"{name}={value}" for name, value in asdict(report).items() if value not in (None, ())))

@@ -1,8 +1,8 @@
 """The table list that ingestion polls. It is deployed as part of a spec and may lag the control table."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.control.table import LIST_ORDER, enabled_tables
@@ -24,7 +24,7 @@ SPEC_SCHEMA = """
 """
 
 _DESTINATION = ["destination_catalog", "destination_schema", "destination_table"]
-_ORIGIN = ["source_catalog", "source_schema", "source_table", "driving_column"]
+_ORIGIN = ["source_catalog", "source_schema", "source_table", "table_configuration.driving_column"]
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,13 @@ class Entry:
     source_catalog: str | None
     source_schema: str | None
     source_table: str | None
-    destination_table: str | None
     driving_column: str | None
+    destination_table: str | None
 
 
 @dataclass(frozen=True)
 class Deployment:
+    spec_id: str
     connection_name: str | None
     entries: list[Entry]
 
@@ -49,14 +50,11 @@ def wanted_entries(control: DataFrame) -> DataFrame:
     enabled = enabled_tables(control)
     if enabled.isEmpty():
         raise ConfigurationError("The control table has no enabled row; refusing to deploy an empty table list.")
-    table = F.struct(
-        F.col("source_database").alias("source_catalog"),
-        "source_schema",
-        "source_table",
-        *_DESTINATION,
-        F.struct("driving_column").alias("table_configuration"),
-    )
-    return enabled.withColumn("entry", F.struct(table.alias("table")))
+    table = f"""
+        struct(source_database AS source_catalog, source_schema, source_table, {", ".join(_DESTINATION)},
+               struct(driving_column) AS table_configuration)
+    """
+    return enabled.selectExpr("*", f"struct({table} AS table) AS entry")
 
 
 def export_list(control: DataFrame, folder: str) -> DataFrame:
@@ -79,23 +77,55 @@ def deploy_spec(specs: StoredTable, spec_name: str, connection_name: str) -> Sto
 
 
 def read_deployment(specs: DataFrame, spec_name: str) -> Deployment:
-    spec = _find_spec(specs, spec_name)
-    entries = _deployed_entries(specs, spec.spec_id).select(*(field.name for field in fields(Entry)))
-    return Deployment(spec.connection_name, [Entry(*row) for row in entries.collect()])
+    """The connection and table list of the spec with that name; of several, the one with the least id."""
+    fields = ", ".join(f"entry.table.{name}" for name in [*_ORIGIN, "destination_table"])
+    named = specs.where(F.col("spec_name") == spec_name).selectExpr(
+        "spec_id",
+        "ingestion_definition.connection_name",
+        f"transform(ingestion_definition.objects, entry -> array({fields})) AS entries",
+    )
+    spec = named.orderBy("spec_id").first()
+    if spec is None:
+        raise ConfigurationError(f"No deployed spec is named {spec_name!r}.")
+    return Deployment(spec.spec_id, spec.connection_name, [Entry(*values) for values in spec.entries or []])
 
 
-def reconcile(control: DataFrame, specs: StoredTable, spec_name: str, apply: bool = False) -> DataFrame:
-    """Compare a spec's table list with the control table and, only if asked to `apply`, replace the list."""
+def preview(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
+    """Per destination, the `action` that a reconcile would take (add, remove, change or keep) and its entry counts."""
+    wanted = wanted_entries(control).selectExpr("entry", "true AS is_wanted")
+    spec = specs.where(F.col("spec_id") == read_deployment(specs, spec_name).spec_id)
+    deployed = spec.selectExpr("explode(ingestion_definition.objects) AS entry", "false AS is_wanted")
+
+    def origins(side: str) -> str:
+        return f"sort_array(collect_set(array({', '.join(_ORIGIN)})) FILTER (WHERE {side}))"
+
+    action = f"""
+        CASE WHEN every(is_wanted) THEN 'add'
+             WHEN NOT some(is_wanted) THEN 'remove'
+             WHEN {origins("is_wanted")} = {origins("NOT is_wanted")} THEN 'keep'
+             ELSE 'change' END AS action
+    """
+    destinations = wanted.unionByName(deployed).select("entry.table.*", "is_wanted").groupBy(*_DESTINATION)
+    counts = ("count_if(is_wanted) AS wanted_entries", "count_if(NOT is_wanted) AS deployed_entries")
+    return destinations.agg(*map(F.expr, [action, *counts]))
+
+
+def apply_list(control: DataFrame, specs: StoredTable, spec_name: str) -> StoredTable:
+    """Replace a spec's table list with the enabled control rows. Its other settings and all other specs stay."""
     deployed, wanted = specs.read(), wanted_entries(control)
-    spec_id = _find_spec(deployed, spec_name).spec_id
-    if apply:
-        specs.replace(_with_list(deployed, spec_id, wanted))
-    return _differences(wanted, _deployed_entries(deployed, spec_id))
+    in_order = F.expr(f"sort_array(collect_list(struct({', '.join(LIST_ORDER)}, entry))).entry AS objects")
+    new_list = wanted.agg(F.lit(read_deployment(deployed, spec_name).spec_id).alias("spec_id"), in_order)
+    definition = "IF(objects IS NULL, ingestion_definition, struct(ingestion_definition.connection_name, objects))"
+    updated = deployed.join(new_list, "spec_id", "left").withColumn("ingestion_definition", F.expr(definition))
+    return specs.replace(updated.select(deployed.columns))
 
 
-def preview(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
-    """Per destination, the `action` that a reconcile would take (add, remove, change or keep) and its entry counts."""
-    return _differences(wanted_entries(control), _deployed_entries(specs, _find_spec(specs, spec_name).spec_id))
+def reconcile(control: DataFrame, specs: StoredTable, spec_name: str, apply: bool = False) -> DataFrame:
+    """The `preview` for a stored spec. Only if asked to `apply` is its list then replaced."""
+    actions = preview(control, specs.read(), spec_name)
+    if apply:
+        apply_list(control, specs, spec_name)
+    return actions
 
 
 def describe_specs(specs: DataFrame) -> DataFrame:
@@ -107,49 +137,3 @@ def describe_specs(specs: DataFrame) -> DataFrame:
         F.array_size(objects).alias("object_count"),
         F.array_join(objects["table"]["destination_table"], ",").alias("destinations"),
     )
-
-
-def _find_spec(specs: DataFrame, spec_name: str) -> Row:
-    named = specs.where(F.col("spec_name") == spec_name).select("spec_id", "ingestion_definition.connection_name")
-    spec = named.orderBy("spec_id").first()
-    if spec is None:
-        raise ConfigurationError(f"No deployed spec is named {spec_name!r}.")
-    return spec
-
-
-def _flat(entries: DataFrame) -> DataFrame:
-    return entries.select("entry.table.*").select(*_DESTINATION, *_ORIGIN[:-1], "table_configuration.driving_column")
-
-
-def _deployed_entries(specs: DataFrame, spec_id: str) -> DataFrame:
-    spec = specs.where(F.col("spec_id") == spec_id)
-    return _flat(spec.select(F.explode("ingestion_definition.objects").alias("entry")))
-
-
-def _differences(wanted: DataFrame, deployed: DataFrame) -> DataFrame:
-    def origins(side: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(side, F.struct(*_ORIGIN))))
-
-    is_wanted = F.col("is_wanted")
-    both = _flat(wanted).withColumn("is_wanted", F.lit(True)).union(deployed.withColumn("is_wanted", F.lit(False)))
-    action = (
-        F.when(F.every(is_wanted), "add")
-        .when(~F.some(is_wanted), "remove")
-        .when(origins(is_wanted) == origins(~is_wanted), "keep")
-        .otherwise("change")
-    )
-    return both.groupBy(*_DESTINATION).agg(
-        action.alias("action"),
-        F.count_if(is_wanted).alias("wanted_entries"),
-        F.count_if(~is_wanted).alias("deployed_entries"),
-    )
-
-
-def _with_list(specs: DataFrame, spec_id: str, wanted: DataFrame) -> DataFrame:
-    """All specs, with nothing changed but the list of one."""
-    in_order = F.sort_array(F.collect_list(F.struct(*LIST_ORDER, "entry")))["entry"]
-    new_list = wanted.agg(F.lit(spec_id).alias("spec_id"), in_order.alias("objects"))
-    definition = F.when(F.isnotnull("objects"), F.struct("ingestion_definition.connection_name", "objects"))
-    joined = specs.join(new_list, "spec_id", "left")
-    updated = joined.withColumn("ingestion_definition", F.coalesce(definition, "ingestion_definition"))
-    return updated.select(specs.columns)

@@ -61,11 +61,12 @@ def import_control(control: StoredTable, rows: DataFrame) -> StoredTable:
 
 
 def enabled_tables(control: DataFrame) -> DataFrame:
-    """The settings of the enabled rows, in list order."""
-    return control.where("enabled").select(*NAME_COLUMNS, "primary_keys", "scd_type").orderBy(*LIST_ORDER)
+    """The settings of the enabled rows. Wherever they are listed, `LIST_ORDER` sorts them."""
+    return control.where("enabled").selectExpr(*NAME_COLUMNS, "primary_keys", "scd_type")
 
 
 def enabled_destinations(control: DataFrame) -> DataFrame:
+    """Each destination that has an enabled row, once."""
     return control.where("enabled").select("destination_table").distinct()
 
 

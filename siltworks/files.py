@@ -1,8 +1,16 @@
 """Small-file access through Hadoop, so that paths and credentials mean what they mean to Spark."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
@@ -22,6 +30,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. Only that one is fetched from the JVM."""
+        matches = self._file_system.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:
@@ -38,5 +51,5 @@ class Folder:
             stream.close()
         return not self.has(name) and self._file_system.rename(self._child(draft_name), self._child(name))
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -16,6 +16,11 @@ def quoted_all(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def sql_text(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     return F.expr(quoted(name))
 

@@ -2,7 +2,8 @@
 
 A data folder is only read. It holds `source_<table>.parquet` exports, `bronze_<table>.parquet` archives of what
 polls have landed, `ingestion_control.parquet` and `deployed_specs.parquet`. Jobs that store tables write them to the
-`lake` they are given, or to a new one in the session's shared scratch space.
+`lake` they are given, or to a new one in the session's shared scratch space. A job that reads nothing but bronze
+also takes the root of a lake as its data folder.
 
 Beside each module, `<module>_sql.py` states the same results in DuckDB SQL; the tests compare the two.
 """

@@ -54,5 +54,4 @@ def manifest_reconcile_apply(spark: SparkSession, data_dir: str, spec_name: str
     """Reconcile a stored copy of the deployed specs, and return all specs as they then stand."""
     data = DataFolder(spark, data_dir)
     specs = Lake.scratch(spark).specs().replace(data.table("deployed_specs"))
-    manifest.reconcile(data.table("ingestion_control"), specs, spec_name, apply=True)
-    return manifest.describe_specs(specs.latest().read())
+    return manifest.describe_specs(manifest.apply_list(data.table("ingestion_control"), specs, spec_name).read())

@@ -24,6 +24,8 @@ EXPORTED_AT = datetime(2025, 1, 6, 6)
 
 
 class DataFolder:
+    """The Parquet tables that a job reads."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -38,7 +40,9 @@ class DataFolder:
         return self.table(f"source_{destination}")
 
     def bronze(self, destination: str) -> DataFrame:
-        return self.table(f"bronze_{destination}")
+        """What polls have landed: the archive or, where the folder is the root of a lake, its bronze table."""
+        landed = Lake.under(self.spark, self.path).bronze(destination)
+        return landed.read() if landed.exists else self.table(f"bronze_{destination}")
 
     def current(self, destination: str, *columns: str) -> DataFrame:
         """The current state of an archive: all columns, or the keys and the named ones."""

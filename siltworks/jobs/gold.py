@@ -41,8 +41,8 @@ def gold_product_sales(
         as_of,
         sample_from=data.bronze("order_lines"),
     )
-    table = (lake or Lake.scratch(spark)).gold("gold_product_sales")
-    return table.replace(sales, comment="Orders, units and revenue of each product in the trailing window.").read()
+    table = (lake or Lake.scratch(spark)).gold(gold.PRODUCT_SALES.name)
+    return table.replace(sales, comment=gold.PRODUCT_SALES.comment).read()
 
 
 def gold_refresh_restatement(

@@ -10,13 +10,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltworks.control.table import enabled_destinations
 from siltworks.jobs.data import LAST_DAY, LAST_MONTH, MID_YEAR, DataFolder, as_hex
 from siltworks.operators.scd import POLLED_AT
-from siltworks.operators.temporal_joins import VERSION_START
 from siltworks.runtime import run_together, small_table, union_all
-from siltworks.sales.tables import ORDER_LINES, ORDERS, SPECS
+from siltworks.sales.tables import BALANCES, ORDER_LINES, ORDERS, SPECS
 from siltworks.sales.views import LiveCustomerSummary, LiveDailyVolume, LiveOrderLines
 from siltworks.streaming import feeds
 from siltworks.streaming.replay import split_by_landing
@@ -58,19 +58,21 @@ def scd2_counter_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpointed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each triggered run of the order stream received and left in silver, with one more run on no new rows."""
     lake = Lake.scratch(spark)
-    silver = lake.silver("orders", SPECS["orders"])
+    silver, received = lake.silver("orders", SPECS["orders"]), lake.derived("received_orders")
+    received.create_if_absent(StructType.fromDDL("run_no int, OrderId bigint"))
 
-    def run(number: int) -> tuple[int, ...]:
-        batches = lake.derived(f"orders_of_run_{number}")
-        rows_read = refresh_silver(
-            lake.bronze("orders"), silver, after_batch=lambda batch: batches.latest().append(batch.select("OrderId"))
-        )
-        orders_read = batches.latest().read().distinct().count() if rows_read else 0
-        return number, rows_read, orders_read, silver.stored().row_count
+    def run(number: int) -> tuple[int, int, int]:
+        def note_orders(batch: DataFrame) -> None:
+            received.latest().append(batch.selectExpr(f"{number} AS run_no", "OrderId"))
+
+        return number, refresh_silver(lake.bronze("orders"), silver, note_orders), silver.stored().row_count
 
     runs = [run(number) for number in replay(DataFolder(spark, data_dir), lake, "orders")]
     runs.append(run(len(runs) + 1))
-    return small_table(spark, runs, "run_no int, rows_read bigint, orders_read bigint, silver_rows bigint")
+    orders_read = received.latest().read().groupBy("run_no").agg(F.count_distinct("OrderId").alias("orders_read"))
+    report = small_table(spark, runs, "run_no int, rows_read bigint, silver_rows bigint")
+    report = report.join(orders_read, "run_no", "left").fillna(0)
+    return report.select("run_no", "rows_read", "orders_read", "silver_rows")
 
 
 def raw_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,18 +117,19 @@ def repeat_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     output = lake.derived("distinct_balances")
     for _ in replay(DataFolder(spark, data_dir), lake, "balances"):
-        feeds.forward_distinct(lake.bronze("balances"), output)
+        feeds.forward_distinct(lake.bronze("balances"), BALANCES.sequence, output)
     return output.latest().read()
 
 
 def order_changes_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each streamed order change with the segment and credit limit that its customer had at that moment."""
-    data, lake, stamps = DataFolder(spark, data_dir), Lake.scratch(spark), ["Segment", "CreditLimit"]
+    data, lake = DataFolder(spark, data_dir), Lake.scratch(spark)
+    kept, stamps = ["OrderId", "CustomerId", "TotalAmount", ORDERS.sequence], ["Segment", "CreditLimit"]
     customers = data.build_silver(lake, ["customers"])["customers"]
     output = lake.derived("enriched_order_changes")
     for _ in replay(data, lake, "orders"):
-        feeds.enrich_as_of(lake.bronze("orders"), customers, ORDERS.sequence, stamps, output)
-    return output.latest().read().select("OrderId", "CustomerId", "TotalAmount", "ModifiedDate", *stamps, VERSION_START)
+        feeds.enrich_as_of(lake.bronze("orders"), kept, ORDERS.sequence, customers, stamps, output)
+    return output.latest().read()
 
 
 def change_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,15 @@
 """Query-based change capture: which source rows a poll has to land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column
+from siltworks.functions.columns import column, quoted
 from siltworks.functions.cursors import CursorValue, cursor_literal
 from siltworks.operators.joins import unseen
+from siltworks.runtime import measure
 
 
 def greatest_value(rows: DataFrame, driving_column: str) -> CursorValue | None:
-    """The greatest driving value, fetched through Arrow so that no local time zone touches it."""
-    return rows.agg(F.max(column(driving_column))).toArrow()[0][0].as_py()
+    return measure(rows, greatest=f"max({quoted(driving_column)})")["greatest"]
 
 
 def at_or_above(rows: DataFrame, driving_column: str, bound: CursorValue | None) -> DataFrame:

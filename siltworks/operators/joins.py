@@ -41,8 +41,17 @@ def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def row_hash(rows: DataFrame) -> Column:
-    """A number that spreads rows evenly. It comes from their values, so a retried task finds the same one."""
-    return F.xxhash64(F.lit(0), *quoted_all(name for name in rows.columns if all_sortable(rows, [name])))
+    """A number that spreads rows evenly, and parts even exact copies if they lie in different partitions.
+
+    It does not depend on the order of the rows, so a retried task finds the same one.
+    """
+    values = quoted_all(name for name in rows.columns if all_sortable(rows, [name]))
+    return F.expr(f"xxhash64({', '.join(['spark_partition_id()', *values])})")
+
+
+def any_hash() -> Column:
+    """A stand-in for `row_hash` while sampling: it is spread in the same way, but reads no column."""
+    return F.expr("xxhash64(monotonically_increasing_id())")
 
 
 def lookup(
@@ -58,9 +67,7 @@ def lookup(
     Null keys match nothing. Where the facts are costly to compute, `sample_from` names a cheaper table with the
     same spread of keys, such as the bronze table they come from. `row_count` is the size of the sampled table.
     """
-    sampled = facts if sample_from is None else sample_from
-    any_hash = F.xxhash64(F.monotonically_increasing_id())
-    slices = Slices.sample(sampled, keys, any_hash, row_count)
+    slices = Slices.sample(facts if sample_from is None else sample_from, keys, any_hash(), row_count)
     if not slices.has_hot_keys:
         joined = facts.join(dimension, list(keys), how)
     else:

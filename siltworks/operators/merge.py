@@ -14,20 +14,12 @@ from siltworks.functions.columns import column, comparable, differs, quoted, quo
 from siltworks.operators import scd
 from siltworks.operators.joins import join_on
 from siltworks.operators.scd import END_AT, START_AT, Versioning
+from siltworks.operators.slices import Slices
 from siltworks.runtime import union_all
 
 SIGN = "_sign"
 
 
-def row_changes(before: DataFrame, after: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The signed rows that turn `before` into `after`. Each side has at most one row per `identity`."""
-    pair = Window.partitionBy(*quoted_all(identity)).orderBy(SIGN)
-    rows = after.withColumn(SIGN, F.lit(1)).unionByName(before.withColumn(SIGN, F.lit(-1)))
-    row = row_order(after, after.columns)
-    other_side = F.coalesce(F.lag(row).over(pair), F.lead(row).over(pair))
-    return rows.withColumn("_changed", differs(row, other_side)).where("_changed").drop("_changed")
-
-
 def merged_state(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
     """A current state after a batch."""
     return scd.current_state(_contenders(stored, batch, versioning).drop("_is_stored"), versioning)
@@ -35,36 +27,46 @@ def merged_state(stored: DataFrame, batch: DataFrame, versioning: Versioning) ->
 
 def state_changes(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
     """The signed rows by which a batch changes a current state. `stored` need only hold the batch's keys."""
-    keys = quoted_all(versioning.keys)
-    contests = _contenders(stored, batch, versioning).groupBy(*keys).agg(
-        versioning.newest_row(stored, where=F.expr("_is_stored")).alias("_old"),
-        versioning.newest_row(stored, where=F.expr("NOT _is_stored")).alias("_new"),
-    )
+    contests = _contests(stored, scd.sequenced(batch, versioning), versioning)
     won = contests.where(F.isnull("_old") | (comparable(contests, "_new") > comparable(contests, "_old")))
-    both = won.selectExpr(*keys, f"stack(2, _old, -1, _new, 1) AS (_row, {SIGN})").where("_row IS NOT NULL")
-    return both.selectExpr(*keys, "_row.*", SIGN).selectExpr(*quoted_all(stored.columns), SIGN)
+    return _signed_rows(won, versioning, stored.columns)
+
+
+def snapshot_changes(stored: DataFrame, snapshot: DataFrame, versioning: Versioning) -> DataFrame:
+    """The signed rows that make a current state equal to a full snapshot of its source, even where that is older.
+
+    A snapshot row without a sequence value cannot enter the state, but keeps its key from being deleted.
+    """
+    contests = _contests(stored, snapshot, versioning)
+    changed = contests.where(differs(comparable(contests, "_new"), comparable(contests, "_old")))
+    usable = changed.where(f"_new IS NULL OR _new.{quoted(versioning.sequence)} IS NOT NULL")
+    return _signed_rows(usable, versioning, stored.columns)
 
 
 def reachable_versions(versions: DataFrame, batch: DataFrame, versioning: Versioning, nulls_match: bool) -> DataFrame:
     """The stored versions that a batch can replace or shorten: those that last until its first change of the key."""
-    first_changes = batch.groupBy(*quoted_all(versioning.keys)).agg(F.min(column(versioning.sequence)).alias("_from"))
+    changed_keys = scd.sequenced(batch, versioning).groupBy(*quoted_all(versioning.keys))
+    first_changes = changed_keys.agg(F.min(column(versioning.sequence)).alias("_from"))
     lasts = F.expr(f"{END_AT} IS NULL OR {END_AT} >= _from")
     return join_on(versions, first_changes, versioning.keys, "semi", nulls_match, condition=lasts)
 
 
+def merge_slices(stored: DataFrame, batch: DataFrame, versioning: Versioning, row_count: int) -> Slices:
+    """Cuts for a `HistoryMerge` of the batch with these versions, or with the reachable ones among them."""
+    return scd.version_slices(_contenders(stored, batch, versioning), versioning, row_count)
+
+
 class HistoryMerge:
     """Stored versions and a batch, sorted into one timeline per key.
 
-    `row_count` is the rough size of both together. Set `has_deletions` if `deletions` may have closed a stored
-    version, so that a late row cannot reopen its key.
+    Set `has_deletions` if `deletions` may have closed a stored version, so that a late row cannot reopen its key.
     """
 
     def __init__(
-        self, stored: DataFrame, batch: DataFrame, versioning: Versioning, row_count: int, has_deletions: bool = False
+        self, stored: DataFrame, batch: DataFrame, versioning: Versioning, slices: Slices, has_deletions: bool = False
     ):
         self._columns = quoted_all(stored.columns)
-        slices = scd.version_slices(_contenders(stored, batch, versioning), versioning, row_count)
-        offered = scd.deduplicate(batch, versioning) if slices.crowded else batch
+        offered = scd.deduplicate(batch, versioning) if slices.crowded else scd.sequenced(batch, versioning)
         rows = _contenders(stored, offered, versioning).withColumnRenamed(END_AT, "_stored_end")
         # A stored row sorts after its own repeats, so that they lose and change nothing.
         order = [*versioning.oldest_first(stored), F.col("_is_stored")]
@@ -123,8 +125,23 @@ def history_actions(merged: DataFrame, changes: DataFrame, versioning: Versionin
     return join_on(merged, actions, versioning.version_columns, "left").fillna({"action": "unchanged"})
 
 
-def _contenders(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
-    """The stored rows and the batch's sequenced rows, told apart by `_is_stored`."""
-    names = map(quoted, versioning.source_columns(stored))
-    offered = scd.sequenced(batch, versioning).selectExpr(*names, "false AS _is_stored")
+def _contenders(stored: DataFrame, offered: DataFrame, versioning: Versioning) -> DataFrame:
+    """The stored rows and the offered ones, told apart by `_is_stored`."""
+    offered = offered.selectExpr(*quoted_all(versioning.source_columns(stored)), "false AS _is_stored")
     return union_all([stored.selectExpr("*", "true AS _is_stored"), offered])
+
+
+def _contests(stored: DataFrame, offered: DataFrame, versioning: Versioning) -> DataFrame:
+    """Per key, the stored row as the struct `_old` and the best offered one as `_new`. Either may be null."""
+    keys = _contenders(stored, offered, versioning).groupBy(*quoted_all(versioning.keys))
+    return keys.agg(
+        versioning.newest_row(stored, where=F.expr("_is_stored")).alias("_old"),
+        versioning.newest_row(stored, where=F.expr("NOT _is_stored")).alias("_new"),
+    )
+
+
+def _signed_rows(contests: DataFrame, versioning: Versioning, columns: Sequence[str]) -> DataFrame:
+    """Let the `_old` row of each contest leave and the `_new` one enter."""
+    rows = contests.selectExpr(*quoted_all(versioning.keys), f"stack(2, _old, -1, _new, 1) AS (_row, {SIGN})")
+    unpacked = (quoted(name) if name in versioning.keys else f"_row.{quoted(name)}" for name in columns)
+    return rows.where("_row IS NOT NULL").selectExpr(*unpacked, SIGN)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column, quoted, quoted_all
 from siltworks.operators.joins import join_on
-from siltworks.runtime import materialize, small_table
+from siltworks.runtime import materialize, small_table, union_all
 
 HISTOGRAM_BINS = 50_000
 # Keeps the rank error of a KLL sketch below 0.05%.
@@ -41,10 +41,7 @@ def exact_median(
         found.append(searches.where("_low = _high"))
         searches, unfinished = searches.where("_low < _high"), progress["unfinished"]
 
-    middles = found[0]
-    for more in found[1:]:
-        middles = middles.unionByName(more)
-    medians = middles.groupBy(*quoted_all(groups)).agg(F.avg("_low").alias("median"))
+    medians = union_all(found).groupBy(*quoted_all(groups)).agg(F.avg("_low").alias("median"))
     return join_on(totals.drop("_inside", "_low", "_high"), medians, groups, "inner")
 
 

@@ -10,7 +10,7 @@ The rules make every result independent of arrival order, batch borders and repe
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column, comparable, greatest_row, quoted, quoted_all
@@ -70,27 +70,22 @@ def narrow(changes: DataFrame, versioning: Versioning, wanted: Sequence[str] | N
     return changes.drop(*payload[needed:])
 
 
-def newest_per(changes: DataFrame, versioning: Versioning, groups: Sequence[str]) -> DataFrame:
-    """The winning row of each key and combination of `groups`.
+def newest_per(changes: DataFrame, versioning: Versioning, groups: Sequence[str], **figures: Column) -> DataFrame:
+    """The winning row of each key and combination of `groups`, with `figures` aggregated over all of their rows.
 
-    Spark keeps only each task's own winners before it shuffles for such a rank, so the size of a key does not matter.
+    Each task passes on only its own winners before the shuffle, so the size of a key does not matter.
     """
-    group = Window.partitionBy(*quoted_all(dict.fromkeys([*versioning.keys, *groups])))
-    rank = F.row_number().over(group.orderBy(*map(F.desc, versioning.oldest_first(changes))))
-    winners = sequenced(changes, versioning).withColumn("_rank", rank).where("_rank = 1")
-    return winners.selectExpr(*quoted_all(dict.fromkeys([*versioning.source_columns(changes), *groups])))
+    grouping = list(dict.fromkeys([*versioning.keys, *groups]))
+    aggregates = (figure.alias(name) for name, figure in {"_winner": versioning.newest_row(changes), **figures}.items())
+    winners = sequenced(changes, versioning).groupBy(*quoted_all(grouping)).agg(*aggregates)
+    names = dict.fromkeys([*versioning.source_columns(changes), *groups])
+    unpacked = (quoted(name) if name in grouping else f"_winner.{quoted(name)}" for name in names)
+    return winners.selectExpr(*unpacked, *figures)
 
 
 def deduplicate(changes: DataFrame, versioning: Versioning, **figures: Column) -> DataFrame:
     """One row per version, with `figures` aggregated over all of the version's rows."""
-    versions = sequenced(changes, versioning).groupBy(*quoted_all(versioning.version_columns))
-    named_figures = (figure.alias(name) for name, figure in figures.items())
-    winners = versions.agg(versioning.newest_row(changes).alias("_winner"), *named_figures)
-    source_columns = (
-        quoted(name) if name in versioning.version_columns else f"_winner.{quoted(name)}"
-        for name in versioning.source_columns(changes)
-    )
-    return winners.selectExpr(*source_columns, *figures)
+    return newest_per(changes, versioning, [versioning.sequence], **figures)
 
 
 def current_state(changes: DataFrame, versioning: Versioning, columns: Sequence[str] | None = None) -> DataFrame:
@@ -139,6 +134,11 @@ def open_versions(versions: DataFrame) -> DataFrame:
     return versions.where(f"{END_AT} IS NULL").drop(START_AT, END_AT)
 
 
+def lasting_until(versions: DataFrame, instant: Column) -> DataFrame:
+    """The versions of a history that had not ended before an instant. Nothing from then on can involve the others."""
+    return versions.where(F.isnull(END_AT) | (F.col(END_AT) >= instant))
+
+
 def valid_at(versions: DataFrame, instant: Column) -> DataFrame:
     """The versions of a history that were in force at an instant."""
     return versions.where((F.col(START_AT) <= instant) & (F.col(END_AT).isNull() | (F.col(END_AT) > instant)))

@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.functions.columns import quoted, quoted_all
+from siltworks.functions.columns import column, quoted, quoted_all
 from siltworks.runtime import tuning
 
 SLICE = "_slice"
 SLICE_END = "_slice_end"
-IS_SLICED = "_is_sliced"
+# The keys that are not cut share the slice number 0.
+IS_SLICED = f"{SLICE} > 0"
 
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
@@ -65,7 +66,7 @@ class Slices:
 
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         hot_keys = (
-            rows.select(*(F.col(quoted(key)).alias(f"_hot{i}") for i, key in enumerate(keys)), position.alias("_at"))
+            rows.select(*(column(key).alias(f"_hot{i}") for i, key in enumerate(keys)), position.alias("_at"))
             .sample(stride / slice_rows, seed=0)
             .groupBy(*(f"_hot{i}" for i in range(len(keys))))
             .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
@@ -89,9 +90,9 @@ class Slices:
         return self.cuts is not None
 
     def label(self, rows: DataFrame, position: Column) -> DataFrame:
-        """Add each row's `SLICE` number, the position `SLICE_END` at which the next slice starts, and `IS_SLICED`."""
+        """Add each row's `SLICE` number, and the position `SLICE_END` at which the key's next slice starts."""
         if self.cuts is None:
-            return rows.withColumns({SLICE: F.lit(0), SLICE_END: F.lit(None), IS_SLICED: F.lit(False)})
+            return rows.selectExpr("*", f"0 AS {SLICE}", f"NULL AS {SLICE_END}")
         searched = self._with_cuts(rows).withColumns({"_at": position, "_passed": F.lit(0)})
         # A binary search, unrolled so that it stays within whole-stage code generation.
         for step in (1 << bit for bit in reversed(range(self.most_cuts.bit_length()))):
@@ -101,7 +102,6 @@ class Slices:
             *quoted_all(rows.columns),
             f"coalesce(_first_slice + _passed, 0) AS {SLICE}",
             f"get(_cuts, _passed) AS {SLICE_END}",
-            f"_first_slice IS NOT NULL AS {IS_SLICED}",
         )
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ class Slices:
 
 
 def without_slices(rows: DataFrame) -> DataFrame:
-    return rows.drop(SLICE, SLICE_END, IS_SLICED)
+    return rows.drop(SLICE, SLICE_END)
 
 
 def _last_value(name: str) -> Column:

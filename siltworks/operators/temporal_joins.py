@@ -1,27 +1,20 @@
 """Joins against a history that never pair a row with all versions of its key."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column, quoted, quoted_all, row_of, row_order
-from siltworks.operators.joins import lookup, row_hash
-from siltworks.operators.scd import (
-    END_AT,
-    START_AT,
-    Versioning,
-    deduplicate,
-    narrow,
-    sequenced,
-    sliced_history,
-    version_slices,
-)
+from siltworks.operators import scd
+from siltworks.operators.joins import any_hash, join_on, lookup, matching, row_hash
+from siltworks.operators.scd import END_AT, START_AT, Versioning
 from siltworks.operators.slices import Slices
 from siltworks.runtime import materialize, run_together, union_all
 
 VERSION_START = "version_start"
-VERSIONS_PER_BLOCK = 64
+VERSIONS_PER_BLOCK = 128
 
 
 def join_as_of(
@@ -31,62 +24,76 @@ def join_as_of(
     at: Column,
     columns: Sequence[str],
     sample_from: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """Give each fact the `columns` and `version_start` of its key's newest version at or before `at`.
+    """Give each fact the `columns` and `version_start` of its key's version in force at the time `at`.
 
     `changes` may be raw changes or a history. Every fact comes out once; one with a null key, a null `at` or no
-    version that early gets nulls. `sample_from` is a cheaper stand-in for the facts when looking for hot keys.
+    version then gets nulls. `sample_from` is a cheaper stand-in for the facts when looking for hot keys, and
+    `row_count` the size of that table and `changes` together.
     """
-    matched = _with_version(facts, changes, versioning, at, columns, sample_from)
-    version = F.when(at.isNotNull(), F.col("_version"))
-    return matched.select(
+    ends = [END_AT] if END_AT in changes.columns else []
+    matched = _with_version(facts, changes, versioning, at, [*columns, *ends], sample_from, row_count)
+    in_force = at.isNotNull()
+    if ends:
+        in_force &= F.isnull(f"_version.{END_AT}") | (at < F.col(f"_version.{END_AT}"))
+    return matched.withColumn("_version", F.when(in_force, F.col("_version"))).selectExpr(
         *quoted_all(facts.columns),
-        *(version[name].alias(name) for name in columns),
-        version[versioning.sequence].alias(VERSION_START),
+        *(f"_version.{quoted(name)}" for name in columns),
+        f"_version.{quoted(versioning.sequence)} AS {VERSION_START}",
     )
 
 
 def join_overlapping(
-    intervals: DataFrame, changes: DataFrame, versioning: Versioning, columns: Sequence[str]
+    intervals: DataFrame,
+    changes: DataFrame,
+    versioning: Versioning,
+    columns: Sequence[str],
+    block_size: int = VERSIONS_PER_BLOCK,
 ) -> DataFrame:
     """Split each interval by the history of its key: one row per overlapping version, with that version's `columns`.
 
-    Intervals are half-open, in `__START_AT` and `__END_AT`, and come out cut to the overlap. The versions of a key
-    are numbered, two as-of joins find the first and last number that an interval spans, and only those versions
-    are fetched. The work therefore follows the size of the result.
+    Intervals are half-open, in `__START_AT` and `__END_AT`, and come out cut to the overlap. Consecutive versions
+    are packed into blocks, and an interval fetches only the blocks that it spans. The work therefore follows the
+    size of the result.
     """
-    (intervals, interval_figures), (versions, version_figures) = run_together(
-        intervals.sparkSession,
-        [lambda: materialize(intervals), lambda: materialize(_numbered_history(changes, versioning, columns))],
-    )
-    by_start = Versioning(versioning.keys, START_AT)
-    numbers = versions.select(*quoted_all(versioning.keys), START_AT, "_number")
-    row_count = interval_figures["rows"] + version_figures["rows"]
-
-    spans = _with_version(intervals, numbers, by_start, F.col(START_AT), ["_number"], intervals, row_count)
-    spans = spans.withColumn("_first", F.expr("coalesce(_version._number, 0)")).drop("_version")
-    spans = _with_version(spans, numbers, by_start, F.col(END_AT), ["_number"], intervals, row_count)
-    spans = spans.withColumn("_last", F.expr(f"_version._number - IF(_version.{START_AT} <=> {END_AT}, 1, 0)"))
-    block_numbers = F.expr(f"sequence(_first DIV {VERSIONS_PER_BLOCK}, _last DIV {VERSIONS_PER_BLOCK})")
-    wanted = spans.drop("_version").where("_first <= _last").withColumn("_block", F.explode(block_numbers))
-
-    blocks = versions.groupBy(*quoted_all(versioning.keys), F.expr(f"_number DIV {VERSIONS_PER_BLOCK} AS _block"))
-    blocks = blocks.agg(F.collect_list(row_of(["_number", START_AT, END_AT, *columns])).alias("_versions"))
-    wanted, figures = materialize(wanted)
-    fetched = lookup(wanted, blocks, [*versioning.keys, "_block"], "inner", row_count=figures["rows"])
-    pieces = fetched.withColumn("_piece", F.explode("_versions")).where("_piece._number BETWEEN _first AND _last")
-    overlaps = pieces.withColumns(
+    blocks = _version_blocks(changes, versioning, columns, block_size)
+    steps = [partial(materialize, intervals), partial(materialize, blocks)]
+    (intervals, interval_figures), (blocks, block_figures) = run_together(intervals.sparkSession, steps)
+    row_count = interval_figures["rows"] + block_figures["rows"]
+
+    # Most keys have a single block, so their intervals need no search.
+    long_keys = blocks.where("_block = 1").selectExpr(*quoted_all(versioning.keys))
+    plain = join_on(intervals, long_keys, versioning.keys, "anti").selectExpr("*", "0L AS _block")
+    starts = matching(blocks.drop("_versions"), long_keys)
+    spanned, figures = materialize(_spanned_blocks(matching(intervals, long_keys), starts, versioning, row_count))
+
+    wanted, block_keys = plain.unionByName(spanned), [*versioning.keys, "_block"]
+    fetched = lookup(wanted, blocks.drop(START_AT), block_keys, "inner", row_count=row_count + figures["rows"])
+    pieces = fetched.withColumn("_piece", F.explode("_versions")).withColumns(
         {START_AT: F.greatest(START_AT, f"_piece.{START_AT}"), END_AT: F.least(END_AT, f"_piece.{END_AT}")}
     )
-    return overlaps.select(*quoted_all(intervals.columns), *(f"_piece.{quoted(name)}" for name in columns))
+    overlaps = pieces.where(f"{END_AT} IS NULL OR {START_AT} < {END_AT}")
+    return overlaps.selectExpr(*quoted_all(intervals.columns), *(f"_piece.{quoted(name)}" for name in columns))
 
 
-def _numbered_history(changes: DataFrame, versioning: Versioning, columns: Sequence[str]) -> DataFrame:
-    """The history with each key's versions numbered from 0."""
-    slices = version_slices(changes, versioning)
-    versions = sliced_history(narrow(changes, versioning, columns), versioning, slices)
+def _version_blocks(changes: DataFrame, versioning: Versioning, columns: Sequence[str], block_size: int) -> DataFrame:
+    """The history as arrays of at most `block_size` `_versions`, numbered per key from 0, each with its start."""
+    slices = scd.version_slices(changes, versioning)
+    versions = scd.sliced_history(scd.narrow(changes, versioning, columns), versioning, slices)
     numbered = slices.row_number(versions, "_number", [column(versioning.sequence)])
-    return numbered.selectExpr(*quoted_all([*versioning.keys, *columns]), START_AT, END_AT, "_number - 1 AS _number")
+    return numbered.groupBy(*quoted_all(versioning.keys), F.expr(f"(_number - 1) DIV {block_size} AS _block")).agg(
+        F.min(START_AT).alias(START_AT), F.collect_list(row_of([START_AT, END_AT, *columns])).alias("_versions")
+    )
+
+
+def _spanned_blocks(intervals: DataFrame, starts: DataFrame, versioning: Versioning, row_count: int) -> DataFrame:
+    """Each interval once for every `_block` from the one in force at its start to the one in force at its end."""
+    by_start, spans = Versioning(versioning.keys, START_AT), intervals
+    for bound, name in ((START_AT, "_first"), (END_AT, "_last")):
+        spans = _with_version(spans, starts, by_start, F.col(bound), ["_block"], intervals, row_count)
+        spans = spans.withColumn(name, F.col("_version._block")).drop("_version")
+    return spans.selectExpr(*quoted_all(intervals.columns), "explode(sequence(coalesce(_first, 0), _last)) AS _block")
 
 
 def _with_version(
@@ -96,23 +103,21 @@ def _with_version(
     at: Column,
     columns: Sequence[str],
     sample_from: DataFrame | None,
-    row_count: int | None = None,
+    row_count: int | None,
 ) -> DataFrame:
     """Add the struct `_version` by sorting facts and versions into one timeline. A null `at` sorts last."""
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in quoted_all(versioning.keys))
-    changes = narrow(sequenced(changes, versioning).where(has_key), versioning, columns)
+    changes = scd.narrow(scd.sequenced(changes, versioning).where(has_key), versioning, columns)
     place = ["_is_endless", "_time", "_spread"]
 
-    sampled = facts if sample_from is None else sample_from
-    any_hash = F.xxhash64(F.monotonically_increasing_id())
-    rehearsal = _timeline(sampled, changes, versioning, at, any_hash, columns)
+    rehearsal = _timeline(facts if sample_from is None else sample_from, changes, versioning, at, any_hash(), columns)
     slices = Slices.sample(rehearsal, versioning.keys, row_of(place), row_count)
-    if slices.crowded:
-        changes = deduplicate(changes, versioning)
+    if slices.crowded and END_AT not in changes.columns:
+        changes = scd.deduplicate(changes, versioning)
 
     timeline = slices.label(_timeline(facts, changes, versioning, at, row_hash(facts), columns), row_of(place))
-    matched = slices.last_before(timeline, "_version", F.col("_offer"), [F.col(name) for name in [*place, "_tie"]])
-    return matched.where("_offer IS NULL").select(*quoted_all(facts.columns), "_version")
+    matched = slices.last_before(timeline, "_version", column("_offer"), [column(name) for name in [*place, "_tie"]])
+    return matched.where("_offer IS NULL").selectExpr(*quoted_all(facts.columns), "_version")
 
 
 def _timeline(

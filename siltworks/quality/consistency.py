@@ -14,7 +14,8 @@ def row_balance(bronze: DataFrame, versioning: Versioning) -> DataFrame:
     versions = rows.groupBy(*quoted_all(versioning.version_columns)).agg(
         F.sum("_landed").alias("_landed"), F.count("*").alias("_distinct")
     )
-    keys = versions.groupBy(*quoted_all(versioning.keys), F.isnotnull(column(versioning.sequence)).alias("_ordered")).agg(
+    is_ordered = column(versioning.sequence).isNotNull().alias("_ordered")
+    keys = versions.groupBy(*quoted_all(versioning.keys), is_ordered).agg(
         F.sum("_landed").alias("_landed"), F.sum("_distinct").alias("_distinct"), F.count("*").alias("_versions")
     )
     balance = keys.selectExpr(

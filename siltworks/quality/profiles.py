@@ -2,20 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, comparable, quoted_all
+from siltworks.functions.columns import column, comparable, quoted_all, row_of
+from siltworks.operators.scd import Versioning
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 _HASH_BUCKETS = 4096
 
 
+def table_extent(rows: DataFrame, versioning: Versioning) -> DataFrame:
+    """One row with a table's `row_count`, its distinct keys as `key_count`, and its `greatest_sequence`."""
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(row_of(versioning.keys)).alias("key_count"),
+        F.max(column(versioning.sequence)).alias("greatest_sequence"),
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact row and null counts and an estimate of its distinct values, from one scan."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         hashed = F.when(column(name).isNotNull(), F.xxhash64(comparable(rows, name)))
         return F.struct(
             F.lit(name).alias("column_name"),

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Any, TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 
 from siltworks.errors import ConfigurationError
 
-Result = TypeVar("Result")
-
 # Session settings under `spark.siltworks.` with their defaults; the README explains each.
 TUNING_DEFAULTS = {
     "parallelJobs": 8,
@@ -57,7 +55,12 @@ def materialize(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str
     return spark.read.schema(rows.schema).parquet(folder), observation.get
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def measure(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
+    """Some aggregates over all rows. They are fetched through Arrow, so that no local time zone touches them."""
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).toArrow().to_pylist()[0]
+
+
+def run_together[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs concurrently. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(tuning(spark, "parallelJobs")) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

@@ -74,7 +74,7 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A table that every transform run replaces, provided that the silver tables of its `inputs` ran."""
+    """A table that a transform run replaces, provided that the silver tables of its `inputs` ran."""
 
     name: str
     comment: str
@@ -96,4 +96,17 @@ DAILY_ORDER_VOLUME = GoldTable(
     inputs=("orders",),
     build=lambda silver, as_of: daily_order_volume(silver["orders"].current(), as_of),
 )
+PRODUCT_SALES = GoldTable(
+    name="gold_product_sales",
+    comment=f"Orders, units and revenue of each product from {TRAILING_DAYS} days before the refresh on.",
+    inputs=("order_lines", "orders", "products"),
+    build=lambda silver, as_of: product_sales(
+        silver["order_lines"].current(),
+        silver["orders"].current(per=("OrderId",)),
+        silver["products"].current(per=("ProductId",)),
+        as_of,
+    ),
+)
+# What a run refreshes unless it is told otherwise, and everything that it can be told to refresh.
 GOLD_TABLES = (CUSTOMER_ORDER_SUMMARY, DAILY_ORDER_VOLUME)
+GOLD_CHOICES = {table.name: table for table in (*GOLD_TABLES, PRODUCT_SALES)}

@@ -1,5 +1,6 @@
 """Models learned from current orders."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,7 +29,8 @@ def forecast_daily_orders(orders: DataFrame, learn_from: date, learn_to: date, d
 
     # From here on there is one row per calendar day.
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("OrderDate"))
-    known, day_number = F.when(F.col("OrderDate") <= learn_to, F.col("count")), F.datediff("OrderDate", F.lit(learn_from))
+    known = F.when(F.col("OrderDate") <= learn_to, F.col("count"))
+    day_number = F.datediff("OrderDate", F.lit(learn_from))
     slope = F.regr_slope(known, day_number).over(all_days)
     trend = F.regr_intercept(known, day_number).over(all_days) + slope * day_number
     weekday_factor = F.try_divide(F.avg(known).over(same_weekday), F.avg(known).over(all_days))
@@ -61,8 +63,8 @@ def repeat_order_scores(orders: DataFrame, cutoff: date, horizon_days: int) -> D
         # Customers with equal features are one weighted example, which keeps the optimizer's passes small.
         examples = customers.where(is_example).groupBy("learning.features", "learning.reordered").count()
         examples, _ = materialize(examples)
-        examples = examples.withColumns({"features": array_to_vector("features"), "label": F.col("reordered").cast("int")})
-        model = LogisticRegression(weightCol="count", regParam=1e-3).fit(examples)
+        inputs = {"features": array_to_vector("features"), "label": F.col("reordered").cast("int")}
+        model = LogisticRegression(weightCol="count", regParam=1e-3).fit(examples.withColumns(inputs))
         terms = (F.col("scoring.features")[i] * round(float(w), _DECIMALS) for i, w in enumerate(model.coefficients))
         score = 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DECIMALS)))))
     else:
@@ -78,24 +80,26 @@ def value_tiers(orders: DataFrame, tiers: int) -> DataFrame:
         **{f"mean{i}": F.round(F.avg(value), _DECIMALS) for i, value in enumerate(logarithms)},
         **{f"deviation{i}": F.round(F.stddev_pop(value), _DECIMALS) for i, value in enumerate(logarithms)},
     )
-    if not figures["rows"]:
-        return customers.withColumn("cluster_no", F.lit(0))
     features = [
         (value - figures[f"mean{i}"]) / figures[f"deviation{i}"] if figures[f"deviation{i}"] else F.lit(0.0)
         for i, value in enumerate(logarithms)
     ]
-    cells = customers.groupBy(*(F.floor(feature * _CELLS_PER_DEVIATION) for feature in features)).agg(
-        F.array(*(F.round(F.avg(feature), _DECIMALS) for feature in features)).alias("mean"), F.count("*").alias("count")
-    )
-    # The grid's size follows the range of the features, not the number of customers.
-    cells, _ = materialize(cells.select("mean", "count").repartition(1).sortWithinPartitions("mean"))
-    model = KMeans(k=tiers, weightCol="count", maxIter=100, tol=1e-3, seed=0)
-    centres = model.fit(cells.withColumn("features", array_to_vector("mean"))).clusterCenters()
+    centres = sorted(_cluster_centres(customers, features, tiers), key=sum)
+    distances = F.array(*(sum((x - float(at)) ** 2 for x, at in zip(features, centre)) for centre in centres))
+    return customers.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
-    distances = F.array(
-        *(sum((x - float(at)) ** 2 for x, at in zip(features, centre)) for centre in sorted(centres, key=sum))
+
+def _cluster_centres(rows: DataFrame, features: Sequence[Column], count: int) -> list[Sequence[float]]:
+    """K-means over scaled features. It learns from a grid, whose size follows their range and not the rows."""
+    cells = rows.groupBy(*(F.floor(feature * _CELLS_PER_DEVIATION) for feature in features)).agg(
+        F.array(*(F.round(F.avg(feature), _DECIMALS) for feature in features)).alias("mean"),
+        F.count("*").alias("weight"),
     )
-    return customers.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    cells, figures = materialize(cells.select("mean", "weight").sortWithinPartitions("mean"))
+    if figures["rows"] <= count:
+        return [cell["mean"] for cell in cells.take(count)] or [[0.0] * len(features)]
+    model = KMeans(k=count, weightCol="weight", maxIter=100, tol=1e-3, seed=0)
+    return model.fit(cells.withColumn("features", array_to_vector("mean"))).clusterCenters()
 
 
 def _outlook(day: date, horizon: timedelta) -> Column:

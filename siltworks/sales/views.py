@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.operators.joins import lookup
-from siltworks.operators.merge import SIGN, row_changes
-from siltworks.operators.scd import END_AT, open_versions
-from siltworks.runtime import materialize, union_all
+from siltworks.operators.merge import SIGN
+from siltworks.operators.scd import open_versions
+from siltworks.runtime import union_all
 from siltworks.sales.gold import in_trailing_days
 from siltworks.sales.tables import SPECS
 from siltworks.streaming.views import Changes, MaintainedView, Tables
@@ -23,10 +23,11 @@ class LiveDailyVolume(MaintainedView):
     inputs = {"orders": SPECS["orders"]}
 
     def compute(self, tables: Tables) -> DataFrame:
-        return _totals("OrderDate", "revenue", tables["orders"].read().withColumn(SIGN, F.lit(1)))
+        return _totals("OrderDate", "revenue", _entering(tables["orders"].read())).drop(SIGN)
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
-        return row_changes(view.read(), _totals("OrderDate", "revenue", changes["orders"], view.read()), self.identity)
+        earlier = view.rows_matching(changes["orders"].select("OrderDate"))
+        return _totals("OrderDate", "revenue", changes["orders"], earlier)
 
     def trailing(self, as_of: date | None = None) -> DataFrame:
         return self.read().where(in_trailing_days("OrderDate", as_of)).drop("priced_orders")
@@ -38,17 +39,17 @@ class LiveCustomerSummary(MaintainedView):
     name = "live_customer_order_summary"
     identity = ["CustomerId"]
     inputs = {"orders": SPECS["orders"], "customers": SPECS["customers"]}
+    sized_like = "customers"
 
     def compute(self, tables: Tables) -> DataFrame:
-        totals = _totals("CustomerId", "lifetime_value", tables["orders"].read().withColumn(SIGN, F.lit(1)))
-        return self._named(totals, tables["customers"].read())
+        totals = _totals("CustomerId", "lifetime_value", _entering(tables["orders"].read()))
+        return self._named(totals.drop(SIGN), tables["customers"].read())
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
-        renamed = changes["customers"].where(F.isnull(END_AT))
+        renamed = open_versions(changes["customers"])
         touched = union_all(rows.select("CustomerId") for rows in (changes["orders"], renamed))
-        before, _ = materialize(view.rows_matching(touched))
-        totals = _totals("CustomerId", "lifetime_value", changes["orders"], before)
-        return row_changes(before, self._named(totals, tables["customers"].rows_matching(touched)), self.identity)
+        totals = _totals("CustomerId", "lifetime_value", changes["orders"], view.rows_matching(touched))
+        return self._named(totals, tables["customers"].rows_matching(touched))
 
     def summary(self) -> DataFrame:
         return self.read().select("CustomerId", "CustomerName", "order_count", "lifetime_value")
@@ -64,26 +65,35 @@ class LiveOrderLines(MaintainedView):
     name = "live_order_lines"
     identity = ["OrderId", "LineNumber"]
     inputs = {"order_lines": SPECS["order_lines"], "orders": SPECS["orders"]}
+    sized_like = "order_lines"
 
     def compute(self, tables: Tables) -> DataFrame:
-        lines = tables["order_lines"]
-        return self._with_headers(lines.read(), tables["orders"].read(), lines.row_count)
+        return self._with_headers(tables["order_lines"].read(), tables["orders"].read(), tables["order_lines"])
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
         touched = union_all(rows.select("OrderId") for rows in changes.values())
-        lines, figures = materialize(tables["order_lines"].rows_matching(touched))
-        after = self._with_headers(lines, tables["orders"].rows_matching(touched), figures["rows"])
-        return row_changes(view.rows_matching(touched), after, self.identity)
+        lines, orders = tables["order_lines"].rows_matching(touched), tables["orders"].rows_matching(touched)
+        removals = changes["order_lines"].groupBy(self.identity).agg(F.sum(SIGN).cast("int").alias(SIGN))
+        joined = self._with_headers(lines, orders, tables["order_lines"])
+        return union_all([_entering(joined), removals.where(f"{SIGN} < 0")])
 
     @staticmethod
-    def _with_headers(lines: DataFrame, orders: DataFrame, line_count: int) -> DataFrame:
+    def _with_headers(lines: DataFrame, orders: DataFrame, all_lines: KeyedTable) -> DataFrame:
         lines = lines.select("OrderId", "LineNumber", "ProductId", "Quantity", "UnitPrice")
         headers = orders.selectExpr("OrderId", "true AS has_order", "CustomerId", "OrderDate", "Status")
-        return lookup(lines, headers, ["OrderId"], row_count=line_count).fillna({"has_order": False})
+        joined = lookup(lines, headers, ["OrderId"], sample_from=all_lines.unmerged(), row_count=all_lines.row_count)
+        return joined.fillna({"has_order": False})
+
+
+LIVE_VIEWS = {view.name: view for view in (LiveCustomerSummary, LiveDailyVolume, LiveOrderLines)}
+
+
+def _entering(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"1 AS {SIGN}")
 
 
 def _totals(group: str, amount: str, signed_orders: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Add signed orders to earlier totals, dropping the groups that have no order left.
+    """Add signed orders to earlier totals. The result is signed too: a group that has no order left is removed.
 
     `priced_orders` counts the orders with an amount, so that the sum turns null again when the last of them leaves.
     """
@@ -95,9 +105,9 @@ def _totals(group: str, amount: str, signed_orders: DataFrame, earlier: DataFram
     )
     sum_type = contributions.agg(F.sum(amount)).schema[0].dataType
     rows = contributions if earlier is None else union_all([contributions, earlier.select(contributions.columns)])
-    totals = rows.groupBy(group).agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("priced_orders").alias("priced_orders"),
-        F.when(F.sum("priced_orders") > 0, F.sum(amount)).cast(sum_type).alias(amount),
+    return rows.groupBy(group).agg(
+        F.expr("sum(order_count) AS order_count"),
+        F.expr("sum(priced_orders) AS priced_orders"),
+        F.expr(f"IF(sum(priced_orders) > 0, sum({amount}), NULL)").cast(sum_type).alias(amount),
+        F.expr(f"IF(sum(order_count) > 0, 1, -1) AS {SIGN}"),
     )
-    return totals.where("order_count > 0")

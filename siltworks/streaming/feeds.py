@@ -3,51 +3,67 @@
 Each write carries its batch id into the table's commit, and a batch that a table already has is skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.functions.columns import column, quoted_all
+from siltworks.functions.columns import column, quoted, quoted_all
+from siltworks.functions.cursors import cursor_literal
 from siltworks.functions.dates import start_of_hour
-from siltworks.operators.joins import join_on
-from siltworks.operators.scd import POLLED_AT, Versioning, sequenced
+from siltworks.operators.joins import join_on, matching
+from siltworks.operators.scd import POLLED_AT, Versioning, lasting_until, sequenced
 from siltworks.operators.temporal_joins import join_as_of
-from siltworks.runtime import empty_table, union_all
+from siltworks.runtime import empty_table, measure, union_all
 from siltworks.streaming.raw import raw_view, run_available
 from siltworks.tables.bronze import BronzeTable
 from siltworks.tables.silver import SilverTable
 from siltworks.tables.stored import StoredTable
 
+# Below this share of a dimension's rows, a batch is worth a further pass that picks out the versions of its own keys.
+SMALL_BATCH_SHARE = 0.25
+
 _CHANGE_RATE_SCHEMA = """
     hour_start timestamp_ntz, landed_rows bigint, changes bigint,
     first_polled_at timestamp_ntz, last_polled_at timestamp_ntz
 """
 
 
-def forward_distinct(bronze: BronzeTable, output: StoredTable) -> None:
+def forward_distinct(bronze: BronzeTable, driving_column: str, output: StoredTable) -> None:
     """Append each distinct source row to `output` once, however far apart its repeats land."""
+
+    def forward(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        table.append(_unseen_rows(table, batch, driving_column), batch_id=batch_id)
+
     stream = raw_view(bronze).drop(POLLED_AT)
-    output.latest().create_if_absent(stream.schema)
-    run_available(stream, _progress(output), lambda batch, batch_id: _append_unseen(output.latest(), batch, batch_id))
+    output = output.latest().create_if_absent(stream.schema)
+    _feed(stream, output if output.schema == stream.schema else output.widen(stream.schema), forward)
 
 
 def enrich_as_of(
-    bronze: BronzeTable, dimension: SilverTable, at: str, columns: Sequence[str], output: StoredTable
+    bronze: BronzeTable,
+    kept: Sequence[str],
+    at: str,
+    dimension: SilverTable,
+    stamps: Sequence[str],
+    output: StoredTable,
 ) -> None:
-    """Append each bronze row to `output` with the `columns` that its dimension row had at the row's time `at`."""
-    versioning, stream = dimension.spec.versioning, raw_view(bronze)
+    """Append the `kept` columns of each bronze row to `output`, with `stamps` from a type 2 dimension.
 
-    def enriched(rows: DataFrame) -> DataFrame:
-        return join_as_of(rows, dimension.read(), versioning, column(at), columns)
+    The stamps are the values that the row's key had there at the row's own time, which is in the column `at`.
+    """
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        table = output.latest()
-        if not table.has_batch(batch_id):
-            table.append(enriched(batch), batch_id=batch_id)
+    def enriched(batch: DataFrame) -> DataFrame:
+        history, figures = dimension.stored(), measure(batch, row_count="count(*)", earliest=f"min({quoted(at)})")
+        versions = lasting_until(history.read(), cursor_literal(figures["earliest"]))
+        if figures["row_count"] < SMALL_BATCH_SHARE * history.row_count:
+            versions = matching(versions, batch.selectExpr(*quoted_all(dimension.versioning.keys)), nulls_match=False)
+        row_count = figures["row_count"] + history.row_count
+        return join_as_of(batch, versions, dimension.versioning, column(at), stamps, row_count=row_count)
 
-    run_available(stream, _progress(output), handle_batch)
+    stream = raw_view(bronze).selectExpr(*quoted_all(kept))
+    _feed(stream, output, lambda table, batch, batch_id: table.append(enriched(batch), batch_id=batch_id))
     if not output.latest().exists:
         output.reset(enriched(empty_table(bronze.spark, stream.schema)).schema)
 
@@ -55,14 +71,11 @@ def enrich_as_of(
 def count_landings(bronze: BronzeTable, landings: StoredTable) -> None:
     """Append to `landings` how many rows each batch received from each poll."""
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        table = landings.latest()
-        if not table.has_batch(batch_id):
-            table.append(batch.groupBy(POLLED_AT).agg(F.count("*").alias("landed_rows")), batch_id=batch_id)
+    def count(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        table.append(batch.groupBy(POLLED_AT).agg(F.count("*").alias("landed_rows")), batch_id=batch_id)
 
     stream = raw_view(bronze).select(POLLED_AT)
-    landings.latest().create_if_absent(StructType([*stream.schema]).add("landed_rows", "long"))
-    run_available(stream, _progress(landings), handle_batch)
+    _feed(stream, landings.latest().create_if_absent(StructType([*stream.schema]).add("landed_rows", "long")), count)
 
 
 def monitor_change_rate(bronze: BronzeTable, versioning: Versioning, figures: StoredTable) -> None:
@@ -70,23 +83,22 @@ def monitor_change_rate(bronze: BronzeTable, versioning: Versioning, figures: St
 
     A narrow table of the versions seen so far, inside the figures' folder, tells new changes from repeats.
     """
-    stream = sequenced(raw_view(bronze), versioning).select(*quoted_all(versioning.version_columns), POLLED_AT)
+    stream = sequenced(raw_view(bronze), versioning).selectExpr(*quoted_all(versioning.version_columns), POLLED_AT)
     seen = StoredTable.open(bronze.spark, f"{figures.folder}/seen").create_if_absent(stream.drop(POLLED_AT).schema)
     hour = start_of_hour(column(versioning.sequence)).alias("hour_start")
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        table = figures.latest()
-        if table.has_batch(batch_id):
-            return
-        new_versions = _append_unseen(seen.latest(), batch.drop(POLLED_AT), batch_id).last_appended()
-        landings = batch.select(
-            hour,
-            F.lit(1).alias("landed_rows"),
-            F.col(POLLED_AT).alias("first_polled_at"),
-            F.col(POLLED_AT).alias("last_polled_at"),
-        )
-        contributions = union_all([table.read(), landings, new_versions.select(hour, F.lit(1).alias("changes"))])
-        totals = contributions.groupBy("hour_start").agg(
+    def new_versions(batch: DataFrame, batch_id: int) -> DataFrame:
+        table = seen.latest()
+        if not table.has_batch(batch_id):
+            table = table.append(_unseen_rows(table, batch.drop(POLLED_AT), versioning.sequence), batch_id=batch_id)
+        return table.last_appended()
+
+    def add_up(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        polled = (F.col(POLLED_AT).alias(name) for name in ("first_polled_at", "last_polled_at"))
+        landings = batch.select(hour, F.lit(1).alias("landed_rows"), *polled)
+        changes = new_versions(batch, batch_id).select(hour, F.lit(1).alias("changes"))
+        hours = union_all([table.read(), landings, changes]).groupBy("hour_start")
+        totals = hours.agg(
             F.sum("landed_rows").alias("landed_rows"),
             F.sum("changes").alias("changes"),
             F.min("first_polled_at").alias("first_polled_at"),
@@ -94,19 +106,30 @@ def monitor_change_rate(bronze: BronzeTable, versioning: Versioning, figures: St
         )
         table.replace(totals, batch_id=batch_id)
 
-    figures.latest().create_if_absent(StructType.fromDDL(_CHANGE_RATE_SCHEMA))
-    run_available(stream, _progress(figures), handle_batch)
+    _feed(stream, figures.latest().create_if_absent(StructType.fromDDL(_CHANGE_RATE_SCHEMA)), add_up)
+
+
+def _feed(stream: DataFrame, output: StoredTable, write: Callable[[StoredTable, DataFrame, int], object]) -> None:
+    """Let `write` commit each batch that the table does not have yet.
+
+    Progress lives inside the table's folder, since the table's batch ids mean nothing without it.
+    """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        table = output.latest()
+        if not table.has_batch(batch_id):
+            write(table, batch, batch_id)
 
+    run_available(stream, f"{output.folder}/progress", handle_batch)
 
-def _append_unseen(table: StoredTable, batch: DataFrame, batch_id: int) -> StoredTable:
-    if table.has_batch(batch_id):
-        return table
-    offered = batch.distinct()
-    # Filtering the table by the batch first means that a small batch does not make Spark shuffle the table.
-    known = join_on(table.read(), offered, offered.columns, "semi")
-    return table.append(join_on(offered, known, offered.columns, "anti"), batch_id=batch_id)
 
+def _unseen_rows(table: StoredTable, batch: DataFrame, driving_column: str) -> DataFrame:
+    """The distinct rows of a batch that the table lacks.
 
-def _progress(table: StoredTable) -> str:
-    """Progress lives inside the table's folder, since the table's batch ids mean nothing without it."""
-    return f"{table.folder}/progress"
+    The scan skips what lies below the batch's least driving value, so its cost follows how late rows are and not
+    how old the table is. Filtering the table by the batch first keeps Spark from shuffling it for a small batch.
+    """
+    offered, value = batch.distinct(), column(driving_column)
+    within_reach = table.read().where(value.isNull() | (value >= batch.agg(F.min(value)).scalar()))
+    known = join_on(within_reach, offered, offered.columns, "semi")
+    return join_on(offered, known, offered.columns, "anti")

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from siltworks.errors import ConfigurationError
 from siltworks.runtime import run_together
 from siltworks.streaming.silver import refresh_silver
 from siltworks.tables.keyed import KeyedTable
@@ -27,6 +28,8 @@ class MaintainedView(ABC):
     name: str
     identity: list[str]
     inputs: Mapping[str, SilverSpec]
+    # The input with about as many rows as the view, unless the view stays small.
+    sized_like: str | None = None
 
     def __init__(self, lake: Lake):
         self._lake = lake
@@ -39,7 +42,7 @@ class MaintainedView(ABC):
 
     @abstractmethod
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
-        """The signed rows by which the view follows the `changes` that led to `tables`."""
+        """One signed row per identity that the `changes` leading to `tables` touch: its new row, or its removal."""
 
     def read(self) -> DataFrame:
         return self._lake.maintained(self.name).read()
@@ -48,6 +51,8 @@ class MaintainedView(ABC):
         """Stream all inputs into silver side by side, refreshing the view after each batch of any of them."""
         bronzes = {destination: self._lake.bronze(destination) for destination in self.inputs}
         for destination, silver in self._silvers.items():
+            if silver.needs_rebuild():
+                raise ConfigurationError(f"{self.name} needs silver_{destination} built as {silver.spec.as_json()}.")
             silver.prepare_for(bronzes[destination].stream())
         flows = (
             partial(refresh_silver, bronzes[destination], silver, after_batch=lambda _: self.refresh())
@@ -57,6 +62,7 @@ class MaintainedView(ABC):
         self.refresh()
 
     def refresh(self) -> None:
+        """Catch up with the stored silver tables, whichever job changed them."""
         with self._lock:
             view = self._lake.maintained(self.name)
             tables = {destination: silver.stored() for destination, silver in self._silvers.items()}
@@ -64,8 +70,9 @@ class MaintainedView(ABC):
             if shown == versions:
                 return
             changes = {name: table.changes_since(shown.get(name, 0)) for name, table in tables.items()}
-            # A silver table is rewritten only for a large change, and then recomputing is no dearer than advancing.
+            # A silver table is rewritten only after large changes, and then recomputing is no dearer than advancing.
             if None in changes.values() or view.is_due_for_rewrite(0):
-                view.replace(self.compute(tables), view.row_count, identity=self.identity, shows=versions)
+                expected_rows = tables[self.sized_like].row_count if self.sized_like else 0
+                view.replace(self.compute(tables), expected_rows, identity=self.identity, shows=versions)
             else:
                 view.patch(self.advance(view, tables, changes), shows=versions)

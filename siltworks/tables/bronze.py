@@ -1,7 +1,6 @@
 """Bronze: every polled row, in one Parquet folder per load, never changed afterwards."""
 
 import logging
-import re
 import uuid
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.errors import ConfigurationError, MissingTableError, SchemaChangeError
-from siltworks.files import Folder
+from siltworks.files import Folder, literal_glob
 from siltworks.functions.cursors import CursorValue, cursor_from_text, cursor_to_text
 from siltworks.functions.dates import utc_clock
 from siltworks.operators.extract import greatest_value
@@ -100,11 +99,11 @@ class BronzeTable:
         reader = self.spark.readStream.schema(self._schema(state))
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        rows = reader.parquet(f"{_literal_glob(self.folder)}/loads/*")
+        rows = reader.parquet(f"{literal_glob(self.folder)}/loads/*")
         if _ADOPTED in state:
             # As a pattern, the path may name a single file as well as a folder.
             parent, slash, name = state[_ADOPTED].rpartition("/")
-            rows = rows.union(reader.parquet(f"{_literal_glob(parent)}{slash}{{{_literal_glob(name)}}}"))
+            rows = rows.union(reader.parquet(f"{literal_glob(parent)}{slash}{{{literal_glob(name)}}}"))
         return rows
 
     def cursor(self, driving_column: str) -> CursorValue | None:
@@ -121,7 +120,8 @@ class BronzeTable:
         for name, path in self._loads(state).items():
             if name not in greatest:
                 load = self.spark.read.schema(self._schema(state)).parquet(path)
-                greatest[name] = cursor_to_text(greatest_value(load, driving_column))
+                has_column = driving_column in load.columns
+                greatest[name] = cursor_to_text(greatest_value(load, driving_column) if has_column else None)
         return self._update(driving_column=driving_column, greatest=greatest)
 
     def _loads(self, state: State) -> dict[str, str]:
@@ -141,7 +141,3 @@ class BronzeTable:
         version, state = load_state(self.spark, self.folder)
         save_state(self.spark, self.folder, version + 1, state | changes)
         return state | changes
-
-
-def _literal_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

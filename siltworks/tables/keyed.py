@@ -13,7 +13,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import quoted_all, row_of
+from siltworks.functions.columns import quoted_all, row_of, sql_text
 from siltworks.operators.joins import join_on, matching
 from siltworks.operators.merge import SIGN
 from siltworks.runtime import tuning
@@ -60,6 +60,10 @@ class KeyedTable(StoredTable):
             log = log.groupBy(*quoted_all(self.identity)).agg(last_word.alias("_row")).select("_row.*")
         return untouched.unionByName(log.where(f"{SIGN} > 0").select(*quoted_all(base.columns)))
 
+    def unmerged(self) -> DataFrame:
+        """Base and patches as they were written, replaced rows included: cheap to read and good enough to sample."""
+        return super().read()
+
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal a row of `wanted`, whose columns are some or all of the identity."""
         return matching(self.read(), wanted, self.has_null_identity)
@@ -70,29 +74,36 @@ class KeyedTable(StoredTable):
             return None
         return self._read_patches([part for part in self.parts if part["version"] > version]).drop("_version")
 
+    def last_patch(self) -> DataFrame:
+        """The signed rows with which `patch` made this version."""
+        return self._read_patches([part for part in self.parts if part["version"] == self.version]).drop("_version")
+
     def replace(self, rows: DataFrame, expected_rows: int = 0, **properties: Any) -> Self:
         """Store a new base. `expected_rows` is a rough size, which decides the number of buckets."""
-        identity = quoted_all((self.properties | properties)["identity"])
+        names = (self.properties | properties)["identity"]
         buckets = min(expected_rows // tuning(self.spark, "rowsPerBucket"), MAX_BUCKETS)
         buckets = buckets if buckets >= MIN_BUCKETS else 0
 
         def write_buckets(observed: DataFrame, path: str) -> None:
-            names = (self.properties | properties)["identity"]
             with self._catalog_name() as name:
                 observed.write.bucketBy(buckets, *names).sortBy(*names).saveAsTable(name, "parquet", path=path)
 
         if buckets:
-            rows = rows.repartition(buckets, *identity)
-        base = self._write(rows, write_buckets if buckets else None, null_identities=_count_nulls(identity))
+            rows = rows.repartition(buckets, *quoted_all(names))
+        base = self._write(rows, write_buckets if buckets else None, null_identities=_count_nulls(names))
         return self._commit(rows.schema, [base | {"buckets": buckets}], properties)
 
     def patch(self, changes: DataFrame, **properties: Any) -> Self:
-        """Apply signed rows."""
+        """Apply signed rows.
+
+        An entering row replaces any row of its identity. The row that it replaces need only be given, as leaving,
+        where `row_count` and `changes_since` have to be exact.
+        """
         if not self.parts:
             return self.replace(self.read()).patch(changes, **properties)
         patch = self._write(
             changes.withColumn("_version", F.lit(self.version + 1)),
-            null_identities=_count_nulls(quoted_all(self.identity)),
+            null_identities=_count_nulls(self.identity),
             growth=F.coalesce(F.sum(SIGN), F.lit(0)),
         )
         return self._commit(self.schema, self.parts + ([patch] if patch["rows"] else []), properties)
@@ -108,7 +119,7 @@ class KeyedTable(StoredTable):
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
                 f"CLUSTERED BY ({identity}) SORTED BY ({identity}) INTO {base['buckets']} BUCKETS "
-                f"LOCATION '{self._path(base)}'"
+                f"LOCATION {sql_text(self._path(base))}"
             )
             return self.spark.table(name)
 
@@ -128,5 +139,5 @@ def open_table(spark: SparkSession, folder: str) -> StoredTable:
     return KeyedTable(spark, folder, table.version, table.state) if "identity" in table.properties else table
 
 
-def _count_nulls(quoted_names: Sequence[str]) -> Column:
-    return F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in quoted_names)))
+def _count_nulls(names: Sequence[str]) -> Column:
+    return F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in quoted_all(names))))

@@ -54,10 +54,13 @@ class Lake:
 
     def source_quarantine(self, destination: str) -> BronzeTable:
         """The source rows that polls could not land because they have no driving value."""
-        return BronzeTable(self.spark, destination, _table_folder(self.bronze_folder, f"quarantine_{destination}"))
+        folder = _table_folder(self.bronze_folder, f"quarantine_source_{destination}")
+        return BronzeTable(self.spark, destination, folder)
 
     def silver(self, destination: str, spec: SilverSpec) -> SilverTable:
-        return SilverTable(self.spark, _table_folder(self.silver_folder, f"silver_{destination}"), spec)
+        folder = _table_folder(self.silver_folder, f"silver_{destination}")
+        quarantine_folder = _table_folder(self.silver_folder, f"quarantine_bronze_{destination}")
+        return SilverTable(self.spark, folder, quarantine_folder, spec)
 
     def derived(self, name: str) -> StoredTable:
         """A table made from bronze beside the silver tables, such as a change feed."""

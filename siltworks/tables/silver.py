@@ -1,18 +1,19 @@
 """Silver: the current state (type 1) or full history (type 2) of one source table."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.errors import ConfigurationError
 from siltworks.functions.columns import column, quoted, quoted_all
 from siltworks.functions.cursors import CursorValue, cursor_literal
 from siltworks.operators import merge, scd
+from siltworks.operators.merge import HistoryMerge
 from siltworks.operators.scd import END_AT, START_AT, Versioning
-from siltworks.runtime import materialize, run_together
+from siltworks.runtime import measure, run_together
 from siltworks.tables.bronze import added_columns
 from siltworks.tables.keyed import KeyedTable
 from siltworks.tables.stored import StoredTable
@@ -41,26 +42,46 @@ class SilverSpec:
 
 
 @dataclass(frozen=True)
-class _BatchProfile:
-    rows: int
-    sequenced_rows: int
+class _Batch:
+    """Bronze rows with their size, which picks the way to merge them, and their extremes, which prune the scan."""
+
+    rows: DataFrame
+    row_count: int
+    sequenced_count: int
     first_sequence: Any
     least_key: Any
     greatest_key: Any
 
+    @classmethod
+    def of(cls, rows: DataFrame, versioning: Versioning) -> Self:
+        sequence, key = quoted(versioning.sequence), quoted(versioning.keys[0])
+        figures = measure(
+            rows,
+            row_count="count(*)",
+            sequenced_count=f"count({sequence})",
+            first_sequence=f"min({sequence})",
+            least_key=f"min({key})",
+            greatest_key=f"max({key})",
+        )
+        return cls(rows, **figures)
+
 
+@dataclass(frozen=True)
 class SilverTable:
     """The stored rows, the quarantine and the stream progress of one silver table.
 
-    Progress and quarantine belong to a generation. When the spec differs from the one that the rows were built with,
-    a new generation starts: its stream reads bronze from the beginning and its first batch replaces the rows.
+    Progress belongs to a generation. When the spec differs from the one that the rows were built with, a new
+    generation starts: its stream reads bronze from the beginning, and its first batch replaces rows and quarantine.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: SilverSpec):
-        self.spark = spark
-        self.folder = folder
-        self.spec = spec
-        self._versioning = spec.versioning
+    spark: SparkSession
+    folder: str
+    quarantine_folder: str
+    spec: SilverSpec
+
+    @property
+    def versioning(self) -> Versioning:
+        return self.spec.versioning
 
     def stored(self) -> KeyedTable:
         return KeyedTable.open(self.spark, self.folder)
@@ -71,35 +92,36 @@ class SilverTable:
     def current(self, per: tuple[str, ...] | None = None) -> DataFrame:
         """The current row of each key, for either type. `per` guarantees one row per value of other columns."""
         rows = scd.open_versions(self.read()) if self.spec.keeps_history else self.read()
-        if per is None or per == self._versioning.keys:
+        if per is None or per == self.versioning.keys:
             return rows
-        return scd.current_state(rows, Versioning(per, self._versioning.sequence))
+        return scd.current_state(rows, Versioning(per, self.versioning.sequence))
 
     def quarantine(self) -> StoredTable:
         """The bronze rows that had no sequence value. It exists once there has been such a row."""
-        return self._quarantine(self._generation(self.stored()))
+        return StoredTable.open(self.spark, self.quarantine_folder)
+
+    def needs_rebuild(self) -> bool:
+        """Whether the table holds rows that were built by another spec, or that were marked for a rebuild."""
+        stored = self.stored()
+        return stored.row_count > 0 and not self._follows_spec(stored)
 
     def progress_folder(self) -> str:
-        return f"{self.folder}/progress/{self._generation(self.stored())}"
+        stored = self.stored()
+        properties = stored.properties if self._follows_spec(stored) else self._next_generation(stored)
+        return f"{self.folder}/progress/{properties['generation']}"
 
     def prepare_for(self, changes: DataFrame) -> KeyedTable:
         """Create the table, or add the columns that `changes`, a batch or a stream, has gained. No row is rewritten."""
         stored, schema = self.stored(), self._schema_for(changes)
         if not self._follows_spec(stored):
-            return stored if stored.row_count else stored.reset(schema, **self._fresh_properties(stored))
+            return stored if stored.row_count else stored.reset(schema, **self._next_generation(stored))
         return stored.widen(schema) if added_columns(stored.schema, schema) else stored
 
     def rebuild(self, changes: DataFrame) -> None:
         """Replace the table and its quarantine with what all of `changes` gives."""
-        stored, profile = self.stored(), self._profile(changes)
-        properties = self._fresh_properties(stored)
-        run_together(
-            self.spark,
-            [
-                lambda: self._set_aside(changes, profile, properties["generation"], batch_id=0),
-                lambda: stored.replace(self._build(changes, profile.rows), profile.rows, **properties),
-            ],
-        )
+        stored, batch = self.stored(), _Batch.of(changes, self.versioning)
+        build = partial(self._build, stored, batch, **self._next_generation(stored))
+        run_together(self.spark, [build, partial(self._set_aside, batch, batch_id=0)])
 
     def request_rebuild(self) -> None:
         """Make the next stream run rebuild the table from all of bronze. Until then the rows stay readable."""
@@ -107,114 +129,101 @@ class SilverTable:
         if stored.exists:
             stored.set_properties(spec=None)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> int:
+    def merge(self, rows: DataFrame, batch_id: int) -> int:
         """Fold one stream batch in and return its row count. Delivering the batch again changes no row.
 
         A batch that is small next to the table becomes a patch; a large one is folded into a new base.
         """
-        stored, profile = self.prepare_for(batch), self._profile(batch)
-        if profile.rows:
-            run_together(
-                self.spark,
-                [
-                    lambda: self._set_aside(batch, profile, self._generation(stored), batch_id),
-                    lambda: self._fold(stored, batch, profile),
-                ],
-            )
-        return profile.rows
-
-    def upsert(self, batch: DataFrame) -> DataFrame:
+        stored, batch = self.prepare_for(rows), _Batch.of(rows, self.versioning)
+        run_together(self.spark, [partial(self._fold, stored, batch), partial(self._set_aside, batch, batch_id)])
+        return batch.row_count
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Fold a batch of any size in as a patch, and return the signed rows that it changed."""
-        stored = self.prepare_for(batch)
-        return self._apply(stored, self._changes_from(stored, batch, self._profile(batch)))
+        self._require_spec()
+        stored = self.prepare_for(rows)
+        return _applied(stored, self._changes_from(stored, _Batch.of(rows, self.versioning)))
 
     def resync(self, snapshot: DataFrame) -> DataFrame:
         """Make a type 1 table equal to a full snapshot of its source, and return the signed rows that changed."""
-        self._require_type(1, "resync")
+        self._require_spec(scd_type=1)
         stored = self.stored()
-        return self._apply(stored, merge.row_changes(stored.read(), snapshot, self.spec.identity))
+        return _applied(stored, merge.snapshot_changes(stored.read(), snapshot, self.versioning))
 
     def close_deleted(self, snapshot: DataFrame, taken_at: Column) -> DataFrame:
         """End the history of the keys that a full snapshot lacks, and return the signed rows that changed."""
-        self._require_type(2, "close_deleted")
+        self._require_spec(scd_type=2)
         stored = self.stored()
-        closings = merge.deletions(stored.read(), snapshot, self._versioning, taken_at)
-        return self._apply(stored, closings, has_deletions=True)
+        return _applied(stored, merge.deletions(stored.read(), snapshot, self.versioning, taken_at), has_deletions=True)
 
-    def _fold(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> None:
+    def _fold(self, stored: KeyedTable, batch: _Batch) -> None:
         if not self._follows_spec(stored):
-            stored.replace(self._build(batch, profile.rows), profile.rows, **self._fresh_properties(stored))
+            self._build(stored, batch, **self._next_generation(stored))
         elif not stored.row_count:
-            stored.replace(self._build(batch, profile.rows), profile.rows)
-        elif stored.is_due_for_rewrite(profile.sequenced_rows):
-            stored.replace(self._merged(stored, batch, profile), stored.row_count + profile.rows)
-        else:
-            stored.patch(self._changes_from(stored, batch, profile))
+            self._build(stored, batch)
+        elif stored.is_due_for_rewrite(batch.sequenced_count):
+            stored.replace(self._merged(stored, batch), stored.row_count + batch.row_count)
+        elif batch.sequenced_count:
+            stored.patch(self._changes_from(stored, batch))
 
-    def _merged(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
-        if not self.spec.keeps_history:
-            return merge.merged_state(stored.read(), batch, self._versioning)
-        row_count, has_deletions = stored.row_count + profile.rows, stored.properties["has_deletions"]
-        return merge.HistoryMerge(stored.read(), batch, self._versioning, row_count, has_deletions).history()
+    def _build(self, stored: KeyedTable, batch: _Batch, **properties: Any) -> None:
+        if self.spec.keeps_history:
+            slices = scd.version_slices(batch.rows, self.versioning, batch.sequenced_count)
+            rows = scd.history(batch.rows, self.versioning, slices=slices)
+        else:
+            rows = scd.current_state(batch.rows, self.versioning)
+        stored.replace(rows, batch.row_count, **properties)
 
-    def _changes_from(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
-        """Merge only the stored rows that the batch can reach. Its extremes, as constants, prune the scan."""
-        batch = scd.sequenced(batch, self._versioning)
+    def _merged(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
+        rows = stored.read()
         if self.spec.keeps_history:
-            return self._history_changes(stored, batch, profile)
-        rows, key = stored.rows_matching(batch.select(*quoted_all(self.spec.identity))), column(self.spec.identity[0])
-        if isinstance(profile.least_key, CursorValue):
-            in_range = key.between(cursor_literal(profile.least_key), cursor_literal(profile.greatest_key))
+            return self._history_merge(stored, batch, rows, sampled=rows).history()
+        return merge.merged_state(rows, batch.rows, self.versioning)
+
+    def _changes_from(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
+        """Merge only the stored rows that the batch can reach."""
+        return self._history_changes(stored, batch) if self.spec.keeps_history else self._state_changes(stored, batch)
+
+    def _state_changes(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
+        rows = stored.rows_matching(batch.rows.selectExpr(*quoted_all(self.versioning.keys)))
+        if isinstance(batch.least_key, CursorValue):
+            key = column(self.versioning.keys[0])
+            in_range = key.between(cursor_literal(batch.least_key), cursor_literal(batch.greatest_key))
             rows = rows.where(key.isNull() | in_range)
-        return merge.state_changes(rows, batch, self._versioning)
-
-    def _history_changes(self, stored: KeyedTable, batch: DataFrame, profile: _BatchProfile) -> DataFrame:
-        versions = stored.read()
-        if isinstance(profile.first_sequence, CursorValue):
-            versions = versions.where(F.isnull(END_AT) | (F.col(END_AT) >= cursor_literal(profile.first_sequence)))
-        versions = merge.reachable_versions(versions, batch, self._versioning, stored.has_null_identity)
-        reachable, figures = materialize(versions)
-        row_count, has_deletions = figures["rows"] + profile.rows, stored.properties["has_deletions"]
-        return merge.HistoryMerge(reachable, batch, self._versioning, row_count, has_deletions).changes()
-
-    def _build(self, changes: DataFrame, row_count: int) -> DataFrame:
-        if not self.spec.keeps_history:
-            return scd.current_state(changes, self._versioning)
-        return scd.history(changes, self._versioning, slices=scd.version_slices(changes, self._versioning, row_count))
-
-    def _profile(self, batch: DataFrame) -> _BatchProfile:
-        sequence, key = quoted(self._versioning.sequence), quoted(self._versioning.keys[0])
-        figures = batch.selectExpr(
-            "count(*) AS rows",
-            f"count({sequence}) AS sequenced_rows",
-            f"min({sequence}) AS first_sequence",
-            f"min({key}) AS least_key",
-            f"max({key}) AS greatest_key",
-        )
-        return _BatchProfile(**figures.toArrow().to_pylist()[0])
-
-    def _set_aside(self, batch: DataFrame, profile: _BatchProfile, generation: int, batch_id: int) -> None:
-        quarantine = self._quarantine(generation)
-        if profile.sequenced_rows < profile.rows and not quarantine.has_batch(batch_id):
-            quarantine.append(scd.unsequenced(batch, self._versioning), batch_id=batch_id)
+        return merge.state_changes(rows, batch.rows, self.versioning)
+
+    def _history_changes(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
+        recent = stored.read()
+        if isinstance(batch.first_sequence, CursorValue):
+            recent = scd.lasting_until(recent, cursor_literal(batch.first_sequence))
+        reachable = merge.reachable_versions(recent, batch.rows, self.versioning, stored.has_null_identity)
+        return self._history_merge(stored, batch, reachable, sampled=recent).changes()
+
+    def _history_merge(
+        self, stored: KeyedTable, batch: _Batch, versions: DataFrame, sampled: DataFrame
+    ) -> HistoryMerge:
+        slices = merge.merge_slices(sampled, batch.rows, self.versioning, stored.row_count + batch.row_count)
+        return HistoryMerge(versions, batch.rows, self.versioning, slices, stored.properties["has_deletions"])
+
+    def _set_aside(self, batch: _Batch, batch_id: int) -> None:
+        quarantine, rows = self.quarantine(), scd.unsequenced(batch.rows, self.versioning)
+        has_rows = batch.sequenced_count < batch.row_count
+        if batch_id == 0 and quarantine.exists:
+            quarantine.replace(rows, batch_id=batch_id)
+        elif has_rows and not quarantine.has_batch(batch_id):
+            quarantine.append(rows, batch_id=batch_id)
 
     def _schema_for(self, changes: DataFrame) -> StructType:
-        schema = StructType([changes.schema[name] for name in self._versioning.source_columns(changes)])
+        schema = StructType([changes.schema[name] for name in self.versioning.source_columns(changes)])
         if self.spec.keeps_history:
-            bound_type = schema[self._versioning.sequence].dataType
+            bound_type = schema[self.versioning.sequence].dataType
             schema.add(START_AT, bound_type).add(END_AT, bound_type)
         return schema
 
-    def _quarantine(self, generation: int) -> StoredTable:
-        return StoredTable.open(self.spark, f"{self.folder}/quarantine/{generation}")
-
     def _follows_spec(self, stored: KeyedTable) -> bool:
         return stored.properties.get("spec") == self.spec.as_json()
 
-    def _generation(self, stored: KeyedTable) -> int:
-        return stored.properties.get("generation", 0) + (not self._follows_spec(stored))
-
-    def _fresh_properties(self, stored: KeyedTable) -> dict[str, Any]:
+    def _next_generation(self, stored: KeyedTable) -> dict[str, Any]:
         return {
             "spec": self.spec.as_json(),
             "identity": self.spec.identity,
@@ -222,11 +231,13 @@ class SilverTable:
             "has_deletions": False,
         }
 
-    def _require_type(self, scd_type: int, action: str) -> None:
-        if self.spec.scd_type != scd_type:
-            raise ConfigurationError(f"{action} needs a type {scd_type} table, but {self.folder} is not one.")
+    def _require_spec(self, scd_type: int | None = None) -> None:
+        if scd_type not in (None, self.spec.scd_type):
+            raise ConfigurationError(f"This change needs a type {scd_type} table, but {self.folder} is not one.")
+        if self.needs_rebuild():
+            raise ConfigurationError(f"{self.folder} was built with other settings and has to be rebuilt first.")
+
 
-    @staticmethod
-    def _apply(stored: KeyedTable, changes: DataFrame, **properties: Any) -> DataFrame:
-        patched = stored.patch(changes, **properties)
-        return patched.changes_since(patched.version - 1)
+def _applied(stored: KeyedTable, changes: DataFrame, **properties: Any) -> DataFrame:
+    """Store signed rows as a patch, and read them back."""
+    return stored.patch(changes, **properties).last_patch()

@@ -15,10 +15,10 @@ State = dict[str, Any]
 def load_state(spark: SparkSession, table_folder: str) -> tuple[int, State]:
     """The newest version and its state; version 0 if nothing is stored yet."""
     folder = Folder(spark, f"{table_folder}/state")
-    names = folder.names()
-    if not names:
+    name = folder.last_name("[0-9]*.json")
+    if name is None:
         return 0, {}
-    return int(names[-1].removesuffix(".json")), json.loads(folder.read_text(names[-1]))
+    return int(name.removesuffix(".json")), json.loads(folder.read_text(name))
 
 
 def save_state(spark: SparkSession, table_folder: str, version: int, state: State) -> None:

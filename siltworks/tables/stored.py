@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from siltworks.errors import MissingTableError
 from siltworks.files import Folder
-from siltworks.functions.columns import column, quoted
+from siltworks.functions.columns import column, quoted, sql_text
 from siltworks.runtime import empty_table
 from siltworks.tables.state import State, load_state, save_state
 
@@ -53,6 +53,10 @@ class StoredTable:
     def properties(self) -> dict[str, Any]:
         return self.state.get("properties", {})
 
+    @property
+    def comment(self) -> str | None:
+        return self.properties.get("comment")
+
     @property
     def parts(self) -> list[Part]:
         return self.state.get("parts", [])
@@ -110,8 +114,7 @@ class StoredTable:
     def publish(self, view_name: str) -> None:
         """Point a catalog view, with the table's comment, at this version."""
         query = " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(self._path(part))}" for part in self.parts)
-        comment = self.properties.get("comment", "").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} COMMENT '{comment}' AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} COMMENT {sql_text(self.comment or '')} AS {query}")
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version no longer needs. They may be removed while no job is running."""
