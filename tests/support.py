@@ -6,10 +6,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +52,23 @@ def running(spark: SparkSession, jobs: Iterable[Job], data_dir: str) -> Iterator
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def failing_after_each_batch() -> Iterator[None]:
+    """Expect the block to fail, because its streams stop once a batch is handled and before its progress is saved."""
+    foreach_batch = DataStreamWriter.foreachBatch
+
+    def foreach_batch_failing(writer: DataStreamWriter, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+        def handle_and_fail(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            raise RuntimeError("staged failure")
+
+        return foreach_batch(writer, handle_and_fail)
+
+    with patch.object(DataStreamWriter, "foreachBatch", foreach_batch_failing):
+        with pytest.raises(StreamingQueryException, match="RuntimeError: staged failure"):
+            yield
+
+
 def selected(request: pytest.FixtureRequest, parameter: str) -> list:
     """The values that a parameter takes in those tests of the requesting module that are going to run."""
     items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
