@@ -1,5 +1,6 @@
 """Single polls, and planning a parallel read of a source."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.cursors import cursor_literal
 from siltworks.jobs.data import EXPORTED_AT, DataFolder, as_hex
-from siltworks.operators.extract import greatest_value, new_rows
+from siltworks.operators.extract import greatest_value, new_rows, poll_yields
 from siltworks.operators.quantiles import equal_ranges
 from siltworks.operators.scd import POLLED_AT
 from siltworks.plans.ingestion import PollSettings, poll
@@ -16,6 +17,8 @@ from siltworks.sources.folder import ExportedTable
 from siltworks.tables.bronze import BronzeTable
 from siltworks.tables.lake import Lake
 
+LOOKBACK_DAYS = (0, 1, 3, 7, 14, 30, 60, 90)
+
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the next poll would land. `at_cursor` marks those that a strict bound would have lost."""
@@ -48,6 +51,15 @@ def lookback_repoll(
     return landed.drop(POLLED_AT).withColumn("recovered", below_cursor.eqNullSafe(True))
 
 
+def lookback_sizing(spark: SparkSession, data_dir: str, candidate_days: Sequence[int] = LOOKBACK_DAYS) -> DataFrame:
+    """What each lookback would cost in orders read from the source, and what it would gain in orders landed."""
+    data = DataFolder(spark, data_dir)
+    cursor = greatest_value(data.bronze("orders"), ORDERS.sequence)
+    bounds = {days: PollSettings(lookback=timedelta(days)).lower_bound(cursor) for days in candidate_days}
+    yields = poll_yields(data.source("orders"), data.bronze("orders"), ORDERS.sequence, bounds)
+    return yields.withColumnRenamed("choice", "lookback_days")
+
+
 def source_scan_split_points(spark: SparkSession, data_dir: str, ranges: int = 32) -> DataFrame:
     """Ranges of order ids that hold about equal shares of the source table."""
     return equal_ranges(DataFolder(spark, data_dir).source("orders"), "OrderId", ranges)

@@ -1,6 +1,7 @@
 """Expected results of the single polls."""
 
 from siltworks.jobs.data_sql import cursor, polled
+from siltworks.jobs.extraction import LOOKBACK_DAYS
 
 INCREMENTAL_EXTRACT = f"""
     SELECT *, coalesce(ModifiedDate = {cursor("orders")}, false) AS at_cursor FROM {polled("orders")}
@@ -17,3 +18,12 @@ LOOKBACK_REPOLL = f"""
     SELECT *, coalesce(ModifiedDate < {cursor("orders")}, false) AS recovered
     FROM {polled("orders", bound=f"{cursor('orders')} - INTERVAL 30 DAY")}
 """
+
+_BOUNDS = {days: f"{cursor('orders')} - INTERVAL {days} DAY" for days in LOOKBACK_DAYS}
+LOOKBACK_SIZING = " UNION ALL ".join(
+    f"""
+    SELECT {days} AS lookback_days, count(*) AS rows_read,
+           (SELECT count(*) FROM {polled("orders", bound)}) AS rows_landed
+    FROM source_orders WHERE ModifiedDate >= coalesce({bound}, ModifiedDate)"""
+    for days, bound in _BOUNDS.items()
+)

@@ -14,7 +14,8 @@ from siltworks.runtime import run_together, union_all
 from siltworks.sales import reports
 from siltworks.sales.tables import CUSTOMERS, ORDERS, SPECS
 
-ARCHIVES = ("customers", "orders", "order_lines", "balances")
+DRIVEN_BY_TIME = ("customers", "orders")
+ARCHIVES = (*DRIVEN_BY_TIME, "order_lines", "balances")
 # Per archive, the column by which it is joined or grouped.
 JOIN_COLUMNS = {"orders": "CustomerId", "order_lines": "ProductId", "balances": "CustomerId"}
 # Per source table, the column sets that might serve as its key.
@@ -36,8 +37,20 @@ def landing_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bronze table driven by time, and per month, how long changes took to land."""
-    timed = ("customers", "orders")
-    return _per_archive(spark, data_dir, timed, lambda rows, name: landing.landing_lag(rows, SPECS[name].versioning))
+
+    def lag(rows: DataFrame, name: str) -> DataFrame:
+        return landing.landing_lag(rows, SPECS[name].versioning)
+
+    return _per_archive(spark, data_dir, DRIVEN_BY_TIME, lag)
+
+
+def cursor_overshoots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls after which a row stamped in the future kept a table's cursor ahead of the clock."""
+
+    def overshoots(rows: DataFrame, name: str) -> DataFrame:
+        return landing.cursor_overshoots(rows, SPECS[name].versioning.sequence)
+
+    return _per_archive(spark, data_dir, DRIVEN_BY_TIME, overshoots)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

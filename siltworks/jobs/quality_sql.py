@@ -1,7 +1,7 @@
 """Expected results of the monitors and audits that are exact."""
 
 from siltworks.jobs.data_sql import LAYOUTS, current, cursor, same_row, source_columns, versions
-from siltworks.jobs.quality import JOIN_COLUMNS, KEY_CANDIDATES
+from siltworks.jobs.quality import DRIVEN_BY_TIME, JOIN_COLUMNS, KEY_CANDIDATES
 
 BRONZE_FRESHNESS = " UNION ALL ".join(
     f"""
@@ -33,6 +33,16 @@ LANDING_VOLUME_ANOMALIES = f"""
     FROM compared
 """
 
+CURSOR_OVERSHOOTS = " UNION ALL ".join(
+    f"""
+    SELECT *, (epoch_us(cursor_after) - epoch_us(polled_at)) / 36e8 AS blind_hours
+    FROM (SELECT 'bronze_{table}' AS table_name, polled_at, count(*) FILTER (ModifiedDate > polled_at) AS future_rows,
+                 (SELECT max(ModifiedDate) FROM bronze_{table} WHERE polled_at <= b.polled_at) AS cursor_after
+          FROM bronze_{table} b GROUP BY polled_at)
+    WHERE cursor_after > polled_at"""
+    for table in DRIVEN_BY_TIME
+)
+
 LAYER_ROW_BALANCE = " UNION ALL ".join(
     f"""
     SELECT 'bronze_{table}' AS table_name, landed AS bronze_rows, landed - sequenced AS unsequenced,

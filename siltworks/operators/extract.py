@@ -1,6 +1,9 @@
 """Query-based change capture: which source rows a poll has to land."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column, quoted
 from siltworks.functions.cursors import CursorValue, cursor_literal
@@ -14,8 +17,7 @@ def greatest_value(rows: DataFrame, driving_column: str) -> CursorValue | None:
 
 def at_or_above(rows: DataFrame, driving_column: str, bound: CursorValue | None) -> DataFrame:
     """The rows whose driving value reaches the bound; without a bound, all that have a driving value."""
-    value = column(driving_column)
-    return rows.where(value.isNotNull() if bound is None else value >= cursor_literal(bound))
+    return rows.where(_reaches(driving_column, bound))
 
 
 def new_rows(source: DataFrame, landed: DataFrame, driving_column: str, bound: CursorValue | None) -> DataFrame:
@@ -25,3 +27,27 @@ def new_rows(source: DataFrame, landed: DataFrame, driving_column: str, bound: C
     Both sides are cut at the bound before they are compared, and the source receives it as a constant.
     """
     return unseen(at_or_above(source, driving_column, bound), at_or_above(landed, driving_column, bound))
+
+
+def poll_yields(
+    source: DataFrame, landed: DataFrame, driving_column: str, bounds: Mapping[int, CursorValue | None]
+) -> DataFrame:
+    """For each `choice` among some bounds, the rows that a poll from there would read, and those that it would land."""
+    lowest = min(bounds.values(), key=lambda bound: (bound is not None, bound))
+    value = quoted(driving_column)
+    read = at_or_above(source, driving_column, lowest).selectExpr(value, "false AS _lands")
+    landing = new_rows(source, landed, driving_column, lowest).selectExpr(value, "true AS _lands")
+    yields = (
+        F.struct(
+            F.lit(choice).alias("choice"),
+            F.count_if(_reaches(driving_column, bound) & ~F.col("_lands")).alias("rows_read"),
+            F.count_if(_reaches(driving_column, bound) & F.col("_lands")).alias("rows_landed"),
+        )
+        for choice, bound in bounds.items()
+    )
+    return read.union(landing).agg(F.array(*yields).alias("_yields")).select(F.inline("_yields"))
+
+
+def _reaches(driving_column: str, bound: CursorValue | None) -> Column:
+    value = column(driving_column)
+    return value.isNotNull() if bound is None else value >= cursor_literal(bound)

@@ -1,6 +1,6 @@
 """Is a bronze table being fed on time, and in the usual amounts?
 
-The windows here run over one row per calendar day, whatever the size of the table.
+The windows here run over one row per calendar day or poll, whatever the size of the table.
 """
 
 from datetime import date
@@ -68,6 +68,20 @@ def landing_lag(bronze: DataFrame, versioning: Versioning) -> DataFrame:
     return months.select("landing_month", "changes", "max_hours", *percentiles)
 
 
+def cursor_overshoots(bronze: DataFrame, driving_column: str) -> DataFrame:
+    """The polls that left the cursor ahead of the clock, because some row was stamped in the future.
+
+    Changes made during the `blind_hours` until the clock catches up lie below the cursor: only a lookback finds them.
+    """
+    stamp = column(driving_column)
+    polls = bronze.groupBy(POLLED_AT).agg(
+        F.count_if(stamp > F.col(POLLED_AT)).alias("future_rows"), F.max(stamp).alias("cursor_after")
+    )
+    polls = polls.withColumn("cursor_after", F.max("cursor_after").over(Window.orderBy(POLLED_AT)))
+    lead = micros_between(F.col(POLLED_AT), F.col("cursor_after")) / MICROS_PER_HOUR
+    return polls.withColumn("blind_hours", lead).where("blind_hours > 0")
+
+
 def _landing_days(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(F.col(POLLED_AT).cast("date").alias("landing_date")).agg(
         F.count("*").alias("landed_rows"), F.max(POLLED_AT).alias("last_polled_at")

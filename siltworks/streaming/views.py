@@ -70,9 +70,11 @@ class MaintainedView(ABC):
             if shown == versions:
                 return
             changes = {name: table.changes_since(shown.get(name, 0)) for name, table in tables.items()}
-            # A silver table is rewritten only after large changes, and then recomputing is no dearer than advancing.
-            if None in changes.values() or view.is_due_for_rewrite(0):
-                expected_rows = tables[self.sized_like].row_count if self.sized_like else 0
+            expected_rows = tables[self.sized_like].row_count if self.sized_like else 0
+            # Recomputing costs no more than the rewrite of silver that has made it necessary.
+            if None in changes.values() or not view.exists:
                 view.replace(self.compute(tables), expected_rows, identity=self.identity, shows=versions)
-            else:
-                view.patch(self.advance(view, tables, changes), shows=versions)
+                return
+            if view.is_due_for_rewrite():
+                view = view.replace(view.read(), expected_rows)
+            view.patch(self.advance(view, tables, changes), shows=versions)

@@ -42,7 +42,7 @@ class KeyedTable(StoredTable):
     def row_count(self) -> int:
         return sum(part.get("growth", part["rows"]) for part in self.parts)
 
-    def is_due_for_rewrite(self, incoming_rows: int) -> bool:
+    def is_due_for_rewrite(self, incoming_rows: int = 0) -> bool:
         if not self.parts:
             return True
         base, *patches = self.parts
