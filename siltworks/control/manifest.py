@@ -113,11 +113,11 @@ def preview(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
 def apply_list(control: DataFrame, specs: StoredTable, spec_name: str) -> StoredTable:
     """Replace a spec's table list with the enabled control rows. Its other settings and all other specs stay."""
     deployed, wanted = specs.read(), wanted_entries(control)
-    in_order = F.expr(f"sort_array(collect_list(struct({', '.join(LIST_ORDER)}, entry))).entry AS objects")
-    new_list = wanted.agg(F.lit(read_deployment(deployed, spec_name).spec_id).alias("spec_id"), in_order)
-    definition = "IF(objects IS NULL, ingestion_definition, struct(ingestion_definition.connection_name, objects))"
-    updated = deployed.join(new_list, "spec_id", "left").withColumn("ingestion_definition", F.expr(definition))
-    return specs.replace(updated.select(deployed.columns))
+    objects = wanted.selectExpr(f"sort_array(collect_list(struct({', '.join(LIST_ORDER)}, entry))).entry").scalar()
+    definition = F.struct("ingestion_definition.connection_name", objects.alias("objects"))
+    is_named = F.col("spec_id") == read_deployment(deployed, spec_name).spec_id
+    updated = F.when(is_named, definition).otherwise(F.col("ingestion_definition"))
+    return specs.replace(deployed.withColumn("ingestion_definition", updated))
 
 
 def reconcile(control: DataFrame, specs: StoredTable, spec_name: str, apply: bool = False) -> DataFrame:

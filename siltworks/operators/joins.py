@@ -62,7 +62,7 @@ def lookup(
     sample_from: DataFrame | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
-    """Left or inner join of facts to a table with one row per key, salting the keys that are hot among the facts.
+    """Left, inner or semi join of facts to a table with one row per key, salting the keys that are hot among them.
 
     Null keys match nothing. Where the facts are costly to compute, `sample_from` names a cheaper table with the
     same spread of keys, such as the bronze table they come from. `row_count` is the size of the sampled table.

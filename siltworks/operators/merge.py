@@ -14,7 +14,7 @@ from siltworks.functions.columns import column, comparable, differs, quoted, quo
 from siltworks.operators import scd
 from siltworks.operators.joins import join_on
 from siltworks.operators.scd import END_AT, START_AT, Versioning
-from siltworks.operators.slices import Slices
+from siltworks.operators.slices import SLICE, Slices, without_slices
 from siltworks.runtime import union_all
 
 SIGN = "_sign"
@@ -43,19 +43,21 @@ def snapshot_changes(stored: DataFrame, snapshot: DataFrame, versioning: Version
     return _signed_rows(usable, versioning, stored.columns)
 
 
-def reachable_versions(versions: DataFrame, batch: DataFrame, versioning: Versioning, nulls_match: bool) -> DataFrame:
-    """The stored versions that a batch can replace or shorten: those that last until its first change of the key."""
-    changed_keys = scd.sequenced(batch, versioning).groupBy(*quoted_all(versioning.keys))
-    first_changes = changed_keys.agg(F.min(column(versioning.sequence)).alias("_from"))
-    lasts = F.expr(f"{END_AT} IS NULL OR {END_AT} >= _from")
-    return join_on(versions, first_changes, versioning.keys, "semi", nulls_match, condition=lasts)
-
-
 def merge_slices(stored: DataFrame, batch: DataFrame, versioning: Versioning, row_count: int) -> Slices:
     """Cuts for a `HistoryMerge` of the batch with these versions, or with the reachable ones among them."""
     return scd.version_slices(_contenders(stored, batch, versioning), versioning, row_count)
 
 
+def reachable_versions(versions: DataFrame, batch: DataFrame, versioning: Versioning, slices: Slices) -> DataFrame:
+    """The stored versions that a batch can replace or shorten: those that last until its first change of the key."""
+    sequence = column(versioning.sequence)
+    changed_keys = scd.sequenced(batch, versioning).groupBy(*quoted_all(versioning.keys))
+    first_changes = slices.replicate(changed_keys.agg(F.min(sequence).alias("_from")))
+    lasts = F.expr(f"{END_AT} IS NULL OR {END_AT} >= _from")
+    labelled = slices.label(versions, sequence)
+    return without_slices(join_on(labelled, first_changes, [*versioning.keys, SLICE], "semi", condition=lasts))
+
+
 class HistoryMerge:
     """Stored versions and a batch, sorted into one timeline per key.
 

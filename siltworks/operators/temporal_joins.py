@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column, quoted, quoted_all, row_of, row_order
 from siltworks.operators import scd
-from siltworks.operators.joins import any_hash, join_on, lookup, matching, row_hash
+from siltworks.operators.joins import any_hash, lookup, row_hash
 from siltworks.operators.scd import END_AT, START_AT, Versioning
 from siltworks.operators.slices import Slices
 from siltworks.runtime import materialize, run_together, union_all
 
 VERSION_START = "version_start"
-VERSIONS_PER_BLOCK = 128
+VERSIONS_PER_BLOCK = 64
 
 
 def join_as_of(
@@ -62,13 +62,9 @@ def join_overlapping(
     (intervals, interval_figures), (blocks, block_figures) = run_together(intervals.sparkSession, steps)
     row_count = interval_figures["rows"] + block_figures["rows"]
 
-    # Most keys have a single block, so their intervals need no search.
-    long_keys = blocks.where("_block = 1").selectExpr(*quoted_all(versioning.keys))
-    plain = join_on(intervals, long_keys, versioning.keys, "anti").selectExpr("*", "0L AS _block")
-    starts = matching(blocks.drop("_versions"), long_keys)
-    spanned, figures = materialize(_spanned_blocks(matching(intervals, long_keys), starts, versioning, row_count))
-
-    wanted, block_keys = plain.unionByName(spanned), [*versioning.keys, "_block"]
+    # Most keys have a single block. So every interval takes its key's first, and only later ones are searched for.
+    later, figures = materialize(_later_blocks(intervals, blocks, versioning, row_count))
+    wanted, block_keys = intervals.selectExpr("*", "0L AS _block").unionByName(later), [*versioning.keys, "_block"]
     fetched = lookup(wanted, blocks.drop(START_AT), block_keys, "inner", row_count=row_count + figures["rows"])
     pieces = fetched.withColumn("_piece", F.explode("_versions")).withColumns(
         {START_AT: F.greatest(START_AT, f"_piece.{START_AT}"), END_AT: F.least(END_AT, f"_piece.{END_AT}")}
@@ -87,13 +83,15 @@ def _version_blocks(changes: DataFrame, versioning: Versioning, columns: Sequenc
     )
 
 
-def _spanned_blocks(intervals: DataFrame, starts: DataFrame, versioning: Versioning, row_count: int) -> DataFrame:
-    """Each interval once for every `_block` from the one in force at its start to the one in force at its end."""
-    by_start, spans = Versioning(versioning.keys, START_AT), intervals
+def _later_blocks(intervals: DataFrame, blocks: DataFrame, versioning: Versioning, row_count: int) -> DataFrame:
+    """Each interval once for every `_block` but the first, from the one in force at its start to the one at its end."""
+    keys, by_start = quoted_all(versioning.keys), Versioning(versioning.keys, START_AT)
+    starts = blocks.where("_block > 0").selectExpr(*keys, "_block", START_AT)
+    spans = lookup(intervals, starts.where("_block = 1").select(*keys), versioning.keys, "semi", row_count=row_count)
     for bound, name in ((START_AT, "_first"), (END_AT, "_last")):
         spans = _with_version(spans, starts, by_start, F.col(bound), ["_block"], intervals, row_count)
         spans = spans.withColumn(name, F.col("_version._block")).drop("_version")
-    return spans.selectExpr(*quoted_all(intervals.columns), "explode(sequence(coalesce(_first, 0), _last)) AS _block")
+    return spans.selectExpr(*quoted_all(intervals.columns), "explode(sequence(coalesce(_first, 1), _last)) AS _block")
 
 
 def _with_version(

@@ -98,7 +98,8 @@ def _cluster_centres(rows: DataFrame, features: Sequence[Column], count: int) ->
     cells, figures = materialize(cells.select("mean", "weight").sortWithinPartitions("mean"))
     if figures["rows"] <= count:
         return [cell["mean"] for cell in cells.take(count)] or [[0.0] * len(features)]
-    model = KMeans(k=count, weightCol="weight", maxIter=100, tol=1e-3, seed=0)
+    half_a_cell = 0.5 / _CELLS_PER_DEVIATION
+    model = KMeans(k=count, weightCol="weight", maxIter=100, tol=half_a_cell, seed=0)
     return model.fit(cells.withColumn("features", array_to_vector("mean"))).clusterCenters()
 
 

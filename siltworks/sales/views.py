@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.operators.joins import lookup
+from siltworks.operators.joins import lookup, matching
 from siltworks.operators.merge import SIGN
 from siltworks.operators.scd import open_versions
 from siltworks.runtime import union_all
@@ -26,8 +26,7 @@ class LiveDailyVolume(MaintainedView):
         return _totals("OrderDate", "revenue", _entering(tables["orders"].read())).drop(SIGN)
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
-        earlier = view.rows_matching(changes["orders"].select("OrderDate"))
-        return _totals("OrderDate", "revenue", changes["orders"], earlier)
+        return _totals("OrderDate", "revenue", changes["orders"], view.rows_matching(changes["orders"]))
 
     def trailing(self, as_of: date | None = None) -> DataFrame:
         return self.read().where(in_trailing_days("OrderDate", as_of)).drop("priced_orders")
@@ -43,20 +42,20 @@ class LiveCustomerSummary(MaintainedView):
 
     def compute(self, tables: Tables) -> DataFrame:
         totals = _totals("CustomerId", "lifetime_value", _entering(tables["orders"].read()))
-        return self._named(totals.drop(SIGN), tables["customers"].read())
+        return self._named(totals.drop(SIGN), open_versions(tables["customers"].read()))
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
         renamed = open_versions(changes["customers"])
         touched = union_all(rows.select("CustomerId") for rows in (changes["orders"], renamed))
         totals = _totals("CustomerId", "lifetime_value", changes["orders"], view.rows_matching(touched))
-        return self._named(totals, tables["customers"].rows_matching(touched))
+        return self._named(totals, matching(open_versions(tables["customers"].read()), touched, nulls_match=False))
 
     def summary(self) -> DataFrame:
         return self.read().select("CustomerId", "CustomerName", "order_count", "lifetime_value")
 
     @staticmethod
-    def _named(totals: DataFrame, customer_versions: DataFrame) -> DataFrame:
-        return totals.join(open_versions(customer_versions).select("CustomerId", "CustomerName"), "CustomerId", "left")
+    def _named(totals: DataFrame, customers: DataFrame) -> DataFrame:
+        return totals.join(customers.select("CustomerId", "CustomerName"), "CustomerId", "left")
 
 
 class LiveOrderLines(MaintainedView):
@@ -68,21 +67,24 @@ class LiveOrderLines(MaintainedView):
     sized_like = "order_lines"
 
     def compute(self, tables: Tables) -> DataFrame:
-        return self._with_headers(tables["order_lines"].read(), tables["orders"].read(), tables["order_lines"])
+        return self._with_headers(tables, tables["order_lines"].read(), tables["orders"].read())
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
-        touched = union_all(rows.select("OrderId") for rows in changes.values())
-        lines, orders = tables["order_lines"].rows_matching(touched), tables["orders"].rows_matching(touched)
-        removals = changes["order_lines"].groupBy(self.identity).agg(F.sum(SIGN).cast("int").alias(SIGN))
-        joined = self._with_headers(lines, orders, tables["order_lines"])
-        return union_all([_entering(joined), removals.where(f"{SIGN} < 0")])
+        touched = union_all(rows.select("OrderId") for rows in changes.values()).distinct()
+        lines = self._by_order(tables, tables["order_lines"].read(), touched, "semi")
+        joined = self._with_headers(tables, lines, tables["orders"].rows_matching(touched))
+        net_changes = changes["order_lines"].groupBy(self.identity).agg(F.sum(SIGN).cast("int").alias(SIGN))
+        return union_all([_entering(joined), net_changes.where(f"{SIGN} < 0")])
 
-    @staticmethod
-    def _with_headers(lines: DataFrame, orders: DataFrame, all_lines: KeyedTable) -> DataFrame:
+    def _with_headers(self, tables: Tables, lines: DataFrame, orders: DataFrame) -> DataFrame:
         lines = lines.select("OrderId", "LineNumber", "ProductId", "Quantity", "UnitPrice")
         headers = orders.selectExpr("OrderId", "true AS has_order", "CustomerId", "OrderDate", "Status")
-        joined = lookup(lines, headers, ["OrderId"], sample_from=all_lines.unmerged(), row_count=all_lines.row_count)
-        return joined.fillna({"has_order": False})
+        return self._by_order(tables, lines, headers, "left").fillna({"has_order": False})
+
+    @staticmethod
+    def _by_order(tables: Tables, lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+        sampled = tables["order_lines"].unmerged()
+        return lookup(lines, orders, ["OrderId"], how, sampled.read(), sampled.row_count)
 
 
 LIVE_VIEWS = {view.name: view for view in (LiveCustomerSummary, LiveDailyVolume, LiveOrderLines)}

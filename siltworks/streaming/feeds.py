@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from siltworks.functions.columns import column, quoted, quoted_all
 from siltworks.functions.cursors import cursor_literal
 from siltworks.functions.dates import start_of_hour
-from siltworks.operators.joins import join_on, matching
+from siltworks.operators.joins import join_on, lookup
 from siltworks.operators.scd import POLLED_AT, Versioning, lasting_until, sequenced
 from siltworks.operators.temporal_joins import join_as_of
 from siltworks.runtime import empty_table, measure, union_all
@@ -53,12 +53,14 @@ def enrich_as_of(
 
     The stamps are the values that the row's key had there at the row's own time, which is in the column `at`.
     """
+    keys = dimension.versioning.keys
 
     def enriched(batch: DataFrame) -> DataFrame:
         history, figures = dimension.stored(), measure(batch, row_count="count(*)", earliest=f"min({quoted(at)})")
         versions = lasting_until(history.read(), cursor_literal(figures["earliest"]))
         if figures["row_count"] < SMALL_BATCH_SHARE * history.row_count:
-            versions = matching(versions, batch.selectExpr(*quoted_all(dimension.versioning.keys)), nulls_match=False)
+            own_keys = batch.selectExpr(*quoted_all(keys)).distinct()
+            versions = lookup(versions, own_keys, keys, "semi", row_count=history.row_count)
         row_count = figures["row_count"] + history.row_count
         return join_as_of(batch, versions, dimension.versioning, column(at), stamps, row_count=row_count)
 
@@ -130,6 +132,8 @@ def _unseen_rows(table: StoredTable, batch: DataFrame, driving_column: str) -> D
     how old the table is. Filtering the table by the batch first keeps Spark from shuffling it for a small batch.
     """
     offered, value = batch.distinct(), column(driving_column)
+    if not table.row_count:
+        return offered
     within_reach = table.read().where(value.isNull() | (value >= batch.agg(F.min(value)).scalar()))
     known = join_on(within_reach, offered, offered.columns, "semi")
     return join_on(offered, known, offered.columns, "anti")

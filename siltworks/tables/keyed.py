@@ -60,13 +60,13 @@ class KeyedTable(StoredTable):
             log = log.groupBy(*quoted_all(self.identity)).agg(last_word.alias("_row")).select("_row.*")
         return untouched.unionByName(log.where(f"{SIGN} > 0").select(*quoted_all(base.columns)))
 
-    def unmerged(self) -> DataFrame:
+    def unmerged(self) -> StoredTable:
         """Base and patches as they were written, replaced rows included: cheap to read and good enough to sample."""
-        return super().read()
+        return StoredTable(self.spark, self.folder, self.version, self.state)
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal a row of `wanted`, whose columns are some or all of the identity."""
-        return matching(self.read(), wanted, self.has_null_identity)
+        """The rows whose identity occurs in `wanted`."""
+        return matching(self.read(), wanted.selectExpr(*quoted_all(self.identity)), self.has_null_identity)
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The signed rows that lead from an earlier version to this one; None if the table was replaced since."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siltworks.errors import ConfigurationError
-from siltworks.functions.columns import column, quoted, quoted_all
+from siltworks.functions.columns import column, quoted
 from siltworks.functions.cursors import CursorValue, cursor_literal
 from siltworks.operators import merge, scd
 from siltworks.operators.merge import HistoryMerge
@@ -176,16 +176,17 @@ class SilverTable:
 
     def _merged(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
         rows = stored.read()
-        if self.spec.keeps_history:
-            return self._history_merge(stored, batch, rows, sampled=rows).history()
-        return merge.merged_state(rows, batch.rows, self.versioning)
+        if not self.spec.keeps_history:
+            return merge.merged_state(rows, batch.rows, self.versioning)
+        slices = merge.merge_slices(rows, batch.rows, self.versioning, stored.row_count + batch.row_count)
+        return HistoryMerge(rows, batch.rows, self.versioning, slices, stored.properties["has_deletions"]).history()
 
     def _changes_from(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
         """Merge only the stored rows that the batch can reach."""
         return self._history_changes(stored, batch) if self.spec.keeps_history else self._state_changes(stored, batch)
 
     def _state_changes(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
-        rows = stored.rows_matching(batch.rows.selectExpr(*quoted_all(self.versioning.keys)))
+        rows = stored.rows_matching(batch.rows)
         if isinstance(batch.least_key, CursorValue):
             key = column(self.versioning.keys[0])
             in_range = key.between(cursor_literal(batch.least_key), cursor_literal(batch.greatest_key))
@@ -196,14 +197,9 @@ class SilverTable:
         recent = stored.read()
         if isinstance(batch.first_sequence, CursorValue):
             recent = scd.lasting_until(recent, cursor_literal(batch.first_sequence))
-        reachable = merge.reachable_versions(recent, batch.rows, self.versioning, stored.has_null_identity)
-        return self._history_merge(stored, batch, reachable, sampled=recent).changes()
-
-    def _history_merge(
-        self, stored: KeyedTable, batch: _Batch, versions: DataFrame, sampled: DataFrame
-    ) -> HistoryMerge:
-        slices = merge.merge_slices(sampled, batch.rows, self.versioning, stored.row_count + batch.row_count)
-        return HistoryMerge(versions, batch.rows, self.versioning, slices, stored.properties["has_deletions"])
+        slices = merge.merge_slices(recent, batch.rows, self.versioning, stored.row_count + batch.row_count)
+        rows = merge.reachable_versions(recent, batch.rows, self.versioning, slices)
+        return HistoryMerge(rows, batch.rows, self.versioning, slices, stored.properties["has_deletions"]).changes()
 
     def _set_aside(self, batch: _Batch, batch_id: int) -> None:
         quarantine, rows = self.quarantine(), scd.unsequenced(batch.rows, self.versioning)
