@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder that holds the lake")
     for location in LOCATIONS:
         lake.add_argument(f"--{location}-folder", help=f"instead of LAKE/{location}")
-    lake.add_argument("--catalog-schema", help="publish gold tables as views in this schema")
+    lake.add_argument("--catalog-schema", help="publish silver and gold as views in this schema")
     spec.add_argument("--spec", default=manifest.LIVE_SPEC, help="the ingestion spec (default: %(default)s)")
     polling.add_argument("--lookback-minutes", type=int, default=0, help="overlap below a date or time cursor")
     polling.add_argument("--lookback-steps", type=int, default=0, help="overlap below a counter or row version")

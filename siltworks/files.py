@@ -12,22 +12,25 @@ def literal_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder on any file system that the session can reach. It need not exist yet."""
+    """A folder on any file system that the session can reach. It need not exist yet.
+
+    Its `path` is absolute and has a scheme, because Spark's catalog would resolve any other in its own way.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = self._hadoop_path(path)
+        self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._file_system.makeQualified(self._folder).toString()
 
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones."""
-        folder = self._hadoop_path(self.path)
-        if not self._file_system.exists(folder):
+        if not self._file_system.exists(self._folder):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(folder))
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last_name(self, pattern: str) -> str | None:

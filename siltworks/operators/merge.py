@@ -25,10 +25,19 @@ def merged_state(stored: DataFrame, batch: DataFrame, versioning: Versioning) ->
     return scd.current_state(_contenders(stored, batch, versioning).drop("_is_stored"), versioning)
 
 
+def pair_by_key(
+    stored: DataFrame, offered: DataFrame, versioning: Versioning, names: tuple[str, str] = ("_old", "_new")
+) -> DataFrame:
+    """Per key, the best stored row and the best offered one, as two structs. Either may be null."""
+    sides = (versioning.newest_row(stored, where=F.expr(side)) for side in ("_is_stored", "NOT _is_stored"))
+    keys = _contenders(stored, offered, versioning).groupBy(*quoted_all(versioning.keys))
+    return keys.agg(*(row.alias(name) for row, name in zip(sides, names)))
+
+
 def state_changes(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
     """The signed rows by which a batch changes a current state. `stored` need only hold the batch's keys."""
-    contests = _contests(stored, scd.sequenced(batch, versioning), versioning)
-    won = contests.where(F.isnull("_old") | (comparable(contests, "_new") > comparable(contests, "_old")))
+    pairs = pair_by_key(stored, scd.sequenced(batch, versioning), versioning)
+    won = pairs.where(F.isnull("_old") | (comparable(pairs, "_new") > comparable(pairs, "_old")))
     return _signed_rows(won, versioning, stored.columns)
 
 
@@ -37,8 +46,8 @@ def snapshot_changes(stored: DataFrame, snapshot: DataFrame, versioning: Version
 
     A snapshot row without a sequence value cannot enter the state, but keeps its key from being deleted.
     """
-    contests = _contests(stored, snapshot, versioning)
-    changed = contests.where(differs(comparable(contests, "_new"), comparable(contests, "_old")))
+    pairs = pair_by_key(stored, snapshot, versioning)
+    changed = pairs.where(differs(comparable(pairs, "_new"), comparable(pairs, "_old")))
     usable = changed.where(f"_new IS NULL OR _new.{quoted(versioning.sequence)} IS NOT NULL")
     return _signed_rows(usable, versioning, stored.columns)
 
@@ -133,17 +142,8 @@ def _contenders(stored: DataFrame, offered: DataFrame, versioning: Versioning) -
     return union_all([stored.selectExpr("*", "true AS _is_stored"), offered])
 
 
-def _contests(stored: DataFrame, offered: DataFrame, versioning: Versioning) -> DataFrame:
-    """Per key, the stored row as the struct `_old` and the best offered one as `_new`. Either may be null."""
-    keys = _contenders(stored, offered, versioning).groupBy(*quoted_all(versioning.keys))
-    return keys.agg(
-        versioning.newest_row(stored, where=F.expr("_is_stored")).alias("_old"),
-        versioning.newest_row(stored, where=F.expr("NOT _is_stored")).alias("_new"),
-    )
-
-
-def _signed_rows(contests: DataFrame, versioning: Versioning, columns: Sequence[str]) -> DataFrame:
-    """Let the `_old` row of each contest leave and the `_new` one enter."""
-    rows = contests.selectExpr(*quoted_all(versioning.keys), f"stack(2, _old, -1, _new, 1) AS (_row, {SIGN})")
+def _signed_rows(pairs: DataFrame, versioning: Versioning, columns: Sequence[str]) -> DataFrame:
+    """Let the `_old` row of each pair leave and the `_new` one enter."""
+    rows = pairs.selectExpr(*quoted_all(versioning.keys), f"stack(2, _old, -1, _new, 1) AS (_row, {SIGN})")
     unpacked = (quoted(name) if name in versioning.keys else f"_row.{quoted(name)}" for name in columns)
     return rows.where("_row IS NOT NULL").selectExpr(*unpacked, SIGN)

@@ -32,6 +32,7 @@ def repair_from_source(lake: Lake, spec_name: str, destination: str, source: Sou
         changes = silver.close_deleted(snapshot, _position_of(snapshot, spec.versioning.sequence))
     else:
         changes = silver.resync(snapshot)
+    lake.publish(f"silver_{destination}", silver.stored())
     return change_actions(changes, spec.identity)
 
 

@@ -94,8 +94,7 @@ def refresh_gold(
 ) -> StoredTable:
     """Recompute a gold table from the current rows of stored silver and replace it. `as_of` defaults to today."""
     stored = lake.gold(table.name).replace(table.build(silvers, as_of), comment=table.comment)
-    if lake.catalog_schema:
-        stored.publish(f"{lake.catalog_schema}.{table.name}")
+    lake.publish(table.name, stored)
     return stored
 
 
@@ -116,6 +115,7 @@ def _obstacle(candidates: Collection[SilverSpec], bronze: BronzeTable) -> str |
 
 def _run_flow(lake: Lake, name: str, silver: SilverTable) -> TableReport:
     rows_read = refresh_silver(lake.bronze(name), silver)
+    lake.publish(f"silver_{name}", silver.stored())
     logger.info("silver_%s took in %d rows.", name, rows_read)
     return TableReport(f"silver_{name}", REFRESHED, rows_read)
 

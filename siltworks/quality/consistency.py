@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, differs, quoted, quoted_all, row_of, row_order
+from siltworks.functions.columns import column, comparable, differs, quoted, quoted_all
 from siltworks.functions.cursors import CursorValue, cursor_literal
+from siltworks.operators.merge import pair_by_key
 from siltworks.operators.scd import END_AT, START_AT, Versioning, sequenced, sliced_history, version_slices
 
 
@@ -33,8 +34,9 @@ def conflicting_versions(bronze: DataFrame, versioning: Versioning) -> DataFrame
     """The versions whose rows disagree, which shows that the driving column misses changes."""
 
     def name_if_varying(name: str) -> Column:
-        value = row_order(bronze, [name])
-        return F.when(F.min(value) < F.max(value), name)
+        value = comparable(bronze, name)
+        is_partly_null = F.count(value).between(1, F.count("*") - 1)
+        return F.when(is_partly_null | (F.min(value) < F.max(value)), name)
 
     rows = sequenced(bronze, versioning).groupBy(*quoted_all(versioning.source_columns(bronze)))
     variants = rows.agg(F.count("*").alias("_landed"))
@@ -46,18 +48,12 @@ def conflicting_versions(bronze: DataFrame, versioning: Versioning) -> DataFrame
     return versions.where("variants > 1")
 
 
-def drift(source: DataFrame, silver: DataFrame, versioning: Versioning, cursor: CursorValue | None) -> DataFrame:
-    """The keys on which a source and its current state differ, with a `finding` that says why.
+def drift(source: DataFrame, changes: DataFrame, versioning: Versioning, cursor: CursorValue | None) -> DataFrame:
+    """The keys on which a source differs from the current state of `changes`, with a `finding` that says why.
 
-    The two rows come as the structs `source` and `silver`, null for a missing side.
+    `changes` may be bronze or silver. The two rows come as the structs `source` and `silver`, null for a missing side.
     """
-    names = versioning.source_columns(silver)
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        rows = rows.select(*quoted_all(names))
-        key, compared = row_of(versioning.keys).alias("_key"), row_order(rows, names).alias(f"_{side}")
-        return rows.select(key, row_of(names).alias(side), compared)
-
+    pairs = pair_by_key(sequenced(changes, versioning), source, versioning, names=("silver", "source"))
     at_source, in_silver = (F.col(f"{side}.{quoted(versioning.sequence)}") for side in ("source", "silver"))
     finding = (
         F.when(F.isnull("source"), "deleted")
@@ -68,10 +64,8 @@ def drift(source: DataFrame, silver: DataFrame, versioning: Versioning, cursor:
         .when(at_source < in_silver, "silver_ahead")
         .otherwise("silent_change")
     )
-    pairs = packed(source, "source").join(packed(silver, "silver"), "_key", "full")
-    return pairs.where(differs(F.col("_source"), F.col("_silver"))).select(
-        "_key.*", finding.alias("finding"), "source", "silver"
-    )
+    unequal = pairs.where(differs(comparable(pairs, "source"), comparable(pairs, "silver")))
+    return unequal.select(*quoted_all(versioning.keys), finding.alias("finding"), "source", "silver")
 
 
 def interval_faults(versions: DataFrame, keys: tuple[str, ...]) -> DataFrame:

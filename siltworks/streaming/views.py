@@ -60,6 +60,9 @@ class MaintainedView(ABC):
         )
         run_together(self._lake.spark, flows)
         self.refresh()
+        self._lake.publish(self.name, self._lake.maintained(self.name))
+        for destination, silver in self._silvers.items():
+            self._lake.publish(f"silver_{destination}", silver.stored())
 
     def refresh(self) -> None:
         """Catch up with the stored silver tables, whichever job changed them."""

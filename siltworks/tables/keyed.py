@@ -12,6 +12,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltworks.functions.columns import quoted_all, row_of, sql_text
 from siltworks.operators.joins import join_on, matching
@@ -108,8 +109,27 @@ class KeyedTable(StoredTable):
         )
         return self._commit(self.schema, self.parts + ([patch] if patch["rows"] else []), properties)
 
+    @property
+    def _patch_schema(self) -> StructType:
+        return self.schema.add(SIGN, "integer").add("_version", "integer")
+
     def _read_patches(self, patches: Sequence[Part]) -> DataFrame:
-        return self._read(patches, self.schema.add(SIGN, "integer").add("_version", "integer"))
+        return self._read(patches, self._patch_schema)
+
+    def _sql(self) -> str:
+        base, patches = self._read_sql(self.parts[:1], self.schema), self.parts[1:]
+        if not patches:
+            return base
+        identity, columns = quoted_all(self.identity), ", ".join(quoted_all(self.schema.names))
+        return f"""
+            WITH base AS ({base}), log AS ({self._read_sql(patches, self._patch_schema)})
+            SELECT * FROM base ANTI JOIN log ON {" AND ".join(f"base.{name} <=> log.{name}" for name in identity)}
+            UNION ALL
+            SELECT _row.* FROM (
+                SELECT max_by(IF({SIGN} > 0, struct({columns}), NULL), struct(_version, {SIGN})) AS _row
+                FROM log GROUP BY {", ".join(identity)})
+            WHERE _row IS NOT NULL
+        """
 
     def _read_base(self) -> DataFrame:
         if not self.parts or not self.parts[0]["buckets"]:

@@ -21,7 +21,7 @@ LOCATIONS = ("control", "specs", "bronze", "silver", "gold")
 class Lake:
     """The locations of the control table, the deployed specs and the three layers.
 
-    With a `catalog_schema`, gold tables are also published there as views, for SQL users.
+    With a `catalog_schema`, runs also publish their silver and gold tables there as views, for SQL users.
     """
 
     spark: SparkSession
@@ -73,6 +73,11 @@ class Lake:
         """A gold table that streams keep up to date row by row."""
         return KeyedTable.open(self.spark, _table_folder(self.gold_folder, name))
 
+    def publish(self, name: str, table: StoredTable) -> None:
+        """Show this version of a table in the catalog, if the lake has a schema there."""
+        if self.catalog_schema:
+            table.publish(f"{self.catalog_schema}.{quoted(name)}")
+
     def register_views(self) -> None:
         """Make every table, as it stands now, a temporary view under its own name, such as `silver_orders`."""
         for name in Folder(self.spark, self.bronze_folder).names():

@@ -6,7 +6,7 @@ stream batch applied. A failure at any point leaves the previous version in forc
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -34,7 +34,7 @@ class StoredTable:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(spark, folder, *load_state(spark, folder))
+        return cls(spark, Folder(spark, folder).path, *load_state(spark, folder))
 
     def latest(self) -> Self:
         return self.open(self.spark, self.folder)
@@ -112,9 +112,8 @@ class StoredTable:
         return self._commit(self.schema, self.parts, properties)
 
     def publish(self, view_name: str) -> None:
-        """Point a catalog view, with the table's comment, at this version."""
-        query = " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(self._path(part))}" for part in self.parts)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} COMMENT {sql_text(self.comment or '')} AS {query}")
+        """Point a catalog view, with the table's comment, at this version. Reading it needs nothing but Spark."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} COMMENT {sql_text(self.comment or '')} AS {self._sql()}")
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version no longer needs. They may be removed while no job is running."""
@@ -130,6 +129,23 @@ class StoredTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
+    def _sql(self) -> str:
+        return self._read_sql(self.parts, self.schema)
+
+    def _read_sql(self, parts: Sequence[Part], schema: StructType) -> str:
+        """`_read` as SQL. That cannot give files a schema, so it spells out the columns that a part lacks."""
+        null_row = f"CAST(NULL AS STRUCT<{schema.toDDL()}>)"
+
+        def columns(present: Collection[str]) -> str:
+            values = {name: quoted(name) if name in present else f"{null_row}.{quoted(name)}" for name in schema.names}
+            return ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
+
+        queries = [
+            f"SELECT {columns(self.spark.read.parquet(path).columns)} FROM parquet.{quoted(path)}"
+            for path in map(self._path, parts)
+        ]
+        return " UNION ALL ".join(queries) or f"SELECT {columns(())} WHERE false"
+
     def _write(self, rows: DataFrame, write: Callable[[DataFrame, str], None] | None = None, **metrics: Column) -> Part:
         part = {"folder": f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}", "version": self.version + 1}
         observation = Observation()

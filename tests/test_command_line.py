@@ -38,7 +38,8 @@ def run(command, lake):
     return main([*shlex.split(command), "--lake", str(lake)])
 
 
-def test_the_daily_run_publishes_gold_in_the_catalog(spark, root):
+def test_the_daily_run_publishes_its_tables_in_the_catalog(spark, root):
+    assert_rows(spark.table("default.silver_orders"), shop.CURRENT_ORDERS)
     assert_rows(spark.table("default.gold_customer_order_summary"), shop.CUSTOMER_SUMMARY)
     assert_rows(spark.table("default.gold_daily_order_volume"), shop.DAILY_VOLUME)
 

@@ -1,5 +1,7 @@
 """Stored tables change atomically, and large keyed ones are read without a shuffle."""
 
+import os
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -13,7 +15,7 @@ from tests.support import assert_rows, plan_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable.open(spark, str(tmp_path / "it's a table"))
+    return StoredTable.open(spark, os.path.relpath(tmp_path / "it's a table"))
 
 
 def test_a_table_that_was_never_written_cannot_be_read(table):
@@ -71,6 +73,15 @@ def test_the_last_patch_has_the_last_word(spark, table):
     assert_rows(keyed.changes_since(keyed.version - 1), [(1, "a2", -1), (2, "b2", 1)])
     assert keyed.changes_since(0) is None
 
+    keyed.widen(keyed.schema.add("added", "date")).publish("default.published_names")
+    assert_rows(spark.table("default.published_names"), [(2, "b2", None), (None, "n2", None)])
+
+
+def test_a_table_without_rows_can_be_published(spark, table):
+    table.reset(spark.range(1).schema).publish("default.published_nothing")
+    assert spark.table("default.published_nothing").dtypes == [("id", "bigint")]
+    assert_rows(spark.table("default.published_nothing"), [])
+
 
 def test_looking_rows_up_does_not_shuffle_a_large_base(spark, table, as_if_large, capsys):
     keyed = KeyedTable.open(spark, table.folder).replace(spark.range(1000), expected_rows=1000, identity=["id"])
