@@ -72,6 +72,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Regroup what a narrow filter left of a large scan, so that writing it does not make one tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 

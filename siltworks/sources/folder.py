@@ -7,6 +7,7 @@ from siltworks.files import Folder
 from siltworks.functions.columns import column
 from siltworks.functions.cursors import CursorValue
 from siltworks.operators.extract import at_or_above
+from siltworks.runtime import in_few_files
 
 
 class ExportedTable:
@@ -23,10 +24,12 @@ class ExportedTable:
         return at_or_above(self._rows, driving_column, bound)
 
     def rows_without(self, driving_column: str) -> DataFrame:
-        return self._rows.where(column(driving_column).isNull())
+        return in_few_files(self._rows.where(column(driving_column).isNull()))
 
 
 class FolderSource:
+    """Finds a table by its destination, whichever database and schema its list entry names."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Folder(spark, folder)

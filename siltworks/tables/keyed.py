@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.functions.columns import quoted_all, row_of, sql_text
-from siltworks.operators.joins import join_on, matching
+from siltworks.operators.joins import join_on
 from siltworks.operators.merge import SIGN
 from siltworks.runtime import tuning
 from siltworks.tables.stored import Part, StoredTable
@@ -36,8 +36,8 @@ class KeyedTable(StoredTable):
         return self.properties["identity"]
 
     @property
-    def has_null_identity(self) -> bool:
-        return any(part["null_identities"] for part in self.parts)
+    def buckets(self) -> int:
+        return self.parts[0]["buckets"] if self.parts else 0
 
     @property
     def row_count(self) -> int:
@@ -54,11 +54,12 @@ class KeyedTable(StoredTable):
         base, patches = self._read_base(), self.parts[1:]
         if not patches:
             return base
-        log = self._read_patches(patches)
-        untouched = join_on(base, log.select(*quoted_all(self.identity)), self.identity, "anti", self.has_null_identity)
+        log, identity = self._read_patches(patches), quoted_all(self.identity)
+        untouched = self._filter(base, log.select(*identity), "anti")
         if len(patches) > 1:
-            last_word = F.max_by(row_of([*base.columns, SIGN]), row_of(["_version", SIGN]))
-            log = log.groupBy(*quoted_all(self.identity)).agg(last_word.alias("_row")).select("_row.*")
+            others = [name for name in [*base.columns, SIGN] if name not in self.identity]
+            last_word = F.max_by(row_of(others), row_of(["_version", SIGN]))
+            log = log.groupBy(*identity).agg(last_word.alias("_row")).select(*identity, "_row.*")
         return untouched.unionByName(log.where(f"{SIGN} > 0").select(*quoted_all(base.columns)))
 
     def unmerged(self) -> StoredTable:
@@ -67,7 +68,7 @@ class KeyedTable(StoredTable):
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows whose identity occurs in `wanted`."""
-        return matching(self.read(), wanted.selectExpr(*quoted_all(self.identity)), self.has_null_identity)
+        return self._filter(self.read(), wanted.select(*quoted_all(self.identity)).distinct(), "semi")
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The signed rows that lead from an earlier version to this one; None if the table was replaced since."""
@@ -113,6 +114,13 @@ class KeyedTable(StoredTable):
     def _patch_schema(self) -> StructType:
         return self.schema.add(SIGN, "integer").add("_version", "integer")
 
+    def _filter(self, rows: DataFrame, identities: DataFrame, how: str) -> DataFrame:
+        """Spark leaves the base in place only for plain equality, and only if the other side is split the same way."""
+        if self.buckets:
+            identities = identities.repartition(self.buckets, *quoted_all(self.identity))
+        has_nulls = any(part["null_identities"] for part in self.parts)
+        return join_on(rows, identities, self.identity, how, nulls_match=has_nulls)
+
     def _read_patches(self, patches: Sequence[Part]) -> DataFrame:
         return self._read(patches, self._patch_schema)
 
@@ -132,13 +140,13 @@ class KeyedTable(StoredTable):
         """
 
     def _read_base(self) -> DataFrame:
-        if not self.parts or not self.parts[0]["buckets"]:
+        if not self.buckets:
             return self._read(self.parts[:1], self.schema)
         base, identity = self.parts[0], ", ".join(quoted_all(self.identity))
         with self._catalog_name() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({identity}) SORTED BY ({identity}) INTO {base['buckets']} BUCKETS "
+                f"CLUSTERED BY ({identity}) SORTED BY ({identity}) INTO {self.buckets} BUCKETS "
                 f"LOCATION {sql_text(self._path(base))}"
             )
             return self.spark.table(name)

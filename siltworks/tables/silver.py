@@ -13,7 +13,7 @@ from siltworks.functions.cursors import CursorValue, cursor_literal
 from siltworks.operators import merge, scd
 from siltworks.operators.merge import HistoryMerge
 from siltworks.operators.scd import END_AT, START_AT, Versioning
-from siltworks.runtime import measure, run_together
+from siltworks.runtime import in_few_files, measure, run_together
 from siltworks.tables.bronze import added_columns
 from siltworks.tables.keyed import KeyedTable
 from siltworks.tables.stored import StoredTable
@@ -202,7 +202,7 @@ class SilverTable:
         return HistoryMerge(rows, batch.rows, self.versioning, slices, stored.properties["has_deletions"]).changes()
 
     def _set_aside(self, batch: _Batch, batch_id: int) -> None:
-        quarantine, rows = self.quarantine(), scd.unsequenced(batch.rows, self.versioning)
+        quarantine, rows = self.quarantine(), in_few_files(scd.unsequenced(batch.rows, self.versioning))
         has_rows = batch.sequenced_count < batch.row_count
         if batch_id == 0 and quarantine.exists:
             quarantine.replace(rows, batch_id=batch_id)

@@ -90,17 +90,18 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, name: str, values: Sequence[str], **properties: Any) -> Self:
         """Replace the rows whose column `name`, as text, is one of `values`. Each value has a folder of its own."""
-        text = column(name).cast("string")
+        text, slots = column(name).cast("string"), {f"slot{i}": value for i, value in enumerate(values)}
 
         def write(observed: DataFrame, path: str) -> None:
-            observed.withColumn("partition", text).write.partitionBy("partition").parquet(path)
+            slot_of_row = F.coalesce(*(F.when(text == value, slot) for slot, value in slots.items()))
+            observed.withColumn("partition", slot_of_row).write.partitionBy("partition").parquet(path)
 
-        written = self._write(rows, write, **{value: F.count_if(text == value) for value in values})
+        written = self._write(rows, write, **{slot: F.count_if(text == value) for slot, value in slots.items()})
         kept = [part for part in self.parts if part["partition"] not in values]
         added = [
-            {"folder": f"{written['folder']}/partition={value}", "rows": written[value], "partition": value}
-            for value in values
-            if written[value]
+            {"folder": f"{written['folder']}/partition={slot}", "rows": written[slot], "partition": value}
+            for slot, value in slots.items()
+            if written[slot]
         ]
         return self._commit(rows.schema, kept + added, properties)
 

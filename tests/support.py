@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -102,11 +104,22 @@ def assert_matches_sql(result: tuple[list[str], list[tuple]], data_dir: str, sql
     assert _floats(rows) == pytest.approx(_floats(expected_rows), rel=1e-9)
 
 
-def plan_of(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
-    capsys.readouterr()
+def plan_of(rows: DataFrame) -> str:
     with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        rows.explain()
-    return capsys.readouterr().out
+        with redirect_stdout(StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
+
+
+def operators_above(plan: str, marker: str) -> list[str]:
+    """The operators through which rows pass from the first line that holds `marker` to the top of the plan."""
+    path: dict[int, str] = {}
+    for line in plan.splitlines():
+        if name := re.search(r"[A-Z]\w+", line):
+            path = {indent: above for indent, above in path.items() if indent < name.start()} | {name.start(): name[0]}
+        if marker in line:
+            return list(path.values())
+    raise AssertionError(f"{marker!r} is not in the plan:\n{plan}")
 
 
 def _without_zone(value: object) -> object:

@@ -9,10 +9,10 @@ from tests.support import plan_of, session_settings
 
 
 @pytest.fixture
-def plan(spark, data_root, capsys):
+def plan(spark, data_root):
     """The plan of a job, as it would be if no table were small enough to broadcast."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield lambda job: plan_of(job(spark, str(data_root / "sf0.001")), capsys)
+        yield lambda job: plan_of(job(spark, str(data_root / "sf0.001")))
 
 
 @pytest.mark.parametrize(

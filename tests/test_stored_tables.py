@@ -10,7 +10,7 @@ from siltworks.operators.merge import SIGN
 from siltworks.runtime import small_table
 from siltworks.tables.keyed import KeyedTable
 from siltworks.tables.stored import StoredTable
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, operators_above, plan_of, session_settings
 
 
 @pytest.fixture
@@ -83,8 +83,11 @@ def test_a_table_without_rows_can_be_published(spark, table):
     assert_rows(spark.table("default.published_nothing"), [])
 
 
-def test_looking_rows_up_does_not_shuffle_a_large_base(spark, table, as_if_large, capsys):
+@pytest.mark.parametrize("shuffle_partitions", ["4", "40"])
+def test_looking_rows_up_neither_shuffles_nor_sorts_a_large_base(spark, table, as_if_large, shuffle_partitions):
     keyed = KeyedTable.open(spark, table.folder).replace(spark.range(1000), expected_rows=1000, identity=["id"])
-    found = keyed.rows_matching(spark.range(998, 1002))
-    assert "Bucketed: true" in plan_of(found, capsys)
-    assert_rows(found, [(998,), (999,)])
+    keyed = keyed.patch(spark.range(999, 1001).selectExpr("id", f"IF(id < 1000, -1, 1) AS {SIGN}"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": shuffle_partitions}):
+        found = keyed.rows_matching(spark.range(998, 1002))
+        assert not {"Exchange", "Sort"} & set(operators_above(plan_of(found), "Bucketed: true"))
+        assert_rows(found, [(998,), (1000,)])
