@@ -15,6 +15,8 @@ from siltworks.sales.gold import customer_order_totals
 
 # Learned numbers are cut to this many decimals, so that the order in which tasks finish cannot show in them.
 _DECIMALS = 6
+# The forecast takes its level from this many of the last weeks.
+_RECENT_WEEKS = 4
 # Longer absences look alike, so that a placeholder date such as 1900-01-01 cannot dominate the fit.
 _LONGEST_ABSENCE_DAYS = 730
 # K-means learns from the means of grid cells of this many per standard deviation, weighted by their customers.
@@ -22,21 +24,24 @@ _CELLS_PER_DEVIATION = 50
 
 
 def forecast_daily_orders(orders: DataFrame, learn_from: date, learn_to: date, days_ahead: int) -> DataFrame:
-    """Forecast the days after `learn_to` as a linear trend times a weekday factor, beside their actual volume."""
-    last_day = learn_to + timedelta(days=days_ahead)
-    volumes = orders.where(F.col("OrderDate").between(learn_from, last_day)).groupBy("OrderDate").count()
-    days = calendar(orders.sparkSession, learn_from, last_day, "OrderDate").join(volumes, "OrderDate", "left").fillna(0)
+    """Forecast the days after `learn_to`, beside their actual volume.
+
+    A day gets its weekday's usual share of the median recent week. A share cannot exceed its week and a median
+    ignores a peak, so one day with a bulk import hardly moves the forecast.
+    """
+    whole_weeks = ((learn_to - learn_from).days + 1) // 7
+    first_day, last_day = learn_to - timedelta(days=7 * whole_weeks - 1), learn_to + timedelta(days=days_ahead)
+    volumes = orders.where(F.col("OrderDate").between(first_day, last_day)).groupBy("OrderDate").count()
+    days = calendar(orders.sparkSession, first_day, last_day, "OrderDate").join(volumes, "OrderDate", "left").fillna(0)
 
     # From here on there is one row per calendar day.
-    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("OrderDate"))
-    known = F.when(F.col("OrderDate") <= learn_to, F.col("count"))
-    day_number = F.datediff("OrderDate", F.lit(learn_from))
-    slope = F.regr_slope(known, day_number).over(all_days)
-    trend = F.regr_intercept(known, day_number).over(all_days) + slope * day_number
-    weekday_factor = F.try_divide(F.avg(known).over(same_weekday), F.avg(known).over(all_days))
+    weeks_ago = F.floor(F.datediff(F.lit(learn_to), "OrderDate") / 7)
+    days = days.withColumn("week_total", F.when(weeks_ago >= 0, F.sum("count").over(Window.partitionBy(weeks_ago))))
+    share = F.avg(F.try_divide("count", "week_total")).over(Window.partitionBy(F.dayofweek("OrderDate")))
+    usual_week = F.median(F.when(weeks_ago < _RECENT_WEEKS, F.col("week_total"))).over(Window.partitionBy())
     forecasts = days.select(
         F.col("OrderDate").alias("forecast_date"),
-        F.round(F.greatest(trend * weekday_factor, F.lit(0.0)), _DECIMALS).alias("forecast_orders"),
+        F.round(F.coalesce(share * usual_week, F.lit(0.0)), _DECIMALS).alias("forecast_orders"),
         F.col("count").alias("actual_orders"),
     )
     return forecasts.where(F.col("forecast_date") > learn_to)

@@ -35,6 +35,14 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_its_days(spark, large
     assert_rows(blind.drop("actual_orders"), zip(days.forecast_date, days.forecast_orders))
 
 
+@pytest.mark.parametrize("import_day", ["2024-03-05", "2024-11-28"])
+def test_one_bulk_import_hardly_moves_the_forecast(spark, import_day):
+    ten_a_day = spark.range(4270).selectExpr("date_add(DATE '2023-10-01', int(id DIV 10)) AS OrderDate")
+    orders = ten_a_day.union(spark.range(2000).selectExpr(f"DATE '{import_day}'"))
+    days = models.forecast_daily_orders(orders, date(2023, 10, 1), date(2024, 11, 30), 7)
+    assert [forecast for _, forecast, _ in rows_of(days)] == pytest.approx([10] * 7, abs=1)
+
+
 def test_repeat_scores_rank_and_add_up_well_without_seeing_the_outcome(spark, large_dir):
     customers = analytics.repeat_order_scores(spark, large_dir).toPandas()
     reorders, others = customers.reordered.sum(), (~customers.reordered).sum()
