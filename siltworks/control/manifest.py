@@ -97,7 +97,7 @@ def preview(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
     deployed = spec.selectExpr("explode(ingestion_definition.objects) AS entry", "false AS is_wanted")
 
     def origins(side: str) -> str:
-        return f"sort_array(collect_set(array({', '.join(_ORIGIN)})) FILTER (WHERE {side}))"
+        return f"sort_array(array_distinct(collect_list(array({', '.join(_ORIGIN)})) FILTER (WHERE {side})))"
 
     action = f"""
         CASE WHEN every(is_wanted) THEN 'add'

@@ -109,6 +109,8 @@ def _obstacle(candidates: Collection[SilverSpec], bronze: BronzeTable) -> str |
     if not bronze.exists:
         return "it has no bronze table"
     columns = bronze.schema.names
+    if reserved := [repr(name) for name in columns if name.startswith("_")]:
+        return f"the columns {', '.join(reserved)} start with an underscore, as only working columns may"
     missing = [repr(name) for name in spec.versioning.version_columns if name not in columns]
     return f"bronze lacks the columns {', '.join(missing)}" if missing else None
 

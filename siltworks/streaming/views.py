@@ -73,11 +73,10 @@ class MaintainedView(ABC):
             if shown == versions:
                 return
             changes = {name: table.changes_since(shown.get(name, 0)) for name, table in tables.items()}
-            expected_rows = tables[self.sized_like].row_count if self.sized_like else 0
             # Recomputing costs no more than the rewrite of silver that has made it necessary.
             if None in changes.values() or not view.exists:
+                expected_rows = tables[self.sized_like].row_count if self.sized_like else 0
                 view.replace(self.compute(tables), expected_rows, identity=self.identity, shows=versions)
-                return
-            if view.is_due_for_rewrite():
-                view = view.replace(view.read(), expected_rows)
-            view.patch(self.advance(view, tables, changes), shows=versions)
+            else:
+                view = view.compact_if_due()
+                view.patch(self.advance(view, tables, changes), shows=versions)

@@ -2,7 +2,6 @@
 
 The table is a base followed by patches of signed rows. Reading takes the base rows that no patch mentions, plus the
 last word of the patches. A large base is bucketed by identity, so neither reading nor looking rows up shuffles it.
-Writers check `is_due_for_rewrite` and replace the base before the patches grow costly.
 """
 
 import uuid
@@ -20,7 +19,7 @@ from siltworks.operators.merge import SIGN
 from siltworks.runtime import tuning
 from siltworks.tables.stored import Part, StoredTable
 
-# A rewrite is due after this many patches, or once they would hold this share of the base's rows.
+# Patches are folded into the base once there are this many, or once they hold this share of its rows.
 MAX_PATCHES = 32
 MAX_PATCHED_SHARE = 0.5
 # A table too small for MIN_BUCKETS is cheap to shuffle, and is stored without buckets.
@@ -43,12 +42,9 @@ class KeyedTable(StoredTable):
     def row_count(self) -> int:
         return sum(part.get("growth", part["rows"]) for part in self.parts)
 
-    def is_due_for_rewrite(self, incoming_rows: int = 0) -> bool:
-        if not self.parts:
-            return True
-        base, *patches = self.parts
-        patched_rows = sum(patch["rows"] for patch in patches) + incoming_rows
-        return len(patches) >= MAX_PATCHES or patched_rows > MAX_PATCHED_SHARE * base["rows"]
+    def is_large_change(self, changed_rows: int) -> bool:
+        """Whether so many rows are better written as a new base than as patches."""
+        return changed_rows > MAX_PATCHED_SHARE * sum(base["rows"] for base in self.parts[:1])
 
     def read(self) -> DataFrame:
         base, patches = self._read_base(), self.parts[1:]
@@ -110,6 +106,13 @@ class KeyedTable(StoredTable):
         )
         return self._commit(self.schema, self.parts + ([patch] if patch["rows"] else []), properties)
 
+    def compact_if_due(self) -> Self:
+        """Fold the patches into a new base if they have grown costly to read."""
+        sizes = [patch["rows"] for patch in self.parts[1:]]
+        if sizes and (len(sizes) >= MAX_PATCHES or self.is_large_change(sum(sizes))):
+            return self.replace(self.read(), self.row_count)
+        return self
+
     @property
     def _patch_schema(self) -> StructType:
         return self.schema.add(SIGN, "integer").add("_version", "integer")

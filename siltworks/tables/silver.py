@@ -141,30 +141,30 @@ class SilverTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Fold a batch of any size in as a patch, and return the signed rows that it changed."""
         self._require_spec()
-        stored = self.prepare_for(rows)
-        return _applied(stored, self._changes_from(stored, _Batch.of(rows, self.versioning)))
+        return self._patch(self.prepare_for(rows), _Batch.of(rows, self.versioning)).last_patch()
 
     def resync(self, snapshot: DataFrame) -> DataFrame:
         """Make a type 1 table equal to a full snapshot of its source, and return the signed rows that changed."""
         self._require_spec(scd_type=1)
         stored = self.stored()
-        return _applied(stored, merge.snapshot_changes(stored.read(), snapshot, self.versioning))
+        return stored.patch(merge.snapshot_changes(stored.read(), snapshot, self.versioning)).last_patch()
 
     def close_deleted(self, snapshot: DataFrame, taken_at: Column) -> DataFrame:
         """End the history of the keys that a full snapshot lacks, and return the signed rows that changed."""
         self._require_spec(scd_type=2)
         stored = self.stored()
-        return _applied(stored, merge.deletions(stored.read(), snapshot, self.versioning, taken_at), has_deletions=True)
+        closings = merge.deletions(stored.read(), snapshot, self.versioning, taken_at)
+        return stored.patch(closings, has_deletions=True).last_patch()
 
     def _fold(self, stored: KeyedTable, batch: _Batch) -> None:
         if not self._follows_spec(stored):
             self._build(stored, batch, **self._next_generation(stored))
         elif not stored.row_count:
             self._build(stored, batch)
-        elif stored.is_due_for_rewrite(batch.sequenced_count):
+        elif stored.is_large_change(batch.sequenced_count):
             stored.replace(self._merged(stored, batch), stored.row_count + batch.row_count)
         elif batch.sequenced_count:
-            stored.patch(self._changes_from(stored, batch))
+            self._patch(stored, batch)
 
     def _build(self, stored: KeyedTable, batch: _Batch, **properties: Any) -> None:
         if self.spec.keeps_history:
@@ -181,9 +181,11 @@ class SilverTable:
         slices = merge.merge_slices(rows, batch.rows, self.versioning, stored.row_count + batch.row_count)
         return HistoryMerge(rows, batch.rows, self.versioning, slices, stored.properties["has_deletions"]).history()
 
-    def _changes_from(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
-        """Merge only the stored rows that the batch can reach."""
-        return self._history_changes(stored, batch) if self.spec.keeps_history else self._state_changes(stored, batch)
+    def _patch(self, stored: KeyedTable, batch: _Batch) -> KeyedTable:
+        """Merge only the stored rows that the batch can reach, and write only those that change."""
+        stored = stored.compact_if_due()
+        changes = self._history_changes if self.spec.keeps_history else self._state_changes
+        return stored.patch(changes(stored, batch))
 
     def _state_changes(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
         rows = stored.rows_matching(batch.rows)
@@ -232,8 +234,3 @@ class SilverTable:
             raise ConfigurationError(f"This change needs a type {scd_type} table, but {self.folder} is not one.")
         if self.needs_rebuild():
             raise ConfigurationError(f"{self.folder} was built with other settings and has to be rebuilt first.")
-
-
-def _applied(stored: KeyedTable, changes: DataFrame, **properties: Any) -> DataFrame:
-    """Store signed rows as a patch, and read them back."""
-    return stored.patch(changes, **properties).last_patch()

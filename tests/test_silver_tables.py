@@ -97,6 +97,15 @@ def test_column_names_may_hold_any_character(spark, lake, scd_type):
     assert_rows(silver.current(), [(0, "later", 0, 11), (40, "new", 0, 1), *FORTY_KEYS[1:]])
 
 
+@both_types
+def test_the_driving_column_may_be_one_of_the_keys(lake, batch, scd_type):
+    silver = lake.silver("journal", SilverSpec(Versioning(("seq", "id"), "seq"), scd_type))
+    later = [(0, "greater", 0, 10), (0, "next", 0, 11)]
+    for batch_id, rows in enumerate([FORTY_KEYS, later]):
+        silver.merge(batch(rows), batch_id)
+    assert_rows(silver.current(), later + FORTY_KEYS[1:])
+
+
 def test_a_resync_makes_the_state_equal_to_the_snapshot(built, batch):
     same, unreadable = (1, "same", 0, 5), (4, "kept", 0, 5)
     silver = built(1, [same, (2, "newer", 0, 5), (3, "gone", 0, 5), unreadable])

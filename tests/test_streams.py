@@ -112,6 +112,18 @@ def test_live_totals_take_back_what_corrected_orders_contributed(lake):
     assert all(len(lake.maintained(view.name).parts) > 1 for view in (summary, volume))
 
 
+def test_a_small_view_is_compacted_without_reading_silver_again(lake, monkeypatch):
+    volume = LiveDailyVolume(lake)
+    shop.land(lake, "orders", MANY_ORDERS)
+    volume.run()
+    monkeypatch.setattr(volume, "compute", lambda _: pytest.fail("the view was recomputed"))
+    for order_id in (1, 2):
+        shop.land(lake, "orders", [order(order_id, 1, DAY, 5, modified=1)])
+        volume.run()
+    assert len(lake.maintained(volume.name).parts) == 2
+    assert_rows(volume.trailing(shop.AS_OF), [(DAY, 32, 40)])
+
+
 def test_live_order_lines_follow_late_headers_and_deleted_lines(spark, lake):
     lines = [(order_id, 1, 7, 1, Decimal(1), b"\x01") for order_id in [1, *range(100, 130)]]
     view = LiveOrderLines(lake)
