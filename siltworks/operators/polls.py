@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, quoted, quoted_all, row_of, row_order
+from siltworks.functions.columns import column, comparable, quoted, quoted_all, row_order
 from siltworks.operators.scd import POLLED_AT, Versioning, narrow, newest_per, sequenced, version_slices
 from siltworks.runtime import union_all
 
@@ -21,18 +21,12 @@ def change_feed(bronze: DataFrame, versioning: Versioning) -> DataFrame:
     It has the new row's source columns, `polled_at`, `change_type` (insert or update) and the replaced row as the
     struct `replaced`.
     """
-    versioned = [versioning.sequence, *versioning.payload(bronze)]
     by_poll = Window.partitionBy(*quoted_all(versioning.keys)).orderBy(POLLED_AT)
-    offers = newest_per(bronze, versioning, [POLLED_AT]).withColumn("_rank", row_order(bronze, versioned))
-    best_before = F.max("_rank").over(by_poll.rowsBetween(Window.unboundedPreceding, -1))
-    winners = offers.withColumn("_best", best_before).where("_best IS NULL OR _rank > _best")
-    feed = winners.withColumns(
-        {
-            "change_type": F.expr("IF(_best IS NULL, 'insert', 'update')"),
-            "replaced": F.lag(row_of(versioned)).over(by_poll),
-        }
-    )
-    return feed.drop("_rank", "_best")
+    best_before = versioning.newest_row(bronze).over(by_poll.rowsBetween(Window.unboundedPreceding, -1))
+    offers = newest_per(bronze, versioning, [POLLED_AT]).withColumn("replaced", best_before)
+    offered = row_order(bronze, [versioning.sequence, *versioning.payload(bronze)])
+    winners = offers.where(F.isnull("replaced") | (offered > comparable(offers, "replaced")))
+    return winners.withColumn("change_type", F.expr("IF(replaced IS NULL, 'insert', 'update')"))
 
 
 def states_known_on(

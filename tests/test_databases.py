@@ -50,6 +50,11 @@ def database(spark):
     return database
 
 
+def assert_read_in_parallel(read, written):
+    assert_rows(read, rows_of(written))
+    assert max(count for _, count in rows_of(read.groupBy(F.spark_partition_id()).count())) <= written.count() / 4
+
+
 def test_a_scan_keeps_every_name_type_and_value(spark, database):
     rows = [
         (-(2**63), "", Decimal("-0.01"), date(1900, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1)),
@@ -69,8 +74,21 @@ def test_ranges_are_balanced_despite_gaps_nulls_and_a_hot_value(spark, database)
     written = spark.range(1200).selectExpr("id", f"{customer} AS customer")
     database.insert("Skewed", written)
     read = scan_table(spark, CONNECTION, database.name, "dbo", "Skewed", "customer")
-    assert_rows(read, rows_of(written))
-    assert max(count for _, count in rows_of(read.groupBy(F.spark_partition_id()).count())) <= 1200 / 4
+    assert_read_in_parallel(read, written)
+
+
+@pytest.mark.parametrize(
+    ("table", "value"),
+    [
+        ("Decimals", "CAST(id * 1000 AS DECIMAL(19))"),
+        ("Dates", "date_add(DATE '2024-01-01', int(id))"),
+        ("Times", "TIMESTAMP_NTZ '2024-01-01 00:00:00.5' + id * INTERVAL 1 MINUTE"),
+    ],
+)
+def test_a_table_without_an_integer_type_is_still_split(spark, database, table, value):
+    written = spark.range(200).selectExpr("md5(string(id)) AS code", f"IF(id < 5, NULL, {value}) AS value")
+    database.insert(table, written)
+    assert_read_in_parallel(database.table(table).scan(), written)
 
 
 def test_a_binary_row_version_drives_a_poll(lake, database):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltworks.operators import scd
+from siltworks.operators.polls import change_feed
 from siltworks.operators.scd import Versioning
 from siltworks.operators.slices import SLICE
 from siltworks.runtime import small_table
@@ -66,6 +67,8 @@ def test_payload_may_hold_maps_and_variants(spark):
     changes = spark.range(3).selectExpr("0 AS id", *payload, "1 AS seq")
     for build in (scd.current_state, scd.history):
         assert_rows(build(changes, VERSIONING).selectExpr("tags.n", "to_json(extra)"), [(2, "2")])
+    feed = change_feed(changes.withColumn(scd.POLLED_AT, F.expr("tags.n * 2 % 3")), VERSIONING)
+    assert_rows(feed.selectExpr("tags.n", "replaced.tags.n AS replaced"), [(0, None), (2, 0)])
 
 
 def test_asking_for_fewer_columns_picks_the_same_rows(changes):
