@@ -40,6 +40,8 @@ class Entry:
 
 @dataclass(frozen=True)
 class Deployment:
+    """What ingestion needs from a spec."""
+
     spec_id: str
     connection_name: str | None
     entries: list[Entry]

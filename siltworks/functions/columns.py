@@ -22,6 +22,7 @@ def sql_text(text: str) -> str:
 
 
 def column(name: str) -> Column:
+    """The column with exactly this name."""
     return F.expr(quoted(name))
 
 

@@ -30,6 +30,7 @@ def cursor_literal(value: CursorValue) -> Column:
 
 
 def cursor_to_text(value: CursorValue | None) -> str | None:
+    """The value as `kind:text`, which JSON can hold without losing its type or any digit."""
     if value is None:
         return None
     kind = "datetime" if isinstance(value, datetime) else type(value).__name__

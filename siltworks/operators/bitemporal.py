@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column, differs, quoted, quoted_all, row_of
+from siltworks.operators.joins import lookup
 from siltworks.operators.polls import change_feed
 from siltworks.operators.scd import END_AT, POLLED_AT, START_AT, Versioning, narrow
 from siltworks.operators.slices import IS_SLICED, SLICE, Slices, without_slices
@@ -29,7 +30,8 @@ def bitemporal_history(bronze: DataFrame, versioning: Versioning, columns: Seque
     )
     landings = values.where("_is_new").select(*keys, START_AT, POLLED_AT)
     slices = Slices.sample(landings, versioning.keys, F.col(START_AT), value_figures["rows"])
-    neighbours = _neighbours_on_landing(landings.join(polls, POLLED_AT), slices, poll_figures["rows"])
+    landings = lookup(landings, polls, [POLLED_AT], row_count=value_figures["rows"])
+    neighbours = _neighbours_on_landing(landings, slices, poll_figures["rows"])
     both_ends = f"array(struct({START_AT}, _after AS {END_AT}), struct(_before AS {START_AT}, {START_AT} AS {END_AT}))"
     ends = neighbours.selectExpr(*keys, POLLED_AT, f"inline({both_ends})").dropna(subset=[START_AT, END_AT])
 
@@ -89,7 +91,8 @@ def _nearest_known(landings: DataFrame, groups: Sequence[str], poll_count: int)
         window = f"PARTITION BY {', '.join(map(quoted, groups))}, shiftright(_poll, {shift}) ORDER BY {START_AT}"
         return f"{direction}({start}) IGNORE NULLS OVER ({window})"
 
-    found = landings.withColumns(
+    # Each window splits the groups in its own way, so only a partitioning by whole groups serves them all.
+    found = landings.repartition(*quoted_all(groups)).withColumns(
         {"_before": F.expr(nearest("lag", START_AT, 0)), "_after": F.expr(nearest("lead", START_AT, 0))}
     )
     for bit in range(max(poll_count - 1, 0).bit_length()):

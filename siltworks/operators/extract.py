@@ -12,6 +12,7 @@ from siltworks.runtime import measure
 
 
 def greatest_value(rows: DataFrame, driving_column: str) -> CursorValue | None:
+    """The cursor that these rows give; None if none of them has a driving value."""
     return measure(rows, greatest=f"max({quoted(driving_column)})")["greatest"]
 
 

@@ -62,20 +62,28 @@ def lookup(
     sample_from: DataFrame | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
-    """Left, inner or semi join of facts to a table with one row per key, salting the keys that are hot among them.
+    """Left, inner or semi join of facts to a table with one row per key, however skewed the facts are.
 
-    Null keys match nothing. Where the facts are costly to compute, `sample_from` names a cheaper table with the
-    same spread of keys, such as the bronze table they come from. `row_count` is the size of the sampled table.
+    Spark broadcasts a dimension that is small enough. For a larger one, the keys that are hot among the facts are
+    salted. Where the facts are costly to compute, `sample_from` names a cheaper table with the same spread of keys,
+    such as the bronze table they come from. `row_count` is the size of the sampled table. Null keys match nothing.
     """
-    slices = Slices.sample(facts if sample_from is None else sample_from, keys, any_hash(), row_count)
-    if not slices.has_hot_keys:
-        joined = facts.join(dimension, list(keys), how)
-    else:
+    sampled = facts if sample_from is None else sample_from
+    slices = Slices(tuple(keys)) if _fits_broadcast(dimension) else Slices.sample(sampled, keys, any_hash(), row_count)
+    if slices.has_hot_keys:
         joined = slices.label(facts, row_hash(facts)).join(slices.replicate(dimension), [*keys, SLICE], how)
+    else:
+        joined = facts.join(dimension, list(keys), how)
     added = [name for name in dimension.columns if name not in keys]
     return joined.selectExpr(*quoted_all([*facts.columns, *added]))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The planner's own test: its size estimate against `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _filter_by(rows: DataFrame, others: DataFrame, names: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     distinct = others.select(*_match_columns(others, names)).distinct()
     return rows.join(distinct, _equals_match_columns(rows, names, nulls_match), how)

@@ -38,6 +38,7 @@ class Versioning:
         return [name for name in changes.columns if name not in added]
 
     def payload(self, changes: DataFrame) -> list[str]:
+        """The source columns other than keys and sequence, in table order."""
         return [name for name in self.source_columns(changes) if name not in self.version_columns]
 
     def oldest_first(self, changes: DataFrame) -> list[Column]:
@@ -50,6 +51,7 @@ class Versioning:
 
 
 def sequenced(changes: DataFrame, versioning: Versioning) -> DataFrame:
+    """The rows that can be ordered, unchanged."""
     return changes.where(f"{quoted(versioning.sequence)} IS NOT NULL")
 
 

@@ -27,16 +27,22 @@ SKIPPED = "skipped"
 
 @dataclass(frozen=True)
 class TableReport:
-    """What a run did to one silver or gold table. `rows_read` counts the bronze rows that a silver table took in."""
+    """What a run did to one silver or gold table.
+
+    `rows_read` counts the bronze rows that a silver table took in, and `row_count` the rows of a refreshed table.
+    """
 
     table_name: str
     status: str
     rows_read: int = 0
+    row_count: int | None = None
     reason: str | None = None
 
 
 @dataclass(frozen=True)
 class TransformResult:
+    """A report for every silver and gold table, and the silver tables that ran, by destination."""
+
     reports: list[TableReport]
     silvers: dict[str, SilverTable]
 
@@ -117,9 +123,10 @@ def _obstacle(candidates: Collection[SilverSpec], bronze: BronzeTable) -> str |
 
 def _run_flow(lake: Lake, name: str, silver: SilverTable) -> TableReport:
     rows_read = refresh_silver(lake.bronze(name), silver)
-    lake.publish(f"silver_{name}", silver.stored())
+    stored = silver.stored()
+    lake.publish(f"silver_{name}", stored)
     logger.info("silver_%s took in %d rows.", name, rows_read)
-    return TableReport(f"silver_{name}", REFRESHED, rows_read)
+    return TableReport(f"silver_{name}", REFRESHED, rows_read, stored.row_count)
 
 
 def _run_gold(lake: Lake, table: GoldTable, silvers: Mapping[str, SilverTable], as_of: date | None) -> TableReport:
@@ -127,7 +134,7 @@ def _run_gold(lake: Lake, table: GoldTable, silvers: Mapping[str, SilverTable],
         return _skip(table.name, f"{' and '.join(missing)} did not run")
     stored = refresh_gold(lake, table, silvers, as_of)
     logger.info("%s now has %d rows.", table.name, stored.row_count)
-    return TableReport(table.name, REFRESHED)
+    return TableReport(table.name, REFRESHED, row_count=stored.row_count)
 
 
 def _skip(table_name: str, reason: str) -> TableReport:

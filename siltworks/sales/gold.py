@@ -24,6 +24,7 @@ def order_totals(orders: DataFrame, *groups: str | Column, amount: str = "revenu
 
 
 def customer_order_totals(orders: DataFrame) -> DataFrame:
+    """Order count and lifetime value per customer id, null included."""
     return order_totals(orders, "CustomerId", amount="lifetime_value")
 
 

@@ -29,6 +29,7 @@ class LiveDailyVolume(MaintainedView):
         return _totals("OrderDate", "revenue", changes["orders"], view.rows_matching(changes["orders"]))
 
     def trailing(self, as_of: date | None = None) -> DataFrame:
+        """The same rows as the gold table of daily volume."""
         return self.read().where(in_trailing_days("OrderDate", as_of)).drop("priced_orders")
 
 
@@ -51,6 +52,7 @@ class LiveCustomerSummary(MaintainedView):
         return self._named(totals, matching(open_versions(tables["customers"].read()), touched, nulls_match=False))
 
     def summary(self) -> DataFrame:
+        """The same rows as the gold customer summary."""
         return self.read().select("CustomerId", "CustomerName", "order_count", "lifetime_value")
 
     @staticmethod

@@ -68,9 +68,10 @@ class BronzeTable:
         """Start the table with an existing Parquet table, which is read in place and never written."""
         if self.exists:
             raise ConfigurationError(f"Bronze table {self.name} already has rows and cannot adopt {path}.")
-        self._update(adopted=path.rstrip("/"), schema=self.spark.read.parquet(path).schema.jsonValue())
+        self._update(adopted=Folder(self.spark, path).path, schema=self.spark.read.parquet(path).schema.jsonValue())
 
     def append(self, rows: DataFrame) -> Load:
+        """Land rows as a new load. They may add columns to the table, but not drop or retype any."""
         state, schema = self._state(), rows.schema.toNullable()
         added = added_columns(self._schema(state), schema) if "schema" in state else ()
         if added:
@@ -95,6 +96,7 @@ class BronzeTable:
         return self.spark.read.schema(self._schema(state)).parquet(*paths.values())
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """All rows, landed and yet to land, in batches of about `max_batch_bytes` if that is given."""
         state = self._state()
         reader = self.spark.readStream.schema(self._schema(state))
         if max_batch_bytes:

@@ -106,6 +106,7 @@ class SilverTable:
         return stored.row_count > 0 and not self._follows_spec(stored)
 
     def progress_folder(self) -> str:
+        """Where the stream into this table keeps its checkpoint."""
         stored = self.stored()
         properties = stored.properties if self._follows_spec(stored) else self._next_generation(stored)
         return f"{self.folder}/progress/{properties['generation']}"

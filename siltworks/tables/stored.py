@@ -34,6 +34,7 @@ class StoredTable:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The table's newest version. The table need not exist yet."""
         return cls(spark, Folder(spark, folder).path, *load_state(spark, folder))
 
     def latest(self) -> Self:
@@ -76,9 +77,11 @@ class StoredTable:
         return self if self.exists else self.reset(schema, **properties)
 
     def replace(self, rows: DataFrame, **properties: Any) -> Self:
+        """Store `rows` in place of all rows. Properties that are not given keep their values."""
         return self._commit(rows.schema, [self._write(rows)], properties)
 
     def append(self, rows: DataFrame, **properties: Any) -> Self:
+        """Add rows. They and the `properties` become visible together."""
         return self._commit(rows.schema, [*self.parts, self._write(rows)], properties)
 
     def has_batch(self, batch_id: int) -> bool:

@@ -12,7 +12,7 @@ from siltworks.operators.temporal_joins import join_as_of, join_overlapping
 from siltworks.runtime import small_table
 from tests import brute_force
 from tests.brute_force import CHANGE_SCHEMA, VERSIONING
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, session_settings
 
 FOREVER = float("inf")
 CHANGES = brute_force.random_changes(random.Random(3), count=300, keys=20)
@@ -39,6 +39,13 @@ def test_a_salted_lookup_neither_loses_nor_doubles_a_fact(spark, facts, how):
     assert_rows(lookup(facts, dimension, ["id"], how), expected)
 
 
+@pytest.mark.parametrize(("dimension_rows", "is_salted"), [(10, False), (10**7, True)])
+def test_a_lookup_salts_only_for_a_dimension_too_large_to_broadcast(spark, facts, dimension_rows, is_salted):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = plan_of(lookup(facts, spark.range(dimension_rows).selectExpr("id", "-id AS code"), ["id"]))
+    assert (SLICE in plan, "SortMergeJoin" in plan) == (is_salted, is_salted)
+
+
 def test_exact_copies_of_a_fact_are_spread_over_slices(spark):
     copies = spark.range(4000, numPartitions=40).selectExpr("1 AS id", "'same' AS name")
     labelled = Slices.sample(copies, ["id"], any_hash()).label(copies, row_hash(copies))

@@ -24,6 +24,10 @@ def test_versions_are_found_with_one_shuffle(plan, job):
     assert plan(job).count("Exchange") == 1
 
 
+def test_the_shuffles_of_a_bitemporal_history_do_not_grow_with_the_polls(plan):
+    assert plan(history.customer_bitemporal_history).count("Exchange hashpartitioning(CustomerId") == 2
+
+
 def test_the_cursor_reaches_the_scans_of_source_and_bronze(plan):
     assert plan(extraction.incremental_extract).count("GreaterThanOrEqual(ModifiedDate,") == 2
 

@@ -47,6 +47,19 @@ def test_a_run_takes_new_rows_in_bounded_batches_through_the_raw_view(spark, lak
     assert spark.table("raw_customers").schema == lake.bronze("customers").schema
 
 
+def test_an_adopted_archive_is_streamed_in_place_and_never_written(spark, lake, tmp_path):
+    archive = tmp_path / "archive"
+    bronze, silver = lake.bronze("orders"), lake.silver("orders", SPECS["orders"])
+    shop.table(spark, "orders", MANY_ORDERS).withColumn(POLLED_AT, F.col("ModifiedDate")).write.parquet(str(archive))
+    files = sorted(archive.iterdir())
+    bronze.adopt(str(archive))
+    assert refresh_silver(bronze, silver) == len(MANY_ORDERS)
+    shop.land(lake, "orders", shop.CURRENT_ORDERS)
+    assert refresh_silver(bronze, silver) == len(shop.CURRENT_ORDERS)
+    assert_rows(silver.read(), MANY_ORDERS + shop.CURRENT_ORDERS)
+    assert sorted(archive.iterdir()) == files
+
+
 def test_an_added_column_widens_silver_without_reading_bronze_again(spark, lake):
     bronze, silver = lake.bronze("orders"), lake.silver("orders", SPECS["orders"])
     bronze.append(shop.table(spark, "orders", MANY_ORDERS).drop("Status").withColumn(POLLED_AT, F.col("ModifiedDate")))
