@@ -62,7 +62,7 @@ def lookup(
     sample_from: DataFrame | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
-    """Left, inner or semi join of facts to a table with one row per key, however skewed the facts are.
+    """Left, inner or semi join of facts to a table with few rows per key, however skewed the facts are.
 
     Spark broadcasts a dimension that is small enough. For a larger one, the keys that are hot among the facts are
     salted. Where the facts are costly to compute, `sample_from` names a cheaper table with the same spread of keys,

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, quoted, quoted_all
-from siltworks.operators.joins import join_on
+from siltworks.functions.columns import column, quoted, row_of
+from siltworks.operators.joins import lookup
 from siltworks.runtime import materialize, small_table, union_all
 
 HISTOGRAM_BINS = 50_000
@@ -22,8 +22,8 @@ def exact_median(
     Spark's own `median` holds all of a group's values in one task. Here each pass counts them into at most `bins`
     ranges and goes on with the range that holds the middle rank, until that range is a single value.
     """
-    rows, _ = materialize(rows)
-    totals = rows.groupBy(*quoted_all(groups)).agg(
+    rows, size = materialize(rows.withColumn("_group", row_of(groups)).drop(*groups))
+    totals = rows.groupBy("_group").agg(
         F.count("*").alias("_inside"),
         F.min(column(value)).alias("_low"),
         F.max(column(value)).alias("_high"),
@@ -31,27 +31,26 @@ def exact_median(
     )
     totals, _ = materialize(totals)
     middle_ranks = "posexplode(array_distinct(array((_inside + 1) DIV 2, _inside DIV 2 + 1))) AS (_middle, _rank)"
-    searches = totals.selectExpr(*quoted_all(groups), "_inside", "_low", "_high", middle_ranks)
+    searches = totals.selectExpr("_group", "_inside", "_low", "_high", middle_ranks)
 
     found, unfinished = [], True
     while unfinished:
-        searches, progress = materialize(
-            _narrow(rows, searches, groups, value, bins), unfinished=F.count_if(F.expr("_low < _high"))
-        )
+        candidates = lookup(rows, searches, ["_group"], "inner", row_count=size["rows"])
+        narrowed = _narrow(candidates, value, bins)
+        searches, progress = materialize(narrowed, unfinished=F.count_if(F.expr("_low < _high")))
         found.append(searches.where("_low = _high"))
         searches, unfinished = searches.where("_low < _high"), progress["unfinished"]
 
-    medians = union_all(found).groupBy(*quoted_all(groups)).agg(F.avg("_low").alias("median"))
-    return join_on(totals.drop("_inside", "_low", "_high"), medians, groups, "inner")
+    medians = union_all(found).groupBy("_group").agg(F.avg("_low").alias("median"))
+    return totals.join(medians, "_group").select("_group.*", *figures, "median")
 
 
-def _narrow(rows: DataFrame, searches: DataFrame, groups: Sequence[str], value: str, bins: int) -> DataFrame:
+def _narrow(candidates: DataFrame, value: str, bins: int) -> DataFrame:
     """Replace the range of each search by the bin that holds its `_rank`, and make the rank relative to that bin."""
-    value, search = quoted(value), [*quoted_all(groups), "_middle"]
+    value, search = quoted(value), ["_group", "_middle"]
     width = f"IF(_inside <= {bins}, 1, (_high - _low) DIV {bins} + 1)"
     histogram = (
-        join_on(rows, searches, groups, "inner")
-        .where(f"{value} BETWEEN _low AND _high")
+        candidates.where(f"{value} BETWEEN _low AND _high")
         .groupBy(*search, "_rank", F.expr(f"({value} - _low) DIV {width} AS _bin"))
         .agg(F.count("*").alias("_inside"), F.min(value).alias("_low"), F.max(value).alias("_high"))
     )

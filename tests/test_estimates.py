@@ -27,7 +27,7 @@ def assert_equal_shares(ranges, values, count):
     assert reached == pytest.approx([len(values) * number / count for number in numbers], abs=0.005 * len(values) + 1)
 
 
-def test_a_median_found_in_several_passes_is_exact(spark):
+def test_a_median_found_in_several_passes_is_exact(spark, as_if_large):
     chance = random.Random(7)
     groups = {
         "wide": [chance.randrange(-(10**12), 10**12) for _ in range(300)],
