@@ -45,13 +45,17 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> bool:
-        """Write a draft and rename it, so that the file appears whole. False if `name` is already taken."""
-        stream = self._file_system.create(self._child(draft_name), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._file_system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str, draft_name: str) -> bool:
+        """Write a draft and rename it, so that the file appears whole. False if `name` is already taken."""
+        self.write_bytes(draft_name, text.encode())
         return not self.has(name) and self._file_system.rename(self._child(draft_name), self._child(name))
 
     def _child(self, name: str) -> JavaObject:

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -37,11 +37,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="siltworks-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/siltworks/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="siltworks-")
+
+
 def materialize(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write rows to shared scratch space and read them back, so that losing an executor recomputes nothing.
 
