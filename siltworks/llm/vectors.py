@@ -1,9 +1,37 @@
 """What the operators on embeddings share."""
 
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column
+from siltworks.llm.batches import lists_to_matrix
+
+
+@dataclass(frozen=True)
+class Directions:
+    """Non-zero vectors in double precision, with their lengths."""
+
+    vectors: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ListArray, dimensions: int) -> Self:
+        """Each is scaled by a power of two, which changes no cosine and keeps squares from overflowing or vanishing."""
+        vectors = lists_to_matrix(lists, dimensions).astype(np.float64)
+        _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+        scaled = np.ldexp(vectors, -exponents)
+        return cls(scaled, np.linalg.norm(scaled, axis=1))
+
+    def __getitem__(self, rows: slice) -> Self:
+        return type(self)(self.vectors[rows], self.lengths[rows])
+
+    def cosines(self, others: Self) -> np.ndarray:
+        return self.vectors @ others.vectors.T / (self.lengths[:, None] * others.lengths)
 
 
 def is_finite(vector: Column) -> Column:
