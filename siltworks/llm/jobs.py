@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from siltworks.llm import token_files
 from siltworks.llm.bpe_automaton import BpeCodec
+from siltworks.llm.embedding_duplicates import find_similar_embeddings
 from siltworks.llm.mixing import Recipe, mix_sources, repeating_weights
+from siltworks.llm.near_duplicates import find_near_duplicates
+from siltworks.llm.quality import QualityClassifier
 from siltworks.llm.token_counts import count_tokens, read_word_pieces
 from siltworks.llm.tokenizer import vocabulary_path
+from siltworks.llm.toxicity import ToxicityClassifier
+from siltworks.llm.training import in_fold
 from siltworks.llm.url_filter import judge_urls
 from siltworks.llm.url_rules import ALLOW, BLOCK, Rule
 from siltworks.llm.vector_search import ApproximationFile, to_integers
 from siltworks.runtime import scratch_folder
 
+# The labels that each classifier never learns from: the number of folds, and which of them is held out.
+QUALITY_HOLDOUT = (3, 1)
+TOXICITY_HOLDOUT = (5, 0)
 BPE_VOCABULARY = "word_bpe_49k.json"
 WORD_PIECE_VOCABULARY = "piece_bpe_32k.model"
 TOKEN_FILE_LAYOUT = token_files.Layout(end_id=2)
@@ -35,6 +43,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", *QUALITY_HOLDOUT))
+    return QualityClassifier.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
+    labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", *TOXICITY_HOLDOUT))
+    return ToxicityClassifier.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out for judging the classifier."""
+    scored = quality_classifier(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", in_fold("doc_id", *QUALITY_HOLDOUT).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out for judging the classifier."""
+    scored = toxicity_classifier(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", in_fold("doc_id", *TOXICITY_HOLDOUT).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group of near copies, and whether it is the one to keep."""
+    return find_similar_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
 def arrow_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files into scratch space, and give each one's place and checksum as read back."""
     folder, vocabulary = scratch_folder(spark, "tokens"), vocabulary_path(BPE_VOCABULARY, tokenizer_dir)
