@@ -15,33 +15,32 @@ from siltworks.sales.gold import customer_order_totals
 
 # Learned numbers are cut to this many decimals, so that the order in which tasks finish cannot show in them.
 _DECIMALS = 6
-# The forecast takes its level from this many of the last weeks.
-_RECENT_WEEKS = 4
-# Longer absences look alike, so that a placeholder date such as 1900-01-01 cannot dominate the fit.
-_LONGEST_ABSENCE_DAYS = 730
-# K-means learns from the means of grid cells of this many per standard deviation, weighted by their customers.
-_CELLS_PER_DEVIATION = 50
+# K-means stops once no centre moves by more than this many standard deviations.
+_SETTLED_DISTANCE = 0.005
 
 
-def forecast_daily_orders(orders: DataFrame, learn_from: date, learn_to: date, days_ahead: int) -> DataFrame:
+def forecast_daily_orders(
+    orders: DataFrame, learn_from: date, learn_to: date, days_ahead: int, level_weeks: int = 4
+) -> DataFrame:
     """Forecast the days after `learn_to`, beside their actual volume.
 
-    A day gets its weekday's usual share of the median recent week. A share cannot exceed its week and a median
-    ignores a peak, so one day with a bulk import hardly moves the forecast.
+    Every training day counts towards its weekday's ratio to the mean day of its week; weeks count back from
+    `learn_to`, so the first may be short. A forecast is that ratio, or 1 for a weekday not seen, times the median of
+    the last `level_weeks` weekly means. A ratio cannot exceed 7 and a median ignores a peak, so one day with a bulk
+    import hardly moves the forecast.
     """
-    whole_weeks = ((learn_to - learn_from).days + 1) // 7
-    first_day, last_day = learn_to - timedelta(days=7 * whole_weeks - 1), learn_to + timedelta(days=days_ahead)
-    volumes = orders.where(F.col("OrderDate").between(first_day, last_day)).groupBy("OrderDate").count()
-    days = calendar(orders.sparkSession, first_day, last_day, "OrderDate").join(volumes, "OrderDate", "left").fillna(0)
+    last_day = learn_to + timedelta(days=days_ahead)
+    volumes = orders.where(F.col("OrderDate").between(learn_from, last_day)).groupBy("OrderDate").count()
+    days = calendar(orders.sparkSession, learn_from, last_day, "OrderDate").join(volumes, "OrderDate", "left").fillna(0)
 
     # From here on there is one row per calendar day.
     weeks_ago = F.floor(F.datediff(F.lit(learn_to), "OrderDate") / 7)
-    days = days.withColumn("week_total", F.when(weeks_ago >= 0, F.sum("count").over(Window.partitionBy(weeks_ago))))
-    share = F.avg(F.try_divide("count", "week_total")).over(Window.partitionBy(F.dayofweek("OrderDate")))
-    usual_week = F.median(F.when(weeks_ago < _RECENT_WEEKS, F.col("week_total"))).over(Window.partitionBy())
+    days = days.withColumn("week_mean", F.when(weeks_ago >= 0, F.avg("count").over(Window.partitionBy(weeks_ago))))
+    ratio = F.avg(F.try_divide("count", "week_mean")).over(Window.partitionBy(F.dayofweek("OrderDate")))
+    level = F.median(F.when(weeks_ago < level_weeks, F.col("week_mean"))).over(Window.partitionBy())
     forecasts = days.select(
         F.col("OrderDate").alias("forecast_date"),
-        F.round(F.coalesce(share * usual_week, F.lit(0.0)), _DECIMALS).alias("forecast_orders"),
+        F.round(F.coalesce(ratio * level, level, F.lit(0.0)), _DECIMALS).alias("forecast_orders"),
         F.col("count").alias("actual_orders"),
     )
     return forecasts.where(F.col("forecast_date") > learn_to)
@@ -95,17 +94,13 @@ def value_tiers(orders: DataFrame, tiers: int) -> DataFrame:
 
 
 def _cluster_centres(rows: DataFrame, features: Sequence[Column], count: int) -> list[Sequence[float]]:
-    """K-means over scaled features. It learns from a grid, whose size follows their range and not the rows."""
-    cells = rows.groupBy(*(F.floor(feature * _CELLS_PER_DEVIATION) for feature in features)).agg(
-        F.array(*(F.round(F.avg(feature), _DECIMALS) for feature in features)).alias("mean"),
-        F.count("*").alias("weight"),
-    )
-    cells, figures = materialize(cells.select("mean", "weight").sortWithinPartitions("mean"))
-    if figures["rows"] <= count:
-        return [cell["mean"] for cell in cells.take(count)] or [[0.0] * len(features)]
-    half_a_cell = 0.5 / _CELLS_PER_DEVIATION
-    model = KMeans(k=count, weightCol="weight", maxIter=100, tol=half_a_cell, seed=0)
-    return model.fit(cells.withColumn("features", array_to_vector("mean"))).clusterCenters()
+    """K-means over the exact features of all rows. Rows with equal features are one weighted point."""
+    points = rows.groupBy(F.array(*features).alias("point")).agg(F.count("*").alias("weight"))
+    points, figures = materialize(points.sortWithinPartitions("point"))
+    if figures["rows"] < 2:
+        return [[0.0] * len(features)]
+    model = KMeans(k=count, weightCol="weight", maxIter=100, tol=_SETTLED_DISTANCE, seed=0)
+    return model.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()
 
 
 def _outlook(day: date, horizon: timedelta) -> Column:
@@ -116,7 +111,7 @@ def _outlook(day: date, horizon: timedelta) -> Column:
     features = F.array(
         F.log1p(F.count_if(is_past)),
         F.log1p(F.count_if(is_past & (ordered_on >= day - horizon))),
-        F.log(F.least(absence, F.lit(_LONGEST_ABSENCE_DAYS))),
+        F.log(absence),
     )
     return F.struct(
         F.count_if(is_past).alias("past_orders"),
