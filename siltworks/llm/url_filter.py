@@ -69,7 +69,6 @@ class UrlModel:
             *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _CLASSES),
         )
         figures = [f"{name}{part}" for name in _CLASSES for part in ("", "_total", "_kinds")]
-        # Each length is joined by its distinct suffixes, so the few short contexts never meet all grams in one task.
         levels = (
             grams.withColumn("suffix", _suffixes("gram", self.settings.order))
             .join(self._suffix_figures(grams, contexts), "suffix")
@@ -79,6 +78,7 @@ class UrlModel:
         return levels.select("gram", "count", F.log(_smoothed("rejected") / _smoothed("accepted")).alias("ratio"))
 
     def _suffix_figures(self, grams: DataFrame, contexts: DataFrame) -> DataFrame:
+        """Contexts are joined to the distinct suffixes only, since every gram shares the empty one."""
         suffixes = grams.select(_suffixes("gram", self.settings.order).alias("suffix")).distinct()
         counted = suffixes.join(self.counts.withColumnRenamed("gram", "suffix"), "suffix", "left")
         return counted.withColumn("context", _context("suffix")).join(contexts, "context", "left").fillna(0)
@@ -123,7 +123,9 @@ def judge_urls(
     ruled, _ = materialize(parsed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)))
     model = fit_url_model(ruled.select("url", (F.col("rule.verdict") == BLOCK).alias("rejected")), settings)
 
-    scored = ruled.withColumn("url_key", url_key(F.col("url"))).join(model.log_ratios(ruled), "url_key")
+    # Spark splits the hot keys of a join only between two plain tables.
+    log_ratios, _ = materialize(model.log_ratios(ruled))
+    scored = ruled.withColumn("url_key", url_key(F.col("url"))).join(log_ratios, "url_key")
     probability = model.probability(F.col("log_ratio"))
     verdict = F.coalesce("rule.verdict", F.when(probability > threshold, BLOCK).otherwise(ALLOW))
     return scored.select(
