@@ -76,7 +76,7 @@ def build_graph(points: DataFrame, dimensions: int, descent: Descent = Descent()
             break
         trees = range(trees.stop, trees.stop + 2 * len(trees))
     else:
-        logger.warning("The neighbour graph has a recall of %.3f, below the target of %s.", recall, descent.target_recall)
+        logger.warning("The neighbour graph's recall is %.3f, short of %s.", recall, descent.target_recall)
     return NeighbourGraph(lists, recall)
 
 
@@ -102,15 +102,17 @@ class _Builder:
             for batch in rows:
                 vectors = Directions.of(batch["vector"], self.dimensions).vectors
                 for tree in trees:
-                    planes = np.random.default_rng([self.descent.seed, tree]).normal(size=(self.dimensions, _TREE_DEPTH))
-                    paths = (vectors @ planes > 0) @ (1 << np.arange(_TREE_DEPTH))
+                    random = np.random.default_rng([self.descent.seed, tree])
+                    sides = vectors @ random.normal(size=(self.dimensions, _TREE_DEPTH)) > 0
+                    paths = sides @ (1 << np.arange(_TREE_DEPTH))
                     yield np.full(batch.num_rows, tree), paths, batch["id"], batch["vector"]
 
         def compare(rows: Batches) -> Iterator[Columns]:
             for batch, offsets in batches.whole_groups(self._number_leaves(rows), "tree", "leaf"):
                 yield self._compare_groups(batch, offsets, np.full(batch.num_rows, _BELOW_ANY_COSINE))
 
-        placed = batches.map_batches(points, descend, f"tree long, path long, {points.select('id', 'vector').schema.toDDL()}")
+        points = points.select("id", "vector")
+        placed = batches.map_batches(points, descend, f"tree long, path long, {points.schema.toDDL()}")
         ordered = placed.repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path", "id")
         return batches.map_batches(ordered, compare, _OFFERS)
 
@@ -127,7 +129,7 @@ class _Builder:
         visits = ranked.selectExpr(f"stack(2, id, neighbour, {return_visit}) AS (host, id)").dropna()
         visitors = visits.groupBy("id").agg(F.collect_set("host").alias("hosts"))
         described = visitors.join(lists.select("id", "bar"), "id").join(points.select("id", "vector"), "id")
-        gathered = described.select(F.explode(F.array_append("hosts", F.col("id"))).alias("host"), "id", "bar", "vector")
+        gathered = described.selectExpr("explode(array_append(hosts, id)) AS host", "id", "bar", "vector")
 
         def compare(rows: Batches) -> Iterator[Columns]:
             for batch, offsets in batches.whole_groups(rows, "host"):
@@ -164,7 +166,8 @@ class _Builder:
             yield ids[counts > 0], counts[counts > 0]
 
         counted = batches.map_batches(points, count, "id long, links long").groupBy("id")
-        return materialize(counted.agg(F.least(F.sum("links"), F.lit(self.descent.max_neighbours)).alias("expected")))[0]
+        listable = F.least(F.sum("links"), F.lit(self.descent.max_neighbours))
+        return materialize(counted.agg(listable.alias("expected")))[0]
 
     def _number_leaves(self, rows: Batches) -> Batches:
         seen = 0

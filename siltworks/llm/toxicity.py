@@ -107,8 +107,10 @@ class ToxicityClassifier:
         def measures(without_fold: int | None = None) -> ToxicityMeasures:
             return ToxicityMeasures(lexicons, counts.lexicon(_TIERS[0], without_fold))
 
-        folds = range(_LEXICON_FOLDS)
-        described = union_all(training.with_features(examples.where(f"fold = {fold}"), measures(fold)) for fold in folds)
+        described = union_all(
+            training.with_features(examples.where(f"fold = {fold}"), measures(without_fold=fold))
+            for fold in range(_LEXICON_FOLDS)
+        )
         fetched = training.fetch_examples(described, len(measures().by_name(pa.array([""]))))
         return cls(measures(), CalibratedForests.fit(*fetched, settings))
 

@@ -144,7 +144,8 @@ class ApproximationFile:
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not shard.num_rows or not block.num_rows:
                 return _HITS.empty_table()
-            exact, asked = (lists_to_matrix(side["vector"].combine_chunks(), grid.dimensions) for side in (shard, block))
+            exact = lists_to_matrix(shard["vector"].combine_chunks(), grid.dimensions)
+            asked = lists_to_matrix(block["vector"].combine_chunks(), grid.dimensions)
             cells = np.frombuffer(b"".join(shard["cells"].to_pylist()), np.uint8).reshape(exact.shape)
             search = ShardSearch(grid, shard["id"].to_numpy(), cells, exact)
             return pa.table(list(search.top(block["id"].to_numpy(), asked, k, skip_own_id).T), schema=_HITS)
