@@ -5,8 +5,8 @@ import importlib
 import logging
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict
-from datetime import date, timedelta
+from dataclasses import asdict, fields
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,14 @@ from siltworks.control.table import (
 from siltworks.errors import ConfigurationError, SiltworksError
 from siltworks.plans.audit import CHECKS, run_audit
 from siltworks.plans.daily import deploy, run_daily
-from siltworks.plans.ingestion import PollSettings, run_ingestion
-from siltworks.plans.repair import repair_from_source
+from siltworks.plans.ingestion import PollSettings, rewind_cursor, run_ingestion
+from siltworks.plans.repair import RepairSettings, run_repair, withdraw_polls
 from siltworks.plans.transform import run_transform
 from siltworks.runtime import small_table
 from siltworks.sales.gold import GOLD_CHOICES, GOLD_TABLES, GoldTable
-from siltworks.sales.views import LIVE_VIEWS
+from siltworks.sales.views import LIVE_VIEWS, LiveDailyVolume
 from siltworks.session import build_session
+from siltworks.sources.connections import open_source
 from siltworks.tables.lake import LOCATIONS, Lake
 
 Arguments = argparse.Namespace
@@ -74,29 +75,32 @@ def _edit_table(spark: SparkSession, arguments: Arguments) -> None:
     control, condition = _lake(spark, arguments).control(), F.col("destination_table") == arguments.destination
     if control.read().where(condition).isEmpty():
         raise ConfigurationError(f"No control row has the destination {arguments.destination!r}.")
-    given = {name: vars(arguments)[name] for name in ("enabled", "driving_column", "primary_keys", "scd_type")}
+    given = {name: vars(arguments).get(name) for name in REQUEST_SCHEMA.names}
     update_rows(control, condition, {name: value for name, value in given.items() if value is not None})
 
 
 def _tables(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List the enabled control rows."""
-    return enabled_tables(_lake(spark, arguments).control().read()).orderBy(*LIST_ORDER)
+    return enabled_tables(_lake(spark, arguments).read_control()).orderBy(*LIST_ORDER)
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List the enabled control rows that would break or confuse a run."""
-    return find_problems(_lake(spark, arguments).control().read())
+    return find_problems(_lake(spark, arguments).read_control())
 
 
 def _export_list(spark: SparkSession, arguments: Arguments) -> None:
     """Write the table list that the control table calls for to a new folder, for review."""
-    manifest.export_list(_lake(spark, arguments).control().read(), arguments.folder)
+    manifest.export_list(_lake(spark, arguments).read_control(), arguments.folder)
 
 
 def _reconcile(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Compare the deployed table list with the control table; with --apply, replace it."""
+    """Compare the deployed table list with the control table, by field and by destination; --apply replaces it."""
     lake = _lake(spark, arguments)
-    return manifest.reconcile(lake.control().read(), lake.specs(), arguments.spec, arguments.apply)
+    control, specs = lake.read_control(), lake.specs()
+    changes = manifest.field_changes(control, specs.read(), arguments.spec)
+    changes.orderBy(changes.columns).show(arguments.show, truncate=False)
+    return manifest.reconcile(control, specs, arguments.spec, arguments.apply)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -119,12 +123,31 @@ def _daily(spark: SparkSession, arguments: Arguments) -> None:
 
 def _follow(spark: SparkSession, arguments: Arguments) -> None:
     """Stream what is new in bronze into a live view, batch by batch."""
-    LIVE_VIEWS[arguments.view](_lake(spark, arguments)).run()
+    view_type, lake = LIVE_VIEWS[arguments.view], _lake(spark, arguments)
+    view = LiveDailyVolume(lake, arguments.as_of) if view_type is LiveDailyVolume else view_type(lake)
+    view.run()
 
 
-def _repair(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Read a source table whole, and apply to silver the deletes and edits that polls cannot see."""
-    return repair_from_source(_lake(spark, arguments), arguments.spec, arguments.destination)
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Read source tables whole, and apply to silver and gold the deletes and edits that polls cannot see."""
+    lake, settings = _lake(spark, arguments), RepairSettings(arguments.taken_at, arguments.allow_empty)
+    source = open_source(spark, manifest.read_deployment(lake.specs().read(), arguments.spec).connection_name)
+    only, gold_tables = arguments.destinations or None, _gold_tables(arguments)
+    result = run_repair(lake, source, settings, arguments.as_of, only=only, gold_tables=gold_tables)
+    _print_reports(result.reports.values())
+    for name, reason in result.skipped.items():
+        print(f"silver_{name} is skipped: {reason}")
+
+
+def _withdraw(spark: SparkSession, arguments: Arguments) -> None:
+    """Take the polls of a period back out of silver and gold. Bronze keeps them."""
+    lake, period, gold_tables = _lake(spark, arguments), (arguments.since, arguments.until), _gold_tables(arguments)
+    withdraw_polls(lake, arguments.destinations, *period, arguments.as_of, gold_tables=gold_tables)
+
+
+def _rewind(spark: SparkSession, arguments: Arguments) -> None:
+    """Let the next poll of a destination start at an earlier driving value."""
+    rewind_cursor(_lake(spark, arguments), arguments.spec, arguments.destination, arguments.value)
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -156,9 +179,14 @@ def _parser() -> argparse.ArgumentParser:
     for location in LOCATIONS:
         lake.add_argument(f"--{location}-folder", help=f"instead of LAKE/{location}")
     lake.add_argument("--catalog-schema", help="publish silver and gold as views in this schema")
+    lake.add_argument("--bronze-in-catalog", action="store_true", help="register bronze under its destination's name")
+    lake.add_argument("--control-table", help="a control table in the catalog, instead of the lake's own")
     spec.add_argument("--spec", default=manifest.LIVE_SPEC, help="the ingestion spec (default: %(default)s)")
     polling.add_argument("--lookback-minutes", type=int, default=0, help="overlap below a date or time cursor")
     polling.add_argument("--lookback-steps", type=int, default=0, help="overlap below a counter or row version")
+    per_table = {"type": _setting, "action": "append", "default": [], "metavar": "DESTINATION=N"}
+    polling.add_argument("--table-lookback-minutes", help="another overlap for one table", **per_table)
+    polling.add_argument("--table-lookback-steps", help="another overlap for one table", **per_table)
     gold.add_argument("--as-of", type=date.fromisoformat, help="where the trailing window counts back from")
     gold.add_argument("--gold-tables", nargs="*", choices=GOLD_CHOICES, default=[table.name for table in GOLD_TABLES])
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -186,6 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     editing = add("edit-table", _edit_table, lake)
     editing.add_argument("destination")
     editing.add_argument("--enabled", action=argparse.BooleanOptionalAction)
+    editing.add_argument("--destination-catalog")
+    editing.add_argument("--destination-schema")
     editing.add_argument("--driving-column")
     editing.add_argument("--keys", nargs="+", dest="primary_keys")
     editing.add_argument("--scd-type", type=int, choices=(1, 2))
@@ -196,11 +226,28 @@ def _parser() -> argparse.ArgumentParser:
     add("reconcile", _reconcile, lake, spec, result).add_argument("--apply", action="store_true")
     add("ingest", _ingest, lake, spec, polling)
     add("transform", _transform, lake, gold).add_argument(
-        "--rebuild", nargs="+", default=(), metavar="DESTINATION", help="rebuild these from all of bronze"
+        "--rebuild", nargs="+", default=(), metavar="NAME", help="rebuild these destinations or gold tables in full"
     )
     add("daily", _daily, lake, spec, polling, gold)
-    add("follow", _follow, lake).add_argument("view", choices=LIVE_VIEWS)
-    add("repair", _repair, lake, spec, result).add_argument("destination")
+
+    following = add("follow", _follow, lake)
+    following.add_argument("view", choices=LIVE_VIEWS)
+    following.add_argument("--as-of", type=date.fromisoformat, help="where the daily volume counts back from")
+
+    repairing = add("repair", _repair, lake, spec, gold)
+    repairing.add_argument("destinations", nargs="*", help="default: all that are enabled")
+    repairing.add_argument("--taken-at", type=datetime.fromisoformat, help="when deleted keys count as gone, in UTC")
+    repairing.add_argument("--allow-empty", action="store_true", help="let an empty source table delete every row")
+
+    withdrawing = add("withdraw", _withdraw, lake, gold)
+    withdrawing.add_argument("destinations", nargs="+")
+    withdrawing.add_argument("--since", type=datetime.fromisoformat, required=True, help="the first poll time, in UTC")
+    withdrawing.add_argument("--until", type=datetime.fromisoformat, required=True, help="the first one that stays")
+
+    rewinding = add("rewind", _rewind, lake, spec)
+    rewinding.add_argument("destination")
+    rewinding.add_argument("value", help="a time, a number, or a row version in hexadecimal")
+
     add("audit", _audit, lake, result).add_argument("check", choices=CHECKS)
     add("sql", _sql, lake, result).add_argument("query")
     add("unused-folders", _unused_folders, lake)
@@ -227,13 +274,16 @@ def _job_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
-    fields = [*(f"{location}_folder" for location in LOCATIONS), "catalog_schema"]
-    overrides = {name: value for name, value in vars(arguments).items() if name in fields and value}
+    settable = {field.name for field in fields(Lake)}
+    overrides = {name: value for name, value in vars(arguments).items() if name in settable and value}
     return Lake.under(spark, arguments.lake, **overrides)
 
 
 def _poll_settings(arguments: Arguments) -> PollSettings:
-    return PollSettings(timedelta(minutes=arguments.lookback_minutes), arguments.lookback_steps)
+    lookback = timedelta(minutes=arguments.lookback_minutes)
+    by_time = {name: timedelta(minutes=int(minutes)) for name, minutes in arguments.table_lookback_minutes}
+    by_steps = {name: int(steps) for name, steps in arguments.table_lookback_steps}
+    return PollSettings(lookback, arguments.lookback_steps, table_lookbacks=by_time | by_steps)
 
 
 def _gold_tables(arguments: Arguments) -> list[GoldTable]:

@@ -35,6 +35,8 @@ class Entry:
     source_schema: str | None
     source_table: str | None
     driving_column: str | None
+    destination_catalog: str | None
+    destination_schema: str | None
     destination_table: str | None
 
 
@@ -59,6 +61,12 @@ def wanted_entries(control: DataFrame) -> DataFrame:
     return enabled.selectExpr("*", f"struct({table} AS table) AS entry")
 
 
+def control_entries(control: DataFrame) -> list[Entry]:
+    """The entries that the enabled control rows stand for."""
+    origin = ["source_database", "source_schema", "source_table", "driving_column"]
+    return [Entry(*row) for row in enabled_tables(control).select(*origin, *_DESTINATION).collect()]
+
+
 def export_list(control: DataFrame, folder: str) -> DataFrame:
     """Write the wanted entries in order to one JSON Lines file in a new folder, and return them with their places."""
     entries = wanted_entries(control).select(
@@ -80,7 +88,7 @@ def deploy_spec(specs: StoredTable, spec_name: str, connection_name: str) -> Sto
 
 def read_deployment(specs: DataFrame, spec_name: str) -> Deployment:
     """The connection and table list of the spec with that name; of several, the one with the least id."""
-    fields = ", ".join(f"entry.table.{name}" for name in [*_ORIGIN, "destination_table"])
+    fields = ", ".join(f"entry.table.{name}" for name in [*_ORIGIN, *_DESTINATION])
     named = specs.where(F.col("spec_name") == spec_name).selectExpr(
         "spec_id",
         "ingestion_definition.connection_name",
@@ -94,9 +102,6 @@ def read_deployment(specs: DataFrame, spec_name: str) -> Deployment:
 
 def preview(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
     """Per destination, the `action` that a reconcile would take (add, remove, change or keep) and its entry counts."""
-    wanted = wanted_entries(control).selectExpr("entry", "true AS is_wanted")
-    spec = specs.where(F.col("spec_id") == read_deployment(specs, spec_name).spec_id)
-    deployed = spec.selectExpr("explode(ingestion_definition.objects) AS entry", "false AS is_wanted")
 
     def origins(side: str) -> str:
         return f"sort_array(array_distinct(collect_list(array({', '.join(_ORIGIN)})) FILTER (WHERE {side})))"
@@ -107,11 +112,35 @@ def preview(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
              WHEN {origins("is_wanted")} = {origins("NOT is_wanted")} THEN 'keep'
              ELSE 'change' END AS action
     """
-    destinations = wanted.unionByName(deployed).select("entry.table.*", "is_wanted").groupBy(*_DESTINATION)
+    destinations = _both_lists(control, specs, spec_name).groupBy(*_DESTINATION)
     counts = ("count_if(is_wanted) AS wanted_entries", "count_if(NOT is_wanted) AS deployed_entries")
     return destinations.agg(*map(F.expr, [action, *counts]))
 
 
+def field_changes(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
+    """What a reconcile would do, field by field, with each `old_value` and `new_value`.
+
+    Entries on both lists are left out. A destination's other entries are numbered on each list in the order of their
+    fields, and equal numbers pair up. A pair shows the fields that change; an entry to add or remove shows all.
+    """
+    entries = _both_lists(control, specs, spec_name).groupBy(*_DESTINATION, F.struct(*_ORIGIN).alias("origin"))
+    sides = entries.agg(F.every("is_wanted").alias("is_wanted"), F.some("is_wanted").alias("is_ever_wanted"))
+    entry_no = F.row_number().over(Window.partitionBy(*_DESTINATION, "is_wanted").orderBy("origin"))
+    numbered = sides.where("is_wanted = is_ever_wanted").withColumn("entry_no", entry_no)
+    pairs = numbered.groupBy(*_DESTINATION, "entry_no").agg(
+        F.expr("max(origin) FILTER (WHERE NOT is_wanted) AS old"), F.expr("max(origin) FILTER (WHERE is_wanted) AS new")
+    )
+    names = pairs.schema["old"].dataType.names
+    fields = ", ".join(f"'{name}', old.{name}, new.{name}" for name in names)
+    listed = pairs.selectExpr(
+        "*",
+        "CASE WHEN old IS NULL THEN 'add' WHEN new IS NULL THEN 'remove' ELSE 'change' END AS action",
+        f"stack({len(names)}, {fields}) AS (field_name, old_value, new_value)",
+    )
+    shown = listed.where("action != 'change' OR old_value IS DISTINCT FROM new_value")
+    return shown.select(*_DESTINATION, "entry_no", "field_name", "action", "old_value", "new_value")
+
+
 def apply_list(control: DataFrame, specs: StoredTable, spec_name: str) -> StoredTable:
     """Replace a spec's table list with the enabled control rows. Its other settings and all other specs stay."""
     deployed, wanted = specs.read(), wanted_entries(control)
@@ -139,3 +168,11 @@ def describe_specs(specs: DataFrame) -> DataFrame:
         F.array_size(objects).alias("object_count"),
         F.array_join(objects["table"]["destination_table"], ",").alias("destinations"),
     )
+
+
+def _both_lists(control: DataFrame, specs: DataFrame, spec_name: str) -> DataFrame:
+    """The fields of the wanted entries and of the deployed ones, told apart by `is_wanted`."""
+    wanted = wanted_entries(control).selectExpr("entry", "true AS is_wanted")
+    spec = specs.where(F.col("spec_id") == read_deployment(specs, spec_name).spec_id)
+    deployed = spec.selectExpr("explode(ingestion_definition.objects) AS entry", "false AS is_wanted")
+    return wanted.unionByName(deployed).select("entry.table.*", "is_wanted")

@@ -4,11 +4,14 @@ import string
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siltworks.errors import ConfigurationError
+from siltworks.files import Folder
+from siltworks.functions.columns import sql_text
 from siltworks.tables.stored import StoredTable
 
 NAME_COLUMNS = [
@@ -50,14 +53,25 @@ def create_control(control: StoredTable) -> StoredTable:
     return control.create_if_absent(CONTROL_SCHEMA, comment="Which source tables to poll, and how silver keeps them.")
 
 
+def create_named_control(spark: SparkSession, name: str, folder: str) -> None:
+    """Create an empty control table in the catalog, unless it exists."""
+    location = sql_text(Folder(spark, folder).path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CONTROL_SCHEMA.toDDL()}) USING parquet LOCATION {location}")
+
+
+def read_named_control(spark: SparkSession, name: str) -> DataFrame:
+    """A copy of a control table in the catalog, with whatever other sessions have inserted up to now."""
+    try:
+        spark.catalog.refreshTable(name)
+        rows = spark.table(name).select(*CONTROL_SCHEMA.names).to(CONTROL_SCHEMA).toArrow()
+    except AnalysisException as error:
+        raise ConfigurationError(f"The control table {name} cannot be read: {error.getCondition()}.") from error
+    return _without_nulls(spark.createDataFrame(rows, CONTROL_SCHEMA))
+
+
 def import_control(control: StoredTable, rows: DataFrame) -> StoredTable:
     """Replace the control table with the given rows. They are kept as they are, but required columns reject null."""
-    rows = rows.to(CONTROL_SCHEMA)
-    null_counts = rows.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in REQUIRED_COLUMNS)).first()
-    if any(null_counts):
-        names = ", ".join(name for name in REQUIRED_COLUMNS if null_counts[name])
-        raise ConfigurationError(f"The control table does not accept null in {names}.")
-    return control.replace(rows)
+    return control.replace(_without_nulls(rows.to(CONTROL_SCHEMA)))
 
 
 def enabled_tables(control: DataFrame) -> DataFrame:
@@ -104,6 +118,15 @@ def insert_rows(
     return verdicts
 
 
+def accept_all(control: DataFrame, requests: DataFrame, user: str | None, at: datetime | None) -> DataFrame:
+    """The requests as stamped control rows. If any has to be rejected, none is accepted."""
+    verdicts = judge_requests(control, requests)
+    if rejected := verdicts.where(F.col("verdict") != INSERTED).collect():
+        reasons = sorted(f"{row.destination_table} ({row.verdict})" for row in rejected)
+        raise ConfigurationError(f"Control rows were rejected: {', '.join(reasons)}.")
+    return verdicts.withColumns(_stamps(user, at)).to(CONTROL_SCHEMA)
+
+
 def update_rows(
     control: StoredTable,
     condition: Column,
@@ -121,6 +144,14 @@ def update_rows(
     return import_control(control, control.read().withColumns(edits))
 
 
+def _without_nulls(rows: DataFrame) -> DataFrame:
+    null_counts = rows.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in REQUIRED_COLUMNS)).first()
+    if any(null_counts):
+        names = ", ".join(name for name in REQUIRED_COLUMNS if null_counts[name])
+        raise ConfigurationError(f"The control table does not accept null in {names}.")
+    return rows
+
+
 def _stamps(user: str | None, at: datetime | None) -> dict[str, Column]:
     return {
         "updated_by": F.current_user() if user is None else F.lit(user),

@@ -11,6 +11,11 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def child_folder(parent: str, name: str) -> str:
+    """For names that come from data: anything that could alter a path is spelled out as its code point."""
+    return f"{parent}/" + (re.sub(r"^_|[^A-Za-z0-9_]", lambda match: f"-{ord(match[0]):x}-", name) or "-")
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet.
 
@@ -58,5 +63,12 @@ class Folder:
         self.write_bytes(draft_name, text.encode())
         return not self.has(name) and self._file_system.rename(self._child(draft_name), self._child(name))
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder. Only for one that the caller has just made under a name of its own."""
+        self._file_system.delete(self._folder, True)
+
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A random number, drawn once. It must not change, because stored tables have columns that end in it.
+_WORKING_MARK = "_7c1e9b4d2a6f0358"
+
+
+def working(name: str) -> str:
+    """A name for one of the library's own columns that no source column has."""
+    return name + _WORKING_MARK
+
+
+def public_names(names: Iterable[str]) -> list[str]:
+    return [name for name in names if not name.endswith(_WORKING_MARK)]
+
 
 def quoted(name: str) -> str:
     """Quote a name, so that Spark reads dots, spaces and backticks in it literally."""

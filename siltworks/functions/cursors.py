@@ -1,11 +1,12 @@
 """Driving-column values held outside Spark: in a table's saved state, or as the bound of a poll."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siltworks.errors import ConfigurationError
 from siltworks.functions.dates import clock_time
 
 CursorValue = datetime | date | int | float | Decimal | bytes | str
@@ -42,3 +43,16 @@ def cursor_from_text(text: str | None) -> CursorValue | None:
         return None
     kind, _, value = text.partition(":")
     return _PARSERS[kind](value)
+
+
+def cursor_like(cursor: CursorValue, value: CursorValue) -> CursorValue:
+    """A value, or its text, in the type of a cursor. A time without a zone is in UTC."""
+    kind, text = cursor_to_text(cursor).partition(":")[0], cursor_to_text(value).partition(":")[2]
+    try:
+        typed = _PARSERS[kind](text)
+    except (ValueError, ArithmeticError) as error:
+        raise ConfigurationError(f"{text!r} is not a value like the cursor, which is {cursor!r}.") from error
+    if not isinstance(typed, datetime):
+        return typed
+    in_utc = typed.astimezone(UTC) if typed.tzinfo else typed
+    return in_utc.replace(tzinfo=UTC if cursor.tzinfo else None)

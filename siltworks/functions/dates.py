@@ -1,4 +1,4 @@
-"""Date and clock-time expressions whose results do not depend on the session's time zone."""
+"""Dates and clock times. Only `today` depends on the session's time zone."""
 
 from datetime import UTC, date, datetime, timedelta
 
@@ -13,6 +13,11 @@ def utc_clock() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def today(spark: SparkSession) -> date:
+    """The present date in the session's time zone."""
+    return spark.sql("VALUES (current_date())").first()[0]
+
+
 def clock_time(value: date) -> Column:
     """A TIMESTAMP_NTZ literal. A plain date stands for the midnight that starts it."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")

@@ -50,6 +50,12 @@ def manifest_reconcile_preview(spark: SparkSession, data_dir: str, spec_name: st
     return manifest.preview(data.table("ingestion_control"), data.table("deployed_specs"), spec_name)
 
 
+def manifest_field_changes(spark: SparkSession, data_dir: str, spec_name: str = LIVE_SPEC) -> DataFrame:
+    """The entries that a reconcile would add or remove, and the fields of others that it would change."""
+    data = DataFolder(spark, data_dir)
+    return manifest.field_changes(data.table("ingestion_control"), data.table("deployed_specs"), spec_name)
+
+
 def manifest_reconcile_apply(spark: SparkSession, data_dir: str, spec_name: str = LIVE_SPEC) -> DataFrame:
     """Reconcile a stored copy of the deployed specs, and return all specs as they then stand."""
     data = DataFolder(spark, data_dir)

@@ -81,6 +81,29 @@ MANIFEST_RECONCILE_PREVIEW = f"""
     FROM wanted FULL JOIN deployed USING (destination)
 """
 
+_ENTRY_FIELDS = ["source_catalog", "source_schema", "source_table", "driving_column"]
+_ENTRY_ORDER = ", ".join(f"origin[{place}] NULLS FIRST" for place in (1, 2, 3, 4))
+_NUMBERED = f"SELECT *, row_number() OVER (PARTITION BY destination ORDER BY {_ENTRY_ORDER})::INT AS entry_no"
+MANIFEST_FIELD_CHANGES = f"""
+    WITH wanted AS (
+        SELECT [destination_catalog, destination_schema, destination_table] AS destination,
+               [source_database, source_schema, source_table, driving_column] AS origin
+        FROM ingestion_control WHERE enabled),
+    deployed AS (
+        SELECT [destination_catalog, destination_schema, destination_table] AS destination,
+               [{", ".join(_ENTRY_FIELDS)}] AS origin
+        FROM {DEPLOYED_ENTRIES}),
+    fields AS (
+        SELECT destination[1] AS destination_catalog, destination[2] AS destination_schema,
+               destination[3] AS destination_table, entry_no, {_ENTRY_FIELDS}[place] AS field_name,
+               CASE WHEN d.origin IS NULL THEN 'add' WHEN w.origin IS NULL THEN 'remove' ELSE 'change' END AS action,
+               d.origin[place] AS old_value, w.origin[place] AS new_value
+        FROM ({_NUMBERED} FROM (FROM wanted EXCEPT FROM deployed)) w
+        FULL JOIN ({_NUMBERED} FROM (FROM deployed EXCEPT FROM wanted)) d USING (destination, entry_no),
+             (VALUES (1), (2), (3), (4)) places(place))
+    SELECT * FROM fields WHERE action <> 'change' OR old_value IS DISTINCT FROM new_value
+"""
+
 MANIFEST_RECONCILE_APPLY = f"""
     WITH specs AS (
         SELECT *, if(spec_id = {_LIVE_SPEC_ID},

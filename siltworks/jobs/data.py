@@ -41,7 +41,7 @@ class DataFolder:
 
     def bronze(self, destination: str) -> DataFrame:
         """What polls have landed: the archive or, where the folder is the root of a lake, its bronze table."""
-        landed = Lake.under(self.spark, self.path).bronze(destination)
+        landed = Lake.under(self.spark, self.path).landing(destination)
         return landed.read() if landed.exists else self.table(f"bronze_{destination}")
 
     def current(self, destination: str, *columns: str) -> DataFrame:

@@ -9,9 +9,9 @@ from siltworks.functions.dates import clock_time, end_of_day
 from siltworks.jobs.data import FIRST_DAY, LAST_DAY, MID_YEAR, DataFolder
 from siltworks.operators import periods, scd
 from siltworks.operators.bitemporal import bitemporal_history
-from siltworks.operators.polls import change_feed
 from siltworks.operators.scd import POLLED_AT
 from siltworks.operators.temporal_joins import join_as_of
+from siltworks.plans.change_feed import extend_change_feed
 from siltworks.sales import reports
 from siltworks.sales.tables import CUSTOMERS, ORDERS
 from siltworks.tables.lake import Lake
@@ -93,21 +93,13 @@ def segment_revenue_then_and_now(spark: SparkSession, data_dir: str) -> DataFram
 def silver_change_feed(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the inserts and updates that each poll made to current orders, with the values before and after.
 
-    The feed is append-only: a later run adds the changes of the polls that it does not cover yet.
+    The feed is append-only: a later run reads only the polls that it does not cover yet, and adds their changes.
     """
-    feed = change_feed(DataFolder(spark, data_dir).bronze("orders"), ORDERS).selectExpr(
-        "OrderId",
-        POLLED_AT,
-        "change_type",
-        "ModifiedDate",
-        "CustomerId",
-        "OrderDate",
-        "TotalAmount",
+    shown = [
+        *("OrderId", POLLED_AT, "change_type", "ModifiedDate", "CustomerId", "OrderDate", "TotalAmount"),
         "replaced.CustomerId AS old_customer_id",
         "replaced.OrderDate AS old_order_date",
         "replaced.TotalAmount AS old_total_amount",
-    )
-    table = (lake or Lake.scratch(spark)).derived("order_change_feed")
-    if table.row_count:
-        feed = feed.where(F.col(POLLED_AT) > table.read().agg(F.max(POLLED_AT)).scalar())
-    return table.append(feed).read()
+    ]
+    feed = (lake or Lake.scratch(spark)).derived("order_change_feed")
+    return extend_change_feed(feed, DataFolder(spark, data_dir).bronze("orders"), ORDERS, shown).read_public()

@@ -103,7 +103,7 @@ def source_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """The orders on which source and silver differ: deletes, missed rows and silent edits that polls cannot see."""
     data = DataFolder(spark, data_dir)
     cursor = greatest_value(data.bronze("orders"), ORDERS.sequence)
-    return consistency.drift(data.source("orders"), data.current("orders"), ORDERS, cursor).selectExpr(
+    return consistency.drift(data.source("orders"), data.bronze("orders"), ORDERS, cursor).selectExpr(
         "OrderId",
         "finding",
         "source.ModifiedDate AS source_modified",

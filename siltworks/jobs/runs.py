@@ -41,7 +41,7 @@ def daily_refresh(
     data = DataFolder(spark, data_dir)
     lake = open_deployment(data, lake)
     result = run_daily(lake, LIVE_SPEC, as_of, data.as_source(), _POLLING)
-    if CUSTOMER_ORDER_SUMMARY.name not in result.transform.refreshed:
+    if CUSTOMER_ORDER_SUMMARY.name not in result.transform.up_to_date:
         return small_table(spark, [], _SUMMARY_SCHEMA)
     return lake.gold(CUSTOMER_ORDER_SUMMARY.name).read()
 
@@ -78,5 +78,5 @@ def transform_run(spark: SparkSession, data_dir: str, lake: Lake | None = None,
         return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *open_rows)
 
     silver = [counted(f"silver_{name}", each.read(), each.spec.keeps_history) for name, each in result.silvers.items()]
-    gold = [counted(each.name, lake.gold(each.name).read()) for each in GOLD_TABLES if each.name in result.refreshed]
+    gold = [counted(each.name, lake.gold(each.name).read()) for each in GOLD_TABLES if each.name in result.up_to_date]
     return union_all([small_table(spark, [], "table_name string, row_count bigint, open_rows bigint"), *silver, *gold])

@@ -11,17 +11,17 @@ from siltworks.jobs.data_sql import (
     versions,
 )
 
-_RUNNABLE = """(
+RUNNABLE = """(
     SELECT destination_table, min(scd_type) AS scd_type FROM ingestion_control WHERE enabled GROUP BY ALL
     HAVING count(DISTINCT (scd_type, primary_keys, driving_column)) = 1
        AND min(scd_type) IN (1, 2) AND min(len(primary_keys)) > 0)"""
-_ORDERS_RUN = f"'orders' IN (SELECT destination_table FROM {_RUNNABLE})"
-_BOTH_RUN = f"{_ORDERS_RUN} AND 'customers' IN (SELECT destination_table FROM {_RUNNABLE})"
+_ORDERS_RUN = f"'orders' IN (SELECT destination_table FROM {RUNNABLE})"
+BOTH_RUN = f"{_ORDERS_RUN} AND 'customers' IN (SELECT destination_table FROM {RUNNABLE})"
 
 _SUMMARY_AFTER_POLL = customer_summary(
     current("orders", bronze_after_poll("orders")), current("customers", bronze_after_poll("customers"))
 )
-DAILY_REFRESH = f"SELECT * FROM ({_SUMMARY_AFTER_POLL}) WHERE {_BOTH_RUN}"
+DAILY_REFRESH = f"SELECT * FROM ({_SUMMARY_AFTER_POLL}) WHERE {BOTH_RUN}"
 
 INITIAL_FULL_LOAD = daily_volume("(SELECT * FROM source_orders WHERE ModifiedDate IS NOT NULL)", "2024-10-08")
 
@@ -51,11 +51,11 @@ TRANSFORM_RUN = f"""
     WITH sizes(destination_table, key_count, version_count) AS ({_SILVER_SIZES})
     SELECT 'silver_' || destination_table AS table_name, if(scd_type = 2, version_count, key_count) AS row_count,
            if(scd_type = 2, key_count, NULL) AS open_rows
-    FROM sizes JOIN {_RUNNABLE} USING (destination_table)
+    FROM sizes JOIN {RUNNABLE} USING (destination_table)
     UNION ALL
     SELECT 'gold_daily_order_volume', (SELECT count(*) FROM ({daily_volume(current("orders"), "2024-10-02")})), NULL
     WHERE {_ORDERS_RUN}
     UNION ALL
     SELECT 'gold_customer_order_summary', (SELECT count(DISTINCT [CustomerId]) FROM {current("orders")}), NULL
-    WHERE {_BOTH_RUN}
+    WHERE {BOTH_RUN}
 """

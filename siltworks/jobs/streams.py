@@ -4,7 +4,7 @@ Most replay an archive: its rows land in a new bronze table in three loads, by t
 After each load the stream starts again from its saved progress, handles the new rows and stops.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
@@ -99,17 +99,17 @@ def raw_stream_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_customer_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer summary in step with the order and customer streams, and return it."""
-    return _followed(LiveCustomerSummary, spark, data_dir).summary()
+    return _followed(LiveCustomerSummary, spark, data_dir)
 
 
 def gold_daily_volume_stream(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
-    """Keep the daily volume in step with the order stream, and return its trailing window."""
-    return _followed(LiveDailyVolume, spark, data_dir).trailing(as_of)
+    """Keep the daily volume of the trailing window in step with the order stream, and return the stored table."""
+    return _followed(partial(LiveDailyVolume, as_of=as_of), spark, data_dir)
 
 
 def order_lines_joined_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep order lines joined to their headers while the two streams land independently, and return the table."""
-    return _followed(LiveOrderLines, spark, data_dir).read()
+    return _followed(LiveOrderLines, spark, data_dir)
 
 
 def repeat_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +149,9 @@ def _streamed_silver(spark: SparkSession, data_dir: str, destination: str) -> Da
     return silver.read()
 
 
-def _followed[View: MaintainedView](view_type: type[View], spark: SparkSession, data_dir: str) -> View:
+def _followed(open_view: Callable[[Lake], MaintainedView], spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
-    view = view_type(lake)
+    view = open_view(lake)
     for _ in replay(DataFolder(spark, data_dir), lake, *view.inputs):
         view.run()
-    return view
+    return view.read()

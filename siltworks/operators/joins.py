@@ -7,9 +7,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import all_sortable, column, comparable, quoted_all
+from siltworks.functions.columns import all_sortable, column, comparable, quoted_all, working
 from siltworks.operators.slices import SLICE, Slices
 
+_MATCH = working("match")
+
 
 def join_on(
     left: DataFrame,
@@ -27,7 +29,7 @@ def join_on(
     equal = _equals_match_columns(left, names, nulls_match)
     on = equal if condition is None else equal & condition
     joined = left.join(right.select(*_match_columns(right, names), *others), on, how)
-    return joined.drop(*(f"_match{i}" for i in range(len(names))))
+    return joined.drop(*(f"{_MATCH}{i}" for i in range(len(names))))
 
 
 def matching(rows: DataFrame, wanted: DataFrame, nulls_match: bool = True) -> DataFrame:
@@ -90,9 +92,9 @@ def _filter_by(rows: DataFrame, others: DataFrame, names: Sequence[str], how: st
 
 
 def _match_columns(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    return [comparable(rows, name).alias(f"_match{i}") for i, name in enumerate(names)]
+    return [comparable(rows, name).alias(f"{_MATCH}{i}") for i, name in enumerate(names)]
 
 
 def _equals_match_columns(rows: DataFrame, names: Sequence[str], nulls_match: bool) -> Column:
-    pairs = ((comparable(rows, name), column(f"_match{i}")) for i, name in enumerate(names))
+    pairs = ((comparable(rows, name), column(f"{_MATCH}{i}")) for i, name in enumerate(names))
     return reduce(and_, (own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs))

@@ -10,26 +10,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, comparable, differs, quoted, quoted_all, row_order
+from siltworks.functions.columns import column, comparable, differs, quoted, quoted_all, row_order, working
 from siltworks.operators import scd
 from siltworks.operators.joins import join_on
 from siltworks.operators.scd import END_AT, START_AT, Versioning
 from siltworks.operators.slices import SLICE, Slices, without_slices
 from siltworks.runtime import union_all
 
-SIGN = "_sign"
+SIGN = working("sign")
+FIRST_CHANGE = working("first_change")
+
+_OLD = working("old")
+_NEW = working("new")
+_ROW = working("row")
+_NET = working("net")
+_IS_STORED = working("is_stored")
+_STORED_END = working("stored_end")
+_WINS = working("wins")
+_AROUND = working("around")
 
 
 def merged_state(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
     """A current state after a batch."""
-    return scd.current_state(_contenders(stored, batch, versioning).drop("_is_stored"), versioning)
+    return scd.current_state(_contenders(stored, batch, versioning).drop(_IS_STORED), versioning)
 
 
 def pair_by_key(
-    stored: DataFrame, offered: DataFrame, versioning: Versioning, names: tuple[str, str] = ("_old", "_new")
+    stored: DataFrame, offered: DataFrame, versioning: Versioning, names: tuple[str, str] = (_OLD, _NEW)
 ) -> DataFrame:
     """Per key, the best stored row and the best offered one, as two structs. Either may be null."""
-    sides = (versioning.newest_row(stored, where=F.expr(side)) for side in ("_is_stored", "NOT _is_stored"))
+    sides = (versioning.newest_row(stored, where=F.expr(side)) for side in (_IS_STORED, f"NOT {_IS_STORED}"))
     keys = _contenders(stored, offered, versioning).groupBy(*quoted_all(versioning.keys))
     return keys.agg(*(row.alias(name) for row, name in zip(sides, names)))
 
@@ -37,7 +47,7 @@ def pair_by_key(
 def state_changes(stored: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
     """The signed rows by which a batch changes a current state. `stored` need only hold the batch's keys."""
     pairs = pair_by_key(stored, scd.sequenced(batch, versioning), versioning)
-    won = pairs.where(F.isnull("_old") | (comparable(pairs, "_new") > comparable(pairs, "_old")))
+    won = pairs.where(F.isnull(_OLD) | (comparable(pairs, _NEW) > comparable(pairs, _OLD)))
     return _signed_rows(won, versioning, stored.columns)
 
 
@@ -46,10 +56,23 @@ def snapshot_changes(stored: DataFrame, snapshot: DataFrame, versioning: Version
 
     A snapshot row without a sequence value cannot enter the state, but keeps its key from being deleted.
     """
-    pairs = pair_by_key(stored, snapshot, versioning)
-    changed = pairs.where(differs(comparable(pairs, "_new"), comparable(pairs, "_old")))
-    usable = changed.where(f"_new IS NULL OR _new.{quoted(versioning.sequence)} IS NOT NULL")
-    return _signed_rows(usable, versioning, stored.columns)
+    return _signed_rows(_drifted_pairs(stored, snapshot, versioning), versioning, stored.columns)
+
+
+def snapshot_findings(stored: DataFrame, snapshot: DataFrame, versioning: Versioning) -> DataFrame:
+    """`snapshot_changes` as one row per key: its `action`, the source's or the deleted `row`, and `old_sequence`."""
+    action = f"CASE WHEN {_OLD} IS NULL THEN 'insert' WHEN {_NEW} IS NULL THEN 'delete' ELSE 'update' END"
+    row = ", ".join(_unpacked(f"coalesce({_NEW}, {_OLD})", versioning, stored.columns))
+    return _drifted_pairs(stored, snapshot, versioning).selectExpr(
+        f"{action} AS action", f"struct({row}) AS row", f"{_OLD}.{quoted(versioning.sequence)} AS old_sequence"
+    )
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The signed rows that turn one set of rows into another."""
+    signed = union_all([before.withColumn(SIGN, F.lit(-1)), after.withColumn(SIGN, F.lit(1))])
+    netted = signed.groupBy(*quoted_all(before.columns)).agg(F.sum(SIGN).cast("int").alias(SIGN))
+    return netted.where(f"{SIGN} != 0")
 
 
 def merge_slices(stored: DataFrame, batch: DataFrame, versioning: Versioning, row_count: int) -> Slices:
@@ -57,14 +80,24 @@ def merge_slices(stored: DataFrame, batch: DataFrame, versioning: Versioning, ro
     return scd.version_slices(_contenders(stored, batch, versioning), versioning, row_count)
 
 
-def reachable_versions(versions: DataFrame, batch: DataFrame, versioning: Versioning, slices: Slices) -> DataFrame:
+def first_changes(batch: DataFrame, versioning: Versioning) -> DataFrame:
+    """Each key of a batch with its least sequence value there."""
+    keys = scd.sequenced(batch, versioning).groupBy(*quoted_all(versioning.keys))
+    return keys.agg(F.min(column(versioning.sequence)).alias(FIRST_CHANGE))
+
+
+def late_changes(firsts: DataFrame, open_versions: DataFrame, versioning: Versioning, has_deletions: bool) -> DataFrame:
+    """The `first_changes` that can touch a closed version: those before their key's open one, or of a deleted key."""
+    starts = open_versions.select(*quoted_all(versioning.keys), START_AT)
+    is_late = F.coalesce(F.col(FIRST_CHANGE) < F.col(START_AT), F.lit(has_deletions))
+    return join_on(firsts, starts, versioning.keys, "left").where(is_late).drop(START_AT)
+
+
+def reachable_versions(versions: DataFrame, firsts: DataFrame, versioning: Versioning, slices: Slices) -> DataFrame:
     """The stored versions that a batch can replace or shorten: those that last until its first change of the key."""
-    sequence = column(versioning.sequence)
-    changed_keys = scd.sequenced(batch, versioning).groupBy(*quoted_all(versioning.keys))
-    first_changes = slices.replicate(changed_keys.agg(F.min(sequence).alias("_from")))
-    lasts = F.expr(f"{END_AT} IS NULL OR {END_AT} >= _from")
-    labelled = slices.label(versions, sequence)
-    return without_slices(join_on(labelled, first_changes, [*versioning.keys, SLICE], "semi", condition=lasts))
+    lasts = F.expr(f"{END_AT} IS NULL OR {END_AT} >= {FIRST_CHANGE}")
+    labelled, sliced_keys = slices.label(versions, column(versioning.sequence)), [*versioning.keys, SLICE]
+    return without_slices(join_on(labelled, slices.replicate(firsts), sliced_keys, "semi", condition=lasts))
 
 
 class HistoryMerge:
@@ -78,28 +111,28 @@ class HistoryMerge:
     ):
         self._columns = quoted_all(stored.columns)
         offered = scd.deduplicate(batch, versioning) if slices.crowded else scd.sequenced(batch, versioning)
-        rows = _contenders(stored, offered, versioning).withColumnRenamed(END_AT, "_stored_end")
+        rows = _contenders(stored, offered, versioning).withColumnRenamed(END_AT, _STORED_END)
         # A stored row sorts after its own repeats, so that they lose and change nothing.
-        order = [*versioning.oldest_first(stored), F.col("_is_stored")]
+        order = [*versioning.oldest_first(stored), F.col(_IS_STORED)]
         rows = scd.with_intervals(rows, versioning, slices, order)
-        rows = rows.withColumn("_wins", F.expr(f"{START_AT} IS DISTINCT FROM {END_AT}"))
+        rows = rows.withColumn(_WINS, F.expr(f"{START_AT} IS DISTINCT FROM {END_AT}"))
 
         if has_deletions:
-            interval = F.expr(f"IF(_is_stored, struct({START_AT} AS since, _stored_end AS until), NULL)")
-            inherited = f"IF(_around.since = {START_AT} OR _around.until > {START_AT}, _around.until, NULL)"
-            rows = slices.last_before(rows, "_around", interval, order)
-            rows = rows.withColumn(END_AT, F.expr(f"least({END_AT}, IF(_is_stored, _stored_end, {inherited}))"))
+            interval = F.expr(f"IF({_IS_STORED}, struct({START_AT} AS since, {_STORED_END} AS until), NULL)")
+            inherited = f"IF({_AROUND}.since = {START_AT} OR {_AROUND}.until > {START_AT}, {_AROUND}.until, NULL)"
+            rows = slices.last_before(rows, _AROUND, interval, order)
+            rows = rows.withColumn(END_AT, F.expr(f"least({END_AT}, IF({_IS_STORED}, {_STORED_END}, {inherited}))"))
         self._timeline = rows
 
     def history(self) -> DataFrame:
         """The versions after the merge."""
-        return self._timeline.where("_wins").selectExpr(*self._columns)
+        return self._timeline.where(_WINS).selectExpr(*self._columns)
 
     def changes(self) -> DataFrame:
         """The signed rows that turn the stored versions into `history`."""
-        changed = self._timeline.where(f"NOT (_is_stored AND _wins AND {END_AT} <=> _stored_end)")
-        signs = F.expr("explode(array_compact(array(IF(_is_stored, -1, NULL), IF(_wins, 1, NULL))))")
-        rows = changed.withColumn(SIGN, signs).withColumn(END_AT, F.expr(f"IF({SIGN} > 0, {END_AT}, _stored_end)"))
+        changed = self._timeline.where(f"NOT ({_IS_STORED} AND {_WINS} AND {END_AT} <=> {_STORED_END})")
+        signs = F.expr(f"explode(array_compact(array(IF({_IS_STORED}, -1, NULL), IF({_WINS}, 1, NULL))))")
+        rows = changed.withColumn(SIGN, signs).withColumn(END_AT, F.expr(f"IF({SIGN} > 0, {END_AT}, {_STORED_END})"))
         return rows.selectExpr(*self._columns, SIGN)
 
 
@@ -114,9 +147,9 @@ def deletions(versions: DataFrame, snapshot: DataFrame, versioning: Versioning,
 def change_actions(changes: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per changed identity, with `action` insert, update or delete. A delete shows the removed row."""
     pair = Window.partitionBy(*quoted_all(identity))
-    netted = changes.withColumn("_net", F.sum(SIGN).over(pair)).where(f"{SIGN} > 0 OR _net < 0")
-    action = F.expr("CASE _net WHEN 1 THEN 'insert' WHEN 0 THEN 'update' ELSE 'delete' END")
-    return netted.withColumn("action", action).drop(SIGN, "_net")
+    netted = changes.withColumn(_NET, F.sum(SIGN).over(pair)).where(f"{SIGN} > 0 OR {_NET} < 0")
+    action = F.expr(f"CASE {_NET} WHEN 1 THEN 'insert' WHEN 0 THEN 'update' ELSE 'delete' END")
+    return netted.withColumn("action", action).drop(SIGN, _NET)
 
 
 def upsert_actions(merged: DataFrame, changes: DataFrame, batch: DataFrame, versioning: Versioning) -> DataFrame:
@@ -136,14 +169,45 @@ def history_actions(merged: DataFrame, changes: DataFrame, versioning: Versionin
     return join_on(merged, actions, versioning.version_columns, "left").fillna({"action": "unchanged"})
 
 
+def earlier_row_fates(changes: DataFrame, versioning: Versioning) -> DataFrame:
+    """For each row that left, its keys and sequence, its `action`, and the sequence and end that it has now.
+
+    It was removed, reverted (another row of its key, or in a history of its version, took its place) or extended.
+    """
+    is_history, sequence = END_AT in changes.columns, column(versioning.sequence)
+    end = F.col(END_AT) if is_history else F.lit(None).cast(changes.schema[versioning.sequence].dataType)
+    row = row_order(changes, versioning.source_columns(changes))
+    state = F.struct(sequence.alias("sequence"), end.alias("end"), row.alias("row"))
+    pairs = changes.groupBy(*quoted_all(versioning.version_columns if is_history else versioning.keys)).agg(
+        F.max(F.when(F.col(SIGN) < 0, state)).alias(_OLD), F.max(F.when(F.col(SIGN) > 0, state)).alias(_NEW)
+    )
+    return pairs.where(f"{_OLD} IS NOT NULL").selectExpr(
+        *quoted_all(versioning.keys),
+        f"{_OLD}.sequence AS old_sequence",
+        f"IF({_NEW} IS NULL, 'removed', IF({_OLD}.row = {_NEW}.row, 'extended', 'reverted')) AS action",
+        f"{_NEW}.sequence AS new_sequence",
+        f"{_NEW}.end AS new_end",
+    )
+
+
 def _contenders(stored: DataFrame, offered: DataFrame, versioning: Versioning) -> DataFrame:
-    """The stored rows and the offered ones, told apart by `_is_stored`."""
-    offered = offered.selectExpr(*quoted_all(versioning.source_columns(stored)), "false AS _is_stored")
-    return union_all([stored.selectExpr("*", "true AS _is_stored"), offered])
+    """The stored rows and the offered ones, told apart by `_IS_STORED`."""
+    offered = offered.selectExpr(*quoted_all(versioning.source_columns(stored)), f"false AS {_IS_STORED}")
+    return union_all([stored.selectExpr("*", f"true AS {_IS_STORED}"), offered])
+
+
+def _drifted_pairs(stored: DataFrame, snapshot: DataFrame, versioning: Versioning) -> DataFrame:
+    pairs = pair_by_key(stored, snapshot, versioning)
+    changed = pairs.where(differs(comparable(pairs, _NEW), comparable(pairs, _OLD)))
+    return changed.where(f"{_NEW} IS NULL OR {_NEW}.{quoted(versioning.sequence)} IS NOT NULL")
 
 
 def _signed_rows(pairs: DataFrame, versioning: Versioning, columns: Sequence[str]) -> DataFrame:
-    """Let the `_old` row of each pair leave and the `_new` one enter."""
-    rows = pairs.selectExpr(*quoted_all(versioning.keys), f"stack(2, _old, -1, _new, 1) AS (_row, {SIGN})")
-    unpacked = (quoted(name) if name in versioning.keys else f"_row.{quoted(name)}" for name in columns)
-    return rows.where("_row IS NOT NULL").selectExpr(*unpacked, SIGN)
+    """Let the old row of each pair leave and the new one enter."""
+    rows = pairs.selectExpr(*quoted_all(versioning.keys), f"stack(2, {_OLD}, -1, {_NEW}, 1) AS ({_ROW}, {SIGN})")
+    return rows.where(f"{_ROW} IS NOT NULL").selectExpr(*_unpacked(_ROW, versioning, columns), SIGN)
+
+
+def _unpacked(row: str, versioning: Versioning, columns: Sequence[str]) -> list[str]:
+    """SQL for the columns, of which all but the keys are fields of the struct `row`."""
+    return [quoted(name) if name in versioning.keys else f"{row}.{quoted(name)} AS {quoted(name)}" for name in columns]

@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, comparable, greatest_row, quoted, quoted_all
+from siltworks.functions.columns import column, comparable, greatest_row, quoted, quoted_all, working
 from siltworks.operators.slices import SLICE_END, Slices, without_slices
 
 POLLED_AT = "polled_at"
 START_AT = "__START_AT"
 END_AT = "__END_AT"
 
+_WINNER = working("winner")
+_STATE = working("state")
+
 
 @dataclass(frozen=True)
 class Versioning:
@@ -78,10 +81,10 @@ def newest_per(changes: DataFrame, versioning: Versioning, groups: Sequence[str]
     Each task passes on only its own winners before the shuffle, so the size of a key does not matter.
     """
     grouping = list(dict.fromkeys([*versioning.keys, *groups]))
-    aggregates = (figure.alias(name) for name, figure in {"_winner": versioning.newest_row(changes), **figures}.items())
+    aggregates = (figure.alias(name) for name, figure in {_WINNER: versioning.newest_row(changes), **figures}.items())
     winners = sequenced(changes, versioning).groupBy(*quoted_all(grouping)).agg(*aggregates)
     names = dict.fromkeys([*versioning.source_columns(changes), *groups])
-    unpacked = (quoted(name) if name in grouping else f"_winner.{quoted(name)}" for name in names)
+    unpacked = (quoted(name) if name in grouping else f"{_WINNER}.{quoted(name)}" for name in names)
     return winners.selectExpr(*unpacked, *figures)
 
 
@@ -151,10 +154,10 @@ def state_at(changes: DataFrame, versioning: Versioning, instant: Column) -> Dat
     sequence = column(versioning.sequence)
     states = sequenced(changes, versioning).groupBy(*quoted_all(versioning.keys))
     states = states.agg(
-        versioning.newest_row(changes, where=sequence <= instant).alias("_state"),
+        versioning.newest_row(changes, where=sequence <= instant).alias(_STATE),
         F.min(F.when(sequence > instant, sequence)).alias(END_AT),
     )
-    unpacked = states.where("_state IS NOT NULL").select(*quoted_all(versioning.keys), "_state.*", END_AT)
+    unpacked = states.where(f"{_STATE} IS NOT NULL").select(*quoted_all(versioning.keys), f"{_STATE}.*", END_AT)
     return unpacked.select(*quoted_all(versioning.source_columns(changes)), END_AT)
 
 

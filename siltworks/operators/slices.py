@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.functions.columns import column, quoted, quoted_all
+from siltworks.functions.columns import column, quoted, quoted_all, working
 from siltworks.runtime import tuning
 
-SLICE = "_slice"
-SLICE_END = "_slice_end"
+SLICE = working("slice")
+SLICE_END = working("slice_end")
 # The keys that are not cut share the slice number 0.
 IS_SLICED = f"{SLICE} > 0"
 
@@ -33,6 +33,14 @@ SAMPLES_PER_SLICE = 16
 # Bounds the sample, the cuts and the per-slice summaries whatever the input size, so they are safe to broadcast.
 MAX_SLICES = 16_384
 
+_HOT = working("hot")
+_AT = working("at")
+_CUTS = working("cuts")
+_CROWDED = working("crowded")
+_FIRST_SLICE = working("first_slice")
+_PASSED = working("passed")
+_SUMMARY = working("summary")
+_CARRIED = working("carried")
 _EARLIER = (Window.unboundedPreceding, -1)
 _LATER = (1, Window.unboundedFollowing)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,24 +74,24 @@ class Slices:
 
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         hot_keys = (
-            rows.select(*(column(key).alias(f"_hot{i}") for i, key in enumerate(keys)), position.alias("_at"))
+            rows.select(*(column(key).alias(f"{_HOT}{i}") for i, key in enumerate(keys)), position.alias(_AT))
             .sample(stride / slice_rows, seed=0)
-            .groupBy(*(f"_hot{i}" for i in range(len(keys))))
-            .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
-            .where(f"size(_cuts) >= {2 * stride}")
-            .withColumn("_cuts", F.expr(f"transform(sequence({stride}, size(_cuts) - 1, {stride}), i -> _cuts[i])"))
-            .withColumn("_crowded", F.expr("size(array_distinct(_cuts)) < size(_cuts)"))
-            .withColumn("_cuts", F.array_distinct("_cuts"))
+            .groupBy(*(f"{_HOT}{i}" for i in range(len(keys))))
+            .agg(F.sort_array(F.collect_list(_AT)).alias(_CUTS))
+            .where(f"size({_CUTS}) >= {2 * stride}")
+            .withColumn(_CUTS, F.expr(f"transform(sequence({stride}, size({_CUTS}) - 1, {stride}), i -> {_CUTS}[i])"))
+            .withColumn(_CROWDED, F.expr(f"size(array_distinct({_CUTS})) < size({_CUTS})"))
+            .withColumn(_CUTS, F.array_distinct(_CUTS))
         )
         # Fetching the cuts pins them down: every use must see the same ones, even if a sampling task is retried.
         found = hot_keys.toArrow()
         if not found.num_rows:
             return cls(keys)
-        cut_counts = pc.list_value_length(found["_cuts"]).to_pylist()
+        cut_counts = pc.list_value_length(found[_CUTS]).to_pylist()
         first_slices = pa.array(accumulate((count + 1 for count in cut_counts[:-1]), initial=1), pa.int32())
-        schema = StructType([*hot_keys.schema]).add("_first_slice", "integer")
-        cuts = spark.createDataFrame(found.append_column("_first_slice", first_slices), schema)
-        return cls(keys, cuts, max(cut_counts), pc.any(found["_crowded"]).as_py())
+        schema = StructType([*hot_keys.schema]).add(_FIRST_SLICE, "integer")
+        cuts = spark.createDataFrame(found.append_column(_FIRST_SLICE, first_slices), schema)
+        return cls(keys, cuts, max(cut_counts), pc.any(found[_CROWDED]).as_py())
 
     @property
     def has_hot_keys(self) -> bool:
@@ -93,22 +101,22 @@ class Slices:
         """Add each row's `SLICE` number, and the position `SLICE_END` at which the key's next slice starts."""
         if self.cuts is None:
             return rows.selectExpr("*", f"0 AS {SLICE}", f"NULL AS {SLICE_END}")
-        searched = self._with_cuts(rows).withColumns({"_at": position, "_passed": F.lit(0)})
+        searched = self._with_cuts(rows).withColumns({_AT: position, _PASSED: F.lit(0)})
         # A binary search, unrolled so that it stays within whole-stage code generation.
         for step in (1 << bit for bit in reversed(range(self.most_cuts.bit_length()))):
-            passed = f"_passed + IF(get(_cuts, _passed + {step - 1}) <= _at, {step}, 0)"
-            searched = searched.withColumn("_passed", F.expr(passed))
+            passed = f"{_PASSED} + IF(get({_CUTS}, {_PASSED} + {step - 1}) <= {_AT}, {step}, 0)"
+            searched = searched.withColumn(_PASSED, F.expr(passed))
         return searched.selectExpr(
             *quoted_all(rows.columns),
-            f"coalesce(_first_slice + _passed, 0) AS {SLICE}",
-            f"get(_cuts, _passed) AS {SLICE_END}",
+            f"coalesce({_FIRST_SLICE} + {_PASSED}, 0) AS {SLICE}",
+            f"get({_CUTS}, {_PASSED}) AS {SLICE_END}",
         )
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every `SLICE` of its key."""
         if self.cuts is None:
             return rows.withColumn(SLICE, F.lit(0))
-        numbers = "coalesce(sequence(_first_slice, _first_slice + size(_cuts)), array(0))"
+        numbers = f"coalesce(sequence({_FIRST_SLICE}, {_FIRST_SLICE} + size({_CUTS})), array(0))"
         return self._with_cuts(rows).selectExpr(*quoted_all(rows.columns), f"explode({numbers}) AS {SLICE}")
 
     def window(self, *finer: Column | str) -> WindowSpec:
@@ -120,27 +128,27 @@ class Slices:
         nearby = F.last(value, ignorenulls=True).over(self.window().orderBy(*order).rowsBetween(*_EARLIER))
         summary = F.max_by(value, F.struct(*order))
         rows = self._carry(rows, summary, _last_value, _EARLIER, summarized=rows.where(value.isNotNull()))
-        return rows.withColumn(name, F.coalesce(nearby, "_carried")).drop("_carried")
+        return rows.withColumn(name, F.coalesce(nearby, _CARRIED)).drop(_CARRIED)
 
     def row_number(self, rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
         """Number the rows of each key from 1."""
         nearby = F.row_number().over(self.window().orderBy(*order)).cast("long")
         rows = self._carry(rows, F.count("*"), F.sum, _EARLIER)
-        return rows.withColumn(name, nearby + F.coalesce("_carried", F.lit(0))).drop("_carried")
+        return rows.withColumn(name, nearby + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED)
 
     def least_above(self, rows: DataFrame, name: str, value: Column, descending: Sequence[Column]) -> DataFrame:
         """Add the least `value` among the key's rows that come earlier in a `descending` order of position."""
         nearby = F.min(value).over(self.window().orderBy(*descending).rowsBetween(*_EARLIER))
         rows = self._carry(rows, F.min(value), F.min, _LATER)
-        return rows.withColumn(name, F.least(nearby, "_carried")).drop("_carried")
+        return rows.withColumn(name, F.least(nearby, _CARRIED)).drop(_CARRIED)
 
     def least_of_key(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the least `value` among all rows of the key."""
         rows = self._carry(rows, F.min(value), F.min, _ALL)
-        return rows.withColumn(name, F.least(F.min(value).over(self.window()), "_carried")).drop("_carried")
+        return rows.withColumn(name, F.least(F.min(value).over(self.window()), _CARRIED)).drop(_CARRIED)
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        same_key = " AND ".join(f"{quoted(key)} <=> _hot{i}" for i, key in enumerate(self.keys))
+        same_key = " AND ".join(f"{quoted(key)} <=> {_HOT}{i}" for i, key in enumerate(self.keys))
         return rows.join(F.broadcast(self.cuts), F.expr(same_key), "left")
 
     def _carry(
@@ -151,17 +159,17 @@ class Slices:
         frame: tuple[int, int],
         summarized: DataFrame | None = None,
     ) -> DataFrame:
-        """Add `_carried`: each slice's `summary`, combined over a `frame` of the key's slices."""
+        """Add `_CARRIED`: each slice's `summary`, combined over a `frame` of the key's slices."""
         if self.cuts is None:
-            return rows.withColumn("_carried", F.lit(None))
+            return rows.withColumn(_CARRIED, F.lit(None))
         summarized = rows if summarized is None else summarized
-        summaries = summarized.where(IS_SLICED).groupBy(SLICE).agg(summary.alias("_summary"))
+        summaries = summarized.where(IS_SLICED).groupBy(SLICE).agg(summary.alias(_SUMMARY))
         every_slice = self.cuts.selectExpr(
-            "_first_slice", f"explode(sequence(_first_slice, _first_slice + size(_cuts))) AS {SLICE}"
+            _FIRST_SLICE, f"explode(sequence({_FIRST_SLICE}, {_FIRST_SLICE} + size({_CUTS}))) AS {SLICE}"
         )
-        other_slices = Window.partitionBy("_first_slice").orderBy(SLICE).rowsBetween(*frame)
+        other_slices = Window.partitionBy(_FIRST_SLICE).orderBy(SLICE).rowsBetween(*frame)
         carried = every_slice.join(F.broadcast(summaries), SLICE, "left").select(
-            SLICE, combine("_summary").over(other_slices).alias("_carried")
+            SLICE, combine(_SUMMARY).over(other_slices).alias(_CARRIED)
         )
         return rows.join(F.broadcast(carried), SLICE, "left")
 

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, quoted_all
+from siltworks.functions.columns import column, quoted_all, working
 from siltworks.operators.joins import lookup
 from siltworks.operators.scd import POLLED_AT, Versioning
 
+_NEWEST = working("newest")
+
 
 def fold_repeats(bronze: DataFrame) -> DataFrame:
     """One row per distinct source row, with its number of `copies` and when it first and last landed."""
@@ -23,8 +25,8 @@ def retained_rows(bronze: DataFrame, versioning: Versioning, keep_from: Column)
     The current state survives this; the history does not.
     """
     sequence = column(versioning.sequence)
-    newest = bronze.groupBy(*quoted_all(versioning.keys)).agg(F.max(sequence).alias("_newest"))
+    newest = bronze.groupBy(*quoted_all(versioning.keys)).agg(F.max(sequence).alias(_NEWEST))
     may_expire = (F.col(POLLED_AT) < keep_from) & sequence.isNotNull()
     old_rows = lookup(bronze.where(may_expire), newest, versioning.keys)
-    still_current = old_rows.where(F.isnull("_newest") | (sequence == F.col("_newest"))).drop("_newest")
+    still_current = old_rows.where(F.isnull(_NEWEST) | (sequence == F.col(_NEWEST))).drop(_NEWEST)
     return bronze.where(~may_expire).unionByName(still_current)

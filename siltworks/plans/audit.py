@@ -23,12 +23,12 @@ CHECKS: dict[str, Callable[[DataFrame, Versioning], DataFrame]] = {
 
 def run_audit(lake: Lake, check: str) -> DataFrame:
     """One of `CHECKS` for every destination that a transform would run, stacked under a `table_name` column."""
-    specs, _ = runnable_specs(lake, lake.control().read())
+    specs, _ = runnable_specs(lake, lake.read_control())
     if not specs:
         raise MissingTableError("No enabled destination has a bronze table to check.")
 
     def checked(name: str) -> DataFrame:
-        findings = CHECKS[check](lake.bronze(name).read(), specs[name].versioning)
+        findings = CHECKS[check](lake.landing(name).read(), specs[name].versioning)
         return findings.select(F.lit(f"bronze_{name}").alias("table_name"), "*")
 
     return union_all(map(checked, specs))

@@ -1,51 +1,174 @@
-"""Repairing silver from a full read of its source, which shows what polling by cursor cannot see."""
+"""Correcting silver and gold: repairs from full reads of the source, and the withdrawal of bad polls.
+
+Neither changes bronze. Both are recorded beside silver, so they hold through later runs and rebuilds, and both can
+simply be made again after a failure.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from siltworks.control.manifest import read_deployment
+from siltworks.control.manifest import control_entries
 from siltworks.errors import ConfigurationError
 from siltworks.functions.cursors import cursor_literal
+from siltworks.functions.dates import clock_time
 from siltworks.operators.extract import greatest_value
-from siltworks.operators.merge import change_actions
-from siltworks.plans.transform import runnable_specs
-from siltworks.runtime import materialize
-from siltworks.sources.base import Source
-from siltworks.sources.connections import open_source
+from siltworks.operators.merge import snapshot_findings
+from siltworks.operators.scd import POLLED_AT
+from siltworks.plans import transform
+from siltworks.plans.ingestion import PollSettings, by_destination, quarantine_unsequenced
+from siltworks.runtime import empty_table, materialize, run_together
+from siltworks.sales.gold import GOLD_TABLES, GoldTable
+from siltworks.sources.base import Source, SourceTable
+from siltworks.sources.folder import ExportedTable
+from siltworks.tables.bronze import added_columns
 from siltworks.tables.lake import Lake
+from siltworks.tables.silver import SilverSpec, SilverTable
+from siltworks.tables.stored import StoredTable
+
+
+@dataclass(frozen=True)
+class RepairSettings:
+    """A history closes deleted keys at `taken_at`; without it, or for a counter, at the snapshot's greatest value.
+
+    An empty source table is refused unless `allow_empty` is set: it is far more often a fault than a real deletion.
+    """
+
+    taken_at: datetime | None = None
+    allow_empty: bool = False
+
 
+@dataclass(frozen=True)
+class RepairReport:
+    """How many keys' current rows appeared, changed and vanished."""
 
-def repair_from_source(lake: Lake, spec_name: str, destination: str, source: Source | None = None) -> DataFrame:
-    """Make a type 1 table equal to its source, or close the deleted keys of a history; return the changed rows.
+    table_name: str
+    inserted: int
+    updated: int
+    deleted: int
 
-    An empty source table is refused: it is far more often a fault than the deletion of every row.
+
+@dataclass(frozen=True)
+class RepairResult:
+    """Reports and silver tables by destination, why others were `skipped`, and the gold tables before the repair."""
+
+    reports: dict[str, RepairReport]
+    silvers: dict[str, SilverTable]
+    skipped: dict[str, str]
+    earlier_gold: dict[str, StoredTable]
+
+
+def run_repair(
+    lake: Lake,
+    source: Source,
+    settings: RepairSettings = RepairSettings(),
+    as_of: date | None = None,
+    control: DataFrame | None = None,
+    only: Collection[str] | None = None,
+    gold_tables: Sequence[GoldTable] = GOLD_TABLES,
+) -> RepairResult:
+    """Bring silver and gold up to date with bronze, make silver's current rows the source's, and refresh gold again.
+
+    This applies the deletes, missed rows and silent edits that polling cannot see, to every enabled destination or to
+    those in `only`. The source's row wins even if it is older, and a history then loses the versions that the source
+    has taken back. A key whose source row has no driving value stays as it is.
     """
-    specs, obstacles = runnable_specs(lake, lake.control().read())
-    if destination not in specs:
-        raise ConfigurationError(f"Cannot repair {destination}: {obstacles.get(destination, 'it has no control row')}.")
-    spec = specs[destination]
-    snapshot, figures = materialize(_read_source(lake, spec_name, destination, source))
-    if not figures["rows"]:
-        raise ConfigurationError(f"The source of {destination} is empty; refusing to delete every silver row.")
-
-    silver = lake.silver(destination, spec)
-    if spec.keeps_history:
-        changes = silver.close_deleted(snapshot, _position_of(snapshot, spec.versioning.sequence))
-    else:
-        changes = silver.resync(snapshot)
-    lake.publish(f"silver_{destination}", silver.stored())
-    return change_actions(changes, spec.identity)
-
-
-def _read_source(lake: Lake, spec_name: str, destination: str, source: Source | None) -> DataFrame:
-    deployment = read_deployment(lake.specs().read(), spec_name)
-    source = source or open_source(lake.spark, deployment.connection_name)
-    addresses = {source.address(entry) for entry in deployment.entries if entry.destination_table == destination}
-    table = source.table(*addresses) if len(addresses) == 1 else None
-    if table is None:
-        raise ConfigurationError(f"Spec {spec_name!r} does not name one existing source table for {destination}.")
-    return table.scan()
-
-
-def _position_of(snapshot: DataFrame, driving_column: str) -> Column:
-    """How far the source had come when it was read, in the driving column's own terms: a time or a counter."""
+    control = lake.read_control() if control is None else control
+    entries, tables = by_destination(control_entries(control)), {}
+
+    def find_obstacle(name: str, spec: SilverSpec) -> str | None:
+        addresses = {source.address(entry) for entry in entries[name]}
+        tables[name] = source.table(*addresses) if len(addresses) == 1 else None
+        if tables[name] is None:
+            return "its control rows do not name one existing source table"
+        in_bronze = transform.bronze_obstacle(lake, name, spec) if lake.landing(name).exists else None
+        return transform.lacking_columns("the source", tables[name].columns, spec) or in_bronze
+
+    specs, skipped = transform.usable_specs(control, find_obstacle)
+    silvers = {name: lake.silver(name, specs[name]) for name in _chosen(specs, skipped, only)}
+    for name, silver in silvers.items():
+        if not lake.landing(name).exists:
+            silver.rebuild(_landed(lake, name, tables[name].scan()))
+    inputs = transform.run_transform(lake, as_of, control, gold_tables=()).silvers | silvers
+    gold = transform.run_gold(lake, gold_tables, inputs, as_of)
+    earlier_gold = {each.table_name: lake.gold(each.table_name) for each in gold if each.status != transform.SKIPPED}
+
+    repairs = (partial(_repair, lake, name, silver, tables[name], settings) for name, silver in silvers.items())
+    reports = dict(zip(silvers, run_together(lake.spark, repairs)))
+    transform.run_gold(lake, gold_tables, inputs, as_of)
+    return RepairResult(reports, silvers, skipped, earlier_gold)
+
+
+def withdraw_polls(
+    lake: Lake,
+    destinations: Collection[str],
+    since: datetime,
+    until: datetime,
+    as_of: date | None = None,
+    control: DataFrame | None = None,
+    gold_tables: Sequence[GoldTable] = GOLD_TABLES,
+) -> dict[str, DataFrame]:
+    """Take the polls from `since` up to but excluding `until` back out of silver and gold.
+
+    Rows that other polls landed too still count. Returns the signed rows by which each silver table changed.
+    """
+    control = lake.read_control() if control is None else control
+    names = _chosen(*transform.runnable_specs(lake, control), destinations)
+    silvers = transform.run_transform(lake, as_of, control, gold_tables=()).silvers
+
+    def withdraw(name: str) -> DataFrame:
+        changes = silvers[name].withdraw(lake.landing(name).read(), since, until)
+        lake.publish(f"silver_{name}", silvers[name].stored())
+        return changes
+
+    changes = dict(zip(names, run_together(lake.spark, (partial(withdraw, name) for name in names))))
+    transform.run_gold(lake, gold_tables, silvers, as_of)
+    return changes
+
+
+def _chosen(specs: Mapping[str, SilverSpec], obstacles: Mapping[str, str], only: Collection[str] | None) -> list[str]:
+    for name in only or ():
+        if name not in specs:
+            raise ConfigurationError(f"Cannot correct {name}: {obstacles.get(name, 'it has no control row')}.")
+    return [name for name in specs if only is None or name in only]
+
+
+def _repair(lake: Lake, name: str, silver: SilverTable, table: SourceTable, settings: RepairSettings) -> RepairReport:
+    snapshot, figures = materialize(table.scan())
+    if not figures["rows"] and not settings.allow_empty:
+        raise ConfigurationError(f"The source of {name} is empty; refusing to delete every silver row.")
+    sequence, polling = silver.versioning.sequence, PollSettings(polled_at=settings.taken_at)
+    quarantine_unsequenced(ExportedTable(snapshot), lake.source_quarantine(name), sequence, polling)
+
+    current, landed = silver.current(), _landed(lake, name, snapshot)
+    added_columns(current.schema, snapshot.schema)
+    counts = {action: F.count_if(F.col("action") == action) for action in ("insert", "update", "delete")}
+    findings, figures = materialize(snapshot_findings(current, snapshot, silver.versioning), **counts)
+    if figures["rows"]:
+        deleted_at = _deletion_mark(snapshot, sequence, settings.taken_at)
+        silver.corrections.record_repairs(findings, greatest_value(landed, POLLED_AT), deleted_at)
+        silver.restate(landed, findings.select("row.*"))
+    lake.publish(f"silver_{name}", silver.stored())
+    return RepairReport(f"silver_{name}", *(figures[action] for action in counts))
+
+
+def _landed(lake: Lake, name: str, source_rows: DataFrame) -> DataFrame:
+    """All of a destination's bronze rows, which are none if it has never been polled."""
+    if lake.landing(name).exists:
+        return lake.landing(name).read()
+    return empty_table(lake.spark, T.StructType([*source_rows.schema]).add(POLLED_AT, T.TimestampNTZType()))
+
+
+def _deletion_mark(snapshot: DataFrame, driving_column: str, taken_at: datetime | None) -> Column:
+    """How far the source had come when it was read, in the driving column's own terms."""
+    match snapshot.schema[driving_column].dataType:
+        case T.TimestampType() if taken_at:
+            return F.lit(taken_at.replace(tzinfo=UTC))
+        case T.TimestampNTZType() | T.DateType() if taken_at:
+            return clock_time(taken_at)
     return cursor_literal(greatest_value(snapshot, driving_column))

@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from siltworks.errors import ConfigurationError
+from siltworks.functions.dates import today
 from siltworks.operators.scd import Versioning
 from siltworks.runtime import run_together
 from siltworks.sales.gold import GOLD_TABLES, GoldTable
 from siltworks.streaming.silver import refresh_silver
-from siltworks.tables.bronze import BronzeTable
 from siltworks.tables.lake import Lake
 from siltworks.tables.silver import SilverSpec, SilverTable
 from siltworks.tables.stored import StoredTable
@@ -22,6 +22,7 @@ from siltworks.tables.stored import StoredTable
 logger = logging.getLogger(__name__)
 
 REFRESHED = "refreshed"
+UNCHANGED = "unchanged"
 SKIPPED = "skipped"
 
 
@@ -29,7 +30,8 @@ SKIPPED = "skipped"
 class TableReport:
     """What a run did to one silver or gold table.
 
-    `rows_read` counts the bronze rows that a silver table took in, and `row_count` the rows of a refreshed table.
+    A gold table is left unchanged if its inputs and its window are. `rows_read` counts the bronze rows that a silver
+    table took in, and `row_count` the rows of a table that was not skipped.
     """
 
     table_name: str
@@ -47,12 +49,19 @@ class TransformResult:
     silvers: dict[str, SilverTable]
 
     @property
-    def refreshed(self) -> list[str]:
-        return [report.table_name for report in self.reports if report.status == REFRESHED]
+    def up_to_date(self) -> list[str]:
+        return [report.table_name for report in self.reports if report.status != SKIPPED]
 
 
 def runnable_specs(lake: Lake, control: DataFrame) -> tuple[dict[str, SilverSpec], dict[str, str]]:
     """How to build the silver table of each destination that can run, and the reason for each that cannot."""
+    return usable_specs(control, partial(bronze_obstacle, lake))
+
+
+def usable_specs(
+    control: DataFrame, find_obstacle: Callable[[str, SilverSpec], str | None]
+) -> tuple[dict[str, SilverSpec], dict[str, str]]:
+    """`runnable_specs` with another test of the destinations whose control rows are sound."""
     asked_for: dict[str, set[SilverSpec]] = defaultdict(set)
     for row in control.select("destination_table", "enabled", "primary_keys", "driving_column", "scd_type").collect():
         spec = SilverSpec(Versioning(tuple(row.primary_keys), row.driving_column), row.scd_type)
@@ -60,13 +69,23 @@ def runnable_specs(lake: Lake, control: DataFrame) -> tuple[dict[str, SilverSpec
 
     specs, obstacles = {}, {}
     for name, candidates in sorted(asked_for.items()):
-        if obstacle := _obstacle(candidates, lake.bronze(name)):
+        if obstacle := _control_obstacle(candidates) or find_obstacle(name, *candidates):
             obstacles[name] = obstacle
         else:
             specs[name] = candidates.pop().without_repeated_keys()
     return specs, obstacles
 
 
+def bronze_obstacle(lake: Lake, name: str, spec: SilverSpec) -> str | None:
+    landing = lake.landing(name)
+    return lacking_columns("bronze", landing.schema.names, spec) if landing.exists else "it has no bronze table"
+
+
+def lacking_columns(table: str, columns: Collection[str], spec: SilverSpec) -> str | None:
+    missing = [repr(name) for name in spec.versioning.version_columns if name not in columns]
+    return f"{table} lacks the columns {', '.join(missing)}" if missing else None
+
+
 def run_transform(
     lake: Lake,
     as_of: date | None = None,
@@ -78,63 +97,79 @@ def run_transform(
     """Stream what is new in bronze into silver, all tables side by side, and refresh gold once all have succeeded.
 
     The control table is read anew unless `control` is given. `only` limits the run to some destinations, and those
-    in `rebuild` start again from all of bronze.
+    in `rebuild` start again from all of bronze. A gold table named there is recomputed even if nothing changed.
     """
-    specs, obstacles = runnable_specs(lake, lake.control().read() if control is None else control)
+    specs, obstacles = runnable_specs(lake, lake.read_control() if control is None else control)
     silvers = {name: lake.silver(name, spec) for name, spec in specs.items() if only is None or name in only}
     obstacles |= {name: "it is not part of this run" for name in specs if name not in silvers}
     skipped = [_skip(f"silver_{name}", reason) for name, reason in obstacles.items()]
 
-    if unknown := sorted(set(rebuild).difference(silvers)):
+    if unknown := sorted(set(rebuild).difference(silvers, (table.name for table in gold_tables))):
         raise ConfigurationError(f"Only tables that run can be rebuilt, and {', '.join(unknown)} would not.")
-    for name in rebuild:
+    for name in silvers.keys() & set(rebuild):
         silvers[name].request_rebuild()
 
     silver = run_together(lake.spark, (partial(_run_flow, lake, name, table) for name, table in silvers.items()))
-    gold = run_together(lake.spark, (partial(_run_gold, lake, table, silvers, as_of) for table in gold_tables))
-    return TransformResult(silver + gold + skipped, silvers)
+    return TransformResult(silver + run_gold(lake, gold_tables, silvers, as_of, rebuild) + skipped, silvers)
+
+
+def run_gold(
+    lake: Lake,
+    tables: Sequence[GoldTable],
+    silvers: Mapping[str, SilverTable],
+    as_of: date | None,
+    rebuild: Collection[str] = (),
+) -> list[TableReport]:
+    """Bring the gold tables whose inputs are among `silvers` up to date, side by side."""
+    as_of = as_of or today(lake.spark)
+
+    def run(table: GoldTable) -> TableReport:
+        if missing := [f"silver_{name}" for name in table.inputs if name not in silvers]:
+            return _skip(table.name, f"{' and '.join(missing)} did not run")
+        stored = lake.gold(table.name)
+        if table.name not in rebuild and stored.properties.get("built_from") == _ingredients(table, silvers, as_of):
+            lake.publish(table.name, stored)
+            return TableReport(table.name, UNCHANGED, row_count=stored.row_count)
+        stored = refresh_gold(lake, table, silvers, as_of)
+        logger.info("%s now has %d rows.", table.name, stored.row_count)
+        return TableReport(table.name, REFRESHED, row_count=stored.row_count)
+
+    return run_together(lake.spark, (partial(run, table) for table in tables))
 
 
 def refresh_gold(
     lake: Lake, table: GoldTable, silvers: Mapping[str, SilverTable], as_of: date | None = None
 ) -> StoredTable:
     """Recompute a gold table from the current rows of stored silver and replace it. `as_of` defaults to today."""
-    stored = lake.gold(table.name).replace(table.build(silvers, as_of), comment=table.comment)
+    as_of = as_of or (today(lake.spark) if table.has_window else None)
+    built_from = _ingredients(table, silvers, as_of)
+    stored = lake.gold(table.name).replace(table.build(silvers, as_of), comment=table.comment, built_from=built_from)
     lake.publish(table.name, stored)
     return stored
 
 
-def _obstacle(candidates: Collection[SilverSpec], bronze: BronzeTable) -> str | None:
-    if len(candidates) != 1:
-        return "its enabled control rows disagree" if candidates else "it is disabled"
-    [spec] = candidates
-    if not spec.versioning.keys:
-        return "it has no primary keys"
-    if spec.scd_type not in (1, 2):
-        return f"scd_type {spec.scd_type} is neither 1 nor 2"
-    if not bronze.exists:
-        return "it has no bronze table"
-    columns = bronze.schema.names
-    if reserved := [repr(name) for name in columns if name.startswith("_")]:
-        return f"the columns {', '.join(reserved)} start with an underscore, as only working columns may"
-    missing = [repr(name) for name in spec.versioning.version_columns if name not in columns]
-    return f"bronze lacks the columns {', '.join(missing)}" if missing else None
-
-
 def _run_flow(lake: Lake, name: str, silver: SilverTable) -> TableReport:
-    rows_read = refresh_silver(lake.bronze(name), silver)
+    """Bring one silver table up to date with each bronze table that its destination has had."""
+    rows_read = refresh_silver(lake.landing(name), silver)
     stored = silver.stored()
     lake.publish(f"silver_{name}", stored)
     logger.info("silver_%s took in %d rows.", name, rows_read)
     return TableReport(f"silver_{name}", REFRESHED, rows_read, stored.row_count)
 
 
-def _run_gold(lake: Lake, table: GoldTable, silvers: Mapping[str, SilverTable], as_of: date | None) -> TableReport:
-    if missing := [f"silver_{name}" for name in table.inputs if name not in silvers]:
-        return _skip(table.name, f"{' and '.join(missing)} did not run")
-    stored = refresh_gold(lake, table, silvers, as_of)
-    logger.info("%s now has %d rows.", table.name, stored.row_count)
-    return TableReport(table.name, REFRESHED, row_count=stored.row_count)
+def _ingredients(table: GoldTable, silvers: Mapping[str, SilverTable], as_of: date | None) -> list[str | None]:
+    """Everything on which a gold table's rows depend."""
+    window = as_of.isoformat() if table.has_window else None
+    return [window, *(silvers[name].stored().last_write for name in table.inputs)]
+
+
+def _control_obstacle(candidates: Collection[SilverSpec]) -> str | None:
+    if len(candidates) != 1:
+        return "its enabled control rows disagree" if candidates else "it is disabled"
+    [spec] = candidates
+    if not spec.versioning.keys:
+        return "it has no primary keys"
+    return None if spec.scd_type in (1, 2) else f"scd_type {spec.scd_type} is neither 1 nor 2"
 
 
 def _skip(table_name: str, reason: str) -> TableReport:

@@ -3,29 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.columns import column, comparable, differs, quoted, quoted_all
+from siltworks.functions.columns import column, comparable, differs, quoted, quoted_all, working
 from siltworks.functions.cursors import CursorValue, cursor_literal
 from siltworks.operators.merge import pair_by_key
 from siltworks.operators.scd import END_AT, START_AT, Versioning, sequenced, sliced_history, version_slices
 
+_LANDED = working("landed")
+_DISTINCT = working("distinct")
+_ORDERED = working("ordered")
+_VERSIONS = working("versions")
+
 
 def row_balance(bronze: DataFrame, versioning: Versioning) -> DataFrame:
     """One row that accounts for all of bronze: unsequenced, repeated, outvoted, superseded or current."""
-    rows = bronze.groupBy(*quoted_all(versioning.source_columns(bronze))).agg(F.count("*").alias("_landed"))
+    rows = bronze.groupBy(*quoted_all(versioning.source_columns(bronze))).agg(F.count("*").alias(_LANDED))
     versions = rows.groupBy(*quoted_all(versioning.version_columns)).agg(
-        F.sum("_landed").alias("_landed"), F.count("*").alias("_distinct")
+        F.sum(_LANDED).alias(_LANDED), F.count("*").alias(_DISTINCT)
     )
-    is_ordered = column(versioning.sequence).isNotNull().alias("_ordered")
+    is_ordered = column(versioning.sequence).isNotNull().alias(_ORDERED)
     keys = versions.groupBy(*quoted_all(versioning.keys), is_ordered).agg(
-        F.sum("_landed").alias("_landed"), F.sum("_distinct").alias("_distinct"), F.count("*").alias("_versions")
+        F.sum(_LANDED).alias(_LANDED), F.sum(_DISTINCT).alias(_DISTINCT), F.count("*").alias(_VERSIONS)
     )
     balance = keys.selectExpr(
-        "sum(_landed) AS bronze_rows",
-        "sum(_landed) FILTER (WHERE NOT _ordered) AS unsequenced",
-        "sum(_landed - _distinct) FILTER (WHERE _ordered) AS repeats",
-        "sum(_distinct - _versions) FILTER (WHERE _ordered) AS conflicts",
-        "sum(_versions - 1) FILTER (WHERE _ordered) AS superseded",
-        "count_if(_ordered) AS current_rows",
+        f"sum({_LANDED}) AS bronze_rows",
+        f"sum({_LANDED}) FILTER (WHERE NOT {_ORDERED}) AS unsequenced",
+        f"sum({_LANDED} - {_DISTINCT}) FILTER (WHERE {_ORDERED}) AS repeats",
+        f"sum({_DISTINCT} - {_VERSIONS}) FILTER (WHERE {_ORDERED}) AS conflicts",
+        f"sum({_VERSIONS} - 1) FILTER (WHERE {_ORDERED}) AS superseded",
+        f"count_if({_ORDERED}) AS current_rows",
     )
     return balance.fillna(0)
 
@@ -39,10 +44,10 @@ def conflicting_versions(bronze: DataFrame, versioning: Versioning) -> DataFrame
         return F.when(is_partly_null | (F.min(value) < F.max(value)), name)
 
     rows = sequenced(bronze, versioning).groupBy(*quoted_all(versioning.source_columns(bronze)))
-    variants = rows.agg(F.count("*").alias("_landed"))
+    variants = rows.agg(F.count("*").alias(_LANDED))
     versions = variants.groupBy(*quoted_all(versioning.version_columns)).agg(
         F.count("*").alias("variants"),
-        F.sum("_landed").alias("landed_rows"),
+        F.sum(_LANDED).alias("landed_rows"),
         F.concat_ws(",", *map(name_if_varying, versioning.payload(bronze))).alias("differing_columns"),
     )
     return versions.where("variants > 1")

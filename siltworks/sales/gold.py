@@ -81,6 +81,8 @@ class GoldTable:
     comment: str
     inputs: tuple[str, ...]
     build: Callable[[Mapping[str, SilverTable], date | None], DataFrame]
+    # Whether its rows depend on the as-of date.
+    has_window: bool = True
 
 
 CUSTOMER_ORDER_SUMMARY = GoldTable(
@@ -90,6 +92,7 @@ CUSTOMER_ORDER_SUMMARY = GoldTable(
     build=lambda silver, _: customer_order_summary(
         silver["orders"].current(), silver["customers"].current(per=("CustomerId",))
     ),
+    has_window=False,
 )
 DAILY_ORDER_VOLUME = GoldTable(
     name="gold_daily_order_volume",

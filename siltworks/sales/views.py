@@ -5,32 +5,53 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.operators.joins import lookup, matching
+from siltworks.functions.columns import working
+from siltworks.functions.dates import today
+from siltworks.operators.joins import lookup
 from siltworks.operators.merge import SIGN
 from siltworks.operators.scd import open_versions
 from siltworks.runtime import union_all
-from siltworks.sales.gold import in_trailing_days
+from siltworks.sales.gold import DAILY_ORDER_VOLUME, in_trailing_days
 from siltworks.sales.tables import SPECS
 from siltworks.streaming.views import Changes, MaintainedView, Tables
 from siltworks.tables.keyed import KeyedTable
+from siltworks.tables.lake import Lake
+
+_PRICED = working("priced_orders")
 
 
 class LiveDailyVolume(MaintainedView):
-    """Orders and revenue per order date. All dates are kept, so moving the trailing window costs no refresh."""
+    """Orders and revenue for each day of the window that trails `as_of`, today by default.
+
+    Running totals of all dates are kept inside the table's folder, so moving the window does not read silver.
+    """
 
     name = "live_daily_order_volume"
     identity = ["OrderDate"]
     inputs = {"orders": SPECS["orders"]}
 
+    def __init__(self, lake: Lake, as_of: date | None = None):
+        super().__init__(lake)
+        self._as_of = as_of
+
     def compute(self, tables: Tables) -> DataFrame:
         return _totals("OrderDate", "revenue", _entering(tables["orders"].read())).drop(SIGN)
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
         return _totals("OrderDate", "revenue", changes["orders"], view.rows_matching(changes["orders"]))
 
-    def trailing(self, as_of: date | None = None) -> DataFrame:
-        """The same rows as the gold table of daily volume."""
-        return self.read().where(in_trailing_days("OrderDate", as_of)).drop("priced_orders")
+    def stored(self) -> KeyedTable:
+        return KeyedTable.open(self._lake.spark, f"{self._lake.gold(self.name).folder}/totals")
+
+    def read(self) -> DataFrame:
+        return self._lake.gold(self.name).read()
+
+    def publish(self, view: KeyedTable) -> None:
+        table, as_of = self._lake.gold(self.name), self._as_of or today(self._lake.spark)
+        if table.properties.get("built_from") != (built_from := [as_of.isoformat(), view.last_write]):
+            window = view.read_public().where(in_trailing_days("OrderDate", as_of))
+            table = table.replace(window, comment=DAILY_ORDER_VOLUME.comment, built_from=built_from)
+        self._lake.publish(self.name, table)
 
 
 class LiveCustomerSummary(MaintainedView):
@@ -43,21 +64,18 @@ class LiveCustomerSummary(MaintainedView):
 
     def compute(self, tables: Tables) -> DataFrame:
         totals = _totals("CustomerId", "lifetime_value", _entering(tables["orders"].read()))
-        return self._named(totals.drop(SIGN), open_versions(tables["customers"].read()))
+        return self._named(totals.drop(SIGN), tables["customers"].current())
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
         renamed = open_versions(changes["customers"])
         touched = union_all(rows.select("CustomerId") for rows in (changes["orders"], renamed))
         totals = _totals("CustomerId", "lifetime_value", changes["orders"], view.rows_matching(touched))
-        return self._named(totals, matching(open_versions(tables["customers"].read()), touched, nulls_match=False))
-
-    def summary(self) -> DataFrame:
-        """The same rows as the gold customer summary."""
-        return self.read().select("CustomerId", "CustomerName", "order_count", "lifetime_value")
+        return self._named(totals, tables["customers"].rows_matching(touched))
 
     @staticmethod
     def _named(totals: DataFrame, customers: DataFrame) -> DataFrame:
-        return totals.join(customers.select("CustomerId", "CustomerName"), "CustomerId", "left")
+        named = totals.join(customers.select("CustomerId", "CustomerName"), "CustomerId", "left")
+        return named.select("CustomerId", "CustomerName", *totals.drop("CustomerId").columns)
 
 
 class LiveOrderLines(MaintainedView):
@@ -72,8 +90,8 @@ class LiveOrderLines(MaintainedView):
         return self._with_headers(tables, tables["order_lines"].read(), tables["orders"].read())
 
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
-        touched = union_all(rows.select("OrderId") for rows in changes.values()).distinct()
-        lines = self._by_order(tables, tables["order_lines"].read(), touched, "semi")
+        touched = union_all(rows.select("OrderId") for rows in changes.values())
+        lines = tables["order_lines"].rows_matching(touched)
         joined = self._with_headers(tables, lines, tables["orders"].rows_matching(touched))
         net_changes = changes["order_lines"].groupBy(self.identity).agg(F.sum(SIGN).cast("int").alias(SIGN))
         return union_all([_entering(joined), net_changes.where(f"{SIGN} < 0")])
@@ -81,12 +99,9 @@ class LiveOrderLines(MaintainedView):
     def _with_headers(self, tables: Tables, lines: DataFrame, orders: DataFrame) -> DataFrame:
         lines = lines.select("OrderId", "LineNumber", "ProductId", "Quantity", "UnitPrice")
         headers = orders.selectExpr("OrderId", "true AS has_order", "CustomerId", "OrderDate", "Status")
-        return self._by_order(tables, lines, headers, "left").fillna({"has_order": False})
-
-    @staticmethod
-    def _by_order(tables: Tables, lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
         sampled = tables["order_lines"].unmerged()
-        return lookup(lines, orders, ["OrderId"], how, sampled.read(), sampled.row_count)
+        joined = lookup(lines, headers, ["OrderId"], "left", sampled.read(), sampled.row_count)
+        return joined.fillna({"has_order": False})
 
 
 LIVE_VIEWS = {view.name: view for view in (LiveCustomerSummary, LiveDailyVolume, LiveOrderLines)}
@@ -99,19 +114,19 @@ def _entering(rows: DataFrame) -> DataFrame:
 def _totals(group: str, amount: str, signed_orders: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Add signed orders to earlier totals. The result is signed too: a group that has no order left is removed.
 
-    `priced_orders` counts the orders with an amount, so that the sum turns null again when the last of them leaves.
+    The orders with an amount are counted too, so that the sum turns null again when the last of them leaves.
     """
     contributions = signed_orders.selectExpr(
         group,
         f"{SIGN} AS order_count",
-        f"IF(TotalAmount IS NULL, 0, {SIGN}) AS priced_orders",
+        f"IF(TotalAmount IS NULL, 0, {SIGN}) AS {_PRICED}",
         f"IF({SIGN} > 0, TotalAmount, -TotalAmount) AS {amount}",
     )
     sum_type = contributions.agg(F.sum(amount)).schema[0].dataType
     rows = contributions if earlier is None else union_all([contributions, earlier.select(contributions.columns)])
     return rows.groupBy(group).agg(
         F.expr("sum(order_count) AS order_count"),
-        F.expr("sum(priced_orders) AS priced_orders"),
-        F.expr(f"IF(sum(priced_orders) > 0, sum({amount}), NULL)").cast(sum_type).alias(amount),
+        F.expr(f"sum({_PRICED}) AS {_PRICED}"),
+        F.expr(f"IF(sum({_PRICED}) > 0, sum({amount}), NULL)").cast(sum_type).alias(amount),
         F.expr(f"IF(sum(order_count) > 0, 1, -1) AS {SIGN}"),
     )

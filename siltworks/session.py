@@ -9,8 +9,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the skewed partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The buckets of a large silver table are written sorted, so a merge need not sort them again.
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Unlike the default encoding this one has statistics, so that a poll's cursor can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs more than planning a small batch.

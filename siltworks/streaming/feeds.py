@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from siltworks.functions.columns import column, quoted, quoted_all
 from siltworks.functions.cursors import cursor_literal
 from siltworks.functions.dates import start_of_hour
-from siltworks.operators.joins import join_on, lookup
+from siltworks.operators.joins import lookup
 from siltworks.operators.scd import POLLED_AT, Versioning, lasting_until, sequenced
 from siltworks.operators.temporal_joins import join_as_of
 from siltworks.runtime import empty_table, measure, union_all
+from siltworks.streaming.distinct import append_unseen
 from siltworks.streaming.raw import raw_view, run_available
 from siltworks.tables.bronze import BronzeTable
 from siltworks.tables.silver import SilverTable
@@ -34,7 +35,7 @@ def forward_distinct(bronze: BronzeTable, driving_column: str, output: StoredTab
     """Append each distinct source row to `output` once, however far apart its repeats land."""
 
     def forward(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        table.append(_unseen_rows(table, batch, driving_column), batch_id=batch_id)
+        append_unseen(table, batch, driving_column, batch_id)
 
     stream = raw_view(bronze).drop(POLLED_AT)
     output = output.latest().create_if_absent(stream.schema)
@@ -92,7 +93,7 @@ def monitor_change_rate(bronze: BronzeTable, versioning: Versioning, figures: St
     def new_versions(batch: DataFrame, batch_id: int) -> DataFrame:
         table = seen.latest()
         if not table.has_batch(batch_id):
-            table = table.append(_unseen_rows(table, batch.drop(POLLED_AT), versioning.sequence), batch_id=batch_id)
+            table = append_unseen(table, batch.drop(POLLED_AT), versioning.sequence, batch_id)
         return table.last_appended()
 
     def add_up(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
@@ -123,17 +124,3 @@ def _feed(stream: DataFrame, output: StoredTable, write: Callable[[StoredTable,
             write(table, batch, batch_id)
 
     run_available(stream, f"{output.folder}/progress", handle_batch)
-
-
-def _unseen_rows(table: StoredTable, batch: DataFrame, driving_column: str) -> DataFrame:
-    """The distinct rows of a batch that the table lacks.
-
-    The scan skips what lies below the batch's least driving value, so its cost follows how late rows are and not
-    how old the table is. Filtering the table by the batch first keeps Spark from shuffling it for a small batch.
-    """
-    offered, value = batch.distinct(), column(driving_column)
-    if not table.row_count:
-        return offered
-    within_reach = table.read().where(value.isNull() | (value >= batch.agg(F.min(value)).scalar()))
-    known = join_on(within_reach, offered, offered.columns, "semi")
-    return join_on(offered, known, offered.columns, "anti")

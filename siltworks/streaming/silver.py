@@ -4,25 +4,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from siltworks.runtime import empty_table
 from siltworks.streaming.raw import raw_view, run_available
 from siltworks.tables.bronze import BronzeTable
+from siltworks.tables.landing import Landing
 from siltworks.tables.silver import SilverTable
 
 
 def refresh_silver(
-    bronze: BronzeTable, silver: SilverTable, after_batch: Callable[[DataFrame], object] | None = None
+    bronze: BronzeTable | Landing, silver: SilverTable, after_batch: Callable[[DataFrame], object] | None = None
 ) -> int:
-    """Merge the rows appended since the last run, and return how many there were.
+    """Merge the rows appended since the last run, to one bronze table or to all of a landing, and return their number.
 
     `after_batch` runs once a batch is stored and before its progress is saved, so it too must bear a repeat.
     """
-    stream, rows_read = raw_view(bronze), []
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        rows_read.append(silver.merge(batch, batch_id))
-        if after_batch:
-            after_batch(batch)
-
-    silver.prepare_for(stream)
-    run_available(stream, silver.progress_folder(), handle_batch)
+    no_rows, rows_read = empty_table(bronze.spark, bronze.schema), []
+    silver.prepare_for(no_rows)
+
+    def follow(stream_no: int, table: BronzeTable) -> None:
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            rows_read.append(silver.merge(batch.to(no_rows.schema), batch_id, stream_no))
+            if after_batch:
+                after_batch(batch)
+
+        run_available(raw_view(table), silver.progress_folder(stream_no), handle_batch)
+
+    for stream_no, table in enumerate(bronze.tables() if isinstance(bronze, Landing) else [bronze]):
+        if table.exists:
+            follow(stream_no, table)
+    if silver.needs_rebuild():
+        silver.merge(no_rows, batch_id=0)
     return sum(rows_read)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from siltworks.errors import ConfigurationError
-from siltworks.runtime import run_together
+from siltworks.runtime import empty_table, run_together
 from siltworks.streaming.silver import refresh_silver
 from siltworks.tables.keyed import KeyedTable
 from siltworks.tables.lake import Lake
@@ -44,39 +44,48 @@ class MaintainedView(ABC):
     def advance(self, view: KeyedTable, tables: Tables, changes: Changes) -> DataFrame:
         """One signed row per identity that the `changes` leading to `tables` touch: its new row, or its removal."""
 
+    def stored(self) -> KeyedTable:
+        """The rows that `advance` works on, with any running totals."""
+        return self._lake.maintained(self.name)
+
     def read(self) -> DataFrame:
-        return self._lake.maintained(self.name).read()
+        """The rows as they are published."""
+        return self.stored().read_public()
+
+    def publish(self, view: KeyedTable) -> None:
+        """Show readers the outcome of a refresh."""
+        self._lake.publish(self.name, view)
 
     def run(self) -> None:
         """Stream all inputs into silver side by side, refreshing the view after each batch of any of them."""
-        bronzes = {destination: self._lake.bronze(destination) for destination in self.inputs}
+        landings = {destination: self._lake.landing(destination) for destination in self.inputs}
         for destination, silver in self._silvers.items():
             if silver.needs_rebuild():
                 raise ConfigurationError(f"{self.name} needs silver_{destination} built as {silver.spec.as_json()}.")
-            silver.prepare_for(bronzes[destination].stream())
+            silver.prepare_for(empty_table(self._lake.spark, landings[destination].schema))
         flows = (
-            partial(refresh_silver, bronzes[destination], silver, after_batch=lambda _: self.refresh())
+            partial(refresh_silver, landings[destination], silver, after_batch=lambda _: self.refresh())
             for destination, silver in self._silvers.items()
         )
         run_together(self._lake.spark, flows)
         self.refresh()
-        self._lake.publish(self.name, self._lake.maintained(self.name))
         for destination, silver in self._silvers.items():
             self._lake.publish(f"silver_{destination}", silver.stored())
 
     def refresh(self) -> None:
         """Catch up with the stored silver tables, whichever job changed them."""
         with self._lock:
-            view = self._lake.maintained(self.name)
-            tables = {destination: silver.stored() for destination, silver in self._silvers.items()}
-            shown, versions = view.properties.get("shows", {}), {name: table.version for name, table in tables.items()}
-            if shown == versions:
-                return
-            changes = {name: table.changes_since(shown.get(name, 0)) for name, table in tables.items()}
-            # Recomputing costs no more than the rewrite of silver that has made it necessary.
-            if None in changes.values() or not view.exists:
-                expected_rows = tables[self.sized_like].row_count if self.sized_like else 0
-                view.replace(self.compute(tables), expected_rows, identity=self.identity, shows=versions)
-            else:
-                view = view.compact_if_due()
-                view.patch(self.advance(view, tables, changes), shows=versions)
+            self.publish(self._caught_up(self.stored()))
+
+    def _caught_up(self, view: KeyedTable) -> KeyedTable:
+        tables = {destination: silver.stored() for destination, silver in self._silvers.items()}
+        shown, versions = view.properties.get("shows", {}), {name: table.version for name, table in tables.items()}
+        if shown == versions:
+            return view
+        changes = {name: table.changes_since(shown.get(name, 0)) for name, table in tables.items()}
+        # Recomputing costs no more than the rewrite of silver that has made it necessary.
+        if None in changes.values() or not view.exists:
+            expected_rows = tables[self.sized_like].row_count if self.sized_like else 0
+            return view.replace(self.compute(tables), expected_rows, identity=self.identity, shows=versions)
+        view = view.compact_if_due()
+        return view.patch(self.advance(view, tables, changes), shows=versions)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from siltworks.errors import ConfigurationError, MissingTableError, SchemaChangeError
 from siltworks.files import Folder, literal_glob
+from siltworks.functions.columns import sql_text
 from siltworks.functions.cursors import CursorValue, cursor_from_text, cursor_to_text
 from siltworks.functions.dates import utc_clock
 from siltworks.operators.extract import greatest_value
@@ -19,6 +20,7 @@ from siltworks.tables.state import State, load_state, save_state
 logger = logging.getLogger(__name__)
 
 _ADOPTED = "adopted"
+_OWNER = "siltworks.folder"
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,16 @@ def added_columns(landed: StructType, incoming: StructType) -> tuple[str, ...]:
 class BronzeTable:
     """An append-only table that can be read as a batch or as a stream.
 
-    Its state holds the widest schema so far and the greatest driving value of each load. The cursor is the greatest
-    of those, so a load counts towards it only once `record_cursor` has confirmed that its poll finished.
+    Its state holds the widest schema so far, the greatest driving value of each load, and the cursor. A load moves the
+    cursor only once `record_cursor` has confirmed that its poll finished. With a `catalog_name`, given as its quoted
+    schema and table, the table is also an external table of Spark's catalog, and is streamed by that name.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str, catalog_name: tuple[str, str] | None = None):
         self.spark = spark
         self.name = name
         self.folder = folder
+        self.catalog_name = catalog_name
 
     @property
     def exists(self) -> bool:
@@ -71,7 +75,7 @@ class BronzeTable:
         self._update(adopted=Folder(self.spark, path).path, schema=self.spark.read.parquet(path).schema.jsonValue())
 
     def append(self, rows: DataFrame) -> Load:
-        """Land rows as a new load. They may add columns to the table, but not drop or retype any."""
+        """Land rows, if there are any, as a new load. They may add columns, but not drop or retype any."""
         state, schema = self._state(), rows.schema.toNullable()
         added = added_columns(self._schema(state), schema) if "schema" in state else ()
         if added:
@@ -81,7 +85,12 @@ class BronzeTable:
         path = f"{self.folder}/loads/{utc_clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         observation = Observation()
         rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
-        return Load(self.spark.read.schema(schema).parquet(path), observation.get["rows"], added)
+        if not (row_count := observation.get["rows"]):
+            Folder(self.spark, path).discard()
+        if self.catalog_name:
+            self._register()
+        landed = self.spark.read.schema(schema).parquet(path) if row_count else empty_table(self.spark, schema)
+        return Load(landed, row_count, added)
 
     def read(self, reaching: CursorValue | None = None) -> DataFrame:
         """The rows landed so far. With `reaching`, loads known to lie wholly below that value are not opened."""
@@ -97,10 +106,12 @@ class BronzeTable:
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """All rows, landed and yet to land, in batches of about `max_batch_bytes` if that is given."""
-        state = self._state()
-        reader = self.spark.readStream.schema(self._schema(state))
+        state, reader = self._state(), self.spark.readStream
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        if self.catalog_name:
+            return reader.table(self._register())
+        reader = reader.schema(self._schema(state))
         rows = reader.parquet(f"{literal_glob(self.folder)}/loads/*")
         if _ADOPTED in state:
             # As a pattern, the path may name a single file as well as a folder.
@@ -113,18 +124,50 @@ class BronzeTable:
         state = self._state()
         if state.get("driving_column") != driving_column:
             state = self.record_cursor(driving_column)
-        return max((cursor_from_text(text) for text in state["greatest"].values() if text), default=None)
+        return cursor_from_text(state["cursor"])
 
     def record_cursor(self, driving_column: str) -> State:
         """Confirm all loads, reading only those that have not been measured before."""
         state = self._state()
-        greatest = state["greatest"] if state.get("driving_column") == driving_column else {}
+        is_same_column = state.get("driving_column") == driving_column
+        greatest, cursor = (state["greatest"], state["cursor"]) if is_same_column else ({}, None)
+        measured = {}
         for name, path in self._loads(state).items():
             if name not in greatest:
                 load = self.spark.read.schema(self._schema(state)).parquet(path)
                 has_column = driving_column in load.columns
-                greatest[name] = cursor_to_text(greatest_value(load, driving_column) if has_column else None)
-        return self._update(driving_column=driving_column, greatest=greatest)
+                measured[name] = cursor_to_text(greatest_value(load, driving_column) if has_column else None)
+        if is_same_column and not measured:
+            return state
+        cursor = max(filter(None, [cursor, *measured.values()]), key=cursor_from_text, default=None)
+        return self._update(driving_column=driving_column, greatest=greatest | measured, cursor=cursor)
+
+    def rewind(self, driving_column: str, value: CursorValue) -> None:
+        """Let the next poll start at `value`, unless it would start lower anyway. Only later loads move it on."""
+        cursor = self.cursor(driving_column)
+        if cursor is not None and value < cursor:
+            self.record_cursor(driving_column)
+            self._update(cursor=cursor_to_text(value))
+
+    def _register(self) -> str:
+        """Create the catalog's table, or bring it up to date, and return its full name."""
+        state, name, folder = self._state(), ".".join(self.catalog_name), Folder(self.spark, f"{self.folder}/loads")
+        if _ADOPTED in state:
+            raise ConfigurationError(f"{name} cannot be one catalog table, because it reads an archive in place.")
+        if not self.spark.catalog.tableExists(name):
+            folder.create()
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_name[0]}")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self._schema(state).toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+                f"LOCATION {sql_text(folder.path)} TBLPROPERTIES ('{_OWNER}' = {sql_text(folder.path)})"
+            )
+        elif dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER) != folder.path:
+            raise ConfigurationError(f"The catalog already has a table {name} that does not belong to this lake.")
+        known = self.spark.table(name).columns
+        if added := [field for field in self._schema(state) if field.name not in known]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+        self.spark.catalog.refreshTable(name)
+        return name
 
     def _loads(self, state: State) -> dict[str, str]:
         folder = Folder(self.spark, f"{self.folder}/loads")

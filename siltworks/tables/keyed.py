@@ -1,23 +1,25 @@
-"""A stored table with one row per identity, which takes small changes without being rewritten.
+"""A stored table with one current row per identity, which takes small changes without being rewritten.
 
 The table is a base followed by patches of signed rows. Reading takes the base rows that no patch mentions, plus the
-last word of the patches. A large base is bucketed by identity, so neither reading nor looking rows up shuffles it.
+last word of the patches. A history has two partitions, its open and its closed versions. A large base is bucketed:
+current rows by key, and closed versions by key and sequence value, which spreads even the longest history.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.functions.columns import quoted_all, row_of, sql_text
-from siltworks.operators.joins import join_on
+from siltworks.functions.columns import quoted, quoted_all, row_of, working
+from siltworks.operators.joins import join_on, lookup
 from siltworks.operators.merge import SIGN
+from siltworks.operators.scd import END_AT
 from siltworks.runtime import tuning
-from siltworks.tables.stored import Part, StoredTable
+from siltworks.tables.buckets import HASH, Buckets, hash_of
+from siltworks.tables.stored import StoredTable
 
 # Patches are folded into the base once there are this many, or once they hold this share of its rows.
 MAX_PATCHES = 32
@@ -25,10 +27,16 @@ MAX_PATCHED_SHARE = 0.5
 # A table too small for MIN_BUCKETS is cheap to shuffle, and is stored without buckets.
 MIN_BUCKETS = 8
 MAX_BUCKETS = 65_536
+# The first of several keys chooses the bucket alone, as an order does for its lines, if no value has more rows.
+MAX_ROWS_PER_LEADING_KEY = 1000
+
+_OPEN, _CLOSED = "open", "closed"
+_VERSION = working("version")
+_ROW = working("row")
 
 
 class KeyedTable(StoredTable):
-    """The `identity` property, given with the first write, lists the columns that tell rows apart."""
+    """The first write gives the key columns as the property `identity`, and a history's sequence as `versioned_by`."""
 
     @property
     def identity(self) -> list[str]:
@@ -47,63 +55,61 @@ class KeyedTable(StoredTable):
         return changed_rows > MAX_PATCHED_SHARE * sum(base["rows"] for base in self.parts[:1])
 
     def read(self) -> DataFrame:
-        base, patches = self._read_base(), self.parts[1:]
-        if not patches:
-            return base
-        log, identity = self._read_patches(patches), quoted_all(self.identity)
-        untouched = self._filter(base, log.select(*identity), "anti")
-        if len(patches) > 1:
-            others = [name for name in [*base.columns, SIGN] if name not in self.identity]
-            last_word = F.max_by(row_of(others), row_of(["_version", SIGN]))
-            log = log.groupBy(*identity).agg(last_word.alias("_row")).select(*identity, "_row.*")
-        return untouched.unionByName(log.where(f"{SIGN} > 0").select(*quoted_all(base.columns)))
+        return self.current().unionByName(self.closed()) if self.properties.get("versioned_by") else self.current()
+
+    def current(self) -> DataFrame:
+        return self._rows(_OPEN)
+
+    def closed(self) -> DataFrame:
+        """The versions of a history that have ended."""
+        return self._rows(_CLOSED)
 
     def unmerged(self) -> StoredTable:
         """Base and patches as they were written, replaced rows included: cheap to read and good enough to sample."""
         return StoredTable(self.spark, self.folder, self.version, self.state)
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose identity occurs in `wanted`."""
-        return self._filter(self.read(), wanted.select(*quoted_all(self.identity)).distinct(), "semi")
+        """At least the current rows that agree with a row of `wanted` in the key columns that it has."""
+        names = [name for name in self.identity if name in wanted.columns]
+        if set(self._hashed(_OPEN)) <= set(names):
+            return self._rows(_OPEN, wanted.select(*quoted_all(self._hashed(_OPEN))).distinct())
+        keys = wanted.select(*quoted_all(names)).distinct()
+        return lookup(self.current(), keys, names, "semi", self.unmerged().read(), self.unmerged().row_count)
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The signed rows that lead from an earlier version to this one; None if the table was replaced since."""
         if self.parts and self.parts[0]["version"] > version:
             return None
-        return self._read_patches([part for part in self.parts if part["version"] > version]).drop("_version")
+        return self._read([part for part in self.parts if part["version"] > version], self._patch_schema).drop(_VERSION)
 
     def last_patch(self) -> DataFrame:
         """The signed rows with which `patch` made this version."""
-        return self._read_patches([part for part in self.parts if part["version"] == self.version]).drop("_version")
+        return self.changes_since(self.version - 1)
 
     def replace(self, rows: DataFrame, expected_rows: int = 0, **properties: Any) -> Self:
         """Store a new base. `expected_rows` is a rough size, which decides the number of buckets."""
-        names = (self.properties | properties)["identity"]
-        buckets = min(expected_rows // tuning(self.spark, "rowsPerBucket"), MAX_BUCKETS)
-        buckets = buckets if buckets >= MIN_BUCKETS else 0
-
-        def write_buckets(observed: DataFrame, path: str) -> None:
-            with self._catalog_name() as name:
-                observed.write.bucketBy(buckets, *names).sortBy(*names).saveAsTable(name, "parquet", path=path)
-
-        if buckets:
-            rows = rows.repartition(buckets, *quoted_all(names))
-        base = self._write(rows, write_buckets if buckets else None, null_identities=_count_nulls(names))
-        return self._commit(rows.schema, [base | {"buckets": buckets}], properties)
+        layout = self.properties | properties
+        buckets = Buckets(self.spark, min(expected_rows // tuning(self.spark, "rowsPerBucket"), MAX_BUCKETS))
+        if buckets.count < MIN_BUCKETS:
+            return self._commit(rows.schema, [self._write(rows, _partition(layout)) | {"buckets": 0}], properties)
+        hashed = _bucket_keys(rows, layout["identity"])
+        row_hash, order = hash_of(hashed), layout["identity"]
+        if layout.get("versioned_by"):
+            row_hash = F.when(F.isnull(END_AT), row_hash).otherwise(hash_of(_identity(layout, _CLOSED)))
+            order = [END_AT, *order]
+        base = self._write(buckets.spread(rows, row_hash), _partition(layout), partial(buckets.save, order=order))
+        return self._commit(rows.schema, [base | {"buckets": buckets.count, "hashed": hashed}], properties)
 
     def patch(self, changes: DataFrame, **properties: Any) -> Self:
         """Apply signed rows.
 
         An entering row replaces any row of its identity. The row that it replaces need only be given, as leaving,
-        where `row_count` and `changes_since` have to be exact.
+        in a history or where `row_count` and `changes_since` have to be exact.
         """
         if not self.parts:
             return self.replace(self.read()).patch(changes, **properties)
-        patch = self._write(
-            changes.withColumn("_version", F.lit(self.version + 1)),
-            null_identities=_count_nulls(self.identity),
-            growth=F.coalesce(F.sum(SIGN), F.lit(0)),
-        )
+        numbered = changes.withColumn(_VERSION, F.lit(self.version + 1))
+        patch = self._write(numbered, _partition(self.properties), growth=F.coalesce(F.sum(SIGN), F.lit(0)))
         return self._commit(self.schema, self.parts + ([patch] if patch["rows"] else []), properties)
 
     def compact_if_due(self) -> Self:
@@ -115,54 +121,54 @@ class KeyedTable(StoredTable):
 
     @property
     def _patch_schema(self) -> StructType:
-        return self.schema.add(SIGN, "integer").add("_version", "integer")
-
-    def _filter(self, rows: DataFrame, identities: DataFrame, how: str) -> DataFrame:
-        """Spark leaves the base in place only for plain equality, and only if the other side is split the same way."""
-        if self.buckets:
-            identities = identities.repartition(self.buckets, *quoted_all(self.identity))
-        has_nulls = any(part["null_identities"] for part in self.parts)
-        return join_on(rows, identities, self.identity, how, nulls_match=has_nulls)
-
-    def _read_patches(self, patches: Sequence[Part]) -> DataFrame:
-        return self._read(patches, self._patch_schema)
+        return self.schema.add(SIGN, "integer").add(_VERSION, "integer")
+
+    def _hashed(self, partition: str) -> list[str]:
+        return self.parts[0]["hashed"] if self.buckets and partition == _OPEN else _identity(self.properties, partition)
+
+    def _rows(self, partition: str, wanted: DataFrame | None = None) -> DataFrame:
+        filters = [] if wanted is None else [(wanted, "semi")]
+        patch_count = len(self._paths(self.parts[1:], [partition]))
+        if not patch_count:
+            return self._base(partition, filters)
+        log, names = self._read(self.parts[1:], self._patch_schema, [partition]), _identity(self.properties, partition)
+        if wanted is not None:
+            log = join_on(log, wanted, wanted.columns, "semi")
+        untouched = self._base(partition, [*filters, (log.select(*quoted_all(names)), "anti")])
+        if patch_count > 1:
+            others = [name for name in log.columns if name not in names]
+            last_word = F.max_by(row_of(others), row_of([_VERSION, SIGN])).alias(_ROW)
+            log = log.groupBy(*quoted_all(names)).agg(last_word).select(*quoted_all(names), f"{_ROW}.*")
+        return untouched.unionByName(log.where(f"{SIGN} > 0").select(*quoted_all(untouched.columns)))
+
+    def _base(self, partition: str, filters: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+        """A partition of the base after some semi and anti joins."""
+        buckets, paths = Buckets(self.spark, self.buckets), self._paths(self.parts[:1], [partition])
+        if buckets.count and paths:
+            rows = buckets.read(*paths, self.schema)
+            for others, how in filters:
+                rows = buckets.filter(rows, others, self._hashed(partition), how)
+            return rows.drop(HASH)
+        rows = self._read(self.parts[:1], self.schema, [partition])
+        for others, how in filters:
+            rows = join_on(rows, others, others.columns, how)
+        return rows
 
     def _sql(self) -> str:
         base, patches = self._read_sql(self.parts[:1], self.schema), self.parts[1:]
         if not patches:
             return base
-        identity, columns = quoted_all(self.identity), ", ".join(quoted_all(self.schema.names))
+        identity, columns = quoted_all(_identity(self.properties, _CLOSED)), ", ".join(quoted_all(self.schema.names))
         return f"""
             WITH base AS ({base}), log AS ({self._read_sql(patches, self._patch_schema)})
             SELECT * FROM base ANTI JOIN log ON {" AND ".join(f"base.{name} <=> log.{name}" for name in identity)}
             UNION ALL
-            SELECT _row.* FROM (
-                SELECT max_by(IF({SIGN} > 0, struct({columns}), NULL), struct(_version, {SIGN})) AS _row
+            SELECT {_ROW}.* FROM (
+                SELECT max_by(IF({SIGN} > 0, struct({columns}), NULL), struct({_VERSION}, {SIGN})) AS {_ROW}
                 FROM log GROUP BY {", ".join(identity)})
-            WHERE _row IS NOT NULL
+            WHERE {_ROW} IS NOT NULL
         """
 
-    def _read_base(self) -> DataFrame:
-        if not self.buckets:
-            return self._read(self.parts[:1], self.schema)
-        base, identity = self.parts[0], ", ".join(quoted_all(self.identity))
-        with self._catalog_name() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({identity}) SORTED BY ({identity}) INTO {self.buckets} BUCKETS "
-                f"LOCATION {sql_text(self._path(base))}"
-            )
-            return self.spark.table(name)
-
-    @contextmanager
-    def _catalog_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog, so lend it an external table entry. The files stay."""
-        name = f"siltworks_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
 
 def open_table(spark: SparkSession, folder: str) -> StoredTable:
     """Open a table without knowing whether it is keyed."""
@@ -170,5 +176,17 @@ def open_table(spark: SparkSession, folder: str) -> StoredTable:
     return KeyedTable(spark, folder, table.version, table.state) if "identity" in table.properties else table
 
 
-def _count_nulls(names: Sequence[str]) -> Column:
-    return F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in quoted_all(names))))
+def _identity(layout: dict[str, Any], partition: str) -> list[str]:
+    sequence = layout.get("versioned_by") if partition == _CLOSED else None
+    return list(dict.fromkeys([*layout["identity"], sequence])) if sequence else layout["identity"]
+
+
+def _partition(layout: dict[str, Any]) -> Column | None:
+    return F.when(F.isnull(END_AT), _OPEN).otherwise(_CLOSED) if layout.get("versioned_by") else None
+
+
+def _bucket_keys(rows: DataFrame, keys: list[str]) -> list[str]:
+    if len(keys) == 1:
+        return keys
+    sizes = rows.groupBy(quoted(keys[0])).agg(F.count("*").alias(_ROW))
+    return keys[:1] if sizes.where(F.col(_ROW) > MAX_ROWS_PER_LEADING_KEY).isEmpty() else keys

@@ -1,16 +1,19 @@
 """Where each table of a deployment lives."""
 
-import re
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from siltworks.files import Folder
+from siltworks.control.table import read_named_control
+from siltworks.errors import ConfigurationError
+from siltworks.files import Folder, child_folder
 from siltworks.functions.columns import quoted
 from siltworks.runtime import scratch_folder
 from siltworks.tables.bronze import BronzeTable
+from siltworks.tables.corrections import Corrections
 from siltworks.tables.keyed import KeyedTable, open_table
+from siltworks.tables.landing import Landing
 from siltworks.tables.silver import SilverSpec, SilverTable
 from siltworks.tables.stored import StoredTable
 
@@ -21,7 +24,9 @@ LOCATIONS = ("control", "specs", "bronze", "silver", "gold")
 class Lake:
     """The locations of the control table, the deployed specs and the three layers.
 
-    With a `catalog_schema`, runs also publish their silver and gold tables there as views, for SQL users.
+    With a `catalog_schema`, runs also publish their silver and gold tables there as views, for SQL users. With
+    `bronze_in_catalog`, each bronze table is a catalog table under the name that its control row gives. A
+    `control_table` names a catalog table that operators edit with SQL, in place of the one in `control_folder`.
     """
 
     spark: SparkSession
@@ -31,47 +36,64 @@ class Lake:
     silver_folder: str
     gold_folder: str
     catalog_schema: str | None = None
+    bronze_in_catalog: bool = False
+    control_table: str | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, **overrides: str | None) -> Self:
+    def under(cls, spark: SparkSession, root: str, **overrides: str | bool | None) -> Self:
         """The usual layout below one folder, with any field overridden by name."""
         folders = {f"{name}_folder": f"{root}/{name}" for name in LOCATIONS}
         return cls(spark, **(folders | overrides))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
+    def scratch(cls, spark: SparkSession, **overrides: str | bool | None) -> Self:
         """A new, empty lake in the session's shared scratch space."""
-        return cls.under(spark, scratch_folder(spark, "lake"))
+        return cls.under(spark, scratch_folder(spark, "lake"), **overrides)
 
     def control(self) -> StoredTable:
+        """The lake's own control table, for editing."""
+        if self.control_table:
+            raise ConfigurationError(f"The control table {self.control_table} is edited with SQL.")
         return StoredTable.open(self.spark, self.control_folder)
 
+    def read_control(self) -> DataFrame:
+        """The control rows as they are now. Later edits do not show in the result."""
+        return read_named_control(self.spark, self.control_table) if self.control_table else self.control().read()
+
     def specs(self) -> StoredTable:
         return StoredTable.open(self.spark, self.specs_folder)
 
+    def landing(self, destination: str) -> Landing:
+        folder = child_folder(self.bronze_folder, f"bronze_{destination}")
+        return Landing(self.spark, destination, folder, self.bronze_in_catalog)
+
     def bronze(self, destination: str) -> BronzeTable:
-        return BronzeTable(self.spark, destination, _table_folder(self.bronze_folder, f"bronze_{destination}"))
+        """The table in which the destination's polls land at present."""
+        return self.landing(destination).present()
 
     def source_quarantine(self, destination: str) -> BronzeTable:
         """The source rows that polls could not land because they have no driving value."""
-        folder = _table_folder(self.bronze_folder, f"quarantine_source_{destination}")
+        folder = child_folder(self.bronze_folder, f"quarantine_source_{destination}")
         return BronzeTable(self.spark, destination, folder)
 
     def silver(self, destination: str, spec: SilverSpec) -> SilverTable:
-        folder = _table_folder(self.silver_folder, f"silver_{destination}")
-        quarantine_folder = _table_folder(self.silver_folder, f"quarantine_bronze_{destination}")
-        return SilverTable(self.spark, folder, quarantine_folder, spec)
+        rows, quarantine, repairs, withdrawals = (
+            child_folder(self.silver_folder, f"{kind}_{destination}")
+            for kind in ("silver", "quarantine_bronze", "repairs", "withdrawn_polls")
+        )
+        corrections = Corrections(self.spark, repairs, withdrawals, spec.versioning, spec.keeps_history)
+        return SilverTable(self.spark, rows, quarantine, spec, corrections)
 
     def derived(self, name: str) -> StoredTable:
         """A table made from bronze beside the silver tables, such as a change feed."""
-        return StoredTable.open(self.spark, _table_folder(self.silver_folder, name))
+        return StoredTable.open(self.spark, child_folder(self.silver_folder, name))
 
     def gold(self, name: str) -> StoredTable:
-        return StoredTable.open(self.spark, _table_folder(self.gold_folder, name))
+        return StoredTable.open(self.spark, child_folder(self.gold_folder, name))
 
     def maintained(self, name: str) -> KeyedTable:
         """A gold table that streams keep up to date row by row."""
-        return KeyedTable.open(self.spark, _table_folder(self.gold_folder, name))
+        return KeyedTable.open(self.spark, child_folder(self.gold_folder, name))
 
     def publish(self, name: str, table: StoredTable) -> None:
         """Show this version of a table in the catalog, if the lake has a schema there."""
@@ -81,10 +103,11 @@ class Lake:
     def register_views(self) -> None:
         """Make every table, as it stands now, a temporary view under its own name, such as `silver_orders`."""
         for name in Folder(self.spark, self.bronze_folder).names():
-            BronzeTable(self.spark, name, f"{self.bronze_folder}/{name}").read().createOrReplaceTempView(quoted(name))
+            if (landing := Landing(self.spark, name, f"{self.bronze_folder}/{name}")).exists:
+                landing.read().createOrReplaceTempView(quoted(name))
         for name, table in self._stored_tables().items():
             if table.exists:
-                table.read().createOrReplaceTempView(quoted(name))
+                table.read_public().createOrReplaceTempView(quoted(name))
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table needs any more. The library itself never removes them."""
@@ -95,8 +118,3 @@ class Lake:
         for layer in (self.silver_folder, self.gold_folder):
             folders |= {name: f"{layer}/{name}" for name in Folder(self.spark, layer).names()}
         return {name: open_table(self.spark, folder) for name, folder in folders.items()}
-
-
-def _table_folder(layer: str, name: str) -> str:
-    """Names come from the control table, so anything that could alter a path is spelled out as its code point."""
-    return f"{layer}/" + re.sub(r"[^A-Za-z0-9_]", lambda match: f"-{ord(match[0]):x}-", name)

@@ -1,23 +1,31 @@
 """Silver: the current state (type 1) or full history (type 2) of one source table."""
 
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.errors import ConfigurationError
-from siltworks.functions.columns import column, quoted
+from siltworks.functions.columns import column, quoted, quoted_all
 from siltworks.functions.cursors import CursorValue, cursor_literal
 from siltworks.operators import merge, scd
-from siltworks.operators.merge import HistoryMerge
+from siltworks.operators.joins import join_on
+from siltworks.operators.merge import FIRST_CHANGE, HistoryMerge
 from siltworks.operators.scd import END_AT, START_AT, Versioning
-from siltworks.runtime import in_few_files, measure, run_together
+from siltworks.operators.slices import Slices
+from siltworks.runtime import in_few_files, materialize, measure, run_together
 from siltworks.tables.bronze import added_columns
+from siltworks.tables.corrections import Corrections, polled_between
 from siltworks.tables.keyed import KeyedTable
 from siltworks.tables.stored import StoredTable
 
+# Up to this many keys with late rows are broadcast to find their closed versions. More are joined by a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class SilverSpec:
@@ -30,10 +38,6 @@ class SilverSpec:
     def keeps_history(self) -> bool:
         return self.scd_type == 2
 
-    @property
-    def identity(self) -> list[str]:
-        return self.versioning.version_columns if self.keeps_history else list(self.versioning.keys)
-
     def without_repeated_keys(self) -> Self:
         return replace(self, versioning=replace(self.versioning, keys=tuple(dict.fromkeys(self.versioning.keys))))
 
@@ -78,6 +82,7 @@ class SilverTable:
     folder: str
     quarantine_folder: str
     spec: SilverSpec
+    corrections: Corrections
 
     @property
     def versioning(self) -> Versioning:
@@ -91,7 +96,7 @@ class SilverTable:
 
     def current(self, per: tuple[str, ...] | None = None) -> DataFrame:
         """The current row of each key, for either type. `per` guarantees one row per value of other columns."""
-        rows = scd.open_versions(self.read()) if self.spec.keeps_history else self.read()
+        rows = self.stored().current().drop(START_AT, END_AT)
         if per is None or per == self.versioning.keys:
             return rows
         return scd.current_state(rows, Versioning(per, self.versioning.sequence))
@@ -105,11 +110,11 @@ class SilverTable:
         stored = self.stored()
         return stored.row_count > 0 and not self._follows_spec(stored)
 
-    def progress_folder(self) -> str:
-        """Where the stream into this table keeps its checkpoint."""
+    def progress_folder(self, stream_no: int = 0) -> str:
+        """Where a stream into this table keeps its checkpoint. There is one for each place that bronze has had."""
         stored = self.stored()
         properties = stored.properties if self._follows_spec(stored) else self._next_generation(stored)
-        return f"{self.folder}/progress/{properties['generation']}"
+        return f"{self.folder}/progress/{properties['generation']}-{stream_no}"
 
     def prepare_for(self, changes: DataFrame) -> KeyedTable:
         """Create the table, or add the columns that `changes`, a batch or a stream, has gained. No row is rewritten."""
@@ -120,9 +125,9 @@ class SilverTable:
 
     def rebuild(self, changes: DataFrame) -> None:
         """Replace the table and its quarantine with what all of `changes` gives."""
-        stored, batch = self.stored(), _Batch.of(changes, self.versioning)
+        stored, batch = self.stored(), self._batch(changes)
         build = partial(self._build, stored, batch, **self._next_generation(stored))
-        run_together(self.spark, [build, partial(self._set_aside, batch, batch_id=0)])
+        run_together(self.spark, [build, partial(self._set_aside, batch, batch_id=0, stream_no=0)])
 
     def request_rebuild(self) -> None:
         """Make the next stream run rebuild the table from all of bronze. Until then the rows stay readable."""
@@ -130,19 +135,24 @@ class SilverTable:
         if stored.exists:
             stored.set_properties(spec=None)
 
-    def merge(self, rows: DataFrame, batch_id: int) -> int:
+    def merge(self, rows: DataFrame, batch_id: int, stream_no: int = 0) -> int:
         """Fold one stream batch in and return its row count. Delivering the batch again changes no row.
 
         A batch that is small next to the table becomes a patch; a large one is folded into a new base.
         """
-        stored, batch = self.prepare_for(rows), _Batch.of(rows, self.versioning)
-        run_together(self.spark, [partial(self._fold, stored, batch), partial(self._set_aside, batch, batch_id)])
+        stored, batch = self.prepare_for(rows), self._batch(rows)
+        set_aside = partial(self._set_aside, batch, batch_id, stream_no)
+        run_together(self.spark, [partial(self._fold, stored, batch), set_aside])
         return batch.row_count
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Fold a batch of any size in as a patch, and return the signed rows that it changed."""
         self._require_spec()
-        return self._patch(self.prepare_for(rows), _Batch.of(rows, self.versioning)).last_patch()
+        return self._patch(self.prepare_for(rows), self._batch(rows)).last_patch()
+
+    def changes_by(self, rows: DataFrame) -> DataFrame:
+        """The signed rows that `upsert` would store."""
+        return self._changes(self.stored(), self._batch(rows))
 
     def resync(self, snapshot: DataFrame) -> DataFrame:
         """Make a type 1 table equal to a full snapshot of its source, and return the signed rows that changed."""
@@ -157,6 +167,30 @@ class SilverTable:
         closings = merge.deletions(stored.read(), snapshot, self.versioning, taken_at)
         return stored.patch(closings, has_deletions=True).last_patch()
 
+    def withdraw(self, landed: DataFrame, since: datetime, until: datetime) -> DataFrame:
+        """Make the table as if the polls of a period had never `landed`, and return the signed rows that changed."""
+        self.corrections.withdraw(since, until)
+        if (quarantine := self.quarantine()).exists:
+            quarantine.replace(self.corrections.without_withdrawn(quarantine.read()))
+        return self.restate(landed, landed.where(polled_between(since, until)))
+
+    def restate(self, landed: DataFrame, touched: DataFrame) -> DataFrame:
+        """Work the keys in `touched` out again from all that has `landed`, and return the signed rows that changed.
+
+        This is how a new correction takes effect, so the table is then just what a rebuild would make it.
+        """
+        self._require_spec()
+        stored, names = self.stored(), self.versioning.keys
+        keys, _ = materialize(touched.select(*quoted_all(names)).distinct())
+        corrected = self.corrections.with_repaired_rows(self.corrections.screen(join_on(landed, keys, names, "semi")))
+        changes, figures = materialize(join_on(corrected, keys, names, "semi"))
+        before, after = join_on(stored.read(), keys, names, "semi"), self._rows_from(changes, figures["rows"])
+        has_deletions = stored.properties["has_deletions"] or self.corrections.has_repairs
+        return stored.patch(merge.differences(before, after), has_deletions=has_deletions).last_patch()
+
+    def _batch(self, rows: DataFrame) -> _Batch:
+        return _Batch.of(self.corrections.screen(rows), self.versioning)
+
     def _fold(self, stored: KeyedTable, batch: _Batch) -> None:
         if not self._follows_spec(stored):
             self._build(stored, batch, **self._next_generation(stored))
@@ -168,13 +202,15 @@ class SilverTable:
             self._patch(stored, batch)
 
     def _build(self, stored: KeyedTable, batch: _Batch, **properties: Any) -> None:
-        if self.spec.keeps_history:
-            slices = scd.version_slices(batch.rows, self.versioning, batch.sequenced_count)
-            rows = scd.history(batch.rows, self.versioning, slices=slices)
-        else:
-            rows = scd.current_state(batch.rows, self.versioning)
+        rows = self._rows_from(self.corrections.with_repaired_rows(batch.rows), batch.sequenced_count)
         stored.replace(rows, batch.row_count, **properties)
 
+    def _rows_from(self, changes: DataFrame, row_count: int) -> DataFrame:
+        if not self.spec.keeps_history:
+            return scd.current_state(changes, self.versioning)
+        slices = scd.version_slices(changes, self.versioning, row_count)
+        return self.corrections.close_deleted(scd.history(changes, self.versioning, slices=slices))
+
     def _merged(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
         rows = stored.read()
         if not self.spec.keeps_history:
@@ -185,32 +221,47 @@ class SilverTable:
     def _patch(self, stored: KeyedTable, batch: _Batch) -> KeyedTable:
         """Merge only the stored rows that the batch can reach, and write only those that change."""
         stored = stored.compact_if_due()
-        changes = self._history_changes if self.spec.keeps_history else self._state_changes
-        return stored.patch(changes(stored, batch))
+        return stored.patch(self._changes(stored, batch))
 
-    def _state_changes(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
-        rows = stored.rows_matching(batch.rows)
+    def _changes(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
+        current = stored.rows_matching(batch.rows)
         if isinstance(batch.least_key, CursorValue):
             key = column(self.versioning.keys[0])
             in_range = key.between(cursor_literal(batch.least_key), cursor_literal(batch.greatest_key))
-            rows = rows.where(key.isNull() | in_range)
-        return merge.state_changes(rows, batch.rows, self.versioning)
-
-    def _history_changes(self, stored: KeyedTable, batch: _Batch) -> DataFrame:
-        recent = stored.read()
-        if isinstance(batch.first_sequence, CursorValue):
-            recent = scd.lasting_until(recent, cursor_literal(batch.first_sequence))
-        slices = merge.merge_slices(recent, batch.rows, self.versioning, stored.row_count + batch.row_count)
-        rows = merge.reachable_versions(recent, batch.rows, self.versioning, slices)
+            current = current.where(key.isNull() | in_range)
+        if not self.spec.keeps_history:
+            return merge.state_changes(current, batch.rows, self.versioning)
+        closed, slices = self._closed_within_reach(stored, batch, current)
+        rows = current.unionByName(closed)
         return HistoryMerge(rows, batch.rows, self.versioning, slices, stored.properties["has_deletions"]).changes()
 
-    def _set_aside(self, batch: _Batch, batch_id: int) -> None:
+    def _closed_within_reach(self, stored: KeyedTable, batch: _Batch, current: DataFrame) -> tuple[DataFrame, Slices]:
+        """The closed versions that the batch can change, and the cuts for merging it with them.
+
+        For a large table it pays to find the keys with late rows first: only they matter, and they are usually few.
+        """
+        firsts, earliest, are_few = merge.first_changes(batch.rows, self.versioning), batch.first_sequence, False
+        if stored.buckets:
+            late = merge.late_changes(firsts, current, self.versioning, stored.properties["has_deletions"])
+            firsts, figures = materialize(late)
+            earliest = measure(firsts, earliest=f"min({FIRST_CHANGE})")["earliest"]
+            are_few = figures["rows"] <= MAX_BROADCAST_KEYS
+        closed = stored.closed()
+        if isinstance(earliest, CursorValue | None):
+            closed = closed.where(F.col(END_AT) >= cursor_literal(earliest))
+        slices = merge.merge_slices(closed, batch.rows, self.versioning, stored.row_count + batch.row_count)
+        if are_few:
+            uncut = Slices(self.versioning.keys)
+            return merge.reachable_versions(closed, F.broadcast(firsts), self.versioning, uncut), slices
+        return merge.reachable_versions(closed, firsts, self.versioning, slices), slices
+
+    def _set_aside(self, batch: _Batch, batch_id: int, stream_no: int) -> None:
         quarantine, rows = self.quarantine(), in_few_files(scd.unsequenced(batch.rows, self.versioning))
-        has_rows = batch.sequenced_count < batch.row_count
-        if batch_id == 0 and quarantine.exists:
-            quarantine.replace(rows, batch_id=batch_id)
-        elif has_rows and not quarantine.has_batch(batch_id):
-            quarantine.append(rows, batch_id=batch_id)
+        last_batches, this_batch = quarantine.properties.get("last_batches", {}), {str(stream_no): batch_id}
+        if batch_id == stream_no == 0 and quarantine.exists:
+            quarantine.replace(rows, last_batches=this_batch)
+        elif batch.sequenced_count < batch.row_count and last_batches.get(str(stream_no), -1) < batch_id:
+            quarantine.append(rows, last_batches=last_batches | this_batch)
 
     def _schema_for(self, changes: DataFrame) -> StructType:
         schema = StructType([changes.schema[name] for name in self.versioning.source_columns(changes)])
@@ -225,9 +276,10 @@ class SilverTable:
     def _next_generation(self, stored: KeyedTable) -> dict[str, Any]:
         return {
             "spec": self.spec.as_json(),
-            "identity": self.spec.identity,
+            "identity": list(self.versioning.keys),
+            "versioned_by": self.versioning.sequence if self.spec.keeps_history else None,
             "generation": stored.properties.get("generation", 0) + 1,
-            "has_deletions": False,
+            "has_deletions": self.corrections.has_repairs,
         }
 
     def _require_spec(self, scd_type: int | None = None) -> None:

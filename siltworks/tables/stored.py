@@ -10,18 +10,20 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltworks.errors import MissingTableError
 from siltworks.files import Folder
-from siltworks.functions.columns import column, quoted, sql_text
+from siltworks.functions.columns import column, public_names, quoted, quoted_all, sql_text, working
 from siltworks.runtime import empty_table
 from siltworks.tables.state import State, load_state, save_state
 
 Part = dict[str, Any]
 
+_PARTITION = working("partition")
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -66,9 +68,22 @@ class StoredTable:
     def row_count(self) -> int:
         return sum(part["rows"] for part in self.parts)
 
+    @property
+    def last_write(self) -> str | None:
+        """Differs between two versions if their rows do."""
+        return self.parts[-1]["folder"] if self.parts else None
+
     def read(self) -> DataFrame:
         return self._read(self.parts, self.schema)
 
+    def read_public(self) -> DataFrame:
+        """The rows without the columns that the library keeps for itself."""
+        return self.read().select(*quoted_all(public_names(self.schema.names)))
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows appended under these values, as text, of `partition`. The other folders are not opened."""
+        return self._read(self.parts, self.schema, partitions)
+
     def reset(self, schema: StructType, **properties: Any) -> Self:
         """Store an empty table with the given schema."""
         return self._commit(schema, [], properties)
@@ -80,9 +95,9 @@ class StoredTable:
         """Store `rows` in place of all rows. Properties that are not given keep their values."""
         return self._commit(rows.schema, [self._write(rows)], properties)
 
-    def append(self, rows: DataFrame, **properties: Any) -> Self:
-        """Add rows. They and the `properties` become visible together."""
-        return self._commit(rows.schema, [*self.parts, self._write(rows)], properties)
+    def append(self, rows: DataFrame, partition: Column | None = None, **properties: Any) -> Self:
+        """Add rows, in a folder for each value of `partition`. They and the `properties` become visible together."""
+        return self._commit(rows.schema, [*self.parts, self._write(rows, partition)], properties)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write with this `batch_id` property, or a later one, has been made."""
@@ -94,15 +109,11 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, name: str, values: Sequence[str], **properties: Any) -> Self:
         """Replace the rows whose column `name`, as text, is one of `values`. Each value has a folder of its own."""
         text, slots = column(name).cast("string"), {f"slot{i}": value for i, value in enumerate(values)}
-
-        def write(observed: DataFrame, path: str) -> None:
-            slot_of_row = F.coalesce(*(F.when(text == value, slot) for slot, value in slots.items()))
-            observed.withColumn("partition", slot_of_row).write.partitionBy("partition").parquet(path)
-
-        written = self._write(rows, write, **{slot: F.count_if(text == value) for slot, value in slots.items()})
+        slot_of_row = F.coalesce(*(F.when(text == value, slot) for slot, value in slots.items()))
+        written = self._write(rows, slot_of_row, **{slot: F.count_if(text == value) for slot, value in slots.items()})
         kept = [part for part in self.parts if part["partition"] not in values]
         added = [
-            {"folder": f"{written['folder']}/partition={slot}", "rows": written[slot], "partition": value}
+            {"folder": f"{written['folder']}/{_PARTITION}={slot}", "rows": written[slot], "partition": value}
             for slot, value in slots.items()
             if written[slot]
         ]
@@ -117,7 +128,8 @@ class StoredTable:
 
     def publish(self, view_name: str) -> None:
         """Point a catalog view, with the table's comment, at this version. Reading it needs nothing but Spark."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} COMMENT {sql_text(self.comment or '')} AS {self._sql()}")
+        query = f"SELECT {', '.join(quoted_all(public_names(self.schema.names)))} FROM ({self._sql()})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} COMMENT {sql_text(self.comment or '')} AS {query}")
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version no longer needs. They may be removed while no job is running."""
@@ -125,13 +137,17 @@ class StoredTable:
         used = {part["folder"].split("/")[0] for part in self.parts}
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
-    def _path(self, part: Part) -> str:
-        return f"{self.folder}/data/{part['folder']}"
+    def _paths(self, parts: Sequence[Part], partitions: Collection[str] | None = None) -> list[str]:
+        paths = []
+        for part in parts:
+            folder = f"{self.folder}/data/{part['folder']}"
+            wanted = [value for value in part.get("partitions", ()) if partitions is None or value in partitions]
+            paths += [f"{folder}/{_PARTITION}={value}" for value in wanted] if "partitions" in part else [folder]
+        return paths
 
-    def _read(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
+    def _read(self, parts: Sequence[Part], schema: StructType, partitions: Collection[str] | None = None) -> DataFrame:
+        paths = self._paths(parts, partitions)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def _sql(self) -> str:
         return self._read_sql(self.parts, self.schema)
@@ -146,19 +162,26 @@ class StoredTable:
 
         queries = [
             f"SELECT {columns(self.spark.read.parquet(path).columns)} FROM parquet.{quoted(path)}"
-            for path in map(self._path, parts)
+            for path in self._paths(parts)
         ]
         return " UNION ALL ".join(queries) or f"SELECT {columns(())} WHERE false"
 
-    def _write(self, rows: DataFrame, write: Callable[[DataFrame, str], None] | None = None, **metrics: Column) -> Part:
+    def _write(
+        self,
+        rows: DataFrame,
+        partition: Column | None = None,
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+        **metrics: Column,
+    ) -> Part:
         part = {"folder": f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}", "version": self.version + 1}
-        observation = Observation()
+        [path], observation = self._paths([part]), Observation()
         metrics = {"rows": F.count("*"), **metrics}
         observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-        if write:
-            write(observed, self._path(part))
+        if partition is None:
+            save(observed.write, path)
         else:
-            observed.write.parquet(self._path(part))
+            save(observed.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION), path)
+            part["partitions"] = [name.removeprefix(f"{_PARTITION}=") for name in Folder(self.spark, path).names()]
         return part | observation.get
 
     def _commit(self, schema: StructType, parts: list[Part], properties: dict[str, Any]) -> Self:

@@ -16,7 +16,7 @@ from tests.support import LARGE_TABLE_SETTINGS, session_settings
 # Every example runs Spark jobs, so there are few of them and a failing one is reported without shrinking.
 settings.register_profile(
     "spark",
-    max_examples=4,
+    max_examples=8,
     deadline=None,
     derandomize=True,
     database=None,
@@ -48,6 +48,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -59,6 +59,10 @@ def test_further_gold_tables_and_live_views_can_be_queried_by_name(spark, root,
         ("reconcile", "keep"),
         ("ingest --lookback-minutes 60", "destination=orders, status=polled, rows_landed=0"),
         ("transform --rebuild orders --gold-tables", "table_name=silver_orders, status=refreshed, rows_read=6"),
+        ("ingest --table-lookback-minutes orders=5", "destination=orders, status=polled, rows_landed=0"),
+        ("repair orders --gold-tables", "table_name=silver_orders, inserted=0, updated=0, deleted=0"),
+        ("rewind order_lines 00", ""),
+        ("withdraw orders --since 2020-01-01 --until 2020-01-02 --gold-tables", ""),
         ("audit balance", "bronze_order_lines"),
         ("unused-folders", "/specs/data/"),
     ],
@@ -68,6 +72,13 @@ def test_commands_print_what_they_found(root, capsys, command, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_a_dry_run_shows_which_field_would_change(root, capsys):
+    run("edit-table products --driving-column ChangedOn", root)
+    run("reconcile", root)
+    run("edit-table products --driving-column ModifiedDate", root)
+    assert "|driving_column|change|ModifiedDate|ChangedOn|" in capsys.readouterr().out
+
+
 def test_a_ready_made_job_reads_the_lakes_bronze(spark, root, tmp_path):
     main(["job", "silver.change_dedup", str(root), "--output", f"{tmp_path}/result"])
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), [(*row, 1) for row in shop.CURRENT_ORDERS])
@@ -78,6 +89,8 @@ def test_a_ready_made_job_reads_the_lakes_bronze(spark, root, tmp_path):
     [
         (f"add-table Orders --source Shop attic Orders {TABLES['orders']}", "destination_taken"),
         ("edit-table invoices --no-enabled", "No control row"),
+        ("rewind orders yesterday", "not a value like the cursor"),
+        ("repair invoices", "it has no control row"),
         ("daily --spec ingest-test", "No deployed spec"),
     ],
 )

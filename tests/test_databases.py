@@ -16,6 +16,7 @@ from siltworks.runtime import small_table
 from siltworks.sales.tables import control_requests
 from siltworks.sources.connections import define_connection, open_source, scan_table
 from siltworks.sources.jdbc import JdbcTable
+from siltworks.tables.bronze import BronzeTable
 from tests import shop
 from tests.support import assert_rows, rows_of
 
@@ -132,6 +133,34 @@ def test_a_poll_that_loses_its_connection_is_made_again(spark, lake, database, m
             run_ingestion(lake, LIVE_SPEC, settings=settings)
 
 
+def test_a_read_that_fails_inside_a_running_task_is_made_again(spark, lake, database, monkeypatch):
+    deploy(lake, LIVE_SPEC, CONNECTION, control_requests(spark, "orders", database=database.name))
+    apply_list(lake.control().read(), lake.specs(), LIVE_SPEC)
+    database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1')")
+    append, failures = BronzeTable.append, []
+
+    def locked_out_once(table, rows):
+        if failures or table.folder != lake.bronze("orders").folder:
+            return append(table, rows)
+        # The ranges are planned by now, so it is the tasks that run into the lock.
+        blocker = database.connect()
+        blocker.setAutoCommit(False)
+        blocker.createStatement().execute('LOCK TABLE "dbo"."Orders" IN EXCLUSIVE MODE')
+        try:
+            return append(table, rows)
+        except Py4JJavaError as error:
+            failures.append(str(error))
+            raise
+        finally:
+            blocker.rollback()
+            blocker.close()
+
+    monkeypatch.setattr(BronzeTable, "append", locked_out_once)
+    run_ingestion(lake, LIVE_SPEC, settings=PollSettings(pause=timedelta(0)))
+    assert "Job aborted due to stage failure" in failures[0]
+    assert_rows(lake.bronze("orders").read().drop("polled_at"), shop.CURRENT_ORDERS)
+
+
 @pytest.mark.parametrize(
     ("changed", "error"),
     [

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import Job, assert_matches_sql, running, selected
 
-MODULES = ["runs", "streams", "silver", "history", "gold", "analytics", "quality", "control", "extraction", "upkeep"]
+MODULES = "corrections runs streams silver history gold analytics quality control extraction upkeep".split()
 
 
 def jobs_with_their_sql() -> Iterator[tuple[Job, str | None]]:

@@ -43,6 +43,12 @@ def test_one_bulk_import_hardly_moves_the_forecast(spark, import_day):
     assert [forecast for _, forecast, _ in rows_of(days)] == pytest.approx([10] * 7, abs=1)
 
 
+def test_a_forecast_learns_from_less_than_a_week(spark):
+    orders = spark.range(9).selectExpr("IF(id < 6, DATE '2024-04-01', DATE '2024-04-02') AS OrderDate")
+    days = sorted(rows_of(models.forecast_daily_orders(orders, date(2024, 4, 1), date(2024, 4, 3), 7)))
+    assert [forecast for _, forecast, _ in days] == [3, 3, 3, 3, 6, 3, 0]
+
+
 def test_repeat_scores_rank_and_add_up_well_without_seeing_the_outcome(spark, large_dir):
     customers = analytics.repeat_order_scores(spark, large_dir).toPandas()
     reorders, others = customers.reordered.sum(), (~customers.reordered).sum()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from siltworks.jobs import analytics, extraction, history, silver
+from siltworks.jobs import analytics, extraction, history, quality, silver
 from siltworks.jobs.data import LAST_DAY, DataFolder
 from siltworks.sales import gold
 from tests.support import plan_of, session_settings
@@ -17,7 +17,13 @@ def plan(spark, data_root):
 
 @pytest.mark.parametrize(
     "job",
-    [silver.change_dedup, silver.scd2_history, history.customers_as_of, history.scd2_tracked_columns],
+    [
+        silver.change_dedup,
+        silver.scd2_history,
+        history.customers_as_of,
+        history.scd2_tracked_columns,
+        quality.source_silver_reconciliation,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_versions_are_found_with_one_shuffle(plan, job):

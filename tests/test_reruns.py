@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from siltworks.jobs import extraction, gold, history
+from siltworks.streaming.replay import split_by_landing
 from tests.support import assert_rows, rows_of
 
 
@@ -25,6 +26,15 @@ def test_a_change_feed_gains_only_the_polls_that_it_lacks(spark, awkward_dir, la
     assert_rows(feed, rows_of(history.silver_change_feed(spark, awkward_dir)))
 
 
+def test_a_later_change_feed_run_needs_only_the_new_polls_of_bronze(spark, awkward_dir, lake, tmp_path):
+    bronze = spark.read.parquet(f"{awkward_dir}/bronze_orders.parquet")
+    for number, polls in enumerate(split_by_landing(bronze, [date(2024, 7, 1), date(2024, 10, 1), date(2024, 12, 1)])):
+        polls.write.parquet(f"{tmp_path}/{number}/bronze_orders.parquet")
+        feed = history.silver_change_feed(spark, f"{tmp_path}/{number}", lake)
+    assert_rows(feed, rows_of(history.silver_change_feed(spark, awkward_dir)))
+    assert set(history.silver_change_feed(spark, awkward_dir, lake).inputFiles()) == set(feed.inputFiles())
+
+
 def test_redoing_one_day_of_a_backfill_rewrites_only_that_day(spark, awkward_dir, lake):
     day = date(2024, 10, 31)
     whole = gold.gold_daily_volume_backfill(spark, awkward_dir, lake)

@@ -42,7 +42,7 @@ def built(spark, batch):
 
 @both_types
 @pytest.mark.parametrize("tuning", [{}, LARGE_TABLE_SETTINGS], ids=["small", "large"])
-@settings(max_examples=2)
+@settings(max_examples=3)
 @given(seed=st.integers())
 def test_any_split_order_and_repeat_of_batches_equals_one_rebuild(spark, batch, scd_type, tuning, seed):
     chance = random.Random(seed)

@@ -1,6 +1,7 @@
 """Streams resume from their saved progress, and a batch that is delivered twice changes nothing."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
@@ -15,6 +16,7 @@ from siltworks.sales.views import LiveCustomerSummary, LiveDailyVolume, LiveOrde
 from siltworks.streaming import feeds
 from siltworks.streaming.silver import refresh_silver
 from siltworks.tables.silver import SilverSpec
+from siltworks.tables.stored import StoredTable
 from tests import shop
 from tests.shop import april, order
 from tests.support import assert_rows, failing_after_each_batch, rows_of, session_settings
@@ -85,6 +87,24 @@ def test_the_change_rate_counts_a_version_once_however_often_it_lands(lake):
     assert_rows(figures.latest().read(), [(april(1), 6, 4, april(5), april(6)), (april(4), 1, 1, april(6), april(6))])
 
 
+@pytest.mark.parametrize(
+    ("feed", "driven_by"), [(feeds.forward_distinct, ORDERS.sequence), (feeds.monitor_change_rate, ORDERS)]
+)
+def test_a_very_late_row_opens_only_the_range_that_it_touches(spark, lake, monkeypatch, feed, driven_by):
+    monthly = [(month, 1, DAY, None, "placed", datetime(2023, month, 1)) for month in range(1, 13)]
+    read_partitions, opened = StoredTable.read_partitions, []
+
+    def noting_files(table, partitions):
+        opened.extend(read_partitions(table, partitions).inputFiles())
+        return read_partitions(table, partitions)
+
+    monkeypatch.setattr(StoredTable, "read_partitions", noting_files)
+    for rows in (monthly, [monthly[0], monthly[-1]]):
+        shop.land(lake, "orders", rows)
+        feed(lake.bronze("orders"), driven_by, lake.derived("output"))
+    assert_rows(spark.read.parquet(*opened).select("OrderId"), [(1,), (12,)])
+
+
 def test_each_row_is_stamped_once_with_the_version_of_its_time(spark, lake):
     customers, output = lake.silver("customers", SPECS["customers"]), lake.derived("stamped")
     customers.rebuild(shop.table(spark, "customers", MANY_CUSTOMERS + [row[:3] for row in shop.CUSTOMER_HISTORY]))
@@ -105,7 +125,7 @@ def test_each_row_is_stamped_once_with_the_version_of_its_time(spark, lake):
 
 
 def test_live_totals_take_back_what_corrected_orders_contributed(lake):
-    summary, volume = LiveCustomerSummary(lake), LiveDailyVolume(lake)
+    summary, volume = LiveCustomerSummary(lake), LiveDailyVolume(lake, shop.AS_OF)
     shop.land(lake, "customers", MANY_CUSTOMERS)
     shop.land(lake, "orders", [*MANY_ORDERS, order(1, None, date(2024, 4, 3), 5, modified=1)])
     summary.run()
@@ -120,21 +140,37 @@ def test_live_totals_take_back_what_corrected_orders_contributed(lake):
     volume.run()
 
     orders, customers = (lake.silver(name, SPECS[name]).current() for name in ("orders", "customers"))
-    assert_rows(summary.summary(), rows_of(gold.customer_order_summary(orders, customers)))
-    assert_rows(volume.trailing(shop.AS_OF), [(DAY, 30, 29)])
-    assert all(len(lake.maintained(view.name).parts) > 1 for view in (summary, volume))
+    assert_rows(summary.read(), rows_of(gold.customer_order_summary(orders, customers)))
+    assert_rows(volume.read(), [(DAY, 30, 29)])
+    assert all(len(view.stored().parts) > 1 for view in (summary, volume))
+
+
+def test_live_views_publish_just_the_gold_rows_after_each_batch(spark, lake):
+    lake = replace(lake, catalog_schema="default")
+    shop.land(lake, "customers", [row for load in shop.CUSTOMER_LOADS for row in load])
+    shop.land(lake, "orders", [row for load in shop.ORDER_LOADS for row in load])
+    with failing_after_each_batch():
+        LiveDailyVolume(lake, shop.AS_OF).run()
+    for published in (lake.gold(LiveDailyVolume.name).read(), spark.table(f"default.{LiveDailyVolume.name}")):
+        assert published.dtypes == [("OrderDate", "date"), ("order_count", "bigint"), ("revenue", "decimal(28,2)")]
+        assert_rows(published, shop.DAILY_VOLUME)
+
+    LiveDailyVolume(lake, date(2024, 4, 11)).run()
+    assert_rows(spark.table(f"default.{LiveDailyVolume.name}"), shop.DAILY_VOLUME[1:])
+    LiveCustomerSummary(lake).run()
+    assert_rows(spark.table(f"default.{LiveCustomerSummary.name}"), shop.CUSTOMER_SUMMARY)
 
 
 def test_a_small_view_is_compacted_without_reading_silver_again(lake, monkeypatch):
-    volume = LiveDailyVolume(lake)
+    volume = LiveDailyVolume(lake, shop.AS_OF)
     shop.land(lake, "orders", MANY_ORDERS)
     volume.run()
     monkeypatch.setattr(volume, "compute", lambda _: pytest.fail("the view was recomputed"))
     for order_id in (1, 2):
         shop.land(lake, "orders", [order(order_id, 1, DAY, 5, modified=1)])
         volume.run()
-    assert len(lake.maintained(volume.name).parts) == 2
-    assert_rows(volume.trailing(shop.AS_OF), [(DAY, 32, 40)])
+    assert len(volume.stored().parts) == 2
+    assert_rows(volume.read(), [(DAY, 32, 40)])
 
 
 def test_live_order_lines_follow_late_headers_and_deleted_lines(spark, lake):
@@ -155,4 +191,4 @@ def test_a_live_view_does_not_rebuild_silver_to_suit_itself(spark, lake):
     shop.land(lake, "orders", MANY_ORDERS)
     lake.silver("orders", SilverSpec(ORDERS, scd_type=2)).rebuild(lake.bronze("orders").read())
     with pytest.raises(ConfigurationError, match="silver_orders"):
-        LiveDailyVolume(lake).run()
+        LiveDailyVolume(lake, shop.AS_OF).run()
