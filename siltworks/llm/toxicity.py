@@ -100,7 +100,8 @@ class ToxicityClassifier:
         gets that class, and with none every text scores 0.
         """
         drawn = training.draw_examples(docs, labels, label, max_examples, key, text)
-        once = drawn.groupBy("id", "label").agg(F.max(whole_text("text")).alias("text"))
+        # Copies count once, or every rare word of a much-copied text would look like evidence.
+        once = drawn.groupBy(whole_text("text").alias("text"), "label").agg(F.min("id").alias("id"))
         examples, _ = materialize(once.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_LEXICON_FOLDS))))
         counts = TermCounts.gather(examples, _LEXICON_FOLDS, max_terms)
 
