@@ -176,7 +176,7 @@ def earlier_row_fates(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """
     is_history, sequence = END_AT in changes.columns, column(versioning.sequence)
     end = F.col(END_AT) if is_history else F.lit(None).cast(changes.schema[versioning.sequence].dataType)
-    row = row_order(changes, versioning.source_columns(changes))
+    row = row_order(changes, versioning.source_columns(changes.drop(SIGN)))
     state = F.struct(sequence.alias("sequence"), end.alias("end"), row.alias("row"))
     pairs = changes.groupBy(*quoted_all(versioning.version_columns if is_history else versioning.keys)).agg(
         F.max(F.when(F.col(SIGN) < 0, state)).alias(_OLD), F.max(F.when(F.col(SIGN) > 0, state)).alias(_NEW)
