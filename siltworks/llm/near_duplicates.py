@@ -5,6 +5,9 @@
    takes linear time, and joins most of a group of near copies however large it is.
 3. Where a bucket still holds several components, all members outside the largest are compared with all others, in
    tiles. So no bucket is capped, and pairs that are connected already are not looked at.
+
+Boilerplate fills a few buckets with a fixed share of the corpus. Before such a crowded bucket is tiled, a count of
+shingles takes out the members that have too many of their own to reach the threshold with any other.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column
@@ -33,7 +36,8 @@ class Similarity:
     """Documents are linked if the Jaccard similarity of their sets of `shingle_words` words reaches `threshold`.
 
     Sketches rule a pair out only if their estimate is `error_margin` standard errors too low. A block of a tile holds
-    about `block_documents` documents, or fewer if they have more than `block_shingles` between them.
+    about `block_documents` documents, or fewer if they have more than `block_shingles` between them. A bucket is
+    crowded if more than `crowded_blocks` blocks would have to meet each other; the number changes no result.
     """
 
     threshold: float = 0.75
@@ -42,13 +46,14 @@ class Similarity:
     error_margin: float = 4.5
     block_documents: int = 256
     block_shingles: int = 500_000
+    crowded_blocks: int = 32
 
     @property
     def most_differing_bits(self) -> int:
         least = self.threshold - self.error_margin * self.sketcher.standard_error(self.threshold)
         return int(np.flatnonzero(self.sketcher.similarity(np.arange(self.sketcher.bits + 1)) >= least)[-1])
 
-    def is_reached(self, shared: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
+    def is_reached[Counts: (np.ndarray, Column)](self, shared: Counts, size_sums: Counts) -> Counts:
         """In whole numbers, so that a pair exactly at the threshold counts."""
         ratio = Fraction(self.threshold).limit_denominator(1_000_000)
         return shared * ratio.denominator >= (size_sums - shared) * ratio.numerator
@@ -72,7 +77,7 @@ def find_near_duplicates(
 
     members = _bucket_members(originals)
     components = tree_roots(_links_to_firsts(members, originals, texts, similarity))
-    contested = _contested_tiles(with_root(members, "id", components, "component"), originals, similarity)
+    contested = _contested_tiles(with_root(members, "id", components, "component"), originals, texts, similarity)
     components = connected_components(_links_within_tiles(contested, texts, similarity), known=components)
 
     copies = summaries.join(originals.select("fingerprint", F.col("id").alias("original")), "fingerprint", "left")
@@ -130,8 +135,8 @@ def _links_to_firsts(members: DataFrame, originals: DataFrame, texts: DataFrame,
     return batches.map_batches(with_texts, confirm, "node long, root long")
 
 
-def _contested_tiles(members: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The buckets with several components as tiles, with each member's sketch and its `earlier` such buckets."""
+def _contested_buckets(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, bool]:
+    """The buckets with several components, each with its `largest` and its blocks, and whether any is crowded."""
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_documents))
     loads = members.groupBy("group", "component").agg(F.sum(load).alias("load"))
     buckets = loads.groupBy("group").agg(
@@ -140,7 +145,36 @@ def _contested_tiles(members: DataFrame, originals: DataFrame, similarity: Simil
         F.ceil(F.sum("load") - F.max("load")).alias("probe_blocks"),
         F.ceil(F.max("load")).alias("other_blocks"),
     )
-    contested, _ = materialize(buckets.where("components > 1").drop("components"))
+    judged = buckets.where("components > 1").withColumn("is_crowded", F.col("probe_blocks") > similarity.crowded_blocks)
+    contested, figures = materialize(judged, crowded=F.count_if("is_crowded"))
+    return contested, figures["crowded"] > 0
+
+
+def _thinned(members: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, except where one in a crowded bucket shares too few shingles with all the rest of those."""
+
+    def list_shingles(rows: Batches) -> Iterator[Columns]:
+        for piece in (batch[part] for batch in rows for part in batches.text_pieces(batch["text"])):
+            sets = Sets.of_shingles(piece["text"], similarity.shingle_words)
+            yield sets.values.view(np.int64), np.repeat(piece["id"].to_numpy(), sets.sizes)
+
+    marked = members.join(crowded.select("group", "is_crowded"), "group", "left")
+    crowd, figures = materialize(marked.where("is_crowded").select("id").distinct())
+    shingles = batches.map_batches(_texts_of(texts, crowd, figures["rows"]), list_shingles, "shingle long, id long")
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("id").agg(F.count("*").alias("own"))
+    # The best partner that a document could have consists of just its shared shingles.
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    stays = F.isnull("is_crowded") | similarity.is_reached(shared, F.col("n_shingles") + shared)
+    return materialize(marked.join(own, "id", "left").where(stays).select(members.columns))[0]
+
+
+def _contested_tiles(members: DataFrame, originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets with several components as tiles, with each member's sketch and its `earlier` such buckets."""
+    contested, has_crowds = _contested_buckets(members, similarity)
+    if has_crowds:
+        members = _thinned(members, contested.where("is_crowded"), texts, similarity)
+        contested, _ = _contested_buckets(members, similarity)
     earlier = Window.partitionBy("id").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     described = members.join(contested, "group").join(originals.select("id", "sketch"), "id")
     described = described.withColumn("earlier", F.collect_list("group").over(earlier))

@@ -36,7 +36,7 @@ def hard_texts(chance):
     """Copies, a long chain, pairs at and just below the threshold, and a crowd whose pairs lie on both sides of it."""
     story, passage, unique = prose(chance, 400), prose(chance, 64), [f"w{number}" for number in range(400)]
     texts = [story[start : start + 100] for start in range(0, 300, 10)]
-    texts += [passage + prose(chance, chance.randint(7, 22)) for _ in range(60)]
+    texts += [passage + prose(chance, chance.randint(7, 28)) for _ in range(80)]
     texts += [unique[:104], unique[:79], unique[200:304], unique[200:278], *[prose(chance, 30)] * 20]
     texts += [prose(chance, chance.randint(1, 50)) for _ in range(30)]
     return [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "A b\tC", " a B c ", "É b c", "é b c"]
@@ -51,12 +51,27 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, as_if_lar
     similarity, settings = Similarity(), {}
     if as_if_large:
         monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", 0)
-        similarity = Similarity(block_documents=8)
+        similarity = Similarity(block_documents=4, crowded_blocks=2)
         settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
     with session_settings(spark, settings):
         assert_rows(find_near_duplicates(documents(spark, rows), similarity), all_pairs(rows))
 
 
+def test_documents_that_share_only_boilerplate_never_meet_in_a_tile(spark, monkeypatch):
+    chance, deal, dealt_counts = random.Random(4), near_duplicates.deal_into_tiles, []
+    boilerplate = prose(chance, 100)
+    rows = [(key, " ".join(boilerplate + prose(chance, 40))) for key in range(150)]
+
+    def counting(members, is_probe):
+        dealt_counts.append(members.where("probe_blocks > 1").count())
+        return deal(members, is_probe)
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", counting)
+    found = find_near_duplicates(documents(spark, rows), Similarity(block_documents=8, crowded_blocks=1))
+    assert_rows(found, all_pairs(rows))
+    assert dealt_counts == [0]
+
+
 def test_very_long_texts_are_compared_whole(spark):
     ending = " ".join(f"end{number}" for number in range(2000))
     rows = [(1, long_text()), (2, f"{long_text()} {ending}"), (3, f"{long_text()} the end")]
