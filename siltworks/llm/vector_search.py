@@ -20,8 +20,8 @@ from siltworks.llm.batches import Batches, Columns, lists_to_matrix, map_batches
 from siltworks.llm.vectors import is_finite, one_per_id
 from siltworks.runtime import materialize
 
-# Two vectors of at most this squared length have an inner product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
+# Scores stop here, just short of what 64 bits can hold.
+MAX_SCORE = 9 * 10**18
 # Bounds are computed in floating point and widened by this share, which is far more than its rounding error.
 _ROUNDING_ROOM = 1e-9
 _QUERIES_PER_SCAN = 128
@@ -35,7 +35,7 @@ def to_integers(vector: Column, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class Grid:
-    """Cell `c` of dimension `d` holds the integers from `marks[d, c]` up to but excluding `marks[d, c + 1]`."""
+    """Cell `c` of dimension `d` holds the integers from `marks[d, c]` to below the next mark, or up to the last."""
 
     marks: np.ndarray
 
@@ -51,7 +51,8 @@ class Grid:
 
     def boxes(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The centre of each vector's cells, and how far the vector can be from it in each dimension."""
-        low, high = self.marks[:, :-1], self.marks[:, 1:] - 1
+        low, high = self.marks[:, :-1].astype(float), self.marks[:, 1:].astype(float)
+        high[:, :-1] -= 1
         centres = (low + high) / 2
         reach = (high - low) / 2 + _ROUNDING_ROOM * (np.abs(low) + np.abs(high))
         return centres[np.arange(self.dimensions), cells], reach[np.arange(self.dimensions), cells]
@@ -73,7 +74,8 @@ class ShardSearch:
             middles, margins = queries[part] @ self._centres.T, np.abs(queries[part]) @ self._reach.T
             for query_id, query, middle, margin in zip(query_ids[part], queries[part], middles, margins):
                 rows = np.flatnonzero(self._ids != query_id) if skip_own_id else np.arange(len(self._ids))
-                found, scores = self._refine(query, rows, (middle - margin)[rows], (middle + margin)[rows], k)
+                bounds = (bound[rows].clip(-MAX_SCORE, MAX_SCORE) for bound in (middle - margin, middle + margin))
+                found, scores = self._refine(query, rows, *bounds, k)
                 hits.append(np.column_stack([np.full(len(found), query_id), self._ids[found], scores]))
         return np.concatenate(hits)
 
@@ -87,7 +89,7 @@ class ShardSearch:
         found, scores, read = rows[:0], np.zeros(0, np.int64), 0
         while read < len(order) and (len(found) < k or greatest[order[read]] >= scores[-1]):
             visited = rows[order[read : 2 * read + k]]
-            found, scores = np.append(found, visited), np.append(scores, self._vectors[visited] @ query)
+            found, scores = np.append(found, visited), np.append(scores, _scores(self._vectors[visited], query))
             best = np.lexsort((self._ids[found], -scores))[:k]
             found, scores, read = found[best], scores[best], read + len(visited)
         self.exact_reads += read
@@ -106,8 +108,8 @@ class ApproximationFile:
     def build(cls, vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", bits: int = 7) -> Self:
         """Index integer vectors with `2 ** bits` cells per dimension, placed by the quantiles of all rows.
 
-        Vectors that are null, hold a null or are so long that a score could overflow take no part, nor do rows
-        without an id. The greatest vector stands for rows that share an id. Shorter vectors end in zeros.
+        Vectors that are null or hold a null take no part, nor do rows without an id. The greatest vector stands for
+        rows that share an id. Shorter vectors end in zeros.
         """
         if not 1 <= bits <= 8:
             raise ConfigurationError("A cell number has 1 to 8 bits.")
@@ -132,9 +134,9 @@ class ApproximationFile:
     ) -> DataFrame:
         """Each query's `k` highest scores, or all if there are fewer: query_id, rank from 1, id and score.
 
-        Ties go to the smaller id. Queries take part on the same terms as vectors, and without either the result is
-        empty. Other columns are ignored. A task meets about `block_rows` vectors with as many queries at most, and
-        returns `k` rows for each of them, so neither side has to fit anywhere whole.
+        Ties go to the smaller id, and scores beyond `MAX_SCORE` count as that. Queries take part on the same terms as
+        vectors, and without either the result is empty. Other columns are ignored. A task meets about `block_rows`
+        vectors with as many queries at most, and returns `k` rows for each, so neither side has to fit anywhere whole.
         """
         queries, figures = materialize(_searchable(queries, key, vector))
         cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -161,14 +163,19 @@ class ApproximationFile:
 
 def _searchable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     integers = one_per_id(rows, key, vector).withColumn("vector", F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    return integers.where(squared_length <= _MAX_SQUARED_LENGTH)
+    return integers.where(is_finite(F.col("vector")))
+
+
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Integer arithmetic wraps around, so it is exact whenever the result fits, whatever happens on the way."""
+    rough = vectors.astype(float) @ query
+    return np.where(np.abs(rough) < MAX_SCORE, vectors @ query, np.sign(rough).astype(np.int64) * MAX_SCORE)
 
 
 def _quantile_grid(exact: DataFrame, cell_count: int) -> Grid:
     """The outer marks enclose all values, and the zero with which shorter vectors are filled."""
     inner = F.percentile_approx("value", [cell / cell_count for cell in range(1, cell_count)], 4 * cell_count)
-    marks = F.concat(F.array(F.least(F.min("value"), F.lit(0))), inner, F.expr("array(greatest(max(value), 0) + 1)"))
+    marks = F.concat(F.expr("array(least(min(value), 0))"), inner, F.expr("array(greatest(max(value), 0))"))
     values = exact.select(F.posexplode("vector").alias("dimension", "value"))
     by_dimension = sorted(values.groupBy("dimension").agg(marks).collect())
     return Grid(np.array([row[1] for row in by_dimension], np.int64).reshape(-1, cell_count + 1))

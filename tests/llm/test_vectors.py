@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siltworks.llm.embedding_duplicates import find_similar_embeddings
 from siltworks.llm.neighbour_descent import Descent, build_graph
-from siltworks.llm.vector_search import ApproximationFile, Grid, ShardSearch, to_integers
+from siltworks.llm.vector_search import MAX_SCORE, ApproximationFile, Grid, ShardSearch, to_integers
 from siltworks.runtime import small_table
 from tests.llm.corpus import components, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of
@@ -34,7 +34,8 @@ def true_links(vectors):
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     angles = np.linspace(0, 3, 9)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 22)]).astype(np.float32)
-    distinct = np.vstack([clusters([90, 12, 5, 2, 2, *[1] * 80], 0.3), chain])
+    tight_cores = [clusters([100], 0.05), clusters([50], 0.01, seed=1)]
+    distinct = np.vstack([clusters([90, 12, 5, 2, 2, *[1] * 80], 0.3), chain, *tight_cores])
     vectors = np.vstack([distinct, distinct[[0, 0, 0, 95, 150]], 2 * distinct[[1, 160]]])
     linked, odd = true_links(vectors), list(enumerate([*UNUSABLE, [], [0.0, 0.0], [0.0, 0.0]], start=1000))
     rows = [(key, np.trim_zeros(vector, "b").tolist()) for key, vector in enumerate(vectors)]
@@ -73,16 +74,17 @@ def search(spark, rows, k, **options):
 
 @pytest.mark.parametrize(("k", "block_rows"), [(5, 16_384), (5, 20), (500, 64)])
 def test_the_top_k_equal_those_of_scoring_everything(spark, k, block_rows):
-    usable = [*clusters([30, *[1] * 100], 0.01, 6).tolist(), *[[0.5, -0.25]] * 12, [], [0.0] * 6, [4e6] * 6]
+    usable = [*clusters([30, *[1] * 100], 0.01, 6).tolist(), *[[0.5, -0.25]] * 12, [], [0.0] * 6, [4e6] * 6, [2.0**40]]
     rows = list(enumerate(usable, start=-20))
     integers = {key: [math.floor(256 * value) for value in vector] for key, vector in rows}
     expected = []
     for query in (key for key in integers if key % 5 == 0):
-        scores = {key: sum(a * b for a, b in zip(integers[query], integers[key])) for key in integers if key != query}
+        products = {key: sum(a * b for a, b in zip(integers[query], integers[key])) for key in integers}
+        scores = {key: max(min(product, MAX_SCORE), -MAX_SCORE) for key, product in products.items() if key != query}
         best = sorted(scores, key=lambda key: (-scores[key], key))[:k]
         expected += [(query, rank, key, scores[key]) for rank, key in enumerate(best, start=1)]
 
-    odd = [*zip(range(1000, 2000, 5), [*UNUSABLE, [3e38, 1.0]]), (None, [1.0]), *rows[:7]]
+    odd = [*zip(range(1000, 2000, 5), UNUSABLE), (None, [1.0]), *rows[:7]]
     found = search(spark, rows + odd, k, skip_own_id=True, block_rows=block_rows)
     assert_rows(found, expected)
     assert "Join" not in plan_of(found)
@@ -91,12 +93,16 @@ def test_the_top_k_equal_those_of_scoring_everything(spark, k, block_rows):
 def test_a_search_with_nothing_to_find_is_empty(spark):
     assert_rows(search(spark, [], 5), [])
     assert_rows(search(spark, [(0, [1.0])], 5, skip_own_id=True), [])
-    assert_rows(search(spark, [(0, [])], 5), [(0, 1, 0, 0)])
+
+
+@pytest.mark.parametrize(("vector", "score"), [([], 0), ([3e38, -3e38], MAX_SCORE)], ids=["empty", "huge"])
+def test_an_extreme_vector_finds_itself(spark, vector, score):
+    assert_rows(search(spark, [(0, vector)], 5), [(0, 1, 0, score)])
 
 
 def test_bounds_spare_most_exact_vectors():
     vectors = np.floor(32 * clusters([1] * 5000, 0, 32)).astype(np.int64)
-    marks = np.quantile(vectors, np.linspace(0, 1, 129), axis=0, method="lower").T + np.eye(129, dtype=int)[-1]
+    marks = np.quantile(vectors, np.linspace(0, 1, 129), axis=0, method="lower").T
     shard = ShardSearch(Grid(marks), np.arange(5000), Grid(marks).cells(vectors), vectors)
     hits = shard.top(np.arange(20), vectors[:20], 5, skip_own_id=False)
     assert hits[:, 2].tolist() == np.sort(vectors[:20] @ vectors.T)[:, :-6:-1].ravel().tolist()
