@@ -93,7 +93,9 @@ def run_repair(
     silvers = {name: lake.silver(name, specs[name]) for name in _chosen(specs, skipped, only)}
     for name, silver in silvers.items():
         if not lake.landing(name).exists:
-            silver.rebuild(_landed(lake, name, tables[name].scan()))
+            no_rows = _landed(lake, name, tables[name].scan())
+            silver.prepare_for(no_rows)
+            silver.finish_rebuild(no_rows)
     inputs = transform.run_transform(lake, as_of, control, gold_tables=()).silvers | silvers
     gold = transform.run_gold(lake, gold_tables, inputs, as_of)
     earlier_gold = {each.table_name: lake.gold(each.table_name) for each in gold if each.status != transform.SKIPPED}

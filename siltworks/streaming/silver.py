@@ -32,6 +32,5 @@ def refresh_silver(
     for stream_no, table in enumerate(bronze.tables() if isinstance(bronze, Landing) else [bronze]):
         if table.exists:
             follow(stream_no, table)
-    if silver.needs_rebuild():
-        silver.merge(no_rows, batch_id=0)
+    silver.finish_rebuild(no_rows)
     return sum(rows_read)

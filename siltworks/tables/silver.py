@@ -135,6 +135,11 @@ class SilverTable:
         if stored.exists:
             stored.set_properties(spec=None)
 
+    def finish_rebuild(self, no_rows: DataFrame) -> None:
+        """A rebuild waits for a first batch. Where bronze has none to give, build from the corrections alone."""
+        if self.needs_rebuild():
+            self.rebuild(no_rows)
+
     def merge(self, rows: DataFrame, batch_id: int, stream_no: int = 0) -> int:
         """Fold one stream batch in and return its row count. Delivering the batch again changes no row.
 
