@@ -1,3 +1,3 @@
 """Siltworks keeps a lake of bronze, silver and gold tables in step with operational databases."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
