@@ -1,11 +1,19 @@
-"""Near-duplicate embeddings: the links of a neighbour graph, and the components that they form."""
+"""Near-duplicate embeddings: the links of a neighbour graph, and the components that they form.
+
+A component is dense if a vector in it has more links than a list can hold. Its links are then counted and not listed.
+Its core, the vectors within half the threshold's angle of its mean, are all linked by the triangle inequality, so a
+huge group of near copies costs linear time. The vectors around the core are compared with the component in tiles.
+"""
+
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.batches import Columns
+from siltworks.llm.batches import Batches, Columns, map_batches
 from siltworks.llm.components import connected_components, with_root
 from siltworks.llm.neighbour_descent import Descent, build_graph
 from siltworks.llm.tiles import Tile, deal_into_tiles, map_tiles
@@ -19,8 +27,7 @@ def find_similar_embeddings(
     """Link the pairs that NN-descent finds with a cosine, in double precision, of at least the threshold.
 
     Returns per id `n_links`, `component_id` (the smallest id reachable by links), whether it is that one (`kept`),
-    and the run's `audited_recall`. Equal vectors enter the graph once and count as linked with each other. A vector
-    with more links than a list can hold is compared with its whole component, so no count is capped.
+    and the run's `audited_recall`. Equal vectors enter the graph once and are linked. No count is capped.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Shorter vectors
     end in zeros. Rows without an id are left out, and the greatest vector stands for rows that share one. An empty
@@ -34,13 +41,20 @@ def find_similar_embeddings(
 
     graph = build_graph(points, figures["dimensions"], descent)
     components = connected_components(graph.lists.select("id", F.explode("anchors").alias("anchor")))
-    is_full = F.coalesce(F.col("links") >= descent.max_neighbours, F.lit(False)).alias("is_full")
-    listed = points.join(graph.lists, "id", "left").select("id", "vector", "copies", is_full)
-    nodes, _ = materialize(with_root(listed, "id", components, "group"))
+    is_full = F.coalesce(F.col("links") >= descent.max_neighbours, F.lit(False))
+    listed = points.join(graph.lists, "id", "left").select("id", "vector", "copies", is_full.alias("is_full"))
+    nodes, tally = materialize(with_root(listed, "id", components, "group"), full_lists=F.count_if("is_full"))
+
+    counts, sparse = nodes.select("id", (F.col("copies") - 1).alias("n_links")), nodes
+    links = graph.lists.where(~is_full).select("id", F.expr("explode(slice(neighbours, 1, int(links))) AS neighbour"))
+    if tally["full_lists"]:
+        dense = _dense_components(nodes, links, figures["dimensions"], descent)
+        counts = counts.union(_dense_links(dense, figures["dimensions"], descent))
+        sparse = nodes.join(dense.where("is_core OR is_probe"), "id", "anti")
+        links = links.join(sparse, "id", "semi")
+    partners = sparse.select(F.col("id").alias("neighbour"), "copies")
+    counts = counts.union(links.join(partners, "neighbour").select("id", "copies"))
 
-    own_copies = nodes.select("id", (F.col("copies") - 1).alias("n_links"))
-    counts = own_copies.union(_listed_links(nodes, graph.lists, descent))
-    counts = counts.union(_links_of_full_lists(nodes, figures["dimensions"], descent))
     described = nodes.join(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id")
     linked = rows.join(described.drop("id"), "vector").select("id", "n_links", F.col("group").alias("component_id"))
     unlinked = rows.where("vector IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
@@ -48,16 +62,30 @@ def find_similar_embeddings(
     return linked.unionByName(unlinked).withColumns(verdicts).withColumnRenamed("id", key)
 
 
-def _listed_links(nodes: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
-    """The links between vectors whose lists both have room."""
-    with_room = lists.where(F.col("links") < descent.max_neighbours)
-    links = with_room.select("id", F.expr("explode(slice(neighbours, 1, int(links))) AS neighbour"))
-    partners = nodes.where("NOT is_full").select(F.col("id").alias("neighbour"), "copies")
-    return links.join(partners, "neighbour").select("id", "copies")
+def _dense_components(nodes: DataFrame, links: DataFrame, dimensions: int, descent: Descent) -> DataFrame:
+    """Their nodes, with `is_core`, and `is_probe` for the others that have a full list or a link into the core."""
+    # The cosine of half the threshold's angle, with room for rounding.
+    core_cosine = math.sqrt((1 + descent.threshold) / 2) + 1e-9
+
+    def find_cores(rows: Batches) -> Iterator[Columns]:
+        for batch in rows:
+            own, centres = (Directions.of(batch[name], dimensions) for name in ("vector", "centre"))
+            yield batch["id"], (own.vectors * centres.vectors).sum(axis=1) > core_cosine * own.lengths * centres.lengths
+
+    values = nodes.where("is_full").select("group", F.posexplode("vector").alias("dimension", "value"))
+    means = values.groupBy("group", "dimension").agg(F.avg("value").alias("value"))
+    centre = F.expr("sort_array(collect_list(struct(dimension, value))).value AS centre")
+    centres, _ = materialize(means.groupBy("group").agg(centre))
+    cores, _ = materialize(map_batches(nodes.join(centres, "group"), find_cores, "id long, is_core boolean"))
+
+    into_cores = links.join(cores.where("is_core").select(F.col("id").alias("neighbour")), "neighbour", "semi")
+    fringe = into_cores.select("id", F.lit(True).alias("is_fringe")).distinct()
+    is_probe = F.expr("NOT is_core AND (is_full OR is_fringe IS NOT NULL)")
+    return materialize(nodes.join(cores, "id").join(fringe, "id", "left").withColumn("is_probe", is_probe))[0]
 
 
-def _links_of_full_lists(nodes: DataFrame, dimensions: int, descent: Descent) -> DataFrame:
-    """The links that have a full list at either end, counted for both ends and never listed."""
+def _dense_links(dense: DataFrame, dimensions: int, descent: Descent) -> DataFrame:
+    """The links within cores and those with a probe at either end, as counts for both ends."""
 
     def count(batch: pa.RecordBatch, tiles: list[Tile]) -> Columns:
         directions, copies = Directions.of(batch["vector"], dimensions), batch["copies"].to_numpy()
@@ -71,9 +99,12 @@ def _links_of_full_lists(nodes: DataFrame, dimensions: int, descent: Descent) ->
             counts[probes] += linked @ copies[partners]
         return batch["id"], counts
 
-    sizes = nodes.groupBy("group").agg(
-        F.ceil(F.count_if("is_full") / descent.leaf_size).alias("probe_blocks"),
-        F.ceil(F.count_if(~F.col("is_full")) / descent.leaf_size).alias("other_blocks"),
+    sizes = dense.groupBy("group").agg(
+        F.ceil(F.count_if("is_probe") / descent.leaf_size).alias("probe_blocks"),
+        F.ceil(F.count_if(~F.col("is_probe")) / descent.leaf_size).alias("other_blocks"),
+        F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
     )
-    crowded, _ = materialize(sizes.where("probe_blocks > 0"))
-    return map_tiles(deal_into_tiles(nodes.join(crowded, "group"), F.col("is_full")), count, "id long, n_links long")
+    sized = dense.join(materialize(sizes)[0], "group")
+    tiled = deal_into_tiles(sized.where("probe_blocks > 0"), F.col("is_probe"))
+    within_cores = sized.where("is_core").selectExpr("id", "core_copies - copies")
+    return map_tiles(tiled, count, "id long, n_links long").union(within_cores)
