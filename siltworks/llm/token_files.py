@@ -27,7 +27,6 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
 
 from siltworks.errors import ConfigurationError
 from siltworks.files import Folder
