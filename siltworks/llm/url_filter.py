@@ -7,6 +7,7 @@ ratio per character becomes a probability through a logistic curve, fitted on UR
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -49,7 +50,10 @@ class UrlModel:
 
     def log_ratios(self, urls: DataFrame) -> DataFrame:
         """For each distinct value of the non-null column `url`, its `url_key` and `log_ratio` (rejected: above 0)."""
-        grams = _grams(urls.select("url").distinct(), self.settings.order, url_key(F.col("url")).alias("url_key"))
+        # Left to itself Spark would size these tasks by the URLs, and not by the far more numerous grams.
+        tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        distinct = urls.select("url").distinct().withColumn("url_key", url_key(F.col("url")))
+        grams = _grams(distinct.repartition(tasks, "url_key"), self.settings.order, "url_key")
         ratios, _ = materialize(self._gram_ratios(grams.groupBy("gram").count()))
         most_common = ratios.orderBy(F.desc("count"), "gram").limit(self.settings.broadcast_grams)
         common = F.broadcast(most_common.select("gram", "ratio"))
@@ -58,6 +62,15 @@ class UrlModel:
         mean = F.sum(F.col("ratio").cast("decimal(8, 5)")).cast("double") / F.count("*")
         return grams.join(common, "gram").unionByName(rare).groupBy("url_key").agg(mean.alias("log_ratio"))
 
+    def calibrated(self, labelled: DataFrame, log_ratios: DataFrame) -> Self:
+        """Fit the curve to the labelled URLs that `fit_url_model` left out. `log_ratios` has to cover them."""
+        held_out = _examples(labelled, self.settings, for_calibration=True)
+        scored = held_out.withColumn("url_key", url_key(F.col("url"))).join(log_ratios, "url_key")
+        bounded = F.expr(f"greatest(least(log_ratio, {_SURE_RATIO}), -{_SURE_RATIO})")
+        histogram = scored.groupBy(F.rint(bounded * _BINS_PER_UNIT) / _BINS_PER_UNIT, "rejected").count().collect()
+        slope, intercept = fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T)
+        return replace(self, slope=slope, intercept=intercept)
+
     def probability(self, log_ratio: Column) -> Column:
         """The calibrated chance that a URL is to be rejected."""
         return 1 / (1 + F.exp(-self.slope * log_ratio - self.intercept))
@@ -87,21 +100,13 @@ class UrlModel:
 def fit_url_model(labelled: DataFrame, settings: UrlModelSettings = UrlModelSettings()) -> UrlModel:
     """Learn from all rows of `url` and the boolean `rejected`. Repeated rows count once, and rows with a null never.
 
-    With examples of only one class the model always leans to that class, and with none it is undecided.
+    Once `calibrated`, a model of only one class always leans to that class, and one without examples is undecided.
     """
-    examples = labelled.select("url", "rejected").dropna().distinct()
-    for_calibration = F.pmod(F.xxhash64("url"), F.lit(settings.calibrate_on)) == 0
-    longest = _grams(examples.where(~for_calibration), settings.order, "rejected").groupBy("gram")
+    longest = _grams(_examples(labelled, settings, for_calibration=False), settings.order, "rejected").groupBy("gram")
     counted = longest.agg(F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected"))
     all_lengths = counted.withColumn("gram", _suffixes("gram", settings.order)).groupBy("gram")
     counts, _ = materialize(all_lengths.agg(*(F.sum(name).alias(name) for name in _CLASSES)))
-
-    model, held_out = UrlModel(counts, settings), examples.where(for_calibration)
-    scored = held_out.withColumn("url_key", url_key(F.col("url"))).join(model.log_ratios(held_out), "url_key")
-    bounded = F.expr(f"greatest(least(log_ratio, {_SURE_RATIO}), -{_SURE_RATIO})")
-    histogram = scored.groupBy(F.rint(bounded * _BINS_PER_UNIT) / _BINS_PER_UNIT, "rejected").count().collect()
-    slope, intercept = fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T)
-    return replace(model, slope=slope, intercept=intercept)
+    return UrlModel(counts, settings)
 
 
 def judge_urls(
@@ -121,12 +126,13 @@ def judge_urls(
     urls = pages.select(column(key).alias("key"), F.coalesce(column(url).cast("string"), F.lit("")).alias("url"))
     parsed = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     ruled, _ = materialize(parsed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)))
-    model = fit_url_model(ruled.select("url", (F.col("rule.verdict") == BLOCK).alias("rejected")), settings)
+    labelled = ruled.select("url", (F.col("rule.verdict") == BLOCK).alias("rejected"))
+    model = fit_url_model(labelled, settings)
 
     # Spark splits the hot keys of a join only between two plain tables.
     log_ratios, _ = materialize(model.log_ratios(ruled))
     scored = ruled.withColumn("url_key", url_key(F.col("url"))).join(log_ratios, "url_key")
-    probability = model.probability(F.col("log_ratio"))
+    probability = model.calibrated(labelled, log_ratios).probability(F.col("log_ratio"))
     verdict = F.coalesce("rule.verdict", F.when(probability > threshold, BLOCK).otherwise(ALLOW))
     return scored.select(
         F.col("key").alias(key),
@@ -143,6 +149,11 @@ def url_key(url: Column) -> Column:
     return F.struct(F.xxhash64(url).alias("high"), F.xxhash64(F.lit(1), url).alias("low"))
 
 
+def _examples(labelled: DataFrame, settings: UrlModelSettings, for_calibration: bool) -> DataFrame:
+    is_held_out = F.pmod(F.xxhash64("url"), F.lit(settings.calibrate_on)) == 0
+    return labelled.select("url", "rejected").dropna().where(is_held_out == for_calibration).distinct()
+
+
 def _grams(rows: DataFrame, order: int, *kept: str | Column) -> DataFrame:
     """One row for each character of `url` and for its end, as a `gram` with the `order` characters before it."""
     framed = F.concat(F.lit(_BEFORE * order), "url", F.lit(_AFTER))
