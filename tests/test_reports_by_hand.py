@@ -2,14 +2,16 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from siltworks.control.manifest import LIVE_SPEC, SPEC_SCHEMA
 from siltworks.jobs import analytics, control, history, quality
-from siltworks.quality import landing
+from siltworks.operators.scd import END_AT, START_AT
+from siltworks.quality import consistency, landing
 from siltworks.runtime import small_table
-from siltworks.sales.tables import control_requests
+from siltworks.sales.tables import ORDERS, control_requests
 from tests.support import assert_rows
 
 SCHEMAS = {
@@ -19,28 +21,39 @@ SCHEMAS = {
     "orders": """
         OrderId bigint, CustomerId bigint, OrderDate date, TotalAmount decimal(18,2), Status string, Channel string,
         Remarks string, ModifiedDate timestamp_ntz""",
+    "order_lines": """
+        OrderId bigint, LineNumber int, ProductId bigint, Quantity int, UnitPrice decimal(18,2), RowVersion binary""",
 }
 LAST_DAY_OUTSIDE, FIRST_DAY_INSIDE = date(2024, 10, 1), date(2024, 10, 2)
 
 
 def hour(number):
-    return datetime(2024, 6, 1) + timedelta(hours=number)
+    return None if number is None else datetime(2024, 6, 1) + timedelta(hours=number)
 
 
-def customer(number, name, territory="North", modified=0, polled=100):
-    return number, name, None, "retail", territory, None, None, None, hour(modified), hour(polled)
+def customer(number, name, territory="North", modified=0, polled=100, segment="retail", credit=None, parent=None):
+    credit = credit and Decimal(credit)
+    return number, name, None, segment, territory, credit, parent, None, hour(modified), hour(polled)
 
 
 def order(number, customer_id, day=None, amount=None, status="placed", modified=0, polled=100):
     return number, customer_id, day, amount and Decimal(amount), status, None, None, hour(modified), hour(polled)
 
 
+def line(order_id, number, quantity=1, price=None, version=1, product=1):
+    return order_id, number, product, quantity, price and Decimal(price), version.to_bytes(8), hour(100)
+
+
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_job(job, **tables):
-        for name, rows in tables.items():
-            rows = small_table(spark, rows, f"{SCHEMAS[name]}, polled_at timestamp_ntz")
-            rows.coalesce(1).write.parquet(f"{tmp_path}/bronze_{name}.parquet")
+    def table(name, rows):
+        return small_table(spark, rows, f"{SCHEMAS[name]}, polled_at timestamp_ntz").coalesce(1)
+
+    def run_job(job, sources=None, **archives):
+        for name, rows in archives.items():
+            table(name, rows).write.parquet(f"{tmp_path}/bronze_{name}.parquet")
+        for name, rows in (sources or {}).items():
+            table(name, rows).drop("polled_at").write.parquet(f"{tmp_path}/source_{name}.parquet")
         return job(spark, str(tmp_path))
 
     return run_job
@@ -98,6 +111,192 @@ def test_freshness_counts_the_days_without_a_poll(spark):
     assert_rows(landing.freshness(polls, date(2024, 6, 10)), [(hour(150), 3, 3, 4, 3)])
 
 
+def test_a_change_lags_from_its_stamp_to_its_first_landing(run):
+    landings = [(1, 90, 100), (1, 90, 900), (2, 102, 100), (3, 0, 100), (4, None, 100), (1, 899.5, 900)]
+    orders = [order(number, 1, modified=modified, polled=polled) for number, modified, polled in landings]
+    lags = run(quality.landing_lag_percentiles, customers=[], orders=orders)
+    assert_rows(
+        lags.select("table_name", "landing_month", "changes", "max_hours", "p50_hours", "p99_hours"),
+        [
+            ("bronze_orders", date(2024, 6, 1), 3, 100.0, 10.0, 100.0),
+            ("bronze_orders", date(2024, 7, 1), 1, 0.5, 0.5, 0.5),
+        ],
+    )
+
+
+def test_every_landed_row_is_set_aside_repeated_outvoted_superseded_or_current(spark):
+    unsequenced = [order(9, 1, modified=None)] * 4
+    one_version = [order(1, 1, polled=polled) for polled in (100, 100, 124, 148)] + [order(1, 1, status="Placed")]
+    later = [order(1, 1, modified=1), order(1, 1, modified=2), order(2, None)]
+    rows = small_table(spark, unsequenced + one_version + later, f"{SCHEMAS['orders']}, polled_at timestamp_ntz")
+    fates = ["bronze_rows", "unsequenced", "repeats", "conflicts", "superseded", "current_rows"]
+    assert_rows(consistency.row_balance(rows, ORDERS).select(fates), [(12, 4, 3, 1, 2, 2)])
+
+
+def test_a_key_is_usable_only_without_nulls_and_without_repeats(run):
+    customers = [customer(1, "Ana"), customer(2, "ana"), customer(3, "Ana", territory=None)]
+    lines = [line(1, 1), line(1, 2), line(1, 3, product=2), line(2, 1)]
+    assert_rows(
+        run(quality.primary_key_check, sources={"customers": customers, "order_lines": lines}).drop("table_name"),
+        [
+            ("OrderId", 4, 0, 2, 3, 2, False),
+            ("OrderId,LineNumber", 4, 0, 4, 1, 0, True),
+            ("OrderId,ProductId", 4, 0, 3, 2, 1, False),
+            ("CustomerId", 3, 0, 3, 1, 0, True),
+            ("Email", 3, 3, 1, 3, 2, False),
+            ("CustomerName,Territory", 3, 1, 3, 1, 0, False),
+        ],
+    )
+
+
+def test_rows_of_one_version_conflict_by_case_or_a_null_but_not_by_repeating(run):
+    disagreeing = [customer(1, "Ana"), customer(1, "Ana", polled=124), customer(1, "ANA"), customer(1, "Ana", None)]
+    repeated = [customer(2, "Bo"), customer(2, "Bo", polled=124), customer(2, "Bob", modified=1)]
+    unsequenced = [customer(3, name, modified=None) for name in ("Cy", "Di")]
+    conflicts = run(quality.sequence_conflicts, customers=disagreeing + repeated + unsequenced)
+    assert_rows(conflicts, [(1, hour(0), 3, 4, "CustomerName,Territory")])
+
+
+def test_each_difference_between_source_and_silver_gets_the_first_finding_that_applies(run):
+    landed = {1: 5, 2: 5, 3: 5, 5: 5, 6: 5, 7: 5, 8: 10}
+    exported = {2: None, 3: 10, 4: 9, 5: 6, 6: 4, 8: 10}
+    silver, source = ([order(key, 1, modified=at) for key, at in side.items()] for side in (landed, exported))
+    source.append(order(7, 1, status="paid", modified=5))
+    differences = run(quality.source_silver_reconciliation, sources={"orders": source}, orders=silver)
+    findings = ["deleted", "unsequenced", "pending", "missed_insert", "missed_update", "silver_ahead", "silent_change"]
+    assert_rows(differences.select("OrderId", "finding"), enumerate(findings, start=1))
+
+
+def test_an_order_is_early_only_if_its_customer_landed_in_a_later_poll_or_never(run):
+    customers = [customer(1, "Same poll"), customer(2, "Late", polled=148), customer(3, "Unstamped", modified=None)]
+    orders = [
+        *(order(10, 1), order(11, 2), order(11, 2, modified=1, polled=124), order(12, 2, polled=124)),
+        *(order(13, 2, polled=148), order(14, 3, polled=124), order(15, None), order(16, 4, modified=None)),
+    ]
+    early = run(quality.orders_before_their_customer, customers=customers, orders=orders)
+    assert_rows(early, [(2, "late", 2, hour(100), hour(148)), (3, "missing", 1, hour(124), None)])
+
+
+def test_order_totals_are_held_against_current_lines_to_the_cent(run):
+    orders = [order(number, 1, amount=amount) for number, amount in enumerate([7, "7.01", None, None, 3])]
+    lines = [
+        *(line(0, 1, 9, 9, version=0x7F), line(0, 1, 2, 2, version=0x80), line(0, 2, 1, 3), line(0, 3, None, 5)),
+        *(line(1, 1, 1, 7), line(2, 1), line(3, 1, 1, 4), line(5, 1, -1, 2)),
+    ]
+    assert_rows(
+        run(quality.order_total_mismatches, orders=orders, order_lines=lines),
+        [
+            (1, "mismatch", Decimal("7.01"), 7, 1),
+            (3, "mismatch", None, 4, 1),
+            (4, "no_lines", 3, None, 0),
+            (5, "no_order", None, -2, 1),
+        ],
+    )
+
+
+def test_an_account_counts_the_orders_below_it_and_accounts_on_a_loop_are_equal(run):
+    parents = {1: None, 2: 1, 3: 2, 4: 5, 5: 4, 6: 5, 7: 99}
+    customers = [customer(number, "Account", parent=parent) for number, parent in parents.items()]
+    amounts = [(1, 1), (3, 2), (3, None), (4, 4), (6, 8), (99, 16)]
+    orders = [order(number, buyer, amount=amount) for number, (buyer, amount) in enumerate(amounts)]
+    chain, loop = [(1, 3, 3, 3), (2, 2, 2, 2), (3, 1, 2, 2)], [(4, 3, 2, 12), (5, 3, 2, 12), (6, 1, 1, 8)]
+    families = run(analytics.account_hierarchy_value, customers=customers, orders=orders)
+    assert_rows(families, [*chain, *loop, (7, 1, 0, None)])
+
+
+def test_an_order_gets_its_customers_newest_row_with_its_nulls(run):
+    customers = [customer(1, "Old"), customer(1, None, "South", modified=1), customer(2, "Unstamped", modified=None)]
+    orders = [order(10, 2), order(10, 1, modified=1), order(11, 2), order(12, None)]
+    joined = run(analytics.orders_with_current_customer, customers=customers, orders=orders)
+    assert_rows(
+        joined.select("OrderId", "customer_found", "CustomerName", "Territory"),
+        [(10, True, None, "South"), (11, False, None, None), (12, False, None, None)],
+    )
+
+
+def test_a_version_counts_as_of_the_instant_at_which_it_starts(run):
+    versions = [(1, "Before", 0), (1, "Then", 5), (1, "After", 6), (2, "Open", 1), (3, "Not yet", 6)]
+    customers = [customer(number, name, modified=modified) for number, name, modified in versions]
+    state = run(partial(history.customers_as_of, instant=hour(5)), customers=customers)
+    assert_rows(state.select("CustomerName", END_AT), [("Then", hour(6)), ("Open", None)])
+
+
+def test_the_audit_log_tells_empty_text_from_null_and_skips_a_mere_new_stamp(run):
+    versions = [("", 5), ("", 5), (None, "5.5")]
+    customers = [customer(1, name, modified=at, credit=credit) for at, (name, credit) in enumerate(versions)]
+    changes = [(1, hour(2), "CustomerName", "", None), (1, hour(2), "CreditLimit", "5.00", "5.50")]
+    assert_rows(run(history.customer_column_changes, customers=customers), changes)
+
+
+def test_a_return_to_tracked_values_opens_a_period_and_other_columns_are_overwritten(run):
+    versions = [("A", "North"), (None, "North"), ("B", None), ("C", None), ("C", "North")]
+    customers = [customer(1, name, territory, modified=at) for at, (name, territory) in enumerate(versions)]
+    periods = run(history.scd2_tracked_columns, customers=customers)
+    assert_rows(
+        periods.select("Territory", "CustomerName", START_AT, END_AT, "versions"),
+        [("North", None, hour(0), hour(2), 2), (None, "C", hour(2), hour(4), 2), ("North", "C", hour(4), None, 1)],
+    )
+
+
+def test_a_change_at_midnight_belongs_to_the_stock_of_the_day_that_begins(run):
+    orders = [order(1, 1, amount=5, modified=-100), order(1, 1, amount=6, status="paid", modified=24)]
+    orders += [order(2, 1, modified=30), order(2, 1, status=None, modified=47)]
+    first, second, third = (date(2024, 6, day) for day in (1, 2, 3))
+    stock = run(partial(history.order_status_daily_stock, first_day=first, last_day=third), orders=orders)
+    later = [(day, *state) for day in (second, third) for state in [("paid", 1, 6), (None, 1, 0)]]
+    assert_rows(stock, [(first, "placed", 1, 5), *later])
+
+
+def test_a_migration_ignores_detours_and_tells_new_customers_from_those_without_a_segment(run):
+    versions = [(1, 10, "retail", 5), (1, 15, "public", 99), (1, 20, "retail", 7), (2, 0, None, 4)]
+    versions += [(2, 11, "retail", None), (3, 11, "retail", 3), (4, 21, "retail", 1)]
+    customers = [customer(key, "A", modified=at, segment=name, credit=credit) for key, at, name, credit in versions]
+    moves = run(partial(history.customer_segment_migration, earlier=hour(10), later=hour(20)), customers=customers)
+    known = [(False, "retail", "retail", 1, 2), (False, None, "retail", 1, -4)]
+    assert_rows(moves, [*known, (True, None, "retail", 1, 3)])
+
+
+def test_revenue_takes_the_segment_in_force_just_before_the_orders_day_ends(run):
+    customers = [customer(1, "A", modified=23), customer(1, "A", modified=24, segment="public")]
+    sales = [(1, date(2024, 5, 31), 1), (1, date(2024, 6, 1), 2), (1, date(2024, 6, 2), 4), (1, date(2024, 6, 3), 8)]
+    sales += [(None, date(2024, 6, 3), None), (1, None, 16)]
+    orders = [order(number, *sale) for number, sale in enumerate(sales)]
+    assert_rows(
+        run(history.segment_revenue_then_and_now, customers=customers, orders=orders),
+        [
+            (date(2024, 5, 1), None, "public", 1, 1),
+            (date(2024, 6, 1), "retail", "public", 1, 2),
+            (date(2024, 6, 1), "public", "public", 2, 12),
+            (date(2024, 6, 1), None, None, 1, None),
+        ],
+    )
+
+
+def test_an_order_in_progress_is_cut_by_credit_limits_that_overlap_and_not_just_touch(run):
+    customers = [customer(1, "A", modified=at, credit=credit) for at, credit in [(0, 1), (2, 2), (3, 3), (5, 4)]]
+    orders = [order(1, 1, modified=2), order(1, 1, status="delivered", modified=5), order(2, 1, modified=9)]
+    timeline = run(history.order_customer_timeline, customers=customers, orders=[*orders, order(3, 99)])
+    assert_rows(
+        timeline.select("OrderId", "valid_from", "valid_to", "CreditLimit"),
+        [(1, hour(2), hour(3), 2), (1, hour(3), hour(5), 3), (2, hour(9), None, 4)],
+    )
+
+
+def test_a_late_row_changes_what_was_known_and_a_repeated_one_does_not(run):
+    landings = [("First", 0, 100), ("Third", 9, 100), ("First", 0, 124), ("Second", 4, 148)]
+    customers = [customer(1, name, modified=modified, polled=polled) for name, modified, polled in landings]
+    known = run(history.customer_bitemporal_history, customers=customers)
+    assert_rows(
+        known.select("CustomerName", END_AT, "known_from", "known_to"),
+        [
+            ("First", hour(9), hour(100), hour(148)),
+            ("First", hour(4), hour(148), None),
+            ("Second", hour(9), hour(148), None),
+            ("Third", None, hour(100), None),
+        ],
+    )
+
+
 def test_a_dry_run_pairs_changed_entries_and_spells_out_the_others(spark, run, tmp_path):
     def entry(name, driving_column):
         source = {"source_catalog": "Shop", "source_schema": "dbo", "source_table": name.title()}
