@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from siltworks.errors import ConfigurationError
 from siltworks.llm.batches import matrix_to_lists, offsets_of, owners_of, pieces, run_starts
 from siltworks.llm.words import Words
 
@@ -97,6 +98,16 @@ class Sketcher:
     bands: int = 40
     band_rows: int = 5
 
+    def __post_init__(self) -> None:
+        if self.bands * self.band_rows > self.samples:
+            raise ConfigurationError(f"{self.bands} bands of {self.band_rows} need more than {self.samples} samples.")
+        if self.bits < 64 or self.bits % 64:
+            raise ConfigurationError("A sketch has to be a whole number of 64-bit words.")
+
+    def miss_chance(self, similarity: float) -> float:
+        """How likely a pair of this similarity is to share no band."""
+        return (1 - similarity**self.band_rows) ** self.bands
+
     def summarize(self, sets: Sets) -> pa.StructArray:
         """One value of `SUMMARY_TYPE` per set. Equal fingerprints mean equal sets."""
         bands, sketches = [], []

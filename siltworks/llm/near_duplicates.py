@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltworks.errors import ConfigurationError
 from siltworks.functions.columns import column
 from siltworks.llm import batches
 from siltworks.llm.batches import Arrays, Batches, Columns
@@ -38,6 +39,9 @@ class Similarity:
     Sketches rule a pair out only if their estimate is `error_margin` standard errors too low. A block of a tile holds
     about `block_documents` documents, or fewer if they have more than `block_shingles` between them. A bucket is
     crowded if more than `crowded_blocks` blocks would have to meet each other; the number changes no result.
+
+    A lower threshold needs more or shorter bands. Settings are refused if a pair at the threshold would share no band
+    with more than `max_miss_chance`.
     """
 
     threshold: float = 0.75
@@ -47,6 +51,15 @@ class Similarity:
     block_documents: int = 256
     block_shingles: int = 500_000
     crowded_blocks: int = 32
+    max_miss_chance: float = 0.001
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ConfigurationError("A similarity threshold lies above 0 and is 1 at most.")
+        if (missed := self.sketcher.miss_chance(self.threshold)) > self.max_miss_chance:
+            raise ConfigurationError(
+                f"{missed:.1%} of the pairs at {self.threshold} would be missed; use more or shorter bands."
+            )
 
     @property
     def most_differing_bits(self) -> int:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from siltworks.errors import ConfigurationError
 from siltworks.llm import near_duplicates
 from siltworks.llm.batches import lists_to_matrix
 from siltworks.llm.components import connected_components, local_roots
@@ -78,6 +79,24 @@ def test_very_long_texts_are_compared_whole(spark):
     assert_rows(find_near_duplicates(documents(spark, rows)), all_pairs(rows))
 
 
+def test_a_lower_threshold_is_refused_unless_the_bands_suit_it(spark):
+    with pytest.raises(ConfigurationError, match="28.1% of the pairs"):
+        Similarity(threshold=0.5)
+    # Each text has 30 shingles and shares 20 with the other of its pair, which is a similarity of just 0.5.
+    words = [[f"p{pair}w{place}" for place in range(44)] for pair in range(30)]
+    rows = [(key, " ".join(words[key // 2][10 * (key % 2) :][:34])) for key in range(60)]
+    found = find_near_duplicates(documents(spark, rows), Similarity(0.5, sketcher=Sketcher(bands=80, band_rows=3)))
+    assert_rows(found.select("doc_id", "component_id"), [(key, key - key % 2) for key in range(60)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "settings"), [(Similarity, {"threshold": 75}), (Sketcher, {"bands": 200}), (Sketcher, {"bits": 1000})]
+)
+def test_impossible_settings_are_refused_before_any_work(kind, settings):
+    with pytest.raises(ConfigurationError):
+        kind(**settings)
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert_rows(find_near_duplicates(documents(spark, [])), [])
 
