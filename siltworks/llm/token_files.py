@@ -152,6 +152,10 @@ class SequenceReader:
         self._firsts, self._length = files["first_sequence"], sum(files["n_sequences"])
         self._readers: dict[int, pa.RecordBatchFileReader] = {}
 
+    def __getstate__(self) -> dict:
+        """Open files stay behind, so that each worker of a data loader maps them for itself."""
+        return self.__dict__ | {"_readers": {}}
+
     def __len__(self) -> int:
         return self._length
 

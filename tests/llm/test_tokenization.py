@@ -1,6 +1,7 @@
 """BPE by automaton, word-piece counts and token files, against the `tokenizers` library."""
 
 import json
+import pickle
 import random
 import zlib
 from functools import cache
@@ -163,6 +164,13 @@ def test_token_files_give_back_every_document_in_order_and_any_sequence(spark, t
         write_token_files(documents(spark, rows), vocabulary_path(WORD_ENDS), folder, layout)
 
 
+def test_a_reader_with_open_files_can_be_sent_to_another_process(spark, tmp_path):
+    write_token_files(documents(spark, [(1, "a few words")]), vocabulary_path(WORD_ENDS), str(tmp_path), Layout(2))
+    reader = SequenceReader(str(tmp_path))
+    tokens, _ = reader[0]
+    assert np.array_equal(pickle.loads(pickle.dumps(reader))[0][0], tokens)
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, None)], [(1, 0, 1, (70_000).to_bytes(4, "little"))])])
 def test_token_files_hold_no_documents_or_ids_beyond_16_bits(spark, tmp_path, rows, expected):
     write_token_files(documents(spark, rows), vocabulary_path(WORD_ENDS), str(tmp_path), Layout(end_id=70_000))
