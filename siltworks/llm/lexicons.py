@@ -28,8 +28,8 @@ SECOND_PERSON = (
 _STEM_LENGTHS = range(3, 9)
 # Ends a whole word, to tell it from a stem of the same letters.
 _WORD_END = " "
-# A term's share of toxic texts is drawn towards the overall share as if by this many more texts.
-_PRIOR_TEXTS = 2
+# A term's share of toxic uses is drawn towards the overall share of toxic texts as if by this many more uses.
+_PRIOR_USES = 2
 _MIN_TOXIC_TEXTS = 2
 
 
@@ -40,7 +40,7 @@ def plain_forms(words: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and stems, each with the share of toxic texts among those that have it."""
+    """Words and stems, each with the share of its uses that toxic texts made."""
 
     terms: pa.Array
     shares: np.ndarray
@@ -54,10 +54,15 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """`texts[term, fold, label]` counts the examples that have a term, and `examples[label]` all of them."""
+    """`texts[term, fold, label]` counts the examples that have a term, and `examples[label]` all of them.
+
+    In `uses` a text counts once for each different word with the term. A family of abusive words then stands out from
+    rare words that a few toxic texts share by chance, while repeating one word adds nothing.
+    """
 
     terms: pa.Array
     texts: np.ndarray
+    uses: np.ndarray
     examples: np.ndarray
 
     @classmethod
@@ -69,23 +74,27 @@ class TermCounts:
         shared_terms = examples.sparkSession.sparkContext.broadcast(terms)
 
         def count(rows: Batches) -> Iterator[Columns]:
-            totals = np.zeros(len(shared_terms.value) * folds * 2, np.int64)
-            for piece, once in _terms_once_per_text(rows):
+            texts, uses = np.zeros((2, len(shared_terms.value) * folds * 2), np.int64)
+            for piece, once, forms in _terms_once_per_text(rows):
                 places = pc.index_in(once.distinct, shared_terms.value).fill_null(-1).to_numpy()[once.ids]
                 within_term = (2 * piece["fold"].to_numpy() + piece["label"].to_numpy())[once.owners]
-                np.add.at(totals, (2 * folds * places + within_term)[places >= 0], 1)
-            yield np.flatnonzero(totals), totals[totals > 0]
-
-        cells = map_batches(examples, count, "cell long, texts long").groupBy("cell").sum("texts").toArrow()
-        texts = np.zeros((len(terms), folds, 2), np.int64)
-        texts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+                cells = (2 * folds * places + within_term)[places >= 0]
+                np.add.at(texts, cells, 1)
+                np.add.at(uses, cells, forms[places >= 0])
+            yield np.flatnonzero(texts), texts[texts > 0], uses[texts > 0]
+
+        counted = map_batches(examples, count, "cell long, texts long, uses long")
+        cells, *totals = (values.to_numpy() for values in counted.groupBy("cell").sum("texts", "uses").toArrow())
+        texts, uses = np.zeros((2, len(terms), folds, 2), np.int64)
+        texts.flat[cells], uses.flat[cells] = totals
         by_label = dict(examples.groupBy("label").count().collect())
-        return cls(terms, texts, np.array([by_label.get(label, 0) for label in (0, 1)]))
+        return cls(terms, texts, uses, np.array([by_label.get(label, 0) for label in (0, 1)]))
 
     def lexicon(self, least_share: float, without_fold: int | None = None) -> Lexicon:
-        texts = self.texts.sum(axis=1) - (0 if without_fold is None else self.texts[:, without_fold])
+        folds = [fold for fold in range(self.texts.shape[1]) if fold != without_fold]
+        texts, uses = self.texts[:, folds].sum(axis=1), self.uses[:, folds].sum(axis=1)
         overall = self.examples[1] / max(self.examples.sum(), 1)
-        shares = (texts[:, 1] + _PRIOR_TEXTS * overall) / (texts.sum(axis=1) + _PRIOR_TEXTS)
+        shares = (uses[:, 1] + _PRIOR_USES * overall) / (uses.sum(axis=1) + _PRIOR_USES)
         telling = (shares >= least_share) & (texts[:, 1] >= _MIN_TOXIC_TEXTS)
         return Lexicon(self.terms.filter(telling), shares[telling])
 
@@ -99,18 +108,18 @@ def _terms(forms: pa.Array) -> Iterator[pa.Array]:
     yield ended
 
 
-def _terms_once_per_text(rows: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def _terms_once_per_text(rows: Batches) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """The terms of each text, one length at a time, and how many of the text's different plain forms have each."""
     for piece in (batch[part] for batch in rows for part in text_pieces(batch["text"])):
-        words, _ = Words.split(piece["text"]).once_per_text()
-        for terms in _terms(plain_forms(words.distinct)):
-            encoded = terms.dictionary_encode(null_encoding="encode")
-            as_terms = Words(encoded.dictionary, encoded.indices.to_numpy()[words.ids], words.offsets)
-            yield piece, as_terms.once_per_text()[0]
+        words = Words.split(piece["text"])
+        forms, _ = words.respelled(plain_forms(words.distinct)).once_per_text()
+        for terms in _terms(forms.distinct):
+            yield piece, *forms.respelled(terms).once_per_text()
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
     def count(rows: Batches) -> Iterator[Columns]:
-        for _, once in _terms_once_per_text(rows):
+        for _, once, _ in _terms_once_per_text(rows):
             yield once.distinct, np.bincount(once.ids, minlength=len(once.distinct))
 
     return map_batches(examples, count, "term string, texts long").dropna()

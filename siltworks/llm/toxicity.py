@@ -26,7 +26,7 @@ from siltworks.llm.training import share
 from siltworks.llm.words import Words
 from siltworks.runtime import materialize, union_all
 
-# The learnt lexicon has a tier for each of these shares of toxic texts. From the middle one on, a word is abusive.
+# The learnt lexicon has a tier for each of these shares of toxic uses. From the middle one on, a word is abusive.
 _TIERS = (0.35, 0.5, 0.65, 0.8, 0.92)
 _LEXICON_FOLDS = 5
 _NEARBY_WORDS = 4

@@ -66,6 +66,11 @@ class Words:
         totals[filled] = np.add.reduceat(per_occurrence, self.offsets[:-1][filled], dtype=np.int64)
         return totals
 
+    def respelled(self, spellings: pa.Array) -> Self:
+        """The same texts with another spelling for each distinct word. Words that are now spelt alike become one."""
+        encoded = spellings.dictionary_encode(null_encoding="encode")
+        return type(self)(encoded.dictionary, encoded.indices.to_numpy()[self.ids], self.offsets)
+
     def once_per_text(self) -> tuple[Self, np.ndarray]:
         """The same texts with each word once, and how often the text had it."""
         keys = np.sort(self.owners << 32 | self.ids)

@@ -12,7 +12,7 @@ import pytest
 from siltworks.llm.additive_model import AdditiveModel, AdditiveSettings
 from siltworks.llm.boosted_trees import CalibratedForests
 from siltworks.llm.calibration import IsotonicCurve, fit_logistic, sigmoid
-from siltworks.llm.lexicons import GIVEN_LEXICONS, Lexicon
+from siltworks.llm.lexicons import GIVEN_LEXICONS, Lexicon, TermCounts
 from siltworks.llm.quality import QualityClassifier, measure_quality
 from siltworks.llm.toxicity import ToxicityClassifier, ToxicityMeasures
 from siltworks.llm.training import draw_examples
@@ -105,6 +105,16 @@ def test_toxicity_measures_see_through_disguises_and_notice_who_is_addressed():
     assert measures["piled_punctuation_rate"] == [1 / 4, 0, 0, 0]
 
 
+def test_a_family_of_words_outweighs_a_word_that_as_many_toxic_texts_repeat(spark):
+    # The words are made up for the test.
+    toxic = ["zorka zorke zorki blip Blip blip!", "zorko zorku zorky BLIP blip", "grua grue grui gruo"]
+    rows = [(text, fold, 1) for fold, text in enumerate(toxic)] + [("plain words", 0, 0)] * 9
+    counts = TermCounts.gather(small_table(spark, rows, "text string, fold long, label int"), folds=3, max_terms=100)
+    forms = pa.array(["zorkish", "blip", "grue", "plain"])
+    assert counts.lexicon(0.3).weigh(forms).tolist() == [(6 + 0.5) / 8, (2 + 0.5) / 4, 0, 0]
+    assert not counts.lexicon(0.3, without_fold=0).weigh(forms).any()
+
+
 def test_only_a_pair_table_learns_an_interaction():
     features = np.random.default_rng(0).uniform(-1, 1, (4000, 5))
     labels = (features[:, 1] * features[:, 3] > 0).astype(float)

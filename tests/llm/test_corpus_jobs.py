@@ -50,6 +50,13 @@ def test_both_classes_are_recognized_among_held_out_labels(spark, data_root, job
     assert (judged.predicted == judged[label]).groupby(judged[label]).mean().min() >= least_recall
 
 
+def test_a_few_hundred_labels_are_enough_to_find_most_toxic_documents(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    judged = jobs.toxicity_scores(spark, data_dir).join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
+    flagged = dict(rows_of(judged.groupBy("toxic").avg("predicted")))
+    assert flagged[1] >= 0.8 and flagged[0] <= 0.02
+
+
 @pytest.mark.parametrize(("job", "fold"), [(jobs.quality_scores, "% 3 = 1"), (jobs.toxicity_scores, "% 5 = 0")])
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path, job, fold):
     flipped = (f"IF(crc32(string(doc_id)) {fold}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
