@@ -142,6 +142,14 @@ def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
+def matrix_to_binary(matrix: np.ndarray) -> pa.BinaryArray:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def binary_to_matrix(rows: pa.BinaryArray, width: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), width)
+
+
 def python_strings(strings: pa.Array) -> list[str]:
     """`to_pylist`, several times faster."""
     return strings.to_numpy(zero_copy_only=False).tolist()

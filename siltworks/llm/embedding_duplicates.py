@@ -35,20 +35,23 @@ def find_similar_embeddings(
     """
     rows = one_per_id(vectors, key, vector)
     usable = is_finite(F.col("vector")) & F.exists("vector", lambda value: value != 0)
-    rows, _ = materialize(rows.withColumn("vector", F.when(usable, F.col("vector"))))
-    distinct = rows.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Sixteen bytes stand for a vector when the results are handed back to its copies.
+    digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
+    kept_if_usable = {"vector": F.when(usable, F.col("vector")), "digest": F.when(usable, digest)}
+    rows, _ = materialize(rows.withColumns(kept_if_usable))
+    distinct = rows.dropna().groupBy("digest", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     points, figures = materialize(distinct, dimensions=F.coalesce(F.max(F.size("vector")), F.lit(1)))
 
     graph = build_graph(points, figures["dimensions"], descent)
     components = connected_components(graph.lists.select("id", F.explode("anchors").alias("anchor")))
     is_full = F.coalesce(F.col("links") >= descent.max_neighbours, F.lit(False))
-    listed = points.join(graph.lists, "id", "left").select("id", "vector", "copies", is_full.alias("is_full"))
+    listed = points.join(graph.lists, "id", "left").select("id", "digest", "copies", is_full.alias("is_full"))
     nodes, tally = materialize(with_root(listed, "id", components, "group"), full_lists=F.count_if("is_full"))
 
     counts, sparse = nodes.select("id", (F.col("copies") - 1).alias("n_links")), nodes
     links = graph.lists.where(~is_full).select("id", F.expr("explode(slice(neighbours, 1, int(links))) AS neighbour"))
     if tally["full_lists"]:
-        dense = _dense_components(nodes, links, figures["dimensions"], descent)
+        dense = _dense_components(nodes, points, links, figures["dimensions"], descent)
         counts = counts.union(_dense_links(dense, figures["dimensions"], descent))
         sparse = nodes.join(dense.where("is_core OR is_probe"), "id", "anti")
         links = links.join(sparse, "id", "semi")
@@ -56,14 +59,16 @@ def find_similar_embeddings(
     counts = counts.union(links.join(partners, "neighbour").select("id", "copies"))
 
     described = nodes.join(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id")
-    linked = rows.join(described.drop("id"), "vector").select("id", "n_links", F.col("group").alias("component_id"))
-    unlinked = rows.where("vector IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
+    linked = rows.join(described.drop("id"), "digest").select("id", "n_links", F.col("group").alias("component_id"))
+    unlinked = rows.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
     verdicts = {"kept": F.expr("id = component_id"), "audited_recall": F.lit(graph.recall)}
     return linked.unionByName(unlinked).withColumns(verdicts).withColumnRenamed("id", key)
 
 
-def _dense_components(nodes: DataFrame, links: DataFrame, dimensions: int, descent: Descent) -> DataFrame:
-    """Their nodes, with `is_core`, and `is_probe` for the others that have a full list or a link into the core."""
+def _dense_components(
+    nodes: DataFrame, points: DataFrame, links: DataFrame, dimensions: int, descent: Descent
+) -> DataFrame:
+    """Their vectors, with `is_core`, and `is_probe` for the others that have a full list or a link into the core."""
     # The cosine of half the threshold's angle, with room for rounding.
     core_cosine = math.sqrt((1 + descent.threshold) / 2) + 1e-9
 
@@ -72,16 +77,18 @@ def _dense_components(nodes: DataFrame, links: DataFrame, dimensions: int, desce
             own, centres = (Directions.of(batch[name], dimensions) for name in ("vector", "centre"))
             yield batch["id"], (own.vectors * centres.vectors).sum(axis=1) > core_cosine * own.lengths * centres.lengths
 
-    values = nodes.where("is_full").select("group", F.posexplode("vector").alias("dimension", "value"))
+    members = nodes.join(nodes.where("is_full").select("group").distinct(), "group", "semi").drop("digest")
+    members, _ = materialize(members.join(points.select("id", "vector"), "id"))
+    values = members.where("is_full").select("group", F.posexplode("vector").alias("dimension", "value"))
     means = values.groupBy("group", "dimension").agg(F.avg("value").alias("value"))
     centre = F.expr("sort_array(collect_list(struct(dimension, value))).value AS centre")
     centres, _ = materialize(means.groupBy("group").agg(centre))
-    cores, _ = materialize(map_batches(nodes.join(centres, "group"), find_cores, "id long, is_core boolean"))
+    cores, _ = materialize(map_batches(members.join(centres, "group"), find_cores, "id long, is_core boolean"))
 
     into_cores = links.join(cores.where("is_core").select(F.col("id").alias("neighbour")), "neighbour", "semi")
     fringe = into_cores.select("id", F.lit(True).alias("is_fringe")).distinct()
     is_probe = F.expr("NOT is_core AND (is_full OR is_fringe IS NOT NULL)")
-    return materialize(nodes.join(cores, "id").join(fringe, "id", "left").withColumn("is_probe", is_probe))[0]
+    return materialize(members.join(cores, "id").join(fringe, "id", "left").withColumn("is_probe", is_probe))[0]
 
 
 def _dense_links(dense: DataFrame, dimensions: int, descent: Descent) -> DataFrame:

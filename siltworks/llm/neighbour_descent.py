@@ -3,15 +3,20 @@
 Random projection trees give every vector its first neighbours. Then, again and again, each vector introduces those
 on its list to each other and to some that list it, since a neighbour's neighbour is likely to be a neighbour. A list
 whose entries all reach the threshold doubles in length, so it never hides a link until it is `max_neighbours` long.
+
+Vectors travel to these meetings as codes of one byte per dimension. How far a code can be from its vector is known, so
+codes decide nearly all pairs for certain. Those too close to the threshold to call meet again with exact vectors.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +28,7 @@ from siltworks.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
-_OFFERS = "id long, neighbours array<long>, cosines array<double>, anchors array<long>"
+_OFFERS = "id long, neighbours array<long>, cosines array<double>, anchors array<long>, retrials array<long>"
 _TREE_DEPTH = 62
 _BELOW_ANY_COSINE = -2.0
 
@@ -56,6 +61,7 @@ class NeighbourGraph:
 
     Its `anchors` are vectors that it is known to reach by links. They keep every link found in force for connecting
     components, even one that two full lists had no room for. A vector without any neighbour has no row.
+    Cosines may be those of codes, but always lie on the same side of the threshold as the exact ones.
     """
 
     lists: DataFrame
@@ -64,12 +70,18 @@ class NeighbourGraph:
 
 def build_graph(points: DataFrame, dimensions: int, descent: Descent = Descent()) -> NeighbourGraph:
     """The graph of a stored table of distinct `id`s, each with a finite `vector` that is not zero."""
+
+    def encode(rows: Batches) -> Iterable[Columns]:
+        return ((batch["id"], Directions.of(batch["vector"], dimensions).codes()) for batch in rows)
+
+    points = points.select("id", "vector")
+    codes, _ = materialize(batches.map_batches(points, encode, "id long, code binary"))
     builder = _Builder(dimensions, descent)
     expected, lists, trees = builder.audit_sample(points), None, range(descent.trees)
     for _ in range(descent.max_attempts):
-        lists, links = builder.merge(builder.leaf_offers(points, trees), lists)
+        lists, links = builder.improve(lists, builder.leaf_offers(codes, trees), points)
         for _ in range(descent.max_iterations):
-            before, (lists, links) = links, builder.merge(builder.introductions(points, lists), lists)
+            before, (lists, links) = links, builder.improve(lists, builder.introductions(codes, lists), points)
             if links - before <= descent.settled_share * links:
                 break
         if (recall := _recall(expected, lists)) >= descent.target_recall:
@@ -91,7 +103,7 @@ class _Builder:
     dimensions: int
     descent: Descent
 
-    def leaf_offers(self, points: DataFrame, trees: range) -> DataFrame:
+    def leaf_offers(self, codes: DataFrame, trees: range) -> DataFrame:
         """Compare the vectors within each leaf.
 
         Sorting by the sides taken of a tree's hyperplanes lists its leaves from left to right. Cutting that order
@@ -100,23 +112,22 @@ class _Builder:
 
         def descend(rows: Batches) -> Iterator[Columns]:
             for batch in rows:
-                vectors = Directions.of(batch["vector"], self.dimensions).vectors
+                vectors = Directions.of_codes(batch["code"], self.dimensions).vectors
                 for tree in trees:
                     random = np.random.default_rng([self.descent.seed, tree])
                     sides = vectors @ random.normal(size=(self.dimensions, _TREE_DEPTH)) > 0
                     paths = sides @ (1 << np.arange(_TREE_DEPTH))
-                    yield np.full(batch.num_rows, tree), paths, batch["id"], batch["vector"]
+                    yield np.full(batch.num_rows, tree), paths, batch["id"], batch["code"]
 
         def compare(rows: Batches) -> Iterator[Columns]:
             for batch, offsets in batches.whole_groups(self._number_leaves(rows), "tree", "leaf"):
                 yield self._compare_groups(batch, offsets, np.full(batch.num_rows, _BELOW_ANY_COSINE))
 
-        points = points.select("id", "vector")
-        placed = batches.map_batches(points, descend, f"tree long, path long, {points.schema.toDDL()}")
+        placed = batches.map_batches(codes, descend, "tree long, path long, id long, code binary")
         ordered = placed.repartitionByRange("tree", "path", "id").sortWithinPartitions("tree", "path", "id")
         return batches.map_batches(ordered, compare, _OFFERS)
 
-    def introductions(self, points: DataFrame, lists: DataFrame) -> DataFrame:
+    def introductions(self, codes: DataFrame, lists: DataFrame) -> DataFrame:
         """Compare, for each host, its neighbours and the closest vectors that list it.
 
         A hub visits only its `max_neighbours` closest hosts, and a full list of links makes no introductions.
@@ -128,32 +139,22 @@ class _Builder:
         return_visit = f"IF(rank <= {self.descent.neighbours}, neighbour, NULL), id"
         visits = ranked.selectExpr(f"stack(2, id, neighbour, {return_visit}) AS (host, id)").dropna()
         visitors = visits.groupBy("id").agg(F.collect_set("host").alias("hosts"))
-        described = visitors.join(lists.select("id", "bar"), "id").join(points.select("id", "vector"), "id")
-        gathered = described.selectExpr("explode(array_append(hosts, id)) AS host", "id", "bar", "vector")
-
-        def compare(rows: Batches) -> Iterator[Columns]:
-            for batch, offsets in batches.whole_groups(rows, "host"):
-                yield self._compare_groups(batch, offsets, batch["bar"].to_numpy())
-
-        return batches.map_batches(gathered.repartition("host").sortWithinPartitions("host", "id"), compare, _OFFERS)
-
-    def merge(self, offers: DataFrame, lists: DataFrame | None) -> tuple[DataFrame, int]:
-        """The stored lists after taking the best offers, and their number of links."""
-        if lists is not None:
-            offers = offers.unionByName(lists.select(offers.columns))
-
-        def choose(rows: Batches) -> Iterable[Columns]:
-            return (self._best_entries(*groups) for groups in batches.whole_groups(rows, "id"))
-
-        by_id = offers.repartition("id").sortWithinPartitions("id")
-        merged = batches.map_batches(by_id, choose, f"{_OFFERS}, links long, bar double")
-        lists, figures = materialize(merged, links=F.coalesce(F.sum("links"), F.lit(0)))
-        return lists, figures["links"]
+        described = visitors.join(lists.select("id", "bar"), "id").join(codes, "id")
+        return self._meet(described.selectExpr("explode(array_append(hosts, id)) AS host", "id", "bar", "code"))
+
+    def improve(self, lists: DataFrame | None, offers: DataFrame, points: DataFrame) -> tuple[DataFrame, int]:
+        """The stored lists after taking the best offers and holding their retrials, and their number of links."""
+        lists, figures = self._merge(lists, offers)
+        if figures["retrials"]:
+            summoned = lists.where("size(retrials) > 0").join(points, "id")
+            verdicts = self._meet(summoned.selectExpr("explode(retrials) AS host", "id", "bar", "vector"))
+            lists, figures = self._merge(lists, verdicts)
+        return lists.drop("retrials"), figures["links"]
 
     def audit_sample(self, points: DataFrame) -> DataFrame:
         """For those of a bounded sample that have links, how many a perfect list would hold: `id` and `expected`."""
         lot = F.xxhash64("id", F.lit(self.descent.seed))
-        drawn = points.orderBy(lot).limit(self.descent.audit_size).select("id", "vector").toArrow()
+        drawn = points.orderBy(lot).limit(self.descent.audit_size).toArrow()
         directions = Directions.of(drawn["vector"].combine_chunks(), self.dimensions)
         sample = points.sparkSession.sparkContext.broadcast((drawn["id"].to_numpy(), directions))
 
@@ -169,6 +170,26 @@ class _Builder:
         listable = F.least(F.sum("links"), F.lit(self.descent.max_neighbours))
         return materialize(counted.agg(listable.alias("expected")))[0]
 
+    def _meet(self, gathered: DataFrame) -> DataFrame:
+        """The offers from comparing the rows of each `host`."""
+
+        def compare(rows: Batches) -> Iterator[Columns]:
+            for batch, offsets in batches.whole_groups(rows, "host"):
+                yield self._compare_groups(batch, offsets, batch["bar"].to_numpy())
+
+        return batches.map_batches(gathered.repartition("host").sortWithinPartitions("host", "id"), compare, _OFFERS)
+
+    def _merge(self, lists: DataFrame | None, offers: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        if lists is not None:
+            offers = offers.unionByName(lists.withColumn("retrials", F.array()).select(offers.columns))
+
+        def choose(rows: Batches) -> Iterable[Columns]:
+            return (self._best_entries(*groups) for groups in batches.whole_groups(rows, "id"))
+
+        by_id = offers.repartition("id").sortWithinPartitions("id")
+        merged = batches.map_batches(by_id, choose, f"{_OFFERS}, links long, bar double")
+        return materialize(merged, links=F.expr("coalesce(sum(links), 0)"), retrials=F.count_if(F.size("retrials") > 0))
+
     def _number_leaves(self, rows: Batches) -> Batches:
         seen = 0
         for batch in rows:
@@ -176,22 +197,38 @@ class _Builder:
             seen += batch.num_rows
 
     def _compare_groups(self, batch: pa.RecordBatch, offsets: np.ndarray, bars: np.ndarray) -> Columns:
-        """Offer each member the others of its group that could enter its list, for which they must reach its `bar`."""
-        ids, directions = batch["id"].to_numpy(), Directions.of(batch["vector"], self.dimensions)
-        anchors, offers = ids.copy(), []
+        """Offer each member the others of its group that could enter its list, for which they must reach its `bar`.
+
+        Members have a `code` or an exact `vector`. Pairs that codes cannot decide are sent to a retrial instead.
+        """
+        if is_coded := "code" in batch.column_names:
+            directions = Directions.of_codes(batch["code"], self.dimensions)
+        else:
+            directions = Directions.of(batch["vector"], self.dimensions)
+        ids, errors = batch["id"].to_numpy(), directions.rounding_angles() if is_coded else None
+        anchors, retrials, offers = ids.copy(), np.zeros(len(ids), np.int64), []
         for start, stop in pairwise(offsets.tolist()):
             group = directions[start:stop]
             cosines = group.cosines(group)
             np.fill_diagonal(cosines, -np.inf)
+            if is_coded and (doubtful := _doubtful_pairs(cosines, errors[start:stop], self.descent.threshold)).size:
+                cosines[*doubtful] = -np.inf
+                retrials[start:stop] = _retrial_keys(ids[start:stop], doubtful)
             takers, offered = np.nonzero(cosines >= self._raised_bars(cosines, bars[start:stop])[:, None])
             offers.append((start + takers, ids[start + offered], cosines[takers, offered]))
             if (linked := cosines >= self.descent.threshold).any():
                 in_order, places = np.unique(ids[start:stop], return_inverse=True)
                 anchors[start:stop] = in_order[local_roots(stop - start, *places[np.array(linked.nonzero())])][places]
         takers, neighbours, cosines = map(np.concatenate, zip(*offers))
-        firsts = np.flatnonzero(batches.run_starts(takers))
-        lists = (batches.to_lists(values, np.append(firsts, len(takers))) for values in (neighbours, cosines))
-        return ids[takers[firsts]], *lists, batches.matrix_to_lists(anchors[takers[firsts], None])
+        concerned = np.union1d(takers, np.flatnonzero(retrials))
+        borders = np.append(np.searchsorted(takers, concerned), len(takers))
+        return (
+            ids[concerned],
+            batches.to_lists(neighbours, borders),
+            batches.to_lists(cosines, borders),
+            batches.matrix_to_lists(anchors[concerned, None]),
+            batches.to_lists(retrials[retrials != 0], batches.offsets_of(retrials[concerned] != 0)),
+        )
 
     def _raised_bars(self, cosines: np.ndarray, bars: np.ndarray) -> np.ndarray:
         """Of one group a member needs its few closest, and as many links as a list can hold."""
@@ -212,18 +249,45 @@ class _Builder:
         ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
         best = np.lexsort((-cosines, owners))[ranks < lengths[owners]]
         ends = np.searchsorted(owners[best], np.arange(len(ids) + 1))
-        bars = np.where(np.diff(ends) == lengths, cosines[best][ends[1:] - 1], _BELOW_ANY_COSINE)
-        anchored, anchors, _ = _distinct_entries(batch["anchors"], offsets)
+        is_full, bars = np.diff(ends) == lengths, np.full(len(ids), _BELOW_ANY_COSINE)
+        bars[is_full] = cosines[best][ends[1:][is_full] - 1]
         return (
             ids,
             batches.to_lists(neighbours[best], ends),
             batches.to_lists(cosines[best], ends),
-            batches.to_lists(anchors, np.searchsorted(anchored, np.arange(len(ids) + 1))),
+            _united(batch["anchors"], offsets),
+            _united(batch["retrials"], offsets),
             np.minimum(links, lengths),
             np.minimum(bars, self.descent.threshold),
         )
 
 
+def _doubtful_pairs(cosines: np.ndarray, errors: np.ndarray, threshold: float) -> np.ndarray:
+    """Rows and columns of the pairs of codes whose two angles of error could carry them across the threshold."""
+    limit = math.acos(threshold)
+    pairs = np.array(np.nonzero(cosines >= threshold - 2 * errors.max()))
+    if not pairs.size:
+        return pairs
+    return pairs[:, np.abs(np.arccos(cosines[*pairs].clip(-1, 1)) - limit) <= errors[pairs].sum(axis=0)]
+
+
+def _retrial_keys(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each member 0, or a key that it shares with all to whom doubtful pairs connect it.
+
+    The key follows from their ids, so those that several trees bring together have one retrial.
+    """
+    keys, roots = np.zeros(len(ids), np.int64), local_roots(len(ids), *pairs)
+    for members in (roots == root for root in np.unique(roots[pairs[0]])):
+        keys[members] = xxhash.xxh3_64_intdigest(np.unique(ids[members])) >> 1 | 1
+    return keys
+
+
+def _united(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """One list of distinct values for each group of lists."""
+    groups, values, _ = _distinct_entries(lists, offsets)
+    return batches.to_lists(values, np.searchsorted(groups, np.arange(len(offsets))))
+
+
 def _distinct_entries(lists: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values in each group of lists, in order: their groups, themselves, and their flat places."""
     values, list_offsets = batches.from_lists(lists)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.errors import ConfigurationError
-from siltworks.llm.batches import Batches, Columns, lists_to_matrix, map_batches
+from siltworks.llm.batches import Batches, Columns, binary_to_matrix, lists_to_matrix, map_batches, matrix_to_binary
 from siltworks.llm.vectors import is_finite, one_per_id
 from siltworks.runtime import materialize
 
@@ -119,7 +119,7 @@ class ApproximationFile:
         def approximate(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
                 cells = grid.cells(lists_to_matrix(batch["vector"], grid.dimensions))
-                yield batch["id"], [row.tobytes() for row in cells], batch["vector"]
+                yield batch["id"], matrix_to_binary(cells), batch["vector"]
 
         return cls(map_batches(exact, approximate, "id long, cells binary, vector array<long>"), figures["rows"], grid)
 
@@ -148,7 +148,7 @@ class ApproximationFile:
                 return _HITS.empty_table()
             exact = lists_to_matrix(shard["vector"].combine_chunks(), grid.dimensions)
             asked = lists_to_matrix(block["vector"].combine_chunks(), grid.dimensions)
-            cells = np.frombuffer(b"".join(shard["cells"].to_pylist()), np.uint8).reshape(exact.shape)
+            cells = binary_to_matrix(shard["cells"].combine_chunks(), grid.dimensions, np.uint8)
             search = ShardSearch(grid, shard["id"].to_numpy(), cells, exact)
             return pa.table(list(search.top(block["id"].to_numpy(), asked, k, skip_own_id).T), schema=_HITS)
 

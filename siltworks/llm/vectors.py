@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.columns import column
-from siltworks.llm.batches import lists_to_matrix
+from siltworks.llm.batches import binary_to_matrix, lists_to_matrix, matrix_to_binary
+
+# Far more than floating point can add to an angle, even to one near zero.
+_ANGLE_ROOM = 1e-6
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,21 @@ class Directions:
         scaled = np.ldexp(vectors, -exponents)
         return cls(scaled, np.linalg.norm(scaled, axis=1))
 
+    @classmethod
+    def of_codes(cls, codes: pa.BinaryArray, dimensions: int) -> Self:
+        vectors = binary_to_matrix(codes, dimensions, np.int8).astype(np.float64)
+        return cls(vectors, np.linalg.norm(vectors, axis=1))
+
+    def codes(self) -> pa.BinaryArray:
+        """One byte per dimension: each vector is scaled until its largest component is 127, and rounded."""
+        largest = np.abs(self.vectors).max(axis=1, keepdims=True)
+        return matrix_to_binary(np.rint(127 * self.vectors / largest).astype(np.int8))
+
+    def rounding_angles(self) -> np.ndarray:
+        """For codes, the widest angle between each and the vector it stands for: no component moved by over a half."""
+        sines = 0.5 * np.sqrt(self.vectors.shape[1]) / self.lengths
+        return np.arcsin(np.minimum(sines, 1)) + _ANGLE_ROOM
+
     def __getitem__(self, rows: slice) -> Self:
         return type(self)(self.vectors[rows], self.lengths[rows])
 

@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from siltworks.llm.embedding_duplicates import find_similar_embeddings
 from siltworks.llm.neighbour_descent import Descent, build_graph
 from siltworks.llm.vector_search import MAX_SCORE, ApproximationFile, Grid, ShardSearch, to_integers
+from siltworks.llm.vectors import Directions
 from siltworks.runtime import small_table
 from tests.llm.corpus import components, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of
@@ -48,6 +50,34 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     assert_rows(found, expected + [(key, 0, key, True, 1.0) for key, _ in odd])
 
 
+def test_pairs_too_close_to_the_threshold_for_their_codes_are_decided_exactly(spark):
+    random = np.random.default_rng(2)
+    planes = np.linalg.qr(random.normal(size=(60, 24, 2)))[0]
+    angles = np.arccos(0.9 + np.linspace(-3e-5, 3e-5, 60))[:, None]
+    turned = np.cos(angles) * planes[:, :, 0] + np.sin(angles) * planes[:, :, 1]
+    vectors = np.vstack([planes[:, :, 0], turned]).astype(np.float32)
+    links = true_links(vectors).sum(axis=1)
+
+    found = find_similar_embeddings(embeddings(spark, enumerate(vectors.tolist())))
+    assert links.sum() == 60
+    assert_rows(found.select("vec_id", "n_links"), enumerate(links))
+
+
+def test_a_table_of_one_doubtful_pair_is_linked(spark):
+    found = find_similar_embeddings(embeddings(spark, [(1, [1.0, 0.0]), (2, [0.9, 0.4358])]))
+    assert_rows(found, [(1, 1, 1, True, 1.0), (2, 1, 1, False, 1.0)])
+
+
+@pytest.mark.parametrize("dimensions", [1, 3, 64, 4096, 70_000])
+def test_no_code_is_further_from_its_vector_than_it_admits(dimensions):
+    random = np.random.default_rng(dimensions)
+    rounded_away = np.append(127, np.full(dimensions - 1, 0.499))
+    vectors = [*random.normal(size=(10, dimensions)), *random.standard_cauchy((10, dimensions)), rounded_away]
+    exact = Directions.of(pa.array(vectors), dimensions)
+    coded = Directions.of_codes(exact.codes(), dimensions)
+    assert (np.arccos(np.diag(exact.cosines(coded)).clip(-1, 1)) <= coded.rounding_angles()).all()
+
+
 def test_descent_raises_recall_and_a_failed_audit_grows_more_trees(spark):
     vectors = clusters([20] * 30, 0.28)
     points = small_table(spark, enumerate(vectors.tolist()), "id long, vector array<float>").coalesce(2)
