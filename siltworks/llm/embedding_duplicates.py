@@ -77,8 +77,9 @@ def _dense_components(
             own, centres = (Directions.of(batch[name], dimensions) for name in ("vector", "centre"))
             yield batch["id"], (own.vectors * centres.vectors).sum(axis=1) > core_cosine * own.lengths * centres.lengths
 
-    members = nodes.join(nodes.where("is_full").select("group").distinct(), "group", "semi").drop("digest")
-    members, _ = materialize(members.join(points.select("id", "vector"), "id"))
+    # Spark splits the hot keys of a join only between two plain tables.
+    groups, _ = materialize(nodes.where("is_full").select("group").distinct())
+    members, _ = materialize(nodes.drop("digest").join(groups, "group").join(points.select("id", "vector"), "id"))
     values = members.where("is_full").select("group", F.posexplode("vector").alias("dimension", "value"))
     means = values.groupBy("group", "dimension").agg(F.avg("value").alias("value"))
     centre = F.expr("sort_array(collect_list(struct(dimension, value))).value AS centre")
