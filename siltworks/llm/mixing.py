@@ -78,6 +78,7 @@ class Mix:
         """The rows of `docs` in the order of the schedule, once for each epoch that takes them.
 
         Rows stay whole, so the one document per source that its target cuts is kept if at least half of it is taken.
+        Rows that share an id are placed together, all of them in each of its epochs.
         """
         place = F.min(F.struct("slot", "slot_offset")).alias("place")
         passes = self.spans.groupBy("doc_id", "epoch", "size").agg(place, F.sum("length").alias("taken"))

@@ -91,6 +91,11 @@ def test_arranged_documents_are_whole_repeated_and_interleaved(spark, mix):
     assert len({source for _, _, source in rows[:30]}) > 2
 
 
+def test_rows_that_share_an_id_are_arranged_together(spark, mix):
+    once, twice = ([row[:3] for row in rows_of(mix.arrange(table(spark, corpus() * times)))] for times in (1, 2))
+    assert twice[::2] == twice[1::2] == once
+
+
 def test_unnamed_sources_are_left_out_and_an_empty_table_stays_empty(spark):
     recipe = Recipe(named_weights({"a": 1}))
     usage = mix_sources(table(spark, [(1, "x y", "a"), (2, "z", "b")]), recipe).usage()
