@@ -34,7 +34,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents, in the order of the schedule. Texts without words and null ids go."""
+    """Repeat or leave out whole documents, in the order of the schedule. Texts without words and null ids go.
+
+    A null source is a source. Rows that share an id count once towards its target, and fare alike.
+    """
     return mix_sources(docs, jobs.MIX_RECIPE).arrange(docs)
 
 
