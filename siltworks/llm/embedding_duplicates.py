@@ -1,12 +1,16 @@
 """Near-duplicate embeddings: the links of a neighbour graph, and the components that they form.
 
-A component is dense if a vector in it has more links than a list can hold. Its links are then counted and not listed.
-Its core, the vectors within half the threshold's angle of its mean, are all linked by the triangle inequality, so a
-huge group of near copies costs linear time. The vectors around the core are compared with the component in tiles.
+A component is dense if a vector in it has more links than a list can hold. Its core, the vectors within half the
+threshold's angle of its mean, are all linked by the triangle inequality, so a huge group of near copies costs linear
+time. Its rim is the other vectors with full lists, which are compared with each other in tiles.
+
+Core and rim are each a ball around the mean. A ball is compared exactly with every vector of the table that its centre
+and radius cannot rule out, so the links of its members do not depend on the lists. Components so linked are merged.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +21,8 @@ from siltworks.llm.batches import Batches, Columns, map_batches
 from siltworks.llm.components import connected_components, with_root
 from siltworks.llm.neighbour_descent import Descent, build_graph
 from siltworks.llm.tiles import Tile, deal_into_tiles, map_tiles
-from siltworks.llm.vectors import Directions, is_finite, one_per_id
-from siltworks.runtime import materialize
+from siltworks.llm.vectors import ANGLE_ROOM, Directions, is_finite, one_per_id, vectors_per_broadcast
+from siltworks.runtime import materialize, union_all
 
 
 def find_similar_embeddings(
@@ -42,58 +46,63 @@ def find_similar_embeddings(
     distinct = rows.dropna().groupBy("digest", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     points, figures = materialize(distinct, dimensions=F.coalesce(F.max(F.size("vector")), F.lit(1)))
 
-    graph = build_graph(points, figures["dimensions"], descent)
-    components = connected_components(graph.lists.select("id", F.explode("anchors").alias("anchor")))
+    dimensions = figures["dimensions"]
+    graph = build_graph(points, dimensions, descent, partial(_count_links, points, dimensions, descent))
+    described = graph.counted.selectExpr("digest", "n_links + copies - 1 AS n_links", "component AS component_id")
+    linked = rows.join(described, "digest").select("id", "n_links", "component_id")
+    unlinked = rows.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
+    verdicts = {"kept": F.expr("id = component_id"), "audited_recall": F.lit(graph.recall)}
+    return linked.unionByName(unlinked).withColumns(verdicts).withColumnRenamed("id", key)
+
+
+def _count_links(points: DataFrame, dimensions: int, descent: Descent, lists: DataFrame) -> DataFrame:
+    """Each point's `digest`, `copies` and `component`, and its `n_links` to the copies of other points."""
+    components = connected_components(lists.select("id", F.explode("anchors").alias("anchor")))
     is_full = F.coalesce(F.col("links") >= descent.max_neighbours, F.lit(False))
-    listed = points.join(graph.lists, "id", "left").select("id", "digest", "copies", is_full.alias("is_full"))
-    nodes, tally = materialize(with_root(listed, "id", components, "group"), full_lists=F.count_if("is_full"))
+    listed = points.join(lists, "id", "left").select("id", "digest", "copies", is_full.alias("is_full"))
+    nodes, tally = materialize(with_root(listed, "id", components, "component"), full_lists=F.count_if("is_full"))
 
-    counts, sparse = nodes.select("id", (F.col("copies") - 1).alias("n_links")), nodes
-    links = graph.lists.where(~is_full).select("id", F.expr("explode(slice(neighbours, 1, int(links))) AS neighbour"))
+    counts, sparse = nodes.selectExpr("id", "0L AS n_links"), nodes
+    links = lists.where(~is_full).select("id", F.expr("explode(slice(neighbours, 1, int(links))) AS neighbour"))
     if tally["full_lists"]:
-        dense = _dense_components(nodes, points, links, figures["dimensions"], descent)
-        counts = counts.union(_dense_links(dense, figures["dimensions"], descent))
-        sparse = nodes.join(dense.where("is_core OR is_probe"), "id", "anti")
+        members, centres = _ball_members(nodes, points, dimensions, descent)
+        exact = _exact_links(members, centres, points, dimensions, descent)
+        counts, sparse = counts.union(exact.select("id", "n_links")), nodes.join(members, "id", "anti")
         links = links.join(sparse, "id", "semi")
+        bridges = with_root(exact, "id", components, "reached").select("component", "reached").distinct()
+        nodes = with_root(nodes, "component", connected_components(bridges), "component")
     partners = sparse.select(F.col("id").alias("neighbour"), "copies")
     counts = counts.union(links.join(partners, "neighbour").select("id", "copies"))
-
-    described = nodes.join(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id")
-    linked = rows.join(described.drop("id"), "digest").select("id", "n_links", F.col("group").alias("component_id"))
-    unlinked = rows.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
-    verdicts = {"kept": F.expr("id = component_id"), "audited_recall": F.lit(graph.recall)}
-    return linked.unionByName(unlinked).withColumns(verdicts).withColumnRenamed("id", key)
+    return materialize(nodes.drop("is_full").join(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id"))[0]
 
 
-def _dense_components(
-    nodes: DataFrame, points: DataFrame, links: DataFrame, dimensions: int, descent: Descent
-) -> DataFrame:
-    """Their vectors, with `is_core`, and `is_probe` for the others that have a full list or a link into the core."""
-    # The cosine of half the threshold's angle, with room for rounding.
-    core_cosine = math.sqrt((1 + descent.threshold) / 2) + 1e-9
+def _ball_members(
+    nodes: DataFrame, points: DataFrame, dimensions: int, descent: Descent
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors of cores and rims, with `is_core` and their `angle` to the centre, and each component's `centre`."""
 
-    def find_cores(rows: Batches) -> Iterator[Columns]:
+    def find_angles(rows: Batches) -> Iterator[Columns]:
         for batch in rows:
-            own, centres = (Directions.of(batch[name], dimensions) for name in ("vector", "centre"))
-            yield batch["id"], (own.vectors * centres.vectors).sum(axis=1) > core_cosine * own.lengths * centres.lengths
+            own, centres = Directions.of(batch["vector"], dimensions), _centres(batch["centre"], dimensions)
+            cosines = (own.vectors * centres.vectors).sum(axis=1) / (own.lengths * centres.lengths)
+            yield batch["id"], np.arccos(cosines.clip(-1, 1)) + ANGLE_ROOM
 
     # Spark splits the hot keys of a join only between two plain tables.
-    groups, _ = materialize(nodes.where("is_full").select("group").distinct())
-    members, _ = materialize(nodes.drop("digest").join(groups, "group").join(points.select("id", "vector"), "id"))
-    values = members.where("is_full").select("group", F.posexplode("vector").alias("dimension", "value"))
-    means = values.groupBy("group", "dimension").agg(F.avg("value").alias("value"))
+    crowded, _ = materialize(nodes.where("is_full").select("component").distinct())
+    dense, _ = materialize(nodes.drop("digest").join(crowded, "component").join(points.select("id", "vector"), "id"))
+    values = dense.where("is_full").select("component", F.posexplode("vector").alias("dimension", "value"))
+    means = values.groupBy("component", "dimension").agg(F.avg("value").alias("value"))
     centre = F.expr("sort_array(collect_list(struct(dimension, value))).value AS centre")
-    centres, _ = materialize(means.groupBy("group").agg(centre))
-    cores, _ = materialize(map_batches(members.join(centres, "group"), find_cores, "id long, is_core boolean"))
-
-    into_cores = links.join(cores.where("is_core").select(F.col("id").alias("neighbour")), "neighbour", "semi")
-    fringe = into_cores.select("id", F.lit(True).alias("is_fringe")).distinct()
-    is_probe = F.expr("NOT is_core AND (is_full OR is_fringe IS NOT NULL)")
-    return materialize(members.join(cores, "id").join(fringe, "id", "left").withColumn("is_probe", is_probe))[0]
+    centres, _ = materialize(means.groupBy("component").agg(centre))
+    angles, _ = materialize(map_batches(dense.join(centres, "component"), find_angles, "id long, angle double"))
+    placed = dense.join(angles, "id").withColumn("is_core", F.col("angle") < math.acos(descent.threshold) / 2)
+    return materialize(placed.where("is_core OR is_full").drop("is_full"))[0], centres
 
 
-def _dense_links(dense: DataFrame, dimensions: int, descent: Descent) -> DataFrame:
-    """The links within cores and those with a probe at either end, as counts for both ends."""
+def _exact_links(
+    members: DataFrame, centres: DataFrame, points: DataFrame, dimensions: int, descent: Descent
+) -> DataFrame:
+    """All links with an end in a ball, as `n_links` for the `id`s at both ends, with the ball's `component`."""
 
     def count(batch: pa.RecordBatch, tiles: list[Tile]) -> Columns:
         directions, copies = Directions.of(batch["vector"], dimensions), batch["copies"].to_numpy()
@@ -105,14 +114,63 @@ def _dense_links(dense: DataFrame, dimensions: int, descent: Descent) -> DataFra
             else:
                 counts[partners] += copies[probes] @ linked
             counts[probes] += linked @ copies[partners]
-        return batch["id"], counts
-
-    sizes = dense.groupBy("group").agg(
-        F.ceil(F.count_if("is_probe") / descent.leaf_size).alias("probe_blocks"),
-        F.ceil(F.count_if(~F.col("is_probe")) / descent.leaf_size).alias("other_blocks"),
-        F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
+        return batch["id"].filter(counts > 0), batch["component"].filter(counts > 0), counts[counts > 0]
+
+    blocks = F.ceil(F.count("*") / descent.leaf_size)
+    extents = members.groupBy("component", "is_core").agg(
+        F.min("id").alias("group"),
+        F.max("angle").alias("radius"),
+        F.sum("copies").alias("all_copies"),
+        blocks.alias("probe_blocks"),
     )
-    sized = dense.join(materialize(sizes)[0], "group")
-    tiled = deal_into_tiles(sized.where("probe_blocks > 0"), F.col("is_probe"))
-    within_cores = sized.where("is_core").selectExpr("id", "core_copies - copies")
-    return map_tiles(tiled, count, "id long, n_links long").union(within_cores)
+    balls, figures = materialize(extents.join(centres, "component"))
+    members, _ = materialize(members.join(balls.drop("centre", "radius"), ["component", "is_core"]))
+    homes = points.select("id", "vector").join(members.select("id", F.col("group").alias("home")), "id", "left")
+    passes = math.ceil(figures["rows"] / vectors_per_broadcast(dimensions))
+    shares = (balls.where(F.pmod(F.xxhash64("group"), F.lit(passes)) == share) for share in range(passes))
+    visits = union_all(_visits(homes, share, dimensions, descent) for share in shares)
+    visited = visits.groupBy("group").agg(blocks.alias("other_blocks"))
+    sizes, _ = materialize(visited.join(balls.select("group", "component", "probe_blocks"), "group"))
+
+    fields = ["group", "id", "vector", "copies"]
+    hosts = members.select(*fields, F.lit(True).alias("is_host"))
+    visitors, _ = materialize(visits.join(points, "id").select(*fields, F.lit(False).alias("is_host")))
+    meetings = hosts.join(sizes, "group").union(visitors.join(sizes, "group"))
+    across = deal_into_tiles(meetings, F.col("is_host"), among_probes=False).drop("is_host")
+    in_rims = deal_into_tiles(members.where("NOT is_core").withColumn("other_blocks", F.lit(0)), F.lit(True))
+    compared = map_tiles(across.union(in_rims.select(across.columns)), count, "id long, component long, n_links long")
+    return materialize(compared.union(members.where("is_core").selectExpr("id", "component", "all_copies - copies")))[0]
+
+
+def _visits(homes: DataFrame, balls: DataFrame, dimensions: int, descent: Descent) -> DataFrame:
+    """A ball's `group` and the `id` of each vector outside it that is close enough to be linked with a member.
+
+    A link between two balls is within reach of both, so a vector visits only the balls before its own, its `home`.
+    """
+    fetched = balls.select("group", "centre", "radius").toArrow()
+    reaches = fetched["radius"].to_numpy() + math.acos(descent.threshold)
+    least_cosines = np.where(reaches < math.pi, np.cos(reaches), -np.inf)
+    directions = _centres(fetched["centre"].combine_chunks(), dimensions)
+    shared = homes.sparkSession.sparkContext.broadcast((fetched["group"].to_numpy(), directions, least_cosines))
+
+    def find(rows: Batches) -> Iterator[Columns]:
+        (groups, centres, least), step = shared.value, descent.leaf_size
+        for block in (batch[start : start + step] for batch in rows for start in range(0, batch.num_rows, step)):
+            own, home = Directions.of(block["vector"], dimensions), block["home"].fill_null(0).to_numpy()[:, None]
+            in_no_ball = np.asarray(block["home"].is_null())[:, None]
+            for some in (slice(start, start + step) for start in range(0, len(groups), step)):
+                in_reach = own.cosines(centres[some]) >= least[some]
+                visitors, hosts = np.nonzero(in_reach & (in_no_ball | (groups[some] < home)))
+                if len(visitors):
+                    yield groups[some][hosts], block["id"].take(visitors)
+
+    visits, _ = materialize(map_batches(homes, find, "group long, id long"))
+    shared.unpersist()
+    return visits
+
+
+def _centres(means: pa.ListArray, dimensions: int) -> Directions:
+    """Any direction is a valid centre, so a fixed one stands in for a mean that cancels out or overflows."""
+    vectors = Directions.of(means, dimensions).vectors
+    vectors[~(np.isfinite(vectors).all(axis=1) & vectors.any(axis=1))] = 1
+    return Directions(vectors, np.linalg.norm(vectors, axis=1))

@@ -10,7 +10,7 @@ codes decide nearly all pairs for certain. Those too close to the threshold to c
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -62,40 +62,57 @@ class NeighbourGraph:
     Its `anchors` are vectors that it is known to reach by links. They keep every link found in force for connecting
     components, even one that two full lists had no room for. A vector without any neighbour has no row.
     Cosines may be those of codes, but always lie on the same side of the threshold as the exact ones.
+    `counted` holds the final `n_links` of each `id`, on which `recall` was audited.
     """
 
     lists: DataFrame
+    counted: DataFrame
     recall: float
 
 
-def build_graph(points: DataFrame, dimensions: int, descent: Descent = Descent()) -> NeighbourGraph:
-    """The graph of a stored table of distinct `id`s, each with a finite `vector` that is not zero."""
+def _listed_links(lists: DataFrame) -> DataFrame:
+    return lists.select("id", F.col("links").alias("n_links"))
+
+
+def build_graph(
+    points: DataFrame,
+    dimensions: int,
+    descent: Descent = Descent(),
+    count_links: Callable[[DataFrame], DataFrame] = _listed_links,
+) -> NeighbourGraph:
+    """The graph of a stored table of distinct `id`s, each with a finite `vector` that is not zero.
+
+    `count_links` turns the lists into each id's `n_links` to other points, and may add links that no list holds.
+    If the points have a column `copies`, it must count a link once for each copy of the partner.
+    """
 
     def encode(rows: Batches) -> Iterable[Columns]:
         return ((batch["id"], Directions.of(batch["vector"], dimensions).codes()) for batch in rows)
 
+    weighted = points if "copies" in points.columns else points.withColumn("copies", F.lit(1))
     points = points.select("id", "vector")
     codes, _ = materialize(batches.map_batches(points, encode, "id long, code binary"))
     builder = _Builder(dimensions, descent)
-    expected, lists, trees = builder.audit_sample(points), None, range(descent.trees)
+    expected, lists, trees = builder.audit_sample(weighted), None, range(descent.trees)
     for _ in range(descent.max_attempts):
         lists, links = builder.improve(lists, builder.leaf_offers(codes, trees), points)
         for _ in range(descent.max_iterations):
             before, (lists, links) = links, builder.improve(lists, builder.introductions(codes, lists), points)
             if links - before <= descent.settled_share * links:
                 break
-        if (recall := _recall(expected, lists)) >= descent.target_recall:
+        counted = count_links(lists)
+        if (recall := _recall(expected, counted)) >= descent.target_recall:
             break
         trees = range(trees.stop, trees.stop + 2 * len(trees))
     else:
         logger.warning("The neighbour graph's recall is %.3f, short of %s.", recall, descent.target_recall)
-    return NeighbourGraph(lists, recall)
+    return NeighbourGraph(lists, counted, recall)
 
 
-def _recall(expected: DataFrame, lists: DataFrame) -> float:
-    """The mean share of its links that an audited vector lists, so that dense groups cannot hide missed pairs."""
-    compared = expected.join(lists.select("id", "links"), "id", "left")
-    return compared.agg(F.expr("coalesce(avg(least(coalesce(links, 0) / expected, 1.0d)), 1.0d)")).first()[0]
+def _recall(expected: DataFrame, counted: DataFrame) -> float:
+    """The mean share of its links that were found for an audited vector."""
+    compared = expected.join(counted.select("id", "n_links"), "id", "left")
+    return compared.agg(F.expr("coalesce(avg(least(coalesce(n_links, 0) / expected, 1.0d)), 1.0d)")).first()[0]
 
 
 @dataclass(frozen=True)
@@ -152,7 +169,7 @@ class _Builder:
         return lists.drop("retrials"), figures["links"]
 
     def audit_sample(self, points: DataFrame) -> DataFrame:
-        """For those of a bounded sample that have links, how many a perfect list would hold: `id` and `expected`."""
+        """For those of a bounded sample that have links, how many they have in all: `id` and `expected`."""
         lot = F.xxhash64("id", F.lit(self.descent.seed))
         drawn = points.orderBy(lot).limit(self.descent.audit_size).toArrow()
         directions = Directions.of(drawn["vector"].combine_chunks(), self.dimensions)
@@ -163,12 +180,11 @@ class _Builder:
             counts = np.zeros(len(ids), np.int64)
             for block in (batch[start : start + step] for batch in rows for start in range(0, batch.num_rows, step)):
                 linked = audited.cosines(Directions.of(block["vector"], self.dimensions)) >= self.descent.threshold
-                counts += (linked & (ids[:, None] != block["id"].to_numpy())).sum(axis=1)
+                counts += (linked & (ids[:, None] != block["id"].to_numpy())) @ block["copies"].to_numpy()
             yield ids[counts > 0], counts[counts > 0]
 
-        counted = batches.map_batches(points, count, "id long, links long").groupBy("id")
-        listable = F.least(F.sum("links"), F.lit(self.descent.max_neighbours))
-        return materialize(counted.agg(listable.alias("expected")))[0]
+        counted = batches.map_batches(points.select("id", "vector", "copies"), count, "id long, links long")
+        return materialize(counted.groupBy("id").agg(F.sum("links").alias("expected")))[0]
 
     def _meet(self, gathered: DataFrame) -> DataFrame:
         """The offers from comparing the rows of each `host`."""

@@ -20,12 +20,16 @@ TILE = ["group", "probe_block", "partner_block"]
 Tile = tuple[slice, slice]
 
 
-def deal_into_tiles(members: DataFrame, is_probe: Column) -> DataFrame:
-    """Copy each row to its tiles. `members` has `id`, `group`, and the group's `probe_blocks` and `other_blocks`."""
+def deal_into_tiles(members: DataFrame, is_probe: Column, among_probes: bool = True) -> DataFrame:
+    """Copy each row to its tiles. `members` has `id`, `group`, and the group's `probe_blocks` and `other_blocks`.
+
+    Without `among_probes`, probes meet only the others, and every group must have both.
+    """
     lot = F.xxhash64("id")
     block = F.when(is_probe, F.pmod(lot, "probe_blocks")).otherwise(F.col("probe_blocks") + F.pmod(lot, "other_blocks"))
     blocks_to_meet = F.col("probe_blocks") + F.when(is_probe, F.col("other_blocks")).otherwise(0)
-    met = members.withColumn("block", block).withColumn("met", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+    first = F.lit(0) if among_probes else F.when(is_probe, F.col("probe_blocks")).otherwise(0)
+    met = members.withColumn("block", block).withColumn("met", F.explode(F.sequence(first, blocks_to_meet - 1)))
     tile = {"probe_block": F.least("block", "met"), "partner_block": F.greatest("block", "met")}
     return met.withColumns(tile).drop("met", "probe_blocks", "other_blocks")
 

@@ -12,7 +12,8 @@ from siltworks.functions.columns import column
 from siltworks.llm.batches import binary_to_matrix, lists_to_matrix, matrix_to_binary
 
 # Far more than floating point can add to an angle, even to one near zero.
-_ANGLE_ROOM = 1e-6
+ANGLE_ROOM = 1e-6
+_BROADCAST_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Directions:
     def rounding_angles(self) -> np.ndarray:
         """For codes, the widest angle between each and the vector it stands for: no component moved by over a half."""
         sines = 0.5 * np.sqrt(self.vectors.shape[1]) / self.lengths
-        return np.arcsin(np.minimum(sines, 1)) + _ANGLE_ROOM
+        return np.arcsin(np.minimum(sines, 1)) + ANGLE_ROOM
 
     def __getitem__(self, rows: slice) -> Self:
         return type(self)(self.vectors[rows], self.lengths[rows])
@@ -52,6 +53,11 @@ class Directions:
         return self.vectors @ others.vectors.T / (self.lengths[:, None] * others.lengths)
 
 
+def vectors_per_broadcast(dimensions: int) -> int:
+    """How many vectors in double precision are sent to all tasks at a time."""
+    return max(_BROADCAST_BYTES // (8 * dimensions), 1)
+
+
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has no null, infinite or NaN component."""
     return F.coalesce(F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf")), F.lit(False))

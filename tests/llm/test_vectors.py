@@ -33,6 +33,18 @@ def true_links(vectors):
     return (unit @ unit.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
+def pairs_at(cosines, seed=0):
+    planes = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(cosines), 24, 2)))[0]
+    angles = np.arccos(cosines)[:, None]
+    return planes[:, :, 0], np.cos(angles) * planes[:, :, 0] + np.sin(angles) * planes[:, :, 1]
+
+
+def true_verdicts(vectors):
+    linked = true_links(vectors)
+    roots = components(range(len(vectors)), zip(*np.triu(linked).nonzero()))
+    return [(key, linked[key].sum(), root, key == root, 1.0) for key, root in roots.items()]
+
+
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     angles = np.linspace(0, 3, 9)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 22)]).astype(np.float32)
@@ -50,6 +62,23 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     assert_rows(found, expected + [(key, 0, key, True, 1.0) for key, _ in odd])
 
 
+def test_dense_groups_are_linked_with_vectors_that_share_no_leaf_with_them(spark):
+    first, second = pairs_at([0.92, 0.92, 0.92, 0.9, 0.91, 0.9])
+    centres = np.repeat(np.vstack([first, second[:4]]), 40, axis=0)
+    groups = centres + 0.002 * np.random.default_rng(1).normal(size=centres.shape)
+    vectors = np.vstack([groups, groups[[0, 0, 250]], second[4:], clusters([1] * 2000, 0, seed=2)]).astype(np.float32)
+
+    descent = Descent(neighbours=4, max_neighbours=16, leaf_size=24, trees=3, max_attempts=1)
+    found = find_similar_embeddings(embeddings(spark, enumerate(vectors.tolist())), descent)
+    assert_rows(found, true_verdicts(vectors))
+
+
+def test_the_audit_counts_links_that_no_list_has_room_for(spark):
+    points = small_table(spark, enumerate(clusters([33], 0.01).tolist()), "id long, vector array<float>")
+    graph = build_graph(points, 24, Descent(max_neighbours=16, max_iterations=0, max_attempts=1))
+    assert graph.recall == 0.5
+
+
 def test_pairs_too_close_to_the_threshold_for_their_codes_are_decided_exactly(spark):
     random = np.random.default_rng(2)
     planes = np.linalg.qr(random.normal(size=(60, 24, 2)))[0]
