@@ -12,7 +12,7 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from siltworks.llm import batches
 from siltworks.llm.batches import Batches, Columns
 from siltworks.llm.components import local_roots
+from siltworks.llm.link_audit import LinkAudit, recalls
 from siltworks.llm.vectors import Directions
 from siltworks.runtime import materialize
 
@@ -38,8 +39,9 @@ class Descent:
     """Lists start with `neighbours` entries, from `trees` trees whose leaves hold `leaf_size` vectors.
 
     Refining stops once an iteration adds at most `settled_share` to the links, which are the entries of at least
-    `threshold`. Then `audit_size` vectors are compared with all. While recall on them is below `target_recall`,
-    twice as many new trees are grown and refining goes on, for `max_attempts` in all.
+    `threshold`. An audit compares `audit_size` vectors with all, and more until `audit_sparse` of them have links but
+    fewer than `neighbours`. While recall on any kind of audited vector is below `target_recall`, twice as many new
+    trees are grown and refining goes on. Only a given `max_attempts` ends that early.
     """
 
     threshold: float = 0.9
@@ -51,8 +53,13 @@ class Descent:
     max_iterations: int = 8
     audit_size: int = 2000
     target_recall: float = 0.98
-    max_attempts: int = 5
+    max_attempts: int | None = None
     seed: int = 0
+    audit_sparse: int = 200
+
+    def __post_init__(self) -> None:
+        if self.max_attempts is None and (self.target_recall > 1 or self.trees < 1 or self.leaf_size < 2):
+            raise ValueError("These settings can never reach target_recall, so they need max_attempts.")
 
 
 @dataclass(frozen=True)
@@ -83,38 +90,38 @@ def build_graph(
     """The graph of a stored table of distinct `id`s, each with a finite `vector` that is not zero.
 
     `count_links` turns the lists into each id's `n_links` to other points, and may add links that no list holds.
-    If the points have a column `copies`, it must count a link once for each copy of the partner.
+    If it is given, the points need a column `copies`, and a link counts once for each copy of the partner.
     """
 
     def encode(rows: Batches) -> Iterable[Columns]:
         return ((batch["id"], Directions.of(batch["vector"], dimensions).codes()) for batch in rows)
 
-    weighted = points if "copies" in points.columns else points.withColumn("copies", F.lit(1))
+    weighted = points.withColumn("copies", F.lit(1)) if count_links is _listed_links else points
     points = points.select("id", "vector")
     codes, _ = materialize(batches.map_batches(points, encode, "id long, code binary"))
     builder = _Builder(dimensions, descent)
-    expected, lists, trees = builder.audit_sample(weighted), None, range(descent.trees)
-    for _ in range(descent.max_attempts):
+    audit = LinkAudit(dimensions, descent.threshold, descent.neighbours, descent.max_neighbours)
+    audited = audit.draw(weighted, descent.audit_size, descent.audit_sparse, descent.seed)
+    lists, trees = None, range(descent.trees)
+    for _ in islice(count(), descent.max_attempts):
         lists, links = builder.improve(lists, builder.leaf_offers(codes, trees), points)
         for _ in range(descent.max_iterations):
             before, (lists, links) = links, builder.improve(lists, builder.introductions(codes, lists), points)
             if links - before <= descent.settled_share * links:
                 break
         counted = count_links(lists)
-        if (recall := _recall(expected, counted)) >= descent.target_recall:
+        recall, worst = recalls(audited, counted)
+        if count_links is _listed_links:
+            # No number of trees makes lists alone hold all links of a dense vector.
+            _, worst = recalls(audited.where("NOT kind.is_dense"), counted)
+        if worst >= descent.target_recall:
             break
         trees = range(trees.stop, trees.stop + 2 * len(trees))
     else:
-        logger.warning("The neighbour graph's recall is %.3f, short of %s.", recall, descent.target_recall)
+        logger.warning("Recall on one kind of vector is %.3f, short of %s.", worst, descent.target_recall)
     return NeighbourGraph(lists, counted, recall)
 
 
-def _recall(expected: DataFrame, counted: DataFrame) -> float:
-    """The mean share of its links that were found for an audited vector."""
-    compared = expected.join(counted.select("id", "n_links"), "id", "left")
-    return compared.agg(F.expr("coalesce(avg(least(coalesce(n_links, 0) / expected, 1.0d)), 1.0d)")).first()[0]
-
-
 @dataclass(frozen=True)
 class _Builder:
     dimensions: int
@@ -168,24 +175,6 @@ class _Builder:
             lists, figures = self._merge(lists, verdicts)
         return lists.drop("retrials"), figures["links"]
 
-    def audit_sample(self, points: DataFrame) -> DataFrame:
-        """For those of a bounded sample that have links, how many they have in all: `id` and `expected`."""
-        lot = F.xxhash64("id", F.lit(self.descent.seed))
-        drawn = points.orderBy(lot).limit(self.descent.audit_size).toArrow()
-        directions = Directions.of(drawn["vector"].combine_chunks(), self.dimensions)
-        sample = points.sparkSession.sparkContext.broadcast((drawn["id"].to_numpy(), directions))
-
-        def count(rows: Batches) -> Iterator[Columns]:
-            (ids, audited), step = sample.value, self.descent.leaf_size
-            counts = np.zeros(len(ids), np.int64)
-            for block in (batch[start : start + step] for batch in rows for start in range(0, batch.num_rows, step)):
-                linked = audited.cosines(Directions.of(block["vector"], self.dimensions)) >= self.descent.threshold
-                counts += (linked & (ids[:, None] != block["id"].to_numpy())) @ block["copies"].to_numpy()
-            yield ids[counts > 0], counts[counts > 0]
-
-        counted = batches.map_batches(points.select("id", "vector", "copies"), count, "id long, links long")
-        return materialize(counted.groupBy("id").agg(F.sum("links").alias("expected")))[0]
-
     def _meet(self, gathered: DataFrame) -> DataFrame:
         """The offers from comparing the rows of each `host`."""
 
