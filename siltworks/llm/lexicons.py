@@ -8,7 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.batches import Batches, Columns, map_batches, text_pieces
@@ -66,29 +66,22 @@ class TermCounts:
     examples: np.ndarray
 
     @classmethod
-    def gather(cls, examples: DataFrame, folds: int, max_terms: int) -> Self:
-        """Count, in rows of `text`, `fold` and `label`, the `max_terms` terms that most toxic texts have."""
-        in_toxic = _count_terms(examples.where("label = 1")).groupBy("term").agg(F.sum("texts").alias("texts"))
-        common = in_toxic.where(F.col("texts") >= _MIN_TOXIC_TEXTS).orderBy(F.desc("texts"), "term").limit(max_terms)
-        terms = common.toArrow()["term"].combine_chunks().cast(pa.string())
-        shared_terms = examples.sparkSession.sparkContext.broadcast(terms)
-
-        def count(rows: Batches) -> Iterator[Columns]:
-            texts, uses = np.zeros((2, len(shared_terms.value) * folds * 2), np.int64)
-            for piece, once, forms in _terms_once_per_text(rows):
-                places = pc.index_in(once.distinct, shared_terms.value).fill_null(-1).to_numpy()[once.ids]
-                within_term = (2 * piece["fold"].to_numpy() + piece["label"].to_numpy())[once.owners]
-                cells = (2 * folds * places + within_term)[places >= 0]
-                np.add.at(texts, cells, 1)
-                np.add.at(uses, cells, forms[places >= 0])
-            yield np.flatnonzero(texts), texts[texts > 0], uses[texts > 0]
-
-        counted = map_batches(examples, count, "cell long, texts long, uses long")
-        cells, *totals = (values.to_numpy() for values in counted.groupBy("cell").sum("texts", "uses").toArrow())
-        texts, uses = np.zeros((2, len(terms), folds, 2), np.int64)
-        texts.flat[cells], uses.flat[cells] = totals
+    def gather(cls, examples: DataFrame, folds: int, max_terms: int | None = None, least_share: float = 0.0) -> Self:
+        """Count all terms in rows of `text`, `fold` and `label`, and fetch those that a lexicon can hold.
+
+        They reach `least_share` in all folds together or without one. A given `max_terms` keeps the highest shares.
+        """
         by_label = dict(examples.groupBy("label").count().collect())
-        return cls(terms, texts, uses, np.array([by_label.get(label, 0) for label in (0, 1)]))
+        totals = np.array([by_label.get(label, 0) for label in (0, 1)])
+        overall = float(totals[1] / max(totals.sum(), 1))
+        kept_folds = ([fold for fold in range(folds) if fold != left_out] for left_out in (None, *range(folds)))
+        share = F.greatest(*(_toxic_share(kept, overall) for kept in kept_folds))
+        telling = _count_terms(examples, folds).withColumn("share", share).where(F.col("share") >= least_share)
+        if max_terms is not None:
+            telling = telling.orderBy(F.desc("share"), "term").limit(max_terms)
+        fetched = telling.toArrow().sort_by("term")
+        counts = np.column_stack([fetched[name].to_numpy() for name in _count_names(folds)]).reshape(-1, 2, folds, 2)
+        return cls(fetched["term"].combine_chunks().cast(pa.string()), counts[:, 0], counts[:, 1], totals)
 
     def lexicon(self, least_share: float, without_fold: int | None = None) -> Lexicon:
         folds = [fold for fold in range(self.texts.shape[1]) if fold != without_fold]
@@ -117,9 +110,31 @@ def _terms_once_per_text(rows: Batches) -> Iterator[tuple[pa.RecordBatch, Words,
             yield piece, *forms.respelled(terms).once_per_text()
 
 
-def _count_terms(examples: DataFrame) -> DataFrame:
+def _count_names(folds: int) -> list[str]:
+    return [f"{kind}_{fold}_{label}" for kind in ("texts", "uses") for fold in range(folds) for label in (0, 1)]
+
+
+def _count_terms(examples: DataFrame, folds: int) -> DataFrame:
+    """Each `term` with its texts and uses by fold and label."""
+    names = _count_names(folds)
+
     def count(rows: Batches) -> Iterator[Columns]:
-        for _, once, _ in _terms_once_per_text(rows):
-            yield once.distinct, np.bincount(once.ids, minlength=len(once.distinct))
+        for piece, once, forms in _terms_once_per_text(rows):
+            texts, uses = np.zeros((2, 2 * folds, len(once.distinct)), np.int32)
+            cells = (2 * piece["fold"].to_numpy() + piece["label"].to_numpy())[once.owners], once.ids
+            np.add.at(texts, cells, 1)
+            np.add.at(uses, cells, forms)
+            yield once.distinct, *texts, *uses
+
+    counted = map_batches(examples, count, ", ".join(["term string", *(f"{name} int" for name in names)]))
+    return counted.where("term IS NOT NULL").groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _toxic_share(folds: list[int], overall: float) -> Column:
+    """A term's share in a lexicon of these folds, or null if too few of their toxic texts have it."""
+
+    def total(kind: str, label: int) -> Column:
+        return sum((F.col(f"{kind}_{fold}_{label}") for fold in folds), F.lit(0))
 
-    return map_batches(examples, count, "term string, texts long").dropna()
+    share = (total("uses", 1) + _PRIOR_USES * overall) / (total("uses", 0) + total("uses", 1) + _PRIOR_USES)
+    return F.when(total("texts", 1) >= _MIN_TOXIC_TEXTS, share)

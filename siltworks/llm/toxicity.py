@@ -88,7 +88,7 @@ class ToxicityClassifier:
         labels: DataFrame,
         label: str = "toxic",
         max_examples: int = 30_000,
-        max_terms: int = 100_000,
+        max_terms: int | None = None,
         lexicons: Mapping[str, Sequence[str]] = GIVEN_LEXICONS,
         settings: BoostingSettings = BoostingSettings(),
         key: str = "doc_id",
@@ -96,14 +96,14 @@ class ToxicityClassifier:
     ) -> Self:
         """Learn from at most `max_examples` documents that `labels` marks 0 or 1.
 
-        Only their measures and the counts of `max_terms` terms are fetched. With examples of one class every text
-        gets that class, and with none every text scores 0.
+        Only their measures and the counts of the terms that reach a tier are fetched; a given `max_terms` keeps the
+        most toxic of those. With examples of one class every text gets that class, and with none every text scores 0.
         """
         drawn = training.draw_examples(docs, labels, label, max_examples, key, text)
         # Copies count once, or every rare word of a much-copied text would look like evidence.
         once = drawn.groupBy(whole_text("text").alias("text"), "label").agg(F.min("id").alias("id"))
         examples, _ = materialize(once.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_LEXICON_FOLDS))))
-        counts = TermCounts.gather(examples, _LEXICON_FOLDS, max_terms)
+        counts = TermCounts.gather(examples, _LEXICON_FOLDS, max_terms, _TIERS[0])
 
         def measures(without_fold: int | None = None) -> ToxicityMeasures:
             return ToxicityMeasures(lexicons, counts.lexicon(_TIERS[0], without_fold))

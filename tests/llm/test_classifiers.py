@@ -115,6 +115,25 @@ def test_a_family_of_words_outweighs_a_word_that_as_many_toxic_texts_repeat(spar
     assert not counts.lexicon(0.3, without_fold=0).weigh(forms).any()
 
 
+def test_common_neutral_terms_do_not_crowd_out_a_rare_abusive_one(spark):
+    # The texts are made up for the test.
+    toxic = ["plain everyday words zork"] * 2 + ["plain everyday words"] * 4
+    rows = [(text, place % 3, 1) for place, text in enumerate(toxic)]
+    rows += [("plain everyday words", place % 3, 0) for place in range(42)]
+    counts = TermCounts.gather(small_table(spark, rows, "text string, fold long, label int"), folds=3, max_terms=5)
+    assert counts.lexicon(0.35).weigh(pa.array(["zork", "plain"])).tolist() == [(2 + 0.25) / 4, 0]
+
+
+def test_a_term_that_tells_only_without_one_fold_is_fetched_and_a_neutral_one_is_not(spark):
+    # The texts are made up for the test.
+    rows = [("zork plain", 0, 1), ("zork plain", 1, 1), *[("zork", 2, 0)] * 5]
+    rows += [("plain", place % 3, 0) for place in range(9)]
+    counts = TermCounts.gather(small_table(spark, rows, "text string, fold long, label int"), 3, least_share=0.35)
+    assert counts.terms.to_pylist() == ["zor", "zork", "zork "]
+    assert not len(counts.lexicon(0.35).terms)
+    assert counts.lexicon(0.35, without_fold=2).shares.tolist() == [(2 + 0.25) / 4] * 3
+
+
 def test_only_a_pair_table_learns_an_interaction():
     features = np.random.default_rng(0).uniform(-1, 1, (4000, 5))
     labels = (features[:, 1] * features[:, 3] > 0).astype(float)
