@@ -79,12 +79,12 @@ def test_the_audit_counts_links_that_no_list_has_room_for(spark):
     assert graph.recall == 0.5
 
 
-@pytest.mark.parametrize("sizes", [[1000], [10] * 100], ids=["one_dense_group", "many_small_groups"])
-def test_groups_of_near_copies_do_not_hide_missed_pairs_from_the_audit(spark, sizes):
+@pytest.mark.parametrize(("sizes", "trees"), [([1000], 3), ([10] * 100, 6)], ids=["one_dense_group", "many_small_groups"])
+def test_groups_of_near_copies_do_not_hide_missed_pairs_from_the_audit(spark, sizes, trees):
     pairs = pairs_at(np.linspace(0.901, 0.95, 15), seed=3)
     vectors = np.vstack([clusters(sizes, 0.01), *pairs, clusters([1] * 1970, 0, seed=2)]).astype(np.float32)
 
-    descent = Descent(neighbours=4, max_neighbours=16, trees=6, leaf_size=40, max_iterations=0, audit_size=400)
+    descent = Descent(neighbours=4, max_neighbours=16, trees=trees, leaf_size=40, max_iterations=0, audit_size=400)
     found = find_similar_embeddings(embeddings(spark, enumerate(vectors.tolist())), descent)
     assert_rows(found, true_verdicts(vectors))
 
