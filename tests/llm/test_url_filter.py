@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from siltworks.llm import url_filter
 from siltworks.llm.jobs import URL_RULES
 from siltworks.llm.url_filter import UrlModelSettings, fit_url_model, judge_urls, url_key
 from siltworks.llm.url_rules import ALLOW, BLOCK, Rule
-from siltworks.runtime import small_table
+from siltworks.runtime import materialize, small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -91,3 +92,25 @@ def test_urls_without_a_rule_are_judged_by_what_they_resemble(spark):
 def test_without_examples_everything_is_allowed(spark):
     assert_rows(judge_urls(pages(spark, [(1, "a://b/c")]), []), [(1, "b", "/c", None, ALLOW, 0.5)])
     assert_rows(judge_urls(pages(spark, []), URL_RULES), [])
+
+
+def test_only_the_most_common_grams_are_broadcast_however_small_the_tables_look(spark, monkeypatch):
+    rows = pages(spark, [(number, f"https://a.{('com', 'net')[number % 2]}/es/{number}") for number in range(60)])
+    plans, collect = [], type(rows).collect
+
+    def collect_and_note_plan(step):
+        collected = collect(step)
+        plans.append(plan_of(step))
+        return collected
+
+    def materialize_and_note_plan(step):
+        collect_and_note_plan(step)
+        return materialize(step)
+
+    monkeypatch.setattr(type(rows), "collect", collect_and_note_plan)
+    monkeypatch.setattr(url_filter, "materialize", materialize_and_note_plan)
+    assert len(judge_urls(rows, URL_RULES, settings=UrlModelSettings(broadcast_grams=10)).collect()) == 60
+
+    broadcast = re.findall(r"- BroadcastExchange .*\n(?:.* (?:Filter|Project) .*\n)*(.*)", "".join(plans))
+    assert broadcast
+    assert [source for source in broadcast if "TakeOrderedAndProject(limit=10," not in source] == []
